@@ -1,0 +1,32 @@
+"""A stored table for aggregates over a large key space, such as the vocabulary."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lexitally.sources.stored_table import Batch, StoredTable
+
+# The table is rewritten as one once it consists of this many writes.
+COMPACT_AT = 32
+
+
+class FoldedTable:
+    """Appends the rows of each batch and combines those of one key with ``fold`` when it is read.
+
+    Most batches then cost only their own size, not that of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        self._table = StoredTable(spark, path, schema)
+        self._fold = fold
+
+    def update(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Fold in ``rows``. ``batch`` is needed only if folding the same rows twice would do harm."""
+        if self._table.writes < COMPACT_AT:
+            self._table.append(rows, batch)
+        else:
+            self._table.replace(self._fold(self._table.read().unionByName(rows)), batch)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._fold(self._table.read())
