@@ -1,76 +1,126 @@
 r"""Blanking out the matches of an ordered list of regular expressions.
 
-This is the most expensive step of counting words. Most entries of a punctuation list are plain
-text written as a regular expression, such as ``\.`` or ``[;:]``. Those are replaced as plain text,
-which gives the same result several times faster.
+Running every expression over every line would take most of the time of a word count. Two shortcuts
+give the same text about five times faster. An entry that is plain text in disguise, such as ``\.``
+or ``[;:]``, is replaced as plain text. And an entry is skipped for lines that lack a character it
+cannot match without. Only simple shapes are recognized; any other pattern just runs as it stands.
 """
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 from itertools import groupby
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.sql_text import identifier, string_literal
+
 # From this many characters on, one table lookup per character beats one search for each.
-TRANSLATE_FROM = 8
-# Every pattern deepens the expression tree. Those beyond this number are applied in a slower loop.
+TRANSLATE_FROM = 16
+# Searching a line for more characters than this costs as much as running the pattern.
+MAX_TRIGGERS = 8
+# Every pattern deepens the plan. Those beyond this number are applied in a slower loop.
 MAX_NESTED_PATTERNS = 64
 
 _ESCAPED_PUNCTUATION = r"\\[!-/:-@\[-`{-~]"
 _CHARACTER = rf"(?:{_ESCAPED_PUNCTUATION}|[^\\^$.|?*+()\[\]{{}}])"
-_CLASS_MEMBER = rf"(?:{_ESCAPED_PUNCTUATION}|&(?!&)|[^\\^&\[\]-])"
+_LISTED_CLASS = rf"\[(?:{_ESCAPED_PUNCTUATION}|&(?!&)|[^\\^&\[\]-])+\]"
+_OTHER_ATOM = r"(?:\[(?:\w-\w)+\]|\\[dDsSwWb]|[.^$])"
+_REPEATED_ATOM = rf"({_CHARACTER}|{_LISTED_CLASS}|{_OTHER_ATOM})(?:([?*+]|\{{[0-9]+(?:,[0-9]*)?\}})[?+]?)?"
 
 
-def check_patterns(spark: SparkSession, patterns: Iterable[str]) -> None:
+def check_patterns(patterns: Iterable[str]) -> None:
     """Raise ``ValueError``, naming the pattern, if one is not a valid Java regular expression."""
-    compile_pattern = spark._jvm.java.util.regex.Pattern.compile
     for pattern in patterns:
-        try:
-            compile_pattern(pattern)
-        except IllegalArgumentException as error:
-            raise ValueError(f"pattern '{pattern}' does not compile: {error}") from None
+        _check_pattern(pattern)
+
+
+def needs_capital(pattern: str) -> bool:
+    """Whether the pattern evidently cannot match text in lower case."""
+    return any(re.fullmatch(r"[A-Z]|\[A-Z\]", atom) for atom in _required_atoms(pattern))
+
 
+def blanking_steps(patterns: Sequence[str], text: str, original: str) -> list[Column]:
+    """Expressions that, assigned to the column ``text`` in turn, make every match one space.
 
-def blank_patterns(text: Column, patterns: Sequence[str]) -> Column:
-    """Apply each pattern to the result of the one before, turning every match into one space."""
+    ``original`` names a column with the text before the first step. Since patterns only put in
+    spaces, a character that it lacks is missing at every step.
+    """
+    text, original = identifier(text), identifier(original)
     nested, looped = patterns[:MAX_NESTED_PATTERNS], patterns[MAX_NESTED_PATTERNS:]
+    steps = [text]
     for are_characters, run in groupby(nested, key=lambda pattern: bool(_single_characters(pattern))):
         if are_characters:
-            text = blank_characters(text, "".join(map(_single_characters, run)))
-        else:
-            for pattern in run:
-                text = _blank_pattern(text, pattern)
+            steps[-1] = blank_characters_sql(steps[-1], "".join(map(_single_characters, run)), original)
+            continue
+        for pattern in run:
+            if re.fullmatch(f"{_CHARACTER}+", pattern):
+                steps[-1] = _blank_string_sql(steps[-1], _unescape(pattern), original)
+            else:
+                replaced = f"regexp_replace({text}, {string_literal(pattern)}, ' ')"
+                steps.append(f"if({_may_match_sql(pattern, original)}, {replaced}, {text})")
     if looped:
-        text = F.aggregate(F.lit(list(looped)), text, lambda line, entry: F.regexp_replace(line, entry, " "))
-    return text
+        entries = f"array({', '.join(map(string_literal, looped))})"
+        steps.append(f"aggregate({entries}, {text}, (line, entry) -> regexp_replace(line, entry, ' '))")
+    return [F.expr(step) for step in steps if step != text]
+
+
+def match_count(pattern: str, text: str) -> Column:
+    """The number of non-overlapping matches in the named column; 0 or null for null text."""
+    text = identifier(text)
+    return F.expr(f"if({_may_match_sql(pattern, text)}, regexp_count({text}, {string_literal(pattern)}), 0)")
 
 
-def blank_characters(text: Column, characters: str) -> Column:
-    """Turn each occurrence of any of ``characters`` into a space."""
+def blank_characters_sql(text: str, characters: str, original: str) -> str:
+    """SQL that turns each of ``characters`` into a space in ``text``, which derives from ``original``."""
     if len(characters) >= TRANSLATE_FROM:
-        return F.translate(text, characters, " " * len(characters))
-    space = F.lit(" ")
+        return f"translate({text}, {string_literal(characters)}, '{' ' * len(characters)}')"
     for character in characters:
-        text = F.replace(text, F.lit(character), space)
+        text = _blank_string_sql(text, character, original)
     return text
 
 
-def _blank_pattern(text: Column, pattern: str) -> Column:
-    if re.fullmatch(f"{_CHARACTER}+", pattern):
-        return F.replace(text, F.lit(_unescape(pattern)), F.lit(" "))
-    return F.regexp_replace(text, pattern, " ")
+def _blank_string_sql(text: str, target: str, original: str) -> str:
+    search = string_literal(target)
+    if " " not in target:
+        # Searching for the empty string returns at once, and names the text only once.
+        search = f"if(contains({original}, {search}), {search}, '')"
+    return f"replace({text}, {search}, ' ')"
+
+
+def _may_match_sql(pattern: str, original: str) -> str:
+    choices = map(_single_characters, _required_atoms(pattern))
+    triggers = min((choice for choice in choices if choice and " " not in choice), key=len, default="")
+    if not 0 < len(triggers) <= MAX_TRIGGERS:
+        return "true"
+    return " OR ".join(f"contains({original}, {string_literal(trigger)})" for trigger in triggers)
+
+
+def _required_atoms(pattern: str) -> list[str]:
+    """The parts that occur in every match of a pattern without groups or alternatives; else none."""
+    if re.sub(_REPEATED_ATOM, "", pattern):
+        return []
+    return [atom for atom, repeat in re.findall(_REPEATED_ATOM, pattern) if not repeat.startswith(("?", "*", "{0"))]
 
 
 def _single_characters(pattern: str) -> str:
     """The characters of a pattern shaped like ``a``, ``a|b`` or ``[ab]``; empty for any other."""
     if re.fullmatch(rf"{_CHARACTER}(?:\|{_CHARACTER})*", pattern):
         return _unescape("".join(re.findall(_CHARACTER, pattern)))
-    if re.fullmatch(rf"\[{_CLASS_MEMBER}+\]", pattern):
+    if re.fullmatch(_LISTED_CLASS, pattern):
         return _unescape(pattern[1:-1])
     return ""
 
 
 def _unescape(source: str) -> str:
     return re.sub(r"\\(.)", r"\1", source)
+
+
+@cache
+def _check_pattern(pattern: str) -> None:
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as error:
+        raise ValueError(f"pattern '{pattern}' does not compile: {error}") from None

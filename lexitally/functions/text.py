@@ -1,11 +1,12 @@
-"""Cutting text into lines and tokens, and classifying tokens."""
+"""Cutting text into lines and tokens, and classifying tokens. String arguments are column names."""
 
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import blank_characters
+from lexitally.functions.patterns import blank_characters_sql
+from lexitally.functions.sql_text import identifier, string_literal
 
 # Besides the space, these separate tokens. Vertical tab and the Unicode spaces do not.
 OTHER_SEPARATORS = "\t\n\r\f"
@@ -15,17 +16,17 @@ INTEGER_PATTERN = r"\A[-+]?[0-9]*\z"
 
 def split_lines(text: Column) -> Column:
     """The pieces of ``text`` between LF, CR and CRLF endings, empty ones included."""
-    line_feed = F.lit("\n")
-    return F.split(F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed), "\n")
+    return F.when(text.contains("\r"), F.split(text, "\r\n|\r|\n")).otherwise(F.split(text, "\n"))
 
 
-def split_at_separators(text: Column) -> Column:
-    """The pieces of ``text`` between separators, empty ones included."""
-    return F.split(blank_characters(text, OTHER_SEPARATORS), " ")
+def split_at_separators(text: str) -> Column:
+    """The pieces of the text between separators, empty ones included."""
+    text = identifier(text)
+    return F.expr(f"split({blank_characters_sql(text, OTHER_SEPARATORS, text)}, ' ')")
 
 
-def split_tokens(text: Column) -> Column:
-    """The tokens of ``text`` in order: its longest runs of characters that are not separators."""
+def split_tokens(text: str) -> Column:
+    """The tokens of the text in order: its longest runs of characters that are not separators."""
     return F.array_remove(split_at_separators(text), "")
 
 
@@ -35,17 +36,25 @@ def is_integer(token: Column) -> Column:
     return (token < ":") & token.rlike(INTEGER_PATTERN)
 
 
-def is_listed(column: str, entries: Collection[str]) -> Column:
-    """Whether the named string column equals one of ``entries``."""
-    return F.expr(_membership_sql(f"`{column}`", entries))
+def is_listed(word: str, entries: Collection[str]) -> Column:
+    """Whether the word equals one of ``entries``."""
+    return F.expr(_membership_sql(identifier(word), entries))
 
 
-def without_listed(column: str, entries: Collection[str]) -> Column:
-    """The named array column less the items that equal one of ``entries``; order and repeats stay."""
-    return F.expr(f"filter(`{column}`, item -> NOT ({_membership_sql('item', entries)}))")
+def without_listed(words: str, entries: Collection[str]) -> Column:
+    """An array less the items that equal one of ``entries``; order and repeats stay."""
+    return F.expr(f"filter({identifier(words)}, item -> NOT ({_membership_sql('item', entries)}))")
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, shielded from later filters.
+
+    The optimizer pushes a filter below a plain alias by copying the aliased expression into it, so
+    an expensive expression would run again for each filter. It does not do that to a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def _membership_sql(operand: str, entries: Collection[str]) -> str:
-    # Column.isin calls the JVM several times per entry. Hex literals need no quoting or escaping.
-    literals = sorted(f"string(x'{entry.encode().hex()}')" for entry in entries if entry is not None)
+    literals = sorted(string_literal(entry) for entry in entries if entry is not None)
     return f"{operand} IN ({', '.join(literals)})" if literals else "false"

@@ -4,12 +4,14 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexitally.operators.indexes import document_vectors, number_vocabulary
 from lexitally.operators.ranking import frequency_order
+from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import materialize
 
 # A word in more than this share of the files belongs to every topic and so tells none apart.
@@ -46,11 +48,13 @@ def fit_topics(
         return TopicModel(empty, empty.withColumnRenamed("word", "file_name"))
 
     vocabulary = _topical_vocabulary(counts, file_total, vocabulary_size)
-    to_vector = F.udf(SparseVector, VectorUDT(), useArrow=False)
-    features = to_vector(F.lit(vocabulary.count()), "word_ids", "counts").alias("features")
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    vectors = document_vectors(counts, vocabulary).repartition(cores, "file_name")
-    vectors = materialize(vectors.sortWithinPartitions("file_name").select("file_name", features))
+    features = _sparse_vector(vocabulary.count(), F.col("word_ids"), F.col("counts"))
+    vectors = materialize(
+        document_vectors(counts, vocabulary)
+        .repartition(shuffle_partitions(counts.sparkSession), F.xxhash64("file_name"))
+        .sortWithinPartitions("file_name")
+        .select("file_name", features.alias("features"))
+    )
     model = LDA(
         k=topics,
         maxIter=updates,
@@ -78,6 +82,14 @@ def _topical_vocabulary(counts: DataFrame, file_total: int, size: int) -> DataFr
     return materialize(number_vocabulary(chosen.orderBy(*frequency_order()).limit(size)))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Parsing its JSON form is the one way to build it without leaving the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _ranked_mixes(files: DataFrame, topics: int) -> DataFrame:
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
     parts = F.transform(mix, lambda weight, topic: F.struct(-weight, topic.alias("topic"), weight.alias("weight")))

@@ -1,16 +1,20 @@
 """Iterative graph algorithms, as joins and aggregations with lineage cut in the shared folder."""
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import total_where
-from lexitally.operators.joins import HotKeys, join_lookup
+from lexitally.operators.joins import join_lookup
+from lexitally.session import SHARED_GENERATED_CODE, temporary_settings
 from lexitally.sources.scratch import materialize
 
 # Scores are written out after this many iterations, so a lost executor never costs more.
 ITERATIONS_PER_CHECKPOINT = 10
+# A node's links are kept in arrays of about this length, so a hub is shared among many tasks.
+LINKS_PER_PIECE = 100_000
 # The node that carries the part of the score which all words get equally.
 _EVERYONE = -1
 
@@ -25,27 +29,23 @@ def word_centrality(follower_counts: DataFrame, iterations: int = 20, damping: f
     pairs = materialize(follower_counts)
     nodes = materialize(
         pairs.groupBy(F.col("first_word").alias("word"))
-        .agg(total_where(F.col("second_word").isNotNull()).alias("outgoing"))
+        .agg(
+            total_where(F.col("second_word").isNotNull()).alias("outgoing"),
+            F.greatest(F.ceil(F.count("second_word") / LINKS_PER_PIECE), F.lit(1)).alias("pieces"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    even_share = 1 / max(nodes.count(), 1)
-    links = materialize(_weighted_links(pairs, nodes, damping, even_share))
-    hot = HotKeys(links, ["node"])
-    split_links = hot.split(links)
-
-    node, is_everyone = F.col("node"), F.col("node") == _EVERYONE
-    restart = F.when(F.col("target") == _EVERYONE, (1 - damping) * even_share).otherwise(0.0)
-    received = (F.sum(F.col("held") * F.col("weight")) + restart).alias("held")
-    state = links.where(is_everyone & (node == F.col("target"))).select(node, F.lit(even_share).alias("held"))
-    for iteration in range(1, iterations + 1):
-        state = (
-            split_links.join(hot.copy(state).hint("shuffle_hash"), hot.columns)
-            .groupBy("target")
-            .agg(received)
-            .withColumnRenamed("target", "node")
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            state = materialize(state)
+    word_total = max(nodes.count(), 1)
+    graph = materialize(_link_arrays(pairs, nodes, damping, word_total))
+
+    is_everyone = F.col("node") == _EVERYONE
+    start = [_pieces_of_everyone(word_total).alias("pieces"), F.lit(1 / word_total).alias("held")]
+    state = graph.where(is_everyone).select("node", *start).distinct()
+    with temporary_settings(graph.sparkSession, SHARED_GENERATED_CODE):
+        for iteration in range(1, iterations + 1):
+            state = _pass_scores(graph, state, (1 - damping) / word_total, word_total > LINKS_PER_PIECE)
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                state = materialize(state)
 
     score = F.coalesce("held", F.lit(0.0)) + state.where(is_everyone).select("held").scalar()
     return nodes.join(state, "node", "left").select("word", score.alias("score"))
@@ -82,20 +82,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _weighted_links(pairs: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """``node, target, weight``: the part of what ``node`` holds that ``target`` receives."""
+def _link_arrays(pairs: DataFrame, nodes: DataFrame, damping: float, word_total: int) -> DataFrame:
+    """Per ``node`` and ``piece``, its ``links``: the receiving ``node``, its ``pieces``, and a ``weight``."""
     sources = nodes.withColumnRenamed("word", "first_word")
-    targets = nodes.select(F.col("word").alias("second_word"), F.col("node").alias("target"))
+    targets = nodes.select(F.col("word").alias("second_word"), F.struct("node", "pieces").alias("target"))
     linked = pairs.where(F.col("second_word").isNotNull())
     between_words = join_lookup(join_lookup(linked, sources, ["first_word"]), targets, ["second_word"]).select(
-        "node", "target", (damping * F.col("cnt") / F.col("outgoing")).alias("weight")
+        "node", "pieces", "target", (damping * F.col("cnt") / F.col("outgoing")).alias("weight")
     )
-    everyone = F.lit(_EVERYONE).cast("long")
-    dead_end_weight = F.when(F.col("outgoing") == 0, damping * even_share).otherwise(0.0)
-    from_words = between_words.union(nodes.select("node", everyone, dead_end_weight))
+    everyone = [F.lit(_EVERYONE).cast("long").alias("node"), _pieces_of_everyone(word_total).alias("pieces")]
+    dead_end_weight = F.when(F.col("outgoing") == 0, damping / word_total).otherwise(0.0)
+    from_words = between_words.union(nodes.select("node", "pieces", F.struct(*everyone), dead_end_weight))
     # Every word also holds the equal part, and passes it on along the same links.
-    from_everyone = from_words.groupBy("target").agg(F.sum("weight").alias("weight"))
-    return from_words.where(F.col("weight") > 0).unionByName(from_everyone.withColumn("node", everyone))
+    from_everyone = from_words.groupBy("target").agg(*everyone, F.sum("weight").alias("weight"))
+    return (
+        from_words.where(F.col("weight") > 0)
+        .unionByName(from_everyone)
+        .groupBy("node", F.pmod(F.xxhash64("target"), "pieces").alias("piece"))
+        .agg(F.collect_list(F.struct("target.node", "target.pieces", "weight")).alias("links"))
+    )
+
+
+def _pass_scores(graph: DataFrame, state: DataFrame, restart: float, has_hubs: bool) -> DataFrame:
+    """One iteration. Without hubs the sums are already partitioned for the next join."""
+    if has_hubs:
+        state = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    fresh = F.when(F.col("node") == _EVERYONE, restart).otherwise(0.0)
+    return (
+        graph.join(state.hint("shuffle_hash"), ["node", "piece"] if has_hubs else "node")
+        .select("held", F.inline_outer("links"))
+        .groupBy("node", "pieces")
+        .agg((F.sum(F.col("held") * F.col("weight")) + fresh).alias("held"))
+    )
+
+
+def _pieces_of_everyone(word_total: int) -> Column:
+    return F.lit(math.ceil(word_total / LINKS_PER_PIECE)).cast("long")
 
 
 def _merge_nodes(edges: DataFrame, renaming: DataFrame) -> DataFrame:

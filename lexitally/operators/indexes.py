@@ -9,28 +9,29 @@ from lexitally.operators.ranking import rank_words
 from lexitally.operators.tokens import distinct_lines, extract_words
 from lexitally.rules import TokenRules
 
-# One posting covers 2**20 bytes of a file, which bounds its list of offsets.
-POSTING_BLOCK_BITS = 20
-
 
 def line_postings(lines: DataFrame, rules: TokenRules) -> DataFrame:
     """Per word and ``block`` of a file: its ``cnt`` and the sorted ``offsets`` of the lines with it.
 
-    A redelivered line counts once.
+    Blocks bound the length of a list of offsets. A redelivered line counts once.
     """
-    block = F.shiftright("byte_offset", POSTING_BLOCK_BITS).alias("block")
     return (
         extract_words(distinct_lines(lines), rules)
-        .groupBy("word", "file_name", "folder", block)
+        .groupBy("word", "file_name", "folder", "block")
         .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("byte_offset")).alias("offsets"))
     )
 
 
 def merge_postings(postings: DataFrame) -> DataFrame:
     """Join the blocks into one row per word and file. For very large files, use the blocks as they are."""
-    return postings.groupBy("word", "file_name", "folder").agg(
-        F.sum("cnt").alias("cnt"), F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
+    file = ["file_name", "folder"]
+    long_files = postings.where(F.col("block") != 0).select(file).distinct()
+    merged = (
+        join_lookup(postings, long_files, file, "left_semi")
+        .groupBy("word", *file)
+        .agg(F.sum("cnt").alias("cnt"), F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets"))
     )
+    return merged.unionByName(join_lookup(postings, long_files, file, "left_anti").drop("block"))
 
 
 def number_vocabulary(counts: DataFrame) -> DataFrame:

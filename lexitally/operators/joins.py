@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.keys import bucket_of
@@ -16,50 +16,18 @@ ROWS_PER_PIECE = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-class HotKeys:
-    """Salts the heavy keys of a table, and only those, for a join on ``columns``."""
-
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
-        most_pieces = F.lit(4 * shuffle_partitions(rows.sparkSession))
-        pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), most_pieces).cast("int")
-        heavy = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_PIECE)
-        heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        self._on = list(on)
-        self._hot = materialize(heaviest.select(*on, pieces.alias("_pieces")))
-        self._any = not self._hot.isEmpty()
-        self.columns = [*on, "_piece"] if self._any else list(on)
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Assign each row of the large side to one piece of its key, by a hash of the row."""
-        if not self._any:
-            return rows
-        piece = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces")).cast("int")
-        return self._with_pieces(rows).select(*rows.columns, piece.alias("_piece"))
-
-    def copy(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row of the other side for every piece of its key."""
-        if not self._any:
-            return lookup
-        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self._with_pieces(lookup).select(*lookup.columns, every_piece.alias("_piece"))
-
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot), self._on, "left").fillna({"_pieces": 1})
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join distinct ``rows`` to a table with one row, or a few, per key. ``how`` is inner or left-sided.
 
-    A lookup within the session's broadcast threshold is broadcast by Spark. If its estimate is too
+    A lookup within the session's broadcast threshold is broadcast. If its size estimate is too
     large it is written out to learn its true size, and if that is too large as well, both sides are
     shuffled with the hot keys salted. That reads ``rows`` twice, so pass a table that is cheap to scan.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            hot = HotKeys(rows, on)
-            return hot.split(rows).join(hot.copy(lookup), hot.columns, how).drop("_piece")
-    return rows.join(lookup, list(on), how)
+            return _salted_join(rows, lookup, list(on), how)
+    return rows.join(F.broadcast(lookup), list(on), how)
 
 
 def join_in_blocks(rows: DataFrame, classes: DataFrame, key: str, block_size: int = 256) -> DataFrame:
@@ -75,3 +43,21 @@ def join_in_blocks(rows: DataFrame, classes: DataFrame, key: str, block_size: in
     )
     visits = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     return join_lookup(visits, blocks, ["_block"]).drop("_block")
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Split each heavy key of ``rows`` into pieces by a hash of the row, and copy its lookup rows to each."""
+    most_pieces = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), most_pieces)
+    heavy = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_PIECE)
+    hot = materialize(heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on, pieces.alias("_pieces")))
+    if hot.isEmpty():
+        return rows.join(lookup, on, how)
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hot), on, "left").fillna({"_pieces": 1})
+        return sized.select(*side.columns, piece.alias("_piece"))
+
+    split = with_piece(rows, F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    copied = with_piece(lookup, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return split.join(copied, [*on, "_piece"], how).drop("_piece")

@@ -81,7 +81,7 @@ def concordance(lines: DataFrame, keywords: DataFrame, rules: TokenRules, width:
     left_width = F.least(index, F.lit(width))
     return (
         normalize_lines(candidates.distinct(), rules.patterns)
-        .withColumn("tokens", split_tokens(F.col("text")))
+        .withColumn("tokens", split_tokens("text"))
         .withColumn("index", F.explode(hits))
         .select(
             *LINE_KEY,

@@ -1,11 +1,9 @@
 """Measuring what the filters and the two lists do to a corpus, in order to improve them."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import blank_patterns, check_patterns
+from lexitally.functions.patterns import blanking_steps, match_count
 from lexitally.functions.text import is_integer, split_tokens
 from lexitally.operators.counts import count_words_by_document, most_frequent_word, total_where
 from lexitally.operators.ranking import REPORT_LENGTH, top_words
@@ -14,9 +12,11 @@ from lexitally.operators.tokens import (
     lowercase_text,
     mark_stop_words,
     normalize_lines,
+    strip_patterns,
     tokenize,
 )
 from lexitally.rules import PROFILES, TokenRules
+from lexitally.sources.lists import distinct_patterns, pattern_positions
 from lexitally.sources.scratch import materialize
 
 # Any code point outside the Unicode categories letter, mark and number.
@@ -30,7 +30,7 @@ def token_filter_funnel(lines: DataFrame, rules: TokenRules) -> DataFrame:
     """
     word = F.col("word")
     tokens = normalize_lines(lines, rules.patterns).select(
-        "file_name", F.posexplode_outer(split_tokens(F.col("text"))).alias("place", "word")
+        "file_name", F.posexplode_outer(split_tokens("text")).alias("place", "word")
     )
     fate = (
         F.when(F.length(word) < rules.min_length, "too_short")
@@ -65,27 +65,23 @@ def stop_word_usage(lines: DataFrame, stop_words: DataFrame, rules: TokenRules)
     return entries.join(usage, "word", "left").fillna(0, ["hits", "files"])
 
 
-def pattern_usage(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
-    """Per pattern: its ``matches`` in the text as earlier patterns left it, and the ``lines_hit``.
-
-    ``positions`` maps each pattern to its place in the list, in the order they apply.
-    """
-    check_patterns(lines.sparkSession, positions)
-    rows = lines.select(F.lower("text").alias("text"), F.lit([]).cast("array<int>").alias("found"))
-    for pattern in positions:
-        rows = rows.select(
-            blank_patterns(F.col("text"), [pattern]).alias("text"),
-            F.array_append("found", F.regexp_count("text", F.lit(pattern))).alias("found"),
-        )
+def pattern_usage(lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per ``pos, pattern``: its ``matches`` in the text as earlier patterns left it, and the ``lines_hit``."""
+    positions = pattern_positions(patterns)
+    rows = lowercase_text(lines.select("text"))
+    findings = []
+    for number, (pattern, position) in enumerate(positions.items()):
+        (blanked,) = blanking_steps([pattern], "text", "text")
+        rows = rows.withColumns({f"matches_{number}": match_count(pattern, "text"), "text": blanked})
+        findings.append(f"named_struct('pos', {position}L, 'matches', matches_{number})")
+    found = F.expr(f"array({', '.join(findings)})").cast("array<struct<pos: long, matches: int>>")
     usage = (
-        rows.select(F.posexplode_outer("found").alias("step", "matches"))
+        rows.select(F.inline(found))
         .where(F.col("matches") > 0)
-        .groupBy("step")
+        .groupBy("pos")
         .agg(F.sum("matches").alias("matches"), F.count("*").alias("lines_hit"))
     )
-    steps = [(step, position, pattern) for step, (pattern, position) in enumerate(positions.items())]
-    listed = lines.sparkSession.createDataFrame(steps, "step int, pos long, pattern string")
-    return listed.join(usage, "step", "left").drop("step").fillna(0, ["matches", "lines_hit"])
+    return distinct_patterns(patterns).join(usage, "pos", "left").fillna(0, ["matches", "lines_hit"])
 
 
 def stop_word_candidates(file_counts: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -120,13 +116,9 @@ def count_words_by_profile(lines: DataFrame, rules: TokenRules) -> DataFrame:
 
     Each line is counted with and without the patterns; the filters then act on the vocabulary.
     """
-    check_patterns(lines.sparkSession, rules.patterns)
-    text = F.col("text")
-    versions = F.array(
-        F.struct(F.lit(False).alias("stripped"), text),
-        F.struct(F.lit(True).alias("stripped"), blank_patterns(text, rules.patterns).alias("text")),
-    )
-    tokens = tokenize(lowercase_text(lines).select(F.inline(versions)))
+    both = strip_patterns(lowercase_text(lines).withColumn("whole", F.col("text")), rules.patterns)
+    versions = F.stack(F.lit(2), F.lit(False), "whole", F.lit(True), "text")
+    tokens = tokenize(both.select(versions.alias("stripped", "text")))
     counts = tokens.groupBy("stripped", "word").agg(F.count("*").alias("cnt"))
     keepers = F.array_compact(F.array(*[F.when(_is_kept_by(name, rules), name) for name in PROFILES]))
     return mark_stop_words(counts, rules.stop_words).select(F.explode(keepers).alias("profile"), "word", "cnt")

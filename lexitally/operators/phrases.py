@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from lexitally.functions.sequences import followers, phrases
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ranking import REPORT_LENGTH, top_rows
-from lexitally.operators.tokens import LINE_KEY, word_sequences
+from lexitally.operators.tokens import LINE_BLOCK_BITS, LINE_KEY, word_sequences
 from lexitally.rules import TokenRules
 from lexitally.sources.scratch import materialize
 
-# Lines are joined into blocks of 2**17 bytes, and the ends of 2**16 blocks into a section.
-BLOCK_BITS = 17
+# A section of a file is 2**16 consecutive blocks of lines.
 SECTION_BITS = 16
 # Stands for the omitted middle of a piece. It is a separator, so no word contains it.
 _GAP = "\t"
@@ -28,7 +27,7 @@ def count_phrases(lines: DataFrame, rules: TokenRules, lengths: Sequence[int] =
     A redelivered line counts once.
     """
     sequences = word_sequences(lines.select(*LINE_KEY, "text"), rules).withColumnRenamed("byte_offset", "place")
-    blocks = _join_pieces(sequences, F.shiftright("place", BLOCK_BITS))
+    blocks = _join_pieces(sequences, F.shiftright("place", LINE_BLOCK_BITS))
     blocks = blocks.withColumn("n", F.explode(F.lit(sorted(set(lengths)))))
     sections = _join_pieces(_ends_only(blocks), F.shiftright("place", SECTION_BITS))
     files = _join_pieces(_ends_only(sections), F.lit(0).cast("long"))

@@ -1,15 +1,16 @@
 """Families of variant spellings, which the reports count as separate words."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import most_frequent_word
 from lexitally.operators.graphs import connected_components
 from lexitally.operators.joins import join_lookup
+from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import materialize
 
-# The length of a SHA-256 digest in hex. Strings at least this long are matched by their digest.
-_DIGEST_LENGTH = 64
+# Words this long are screened before they are shortened, and are matched by their SHA-256 digests.
+LONG_WORD = 64
 
 
 def spelling_families(counts: DataFrame, min_length: int = 8) -> DataFrame:
@@ -21,7 +22,7 @@ def spelling_families(counts: DataFrame, min_length: int = 8) -> DataFrame:
     words = materialize(
         counts.where(F.length("word") >= min_length).withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(words.join(connected_components(_single_edit_links(words)), "node"))
+    members = materialize(words.join(connected_components(_single_edit_links(_screen(words))), "node"))
     families = members.groupBy("component").agg(
         most_frequent_word().alias("head_word"),
         F.count("*").alias("family_size"),
@@ -35,17 +36,35 @@ def _single_edit_links(words: DataFrame) -> DataFrame:
 
     No words are compared. Each is shortened by one code point in every possible way. If the result
     is a word, the two differ by an insertion. Words that give the same result at the same place
-    differ by a replacement; there is at most one per code point, and each is linked to the first.
+    differ by a replacement, and each is linked to the first of them. A result can come from only one
+    word per place and code point, which bounds the windows.
     """
     word, place = F.col("word"), F.col("place")
+    # Place 0 removes nothing and so stands for the word itself.
     remainder = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
-    shortened = words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word)))).select(
-        "node", "place", _match_key(remainder).alias("key")
+    key = F.when(F.length("remainder") < LONG_WORD, F.col("remainder")).otherwise(F.sha2("remainder", 256))
+    shorter_word = F.min(F.when(place == 0, F.col("node"))).over(Window.partitionBy("key"))
+    first_alike = F.min("node").over(Window.partitionBy("key", "place"))
+    return (
+        words.repartition(shuffle_partitions(words.sparkSession), "node")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(word))))
+        .withColumn("remainder", remainder)
+        .select("node", "place", key.alias("key"))
+        .select("node", F.array(shorter_word, first_alike).alias("others"))
+        .select("node", F.explode("others").alias("other"))
+        .where(F.col("node") != F.col("other"))
     )
-    insertions = shortened.join(words.select(F.col("node").alias("other"), _match_key(word).alias("key")), "key")
-    replacements = shortened.withColumn("other", F.min("node").over(Window.partitionBy("key", "place")))
-    return insertions.unionByName(replacements).where(F.col("node") != F.col("other"))
 
 
-def _match_key(text: Column) -> Column:
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _screen(words: DataFrame) -> DataFrame:
+    """Leave out the long words that can have no variant, since shortening costs the length squared.
+
+    One edit cannot change both ends of a word, so a variant would share its head or its tail.
+    """
+    length, end_length = F.length("word"), F.lit((LONG_WORD - 1) // 2)
+    both_ends = F.array(F.left("word", end_length), F.right("word", end_length))
+    ends = words.where(length >= LONG_WORD - 1).select("node", F.posexplode(both_ends).alias("side", "end"))
+    shared = ends.groupBy("side", "end").count().where(F.col("count") > 1)
+    promising = ends.join(shared, ["side", "end"], "left_semi")
+    long_words = words.where(length >= LONG_WORD).join(promising, "node", "left_semi")
+    return words.where(length < LONG_WORD).unionByName(long_words)

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import blank_patterns, check_patterns
+from lexitally.functions.patterns import blanking_steps, check_patterns, needs_capital
 from lexitally.functions.text import (
+    computed_once,
     is_integer,
     is_listed,
     split_at_separators,
@@ -19,6 +20,8 @@ from lexitally.rules import StopWords, TokenRules
 
 # The columns that identify a line. Rows that agree in them are deliveries of the same line.
 LINE_KEY = ("file_name", "folder", "byte_offset")
+# A block holds the lines that start in one stretch of 2**18 bytes of a file.
+LINE_BLOCK_BITS = 18
 
 
 def union_corpora(corpora: Sequence[DataFrame]) -> DataFrame:
@@ -33,8 +36,16 @@ def explode_lines(texts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """The key and ``text`` of each line once, however often it was delivered."""
-    return lines.select(*LINE_KEY, "text").distinct()
+    """The key and ``text`` of each line once, however often it was delivered.
+
+    Adds ``block``, the number of the line's stretch of the file. A block's lines end up in one task,
+    so grouping by file and block needs no further shuffle, while a large file is still spread out.
+    """
+    block = F.shiftright("byte_offset", LINE_BLOCK_BITS).alias("block")
+    blocks = lines.groupBy("file_name", "folder", block).agg(
+        F.collect_set(F.struct("byte_offset", "text")).alias("lines")
+    )
+    return blocks.select("file_name", "folder", "block", F.inline("lines"))
 
 
 def lowercase_text(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -44,24 +55,31 @@ def lowercase_text(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def strip_patterns(lines: DataFrame, patterns: Sequence[str], text: str = "text") -> DataFrame:
     """Turn the matches of each pattern, in order, into spaces. Fails on an invalid pattern."""
-    check_patterns(lines.sparkSession, patterns)
-    return lines.withColumn(text, blank_patterns(F.col(text), patterns))
+    check_patterns(patterns)
+    if not patterns:
+        return lines
+    lines = lines.withColumn("_original", F.col(text))
+    for step in blanking_steps(patterns, text, "_original"):
+        lines = lines.withColumn(text, step)
+    return lines.withColumn(text, computed_once(F.col(text))).drop("_original")
 
 
 def normalize_lines(lines: DataFrame, patterns: Sequence[str], text: str = "text") -> DataFrame:
     """Lower-case the text, then strip the patterns."""
-    return strip_patterns(lowercase_text(lines, text), patterns, text)
+    check_patterns(patterns)
+    live_patterns = [pattern for pattern in patterns if not needs_capital(pattern)]
+    return strip_patterns(lowercase_text(lines, text), live_patterns, text)
 
 
 def tokenize(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row per token, with ``word`` in place of the text. Null or blank text gives no rows."""
-    pieces = lines.withColumn("word", F.explode(split_at_separators(F.col(text))))
+    pieces = lines.withColumn("word", F.explode(split_at_separators(text)))
     return pieces.drop(text).where(F.col("word") != "")
 
 
 def tokenize_with_places(lines: DataFrame, text: str = "text") -> DataFrame:
     """Like ``tokenize``, with ``token_no`` numbering the tokens of a line from 1."""
-    tokens = lines.select("*", F.posexplode(split_tokens(F.col(text))).alias("token_no", "word"))
+    tokens = lines.select("*", F.posexplode(split_tokens(text)).alias("token_no", "word"))
     return tokens.drop(text).withColumn("token_no", F.col("token_no").cast("long") + 1)
 
 
@@ -102,7 +120,7 @@ def extract_words(lines: DataFrame, rules: TokenRules) -> DataFrame:
 
 def word_sequences(lines: DataFrame, rules: TokenRules) -> DataFrame:
     """Replace ``text`` with ``words``, the line's kept words in order. Wordless lines are dropped."""
-    shaped = F.filter(split_at_separators(F.col("text")), lambda token: has_word_shape(token, rules))
+    shaped = F.filter(split_at_separators("text"), lambda token: has_word_shape(token, rules))
     sequences = normalize_lines(lines, rules.patterns).withColumn("words", shaped).drop("text")
     if isinstance(rules.stop_words, DataFrame):
         return _drop_stop_table(_non_empty(sequences, F.col("words")), rules.stop_words)
@@ -116,9 +134,7 @@ def has_word_shape(token: Column, rules: TokenRules) -> Column:
 
 
 def _non_empty(sequences: DataFrame, words: Column) -> DataFrame:
-    # A filter on a plain alias is pushed below it, and the line would be tokenized once more for
-    # each such filter. The output of a generator is computed only once.
-    return sequences.withColumn("words", F.explode(F.array(words))).where(F.size("words") > 0)
+    return sequences.withColumn("words", computed_once(words)).where(F.size("words") > 0)
 
 
 def _drop_stop_table(sequences: DataFrame, stop_words: DataFrame) -> DataFrame:

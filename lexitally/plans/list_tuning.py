@@ -15,7 +15,7 @@ from lexitally.plans.sql_parts import (
     counted,
     ranked,
 )
-from lexitally.sources.lists import pattern_positions, write_stop_words
+from lexitally.sources.lists import write_stop_words
 from lexitally.sources.scratch import materialize, output_or_scratch
 from lexitally.sources.tables import Tables
 
@@ -90,22 +90,17 @@ FROM entries LEFT JOIN tokens USING (word) GROUP BY word, listed
 def pattern_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pattern replaces, which exposes dead and shadowed patterns."""
     tables = Tables(spark, data_dir)
-    return list_tuning.pattern_usage(tables.lines(), pattern_positions(tables.read("skip_patterns")))
+    return list_tuning.pattern_usage(tables.lines(), tables.read("skip_patterns"))
 
 
 PATTERN_USAGE_SQL = f"""
-WITH {PATTERNS}, steps AS (
-    SELECT pos, pattern, (list(pattern) OVER (ORDER BY pos))[:-2] AS earlier FROM patterns
-), visits AS (
-    SELECT lower(text) AS text, unnest((SELECT list(steps) FROM steps), max_depth := 2) FROM corpus_lines
-), found AS (
-    SELECT pos, len(regexp_extract_all(
-        list_reduce(earlier, lambda line, entry: regexp_replace(line, entry, ' ', 'g'), text), pattern
-    )) AS matches
-    FROM visits
+WITH RECURSIVE {PATTERNS}, steps AS (SELECT *, row_number() OVER (ORDER BY pos) AS step FROM patterns), visits AS (
+    SELECT 1 AS step, lower(text) AS text FROM corpus_lines
+    UNION ALL SELECT step + 1, regexp_replace(text, pattern, ' ', 'g') FROM visits JOIN steps USING (step)
 )
-SELECT pos, pattern, coalesce(sum(matches), 0)::BIGINT AS matches, count(*) FILTER (matches > 0) AS lines_hit
-FROM patterns LEFT JOIN found USING (pos) GROUP BY pos, pattern
+SELECT pos, pattern, coalesce(sum(found), 0)::BIGINT AS matches, count(*) FILTER (found > 0) AS lines_hit
+FROM (SELECT *, len(regexp_extract_all(text, pattern)) AS found FROM steps LEFT JOIN visits USING (step))
+GROUP BY pos, pattern
 """
 
 

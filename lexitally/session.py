@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Lets stages that do the same work share one compiled class, so the JVM optimizes it only once.
+SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 # Results never depend on these settings; they only suit the workload.
 RECOMMENDED_SETTINGS = {
+    **SHARED_GENERATED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -3,13 +3,13 @@
 import uuid
 from contextlib import AbstractContextManager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from lexitally.session import temporary_settings
 
-# Reader and writer options for files that people handle. On a local disk they avoid the hidden
-# checksum twin of each file, which goes stale when the file is edited. Other schemes ignore them.
+# Reader and writer options that, on a local disk, do without the hidden checksum twin of each file.
+# It doubles the cost of creating the file and goes stale if someone edits it. Other schemes ignore them.
 PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -98,4 +98,6 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    keeps_checksum_twins = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem")
+    return system.getRawFileSystem() if keeps_checksum_twins else system, location

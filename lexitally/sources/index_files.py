@@ -19,7 +19,8 @@ def write_index(postings: DataFrame, folder: str, buckets: int = 16) -> None:
         postings.withColumn("bucket", bucket_of(F.col("word"), buckets))
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "word")
-        .write.partitionBy("bucket")
+        .write.options(**filesystem.PLAIN_LOCAL_FILES)
+        .partitionBy("bucket")
         .parquet(folder)
     )
     filesystem.write_text(postings.sparkSession, f"{folder}/{_LAYOUT_FILE}", json.dumps({"buckets": buckets}))

@@ -58,7 +58,7 @@ def pattern_positions(patterns: DataFrame) -> dict[str, int]:
     positions: dict[str, int] = {}
     for position, pattern in sorted(row for row in rows if row.pattern):
         positions.setdefault(pattern, position)
-    check_patterns(patterns.sparkSession, positions)
+    check_patterns(positions)
     return positions
 
 

@@ -37,7 +37,9 @@ def write_document_reports(reports: DataFrame, folder: str, key: str = "file_nam
     """
     spark = reports.sparkSession
     filesystem.require_new(spark, folder)
-    lines = reports.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, "rank")
+    # The cost is per file, not per byte. A shuffle by the plain key would be merged with that of the
+    # ranking, whose few bytes Spark would then give to a single task.
+    lines = reports.repartition(shuffle_partitions(spark), F.xxhash64(key)).sortWithinPartitions(key, "rank")
     lines.select(key, "line").write.options(**filesystem.PLAIN_LOCAL_FILES).partitionBy(key).text(folder)
 
 

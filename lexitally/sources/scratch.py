@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.options(**filesystem.PLAIN_LOCAL_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

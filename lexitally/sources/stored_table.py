@@ -106,10 +106,11 @@ class StoredTable:
         self._own_writes.add(name)
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         if self._partition_by is None:
-            rows.write.parquet(target)
+            rows.write.options(**filesystem.PLAIN_LOCAL_FILES).parquet(target)
             return [name]
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(target)
+        writer = rows.hint("rebalance", self._partition_by).write.options(**filesystem.PLAIN_LOCAL_FILES)
+        writer.partitionBy(self._partition_by).parquet(target)
         return [f"{name}/{partition}" for partition in filesystem.list_names(self._spark, target)]
 
     def _remove_own_writes(self, keep: set[str]) -> None:
