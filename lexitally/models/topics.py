@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lexitally.operators.indexes import document_vectors, number_vocabulary
 from lexitally.operators.ranking import frequency_order
-from lexitally.session import shuffle_partitions
+from lexitally.session import empty_table, shuffle_partitions
 from lexitally.sources.scratch import materialize
 
 # A word in more than this share of the files belongs to every topic and so tells none apart.
@@ -44,7 +44,7 @@ def fit_topics(
     files = materialize(counts.select("file_name").distinct())
     file_total = files.count()
     if file_total == 0:
-        empty = counts.sparkSession.createDataFrame([], "topic long, rank long, word string, weight double")
+        empty = empty_table(counts.sparkSession, "topic long, rank long, word string, weight double")
         return TopicModel(empty, empty.withColumnRenamed("word", "file_name"))
 
     vocabulary = _topical_vocabulary(counts, file_total, vocabulary_size)

@@ -7,13 +7,12 @@ from lexitally.jobs.output_folder import read_reports
 from lexitally.jobs.resumable import ResumableReports
 from lexitally.operators import reports
 from lexitally.operators.catalog import count_words_by_label
+from lexitally.operators.tokens import explode_lines
 from lexitally.plans.counts import count_words_by_document, top_words, top_words_by_document
 from lexitally.plans.sql_parts import CORPUS, HAS_WORD_SHAPE, LABELS, TOKEN, counted, ranked, report
 from lexitally.rules import TokenRules
-from lexitally.sources import filesystem
-from lexitally.sources.archive import unpack_archive
+from lexitally.sources import filesystem, report_files
 from lexitally.sources.lists import write_patterns, write_stop_words
-from lexitally.sources.report_files import read_corpus_report, write_corpus_report, write_document_reports
 from lexitally.sources.scratch import materialize, new_scratch_path, output_or_scratch, save_table, scratch_scope
 from lexitally.sources.tables import Tables
 
@@ -29,9 +28,8 @@ def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -
     tables = Tables(spark, data_dir)
     output = output_or_scratch(spark, output)
     with scratch_scope(spark):
-        work = new_scratch_path(spark, "input")
-        texts, stop_words, patterns = f"{work}/texts", f"{work}/stop_words", f"{work}/patterns.txt"
-        unpack_archive(tables.read("raw_files"), texts)
+        texts, lists = tables.unpack_input_folder(), new_scratch_path(spark, "lists")
+        stop_words, patterns = f"{lists}/stop_words", f"{lists}/patterns.txt"
         write_stop_words(tables.read("stop_words"), stop_words)
         write_patterns(spark, tables.pattern_rules().patterns, patterns)
         folder_job.run_reports(spark, texts, output, stop_words=stop_words, patterns=patterns)
@@ -42,9 +40,7 @@ def run_reports_no_lists(spark: SparkSession, data_dir: str, output: str | None
     """Run the main job without lists on the archived input folder; return the written reports."""
     output = output_or_scratch(spark, output)
     with scratch_scope(spark):
-        texts = new_scratch_path(spark, "input")
-        unpack_archive(Tables(spark, data_dir).read("raw_files"), texts)
-        folder_job.run_reports(spark, texts, output)
+        folder_job.run_reports(spark, Tables(spark, data_dir).unpack_input_folder(), output)
     return read_reports(spark, output)
 
 
@@ -56,8 +52,8 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 100 most frequent words of the corpus, written as one text file."""
     output = output_or_scratch(spark, output)
-    write_corpus_report(format_report(spark, data_dir), output)
-    return read_corpus_report(spark, output)
+    report_files.write_corpus_report(format_report(spark, data_dir), output)
+    return report_files.read_corpus_report(spark, output)
 
 
 CORPUS_REPORT_SQL = f"WITH {CORPUS} SELECT * FROM {report('counts')}"
@@ -68,7 +64,7 @@ def document_report(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output_or_scratch(spark, output)
     filesystem.require_new(spark, output)
     entries = reports.format_report(materialize(top_words_by_document(spark, data_dir)))
-    write_document_reports(entries, output)
+    report_files.write_document_reports(entries, output)
     return entries
 
 
@@ -97,18 +93,43 @@ def text_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.text_table_reports(Tables(spark, data_dir).documents(), PROSE_RULES, key="source")
 
 
-TEXT_TABLE_REPORTS_SQL = f"""
-WITH tokens AS (
+_PROSE_WORDS = f"""
+tokens AS (
     SELECT coalesce(source, '') AS doc, unnest(regexp_extract_all(stripped, {TOKEN})) AS word
     FROM (SELECT source, regexp_replace(lower(text), '{PROSE_RULES.patterns[0]}', ' ', 'g') AS stripped FROM documents)
 ), words AS (
     SELECT * FROM tokens WHERE {HAS_WORD_SHAPE} AND word NOT IN {tuple(sorted(PROSE_RULES.stop_words))}
-)
+)"""
+
+TEXT_TABLE_REPORTS_SQL = f"""
+WITH {_PROSE_WORDS}
 SELECT 'corpus' AS scope, '' AS doc, * FROM {report(counted("words"))}
 UNION ALL SELECT 'source', * FROM {report(counted("words", "doc"), "doc")}
 """
 
 
+def write_corpus_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The top 100 of the ``documents`` table, written as one text file and parsed back."""
+    output = output_or_scratch(spark, output)
+    lines = explode_lines(Tables(spark, data_dir).documents())
+    report_files.write_corpus_report(reports.corpus_report(lines, PROSE_RULES), output)
+    return report_files.read_corpus_report(spark, output)
+
+
+WRITE_CORPUS_REPORT_SQL = f"WITH {_PROSE_WORDS} SELECT * FROM {report(counted('words'))}"
+
+
+def write_document_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The top 100 of each source of the ``documents`` table, written as one text file each and parsed back."""
+    output = output_or_scratch(spark, output)
+    lines = explode_lines(Tables(spark, data_dir).documents()).withColumnRenamed("source", "doc").fillna({"doc": ""})
+    report_files.write_document_reports(reports.document_report(lines, PROSE_RULES, key="doc"), output, "doc")
+    return report_files.read_document_reports(spark, output, "doc")
+
+
+WRITE_DOCUMENT_REPORTS_SQL = f"WITH {_PROSE_WORDS} SELECT * FROM {report(counted('words', 'doc'), 'doc')}"
+
+
 def top_words_per_row(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The top 100 words of each row of ``documents``, without lists, saved as one table."""
     lists = reports.top_words_per_row(Tables(spark, data_dir).read("documents"), TokenRules(), key="doc_id")

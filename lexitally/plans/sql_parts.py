@@ -32,13 +32,20 @@ latest AS (
 )"""
 
 
+def stripped(lines: str, start: str) -> str:
+    """A subquery whose ``text`` is the expression ``start`` with each of ``patterns`` blanked out in turn."""
+    return f"""(
+    SELECT * EXCLUDE (text, ordered),
+           list_reduce(ordered, lambda line, entry: regexp_replace(line, entry, ' ', 'g'), {start}) AS text
+    FROM (SELECT *, (SELECT coalesce(list(pattern ORDER BY pos), []) FROM patterns) AS ordered FROM {lines})
+)"""
+
+
 def words_of(lines: str) -> str:
     """Defines ``normalized``, ``tokens`` and ``words`` over a relation with a ``text`` column."""
     return f"""
 {PATTERNS}, normalized AS MATERIALIZED (
-    SELECT * EXCLUDE (text, ordered), row_number() OVER () AS line_no,
-           list_reduce(ordered, lambda line, entry: regexp_replace(line, entry, ' ', 'g'), lower(text)) AS text
-    FROM (SELECT *, (SELECT coalesce(list(pattern ORDER BY pos), []) FROM patterns) AS ordered FROM {lines})
+    SELECT *, row_number() OVER () AS line_no FROM {stripped(lines, "lower(text)")}
 ), tokens AS (
     SELECT * EXCLUDE (text, pieces), unnest(pieces) AS word, generate_subscripts(pieces, 1) AS token_no
     FROM (SELECT *, regexp_extract_all(text, {TOKEN}) AS pieces FROM normalized)

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators import audits, tokens
 from lexitally.operators.tokens import LINE_KEY
-from lexitally.plans.sql_parts import CORPUS, IS_INTEGER, IS_STOP_WORD, LABEL, TOKEN
+from lexitally.plans.sql_parts import CORPUS, IS_INTEGER, IS_STOP_WORD, LABEL, PATTERNS, TOKEN, stripped
 from lexitally.sources import text_files
-from lexitally.sources.archive import unpack_archive
-from lexitally.sources.scratch import new_scratch_path
 from lexitally.sources.tables import Tables
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archived input folder, read from real files, each with its file's name."""
-    folder = new_scratch_path(spark, "input")
-    unpack_archive(Tables(spark, data_dir).read("raw_files"), folder)
-    return text_files.scan_with_file_name(spark, folder)
+    return text_files.scan_with_file_name(spark, Tables(spark, data_dir).unpack_input_folder())
+
+
+def scan_with_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the input folder and of its direct subfolders, by the base names of their files."""
+    return text_files.scan_with_file_name(spark, f"{Tables(spark, data_dir).unpack_input_folder()}/[^_.]*")
 
 
 def input_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,17 @@ def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
 LOWERCASE_TEXT_SQL = "SELECT file_name, folder, byte_offset, lower(text) AS text FROM corpus_lines"
 
 
+def strip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with the punctuation patterns blanked out and its case left as it is."""
+    tables = Tables(spark, data_dir)
+    return tokens.strip_patterns(tables.lines().select(*LINE_KEY, "text"), tables.pattern_rules().patterns)
+
+
+STRIP_PATTERNS_SQL = f"""
+WITH {PATTERNS} SELECT file_name, folder, byte_offset, text FROM {stripped("corpus_lines", "text")}
+"""
+
+
 def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line in lower case with the punctuation patterns blanked out."""
     tables = Tables(spark, data_dir)

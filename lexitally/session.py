@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Lets stages that do the same work share one compiled class, so the JVM optimizes it only once.
 SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
@@ -51,6 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to have no rows, so that it drops out of unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate; for a plain scan, the size of the files. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.report_lines import parse_report_line
-from lexitally.session import shuffle_partitions
+from lexitally.functions.sql_text import identifier
+from lexitally.session import empty_table, estimated_bytes, shuffle_partitions
 from lexitally.sources import filesystem
 
 
@@ -51,8 +52,10 @@ def read_corpus_report(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document_reports(spark: SparkSession, folder: str, key: str = "file_name") -> DataFrame:
     """Parse written per-document reports into ``<key>, rank, word, cnt, line``."""
-    line = F.col("value")
+    line, schema = F.col("value"), f"value string, {identifier(key)} string"
     with filesystem.listing_in_bulk(spark):
         # The declared type keeps a document named '007' from becoming the number 7.
-        lines = spark.read.schema(f"value string, `{key}` string").text(folder, lineSep="\n")
+        lines = spark.read.schema(schema).text(folder, lineSep="\n")
+    if estimated_bytes(lines) == 0:
+        lines = empty_table(spark, schema)
     return lines.select(F.coalesce(key, F.lit("")).alias(key), *parse_report_line(line), line.alias("line"))

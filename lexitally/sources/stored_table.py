@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexitally.session import empty_table
 from lexitally.sources import filesystem
 
 
@@ -54,8 +55,7 @@ class StoredTable:
         """The current rows, of all partitions or of those with the given values."""
         folders = [f"{self._path}/data/{folder}" for folder in self._folders_of(partitions)]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(*nulls).limit(0)
+            return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", f"{self._path}/data")
         with filesystem.listing_in_bulk(self._spark):
             return reader.parquet(*folders).select(*self._schema.names)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lexitally.rules import TokenRules
 from lexitally.session import estimated_bytes
+from lexitally.sources.archive import unpack_archive
 from lexitally.sources.lists import inline_if_short, pattern_positions, rules_from_tables
+from lexitally.sources.scratch import new_scratch_path
 
 SCHEMAS = {
     "corpus_lines": (
@@ -53,6 +55,12 @@ class Tables:
         """``file_labels`` with one row per file."""
         return self.read("file_labels").distinct()
 
+    def unpack_input_folder(self) -> str:
+        """Write ``raw_files`` out as real files in a new scratch folder, and return its path."""
+        folder = new_scratch_path(self.spark, "input")
+        unpack_archive(self.read("raw_files"), folder)
+        return folder
+
     def rules(self) -> TokenRules:
         """Rules with both lists and all filters."""
         return rules_from_tables(self.read("stop_words"), self.read("skip_patterns"))

@@ -18,6 +18,11 @@ def test_an_archive_is_read_like_its_bytes(spark, request, data):
     assert rows_of(text.scan_text_lines(spark, data_dir)) == sorted(brute_force.folder_lines(data_dir))
 
 
+def test_a_glob_reaches_into_subfolders(spark, odd_dir):
+    expected = brute_force.folder_lines(odd_dir) + [("nested.txt", "unseen")] * 2
+    assert rows_of(text.scan_with_file_name(spark, odd_dir)) == sorted(expected)
+
+
 def test_an_input_may_be_a_file_a_folder_or_a_glob(spark, tmp_path):
     for name in ("one a/x.txt", "one a/deep/y.txt", "one b/z.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
