@@ -15,10 +15,10 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.sql_text import identifier, string_literal
+from lexitally.functions.sql_text import identifier, string_array, string_literal
 
-# From this many characters on, one table lookup per character beats one search for each.
-TRANSLATE_FROM = 16
+# From this many ASCII characters on, one pass with a character class beats one search for each.
+CLASS_FROM = 10
 # Searching a line for more characters than this costs as much as running the pattern.
 MAX_TRIGGERS = 8
 # Every pattern deepens the plan. Those beyond this number are applied in a slower loop.
@@ -62,8 +62,7 @@ def blanking_steps(patterns: Sequence[str], text: str, original: str) -> list[Co
                 replaced = f"regexp_replace({text}, {string_literal(pattern)}, ' ')"
                 steps.append(f"if({_may_match_sql(pattern, original)}, {replaced}, {text})")
     if looped:
-        entries = f"array({', '.join(map(string_literal, looped))})"
-        steps.append(f"aggregate({entries}, {text}, (line, entry) -> regexp_replace(line, entry, ' '))")
+        steps.append(f"aggregate({string_array(looped)}, {text}, (line, entry) -> regexp_replace(line, entry, ' '))")
     return [F.expr(step) for step in steps if step != text]
 
 
@@ -73,10 +72,24 @@ def match_count(pattern: str, text: str) -> Column:
     return F.expr(f"if({_may_match_sql(pattern, text)}, regexp_count({text}, {string_literal(pattern)}), 0)")
 
 
+def match_counts_in_turn(patterns: Sequence[str], text: str) -> Column:
+    """The matches of each pattern as the earlier ones leave the named column, by a loop over the list."""
+
+    def apply(state: Column, pattern: Column) -> Column:
+        counts = F.array_append(state["counts"], F.regexp_count(state["text"], pattern))
+        return F.struct(F.regexp_replace(state["text"], pattern, " ").alias("text"), counts.alias("counts"))
+
+    start = F.struct(F.col(text).alias("text"), F.array().cast("array<int>").alias("counts"))
+    return F.aggregate(F.expr(string_array(patterns)), start, apply)["counts"]
+
+
 def blank_characters_sql(text: str, characters: str, original: str) -> str:
     """SQL that turns each of ``characters`` into a space in ``text``, which derives from ``original``."""
-    if len(characters) >= TRANSLATE_FROM:
-        return f"translate({text}, {string_literal(characters)}, '{' ' * len(characters)}')"
+    in_class = [character for character in characters if character.isascii()]
+    if len(in_class) >= CLASS_FROM:
+        members = "".join(rf"\x{ord(character):02x}" for character in in_class)
+        text = f"regexp_replace({text}, {string_literal(f'[{members}]')}, ' ')"
+        characters = "".join(character for character in characters if not character.isascii())
     for character in characters:
         text = _blank_string_sql(text, character, original)
     return text

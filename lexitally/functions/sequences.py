@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PAIRS = "array<struct<first_word: string, second_word: string>>"
-
 
 def followers(words: Column, distance: int = 1) -> Column:
     """Each word as ``first_word``, with the one ``distance`` places on, or null, as ``second_word``."""
-    return F.arrays_zip(words, F.slice(words, distance + 1, F.size(words))).cast(_PAIRS)
+    later = F.slice(words, distance + 1, F.size(words))
+    return F.arrays_zip(words.alias("first_word"), later.alias("second_word"))
 
 
-def phrases(words: Column, length: Column) -> Column:
-    """Every run of ``length`` consecutive words, joined by spaces."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-    return F.transform(starts, lambda _, index: F.array_join(F.slice(words, index + 1, length), " "))
+def word_windows(words: Column, length: int) -> Column:
+    """Each word as ``word_0``, with the next ones as ``word_1`` and so on; null beyond the end."""
+    return F.arrays_zip(*[F.slice(words, place + 1, F.size(words)).alias(f"word_{place}") for place in range(length)])

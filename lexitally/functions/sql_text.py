@@ -5,6 +5,7 @@ part as a ``Column``.
 """
 
 import re
+from collections.abc import Iterable
 
 
 def string_literal(value: str) -> str:
@@ -14,6 +15,11 @@ def string_literal(value: str) -> str:
     return f"string(x'{value.encode().hex()}')"
 
 
+def string_array(values: Iterable[str]) -> str:
+    """SQL for a constant array of strings."""
+    return f"array({', '.join(map(string_literal, values))})"
+
+
 def identifier(column: str) -> str:
     """SQL for the column of that name."""
     return f"`{column.replace('`', '``')}`"

@@ -1,4 +1,4 @@
-"""Stored per-file counts, and a corpus report, that follow a feed of file changes."""
+"""Stored per-file counts that follow a feed of file changes."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -8,44 +8,39 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.keys import bucket_of
 from lexitally.jobs.output_folder import COUNTS, QUARANTINE
-from lexitally.jobs.word_totals import WordTotals
-from lexitally.operators.changes import check_updates, latest_contents
-from lexitally.operators.counts import count_words_by_document
+from lexitally.operators.changes import check_updates, latest_contents, update_version
+from lexitally.operators.counts import count_words
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.quarantine import accepted, rejected
-from lexitally.operators.ranking import REPORT_LENGTH, top_words
-from lexitally.operators.reports import compare_top_words, format_report
 from lexitally.operators.tokens import explode_lines
 from lexitally.rules import TokenRules
-from lexitally.sources.report_files import replace_report_file
+from lexitally.sources.buckets import MIN_BUCKETS, settle_buckets
 from lexitally.sources.scratch import materialize, scratch_scope
 from lexitally.sources.stored_table import Batch, StoredTable
 from lexitally.sources.tables import SCHEMAS
 
-_FIRST_LOAD = Batch("first load")
-_SCHEMA = (
-    "file_name string, word string, cnt long, version struct<changed_at: timestamp, update_id: long>, bucket int"
-)
+STARTING_CORPUS = Batch("starting corpus")
+
+_FILE_VERSION = ["file_name", "changed_at", "update_id"]
+_SCHEMA = "file_name string, changed_at timestamp, update_id long, word string, cnt long, bucket int"
 
 
 class Changes(NamedTuple):
-    """The effect of some updates: the buckets they touch, and the rows to remove, add and keep there."""
+    """The rows that some updates add to the table, and the buckets they fall in."""
 
+    rows: DataFrame
     buckets: list[int]
-    removed: DataFrame
-    added: DataFrame
-    kept: DataFrame
 
 
 class FileCounts:
     """``file_name, word, cnt`` in a table partitioned by a hash of the file name.
 
-    A changed file also has a row without a word that records its version, and keeps it when it is
-    deleted. That is how an older update that arrives later is recognized and ignored.
+    An update appends the file's new counts and a *marker*, a row without a word, all stamped with
+    its version. Only the rows of a file's newest marker are read, and the others disappear when the
+    bucket is next compacted. A deleted file keeps its marker, so a late older update is ignored.
 
     Args:
-        buckets: An update rewrites the bucket of its file, so choose many for a large corpus. The
-            number must stay the same for the life of the table.
+        buckets: Used when the table is created, and remembered from then on.
         keep: Picks the rows to store from the counts of some whole files; by default all.
     """
 
@@ -54,20 +49,22 @@ class FileCounts:
         spark: SparkSession,
         folder: str,
         rules: TokenRules,
-        buckets: int = 16,
+        buckets: int = MIN_BUCKETS,
         keep: Callable[[DataFrame], DataFrame] = lambda counts: counts,
     ) -> None:
         self._spark = spark
         self._rules = rules
-        self._bucket = bucket_of(F.col("file_name"), buckets)
         self._keep = keep
-        self._table = StoredTable(spark, f"{folder}/{COUNTS}", _SCHEMA, "bucket")
-        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", f"{SCHEMAS['file_updates']}, reason string")
+        self._bucket = bucket_of(F.col("file_name"), settle_buckets(spark, folder, buckets))
+        self._table = StoredTable(spark, f"{folder}/{COUNTS}", _SCHEMA, "bucket", fold=_newest_versions)
+        rejects = f"{SCHEMAS['file_updates']}, reason string"
+        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", rejects, fold=lambda rows: rows.distinct())
 
     def load(self, lines: DataFrame) -> None:
-        """Store the counts of the starting corpus. Call it before any update; later calls do nothing."""
-        if not self._table.writes:
-            self._table.replace(self._count(lines).withColumn("version", F.lit(None)), _FIRST_LOAD)
+        """Store the counts of the starting corpus, which every update overrides. Only the first call acts."""
+        counts = self._keep(count_words(lines, self._rules, by=["file_name"]))
+        stamps = {"changed_at": F.lit(None), "update_id": F.lit(None), "bucket": self._bucket}
+        self._table.append(counts.withColumns(stamps), STARTING_CORPUS)
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the counts up to date. Only changed files are counted, and repeats change nothing."""
@@ -75,73 +72,40 @@ class FileCounts:
             self.commit(self.prepare(updates))
 
     def prepare(self, updates: DataFrame) -> Changes:
-        """Quarantine the invalid updates and work out what the others change."""
+        """Quarantine the invalid updates, and count the files for which the others bring a newer version."""
         checked = check_updates(updates)
-        invalid = rejected(checked).join(self.quarantine.read(), "update_id", "left_anti")
-        self.quarantine.append(invalid.distinct())
+        self.quarantine.append(rejected(checked))
 
-        latest = latest_contents(accepted(checked)).withColumn("bucket", self._bucket)
         buckets = [bucket for (bucket,) in accepted(checked).select(self._bucket).distinct().collect()]
-        stored = self._table.read(buckets)
-        versions = stored.where(F.col("word").isNull()).select("file_name", F.col("version").alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.col("version") > F.col("stored"))
-        newer = materialize(latest.join(versions, "file_name", "left").where(is_newer))
-
-        names = newer.select("file_name")
-        added = self._count(explode_lines(newer)).unionByName(
-            newer.select("file_name", "version", "bucket"), allowMissingColumns=True
-        )
-        removed = join_lookup(stored, names, ["file_name"], "left_semi")
-        return Changes(buckets, removed, added, kept=join_lookup(stored, names, ["file_name"], "left_anti"))
-
-    def commit(self, changes: Changes) -> None:
-        """Rewrite the touched buckets."""
-        self._table.replace(changes.kept.unionByName(changes.added), partitions=changes.buckets)
+        stored = _newest_markers(self._table.read_unfolded(buckets))
+        is_newer = F.col("newest").isNull() | (update_version() > F.col("newest"))
+        newer = materialize(latest_contents(accepted(checked)).join(stored, "file_name", "left").where(is_newer))
+        counts = self._keep(count_words(explode_lines(newer), self._rules, by=_FILE_VERSION))
+        rows = counts.unionByName(newer.select(_FILE_VERSION), allowMissingColumns=True)
+        return Changes(rows.withColumn("bucket", self._bucket), buckets)
+
+    def difference(self, changes: Changes) -> DataFrame:
+        """Before ``changes`` are committed: the counts they add, and with a minus sign those they remove."""
+        names = changes.rows.where(F.col("word").isNull()).select("file_name")
+        removed = join_lookup(_counts_in(self._table.read(changes.buckets)), names, ["file_name"], "left_semi")
+        return _counts_in(changes.rows).unionByName(removed.withColumn("cnt", -F.col("cnt")))
+
+    def commit(self, changes: Changes, batch: Batch | None = None) -> None:
+        """Make prepared changes part of the table, unless ``batch`` has been absorbed already."""
+        self._table.append(changes.rows, batch)
 
     def read(self) -> DataFrame:
         """The counts of the files that exist now."""
         return _counts_in(self._table.read())
 
-    def _count(self, lines: DataFrame) -> DataFrame:
-        counts = self._keep(count_words_by_document(lines, self._rules))
-        return counts.select("file_name", "word", "cnt", self._bucket.alias("bucket"))
-
 
-class LiveCorpusReport:
-    """Keeps ``<folder>/report.txt`` current by adjusting stored totals for the files that change."""
+def _newest_markers(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("word").isNull()).groupBy("file_name").agg(F.max(update_version()).alias("newest"))
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: TokenRules, k: int = REPORT_LENGTH, buckets: int = 16
-    ) -> None:
-        self._spark = spark
-        self._k = k
-        self._files = FileCounts(spark, f"{folder}/files", rules, buckets)
-        self._totals = WordTotals(spark, f"{folder}/totals")
-        self.report_path = f"{folder}/report.txt"
 
-    def load(self, lines: DataFrame) -> None:
-        """Count the starting corpus and write its report."""
-        self._files.load(lines)
-        self._totals.merge(self._files.read(), _FIRST_LOAD)
-        self._publish()
-
-    def refresh(self, updates: DataFrame, batch: Batch) -> DataFrame:
-        """Apply the updates, replace the report, and return how its words entered, left or moved.
-
-        After a failure, call it again with the same updates and the same ``batch`` before any other.
-        """
-        before = self._totals.read()
-        with scratch_scope(self._spark):
-            changes = self._files.prepare(updates)
-            losses = _counts_in(changes.removed).withColumn("cnt", -F.col("cnt"))
-            # The totals go first: their change can be worked out only while the old counts are stored.
-            self._totals.merge(_counts_in(changes.added).unionByName(losses), batch)
-            self._files.commit(changes)
-        self._publish()
-        return compare_top_words(before, self._totals.read(), self._k)
-
-    def _publish(self) -> None:
-        replace_report_file(format_report(top_words(self._totals.read(), self._k)), self.report_path)
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    marked = join_lookup(rows, _newest_markers(rows), ["file_name"], "left")
+    return marked.where(F.col("newest").isNull() | (update_version() == F.col("newest"))).drop("newest")
 
 
 def _counts_in(rows: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ class WordTotals:
         self._table = StoredTable(spark, folder, "word string, saved_cnt long, new_cnt long, cnt long")
 
     def merge(self, counts: DataFrame, batch: Batch) -> None:
-        """Add rows of ``word, cnt``, once per ``batch``. A word whose total falls to 0 is removed."""
-        sides = counts_side_by_side(saved_cnt=self._table.read(), new_cnt=counts)
-        totals = sides.withColumn("cnt", F.col("saved_cnt") + F.col("new_cnt"))
-        self._table.replace(totals.where(F.col("cnt") != 0), batch)
+        """Add rows of ``word, cnt``, once per ``batch``. Negative counts take occurrences away."""
+        sides = counts_side_by_side(saved_cnt=self.counts(), new_cnt=counts)
+        self._table.replace(sides.withColumn("cnt", F.col("saved_cnt") + F.col("new_cnt")), batch)
 
     def read(self) -> DataFrame:
-        """The totals as they are now."""
+        """The stored rows. A word whose total fell to 0 in the last merge is still among them."""
         return self._table.read()
+
+    def counts(self) -> DataFrame:
+        """The count table of the words that occur now."""
+        return self.read().where(F.col("cnt") != 0).select("word", "cnt")

@@ -28,7 +28,7 @@ class SearchWidth(NamedTuple):
 
     words_per_file: int = 64
     files_per_word: int = 16
-    candidates_per_neighbour: int = 2
+    spare_candidates: int = 3
 
 
 def similar_files(
@@ -45,7 +45,8 @@ def similar_files(
     names = vectors.select("file_name").distinct()
     audited = [name for (name,) in names.orderBy(F.xxhash64("file_name")).take(AUDITED_FILES)]
     is_audited = F.col("file_name").isin(audited)
-    best_possible = _total_cosine(_closest(_dot_products(vectors, vectors.where(is_audited), flip=True), k))
+    exhaustive = _dot_products(vectors, vectors.where(is_audited)).toDF("other_file", "file_name", "cosine")
+    best_possible = _total_cosine(_closest(exhaustive, k))
     while True:
         neighbours = materialize(_search(vectors, k, width))
         found = _total_cosine(neighbours.where(is_audited))
@@ -56,30 +57,30 @@ def similar_files(
 
 
 def _unit_vectors(file_counts: DataFrame) -> DataFrame:
-    """``file_name, word, weight``. A word of only one file adds to its length but can match nothing."""
+    """``file_name, word, weight``, with each word as a 64-bit hash, which is far cheaper to join on.
+
+    A word of only one file adds to that file's length but can match nothing, so it is left out.
+    """
     scores = tfidf_scores(file_counts)
     lengths = scores.groupBy("file_name").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
     shared = join_lookup(scores.where(F.col("files") > 1), lengths, ["file_name"])
-    return materialize(shared.select("file_name", "word", (F.col("score") / F.col("length")).alias("weight")))
+    weight = F.col("score") / F.col("length")
+    return materialize(shared.select("file_name", F.xxhash64("word").alias("word"), weight.alias("weight")))
 
 
 def _search(vectors: DataFrame, k: int, width: SearchWidth) -> DataFrame:
     heaviest = F.desc("weight")
     probes = top_rows(vectors, [heaviest, F.asc("word")], width.words_per_file, by=["file_name"])
     index = top_rows(vectors, [heaviest, F.asc("file_name")], width.files_per_word, by=["word"])
-    candidates = _closest(_dot_products(probes, index), k * width.candidates_per_neighbour).drop("cosine")
-    terms = join_lookup(vectors, candidates, ["file_name"]).join(_as_other(vectors), ["other_file", "word"])
+    candidates = _closest(_dot_products(probes, index), k + width.spare_candidates).drop("cosine")
+    terms = join_lookup(vectors, candidates, ["file_name"]).join(_as_other(vectors), ["word", "other_file"])
     return _closest(_sum_products(terms), k)
 
 
-def _dot_products(many: DataFrame, few: DataFrame, *, flip: bool = False) -> DataFrame:
-    """Dot products of different files over shared words; ``few`` has a bounded number of rows per word.
-
-    The files of ``few`` are the ``other_file``, or with ``flip`` the ``file_name``.
-    """
-    terms = join_lookup(many, _as_other(few), ["word"]).where(F.col("file_name") != F.col("other_file"))
-    products = _sum_products(terms)
-    return products.toDF("other_file", "file_name", "cosine") if flip else products
+def _dot_products(many: DataFrame, few: DataFrame) -> DataFrame:
+    """Dot products over shared words with each ``other_file`` of ``few``, which has few rows per word."""
+    terms = join_lookup(many, _as_other(few), ["word"])
+    return _sum_products(terms.where(F.col("file_name") != F.col("other_file")))
 
 
 def _as_other(vectors: DataFrame) -> DataFrame:

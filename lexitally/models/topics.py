@@ -16,8 +16,10 @@ from lexitally.sources.scratch import materialize
 
 # A word in more than this share of the files belongs to every topic and so tells none apart.
 MAX_FILE_SHARE = 0.5
-# Each update of the model learns from about this many files.
-FILES_PER_UPDATE = 4096
+# A word must be in this share of the files that an average topic has, or it cannot describe one.
+MIN_SHARE_OF_TOPIC = 0.3
+# The updates together read as many files as there are, and each reads at least about this many.
+MIN_FILES_PER_UPDATE = 4096
 
 
 class TopicModel(NamedTuple):
@@ -29,16 +31,17 @@ class TopicModel(NamedTuple):
 
 def fit_topics(
     file_counts: DataFrame,
-    topics: int = 12,
+    topics: int = 16,
     words_per_topic: int = 20,
     vocabulary_size: int = 20_000,
-    updates: int = 20,
+    updates: int = 15,
     seed: int = 0,
 ) -> TopicModel:
     """Learn topics, list the most probable words of each, and give every file its mix of topics.
 
-    The model has ``topics * vocabulary_size`` numbers, whatever the size of the corpus. A file's
-    weights add up to 1; they are equal if it has none of the modelled words.
+    Counts enter by their logarithm; otherwise the names that a few files repeat hundreds of times
+    would take over whole topics. The model has ``topics * vocabulary_size`` numbers, whatever the size
+    of the corpus. A file's weights add up to 1; they are equal if it has none of the modelled words.
     """
     counts = materialize(file_counts)
     files = materialize(counts.select("file_name").distinct())
@@ -47,8 +50,9 @@ def fit_topics(
         empty = empty_table(counts.sparkSession, "topic long, rank long, word string, weight double")
         return TopicModel(empty, empty.withColumnRenamed("word", "file_name"))
 
-    vocabulary = _topical_vocabulary(counts, file_total, vocabulary_size)
-    features = _sparse_vector(vocabulary.count(), F.col("word_ids"), F.col("counts"))
+    vocabulary = _topical_vocabulary(counts, file_total, topics, vocabulary_size)
+    damped = F.transform("counts", lambda count: 1 + F.log(count))
+    features = _sparse_vector(vocabulary.count(), F.col("word_ids"), damped)
     vectors = materialize(
         document_vectors(counts, vocabulary)
         .repartition(shuffle_partitions(counts.sparkSession), F.xxhash64("file_name"))
@@ -58,7 +62,7 @@ def fit_topics(
     model = LDA(
         k=topics,
         maxIter=updates,
-        subsamplingRate=min(1.0, FILES_PER_UPDATE / file_total),
+        subsamplingRate=min(1.0, max(MIN_FILES_PER_UPDATE / file_total, 1 / updates)),
         learningOffset=1.0,
         seed=seed,
     ).fit(vectors)
@@ -74,10 +78,11 @@ def fit_topics(
     return TopicModel(topic_words, _ranked_mixes(files.join(mixes, "file_name", "left"), topics))
 
 
-def _topical_vocabulary(counts: DataFrame, file_total: int, size: int) -> DataFrame:
-    """The words found in the most files, short of being everywhere; any words if there are no such."""
+def _topical_vocabulary(counts: DataFrame, file_total: int, topics: int, size: int) -> DataFrame:
+    """The most widespread words that are neither too common nor too rare; any words if there are none."""
     spread = counts.groupBy("word").agg(F.count("*").alias("cnt"))
-    topical = spread.where(F.col("cnt").between(2, MAX_FILE_SHARE * file_total))
+    min_files = max(2, MIN_SHARE_OF_TOPIC * file_total / topics)
+    topical = spread.where(F.col("cnt").between(min_files, MAX_FILE_SHARE * file_total))
     chosen = spread if topical.isEmpty() else topical
     return materialize(number_vocabulary(chosen.orderBy(*frequency_order()).limit(size)))
 

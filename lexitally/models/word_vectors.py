@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import computed_once
 from lexitally.operators.phrases import nearby_pairs
 from lexitally.operators.ranking import frequency_order, rank_rows, top_rows
 from lexitally.operators.tokens import word_sequences
@@ -22,9 +23,9 @@ from lexitally.sources.scratch import materialize
 CONTEXT_SMOOTHING = 0.75
 POWER_ITERATIONS = 3
 # The neighbour search sorts the words by this many signatures and searches blocks of this many words.
-SIGNATURES = 8
+SIGNATURES = 6
 SIGNATURE_BITS = 48
-BLOCK_WORDS = 2048
+BLOCK_WORDS = 1024
 
 
 def learn_word_vectors(
@@ -94,17 +95,20 @@ def _context_rows(lines: DataFrame, rules: TokenRules, window: int, min_count: i
     """Per word: ``cells``, at most ``contexts`` of them, each a context's number and its positive PMI."""
     sequences = materialize(word_sequences(lines.select("text"), rules))
     counts = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
-    vocabulary = materialize(counts.where(F.col("cnt") >= min_count))
-    chosen = rank_rows(vocabulary.orderBy(*frequency_order()).limit(contexts), frequency_order())
-    numbers = chosen.select(F.col("word").alias("near"), (F.col("rank") - 1).alias("context"))
+    # The pairs far outnumber the tokens, so they are counted by 64-bit hashes of their words.
+    vocabulary = materialize(counts.where(F.col("cnt") >= min_count).withColumn("key", F.xxhash64("word")))
+    number = F.row_number().over(Window.orderBy(*frequency_order())) - 1
+    numbers = vocabulary.orderBy(*frequency_order()).limit(contexts).select("key", number).toDF("near", "context")
 
     a, b = F.col("word_a"), F.col("word_b")
-    both_ways = nearby_pairs(sequences, window).select(F.stack(F.lit(2), a, b, b, a).alias("word", "near"))
+    hashed = sequences.select(computed_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
     cells = materialize(
-        both_ways.join(F.broadcast(numbers), "near")
-        .groupBy("word", "context")
+        nearby_pairs(hashed, window)
+        .select(F.stack(F.lit(2), a, b, b, a).alias("key", "near"))
+        .join(F.broadcast(numbers), "near")
+        .groupBy("key", "context")
         .agg(F.count("*").alias("cnt"))
-        .join(vocabulary, "word", "left_semi")
+        .join(vocabulary, "key", "left_semi")
     )
     weights = cells.groupBy("context").agg(F.pow(F.sum("cnt"), CONTEXT_SMOOTHING).alias("weight"))
     shares = weights.select("context", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("share"))
@@ -113,11 +117,13 @@ def _context_rows(lines: DataFrame, rules: TokenRules, window: int, min_count: i
         pmi = F.log(cell["cnt"] / F.col("total") / cell["share"])
         return F.struct(cell["context"].alias("context"), pmi.alias("pmi"))
 
+    positive = F.filter(F.transform("cells", with_pmi), lambda cell: cell["pmi"] > 0)
     return (
         cells.join(F.broadcast(shares), "context")
-        .groupBy("word")
+        .groupBy("key")
         .agg(F.sum("cnt").alias("total"), F.collect_list(F.struct("context", "cnt", "share")).alias("cells"))
-        .select("word", F.filter(F.transform("cells", with_pmi), lambda cell: cell["pmi"] > 0).alias("cells"))
+        .join(vocabulary, "key")
+        .select("word", computed_once(positive).alias("cells"))
         .where(F.size("cells") > 0)
     )
 

@@ -23,8 +23,7 @@ def update_version() -> Column:
 
 
 def latest_contents(updates: DataFrame) -> DataFrame:
-    """Per file, the ``version`` and ``text`` of its newest valid update. A deleted file has no text."""
+    """Per file, the ``changed_at, update_id, text`` of its newest valid update; no text if it is deleted."""
     content = F.when(F.col("change_kind") == "put", F.col("text"))
-    return updates.groupBy("file_name").agg(
-        F.max(update_version()).alias("version"), F.max_by(content, update_version()).alias("text")
-    )
+    newest = F.max(F.struct("changed_at", "update_id", content.alias("text")))
+    return updates.groupBy("file_name").agg(newest.alias("newest")).select("file_name", "newest.*")

@@ -72,24 +72,26 @@ def concordance(lines: DataFrame, keywords: DataFrame, rules: TokenRules, width:
 
     ``keywords`` has ``file_name, word``. Places and context are those of the unfiltered tokens.
     """
-    word, tokens, index = F.col("word"), F.col("tokens"), F.col("index")
+    word, tokens = F.col("word"), F.col("tokens")
+
+    def context(index: Column) -> Column:
+        left_width = F.least(index, F.lit(width))
+        return F.struct(
+            (index + 1).cast("long").alias("token_no"),
+            word,
+            F.array_join(F.slice(tokens, index - left_width + 1, left_width), " ").alias("left_text"),
+            F.array_join(F.slice(tokens, index + 2, width), " ").alias("right_text"),
+        )
+
     # Patterns only put in spaces, so a line whose text lacks the word cannot have it as a token.
     candidates = join_lookup(lines.select(*LINE_KEY, "text"), keywords, ["file_name"]).where(
         F.lower("text").contains(word)
     )
     hits = F.array_compact(F.transform(tokens, lambda token, place: F.when(token == word, place)))
-    left_width = F.least(index, F.lit(width))
     return (
         normalize_lines(candidates.distinct(), rules.patterns)
         .withColumn("tokens", split_tokens("text"))
-        .withColumn("index", F.explode(hits))
-        .select(
-            *LINE_KEY,
-            (index + 1).cast("long").alias("token_no"),
-            "word",
-            F.array_join(F.slice(tokens, index - left_width + 1, left_width), " ").alias("left_text"),
-            F.array_join(F.slice(tokens, index + 2, width), " ").alias("right_text"),
-        )
+        .select(*LINE_KEY, F.inline(F.transform(hits, context)))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import blanking_steps, match_count
+from lexitally.functions.patterns import MAX_NESTED_PATTERNS, blanking_steps, match_count, match_counts_in_turn
 from lexitally.functions.text import is_integer, split_tokens
 from lexitally.operators.counts import count_words_by_document, most_frequent_word, total_where
 from lexitally.operators.ranking import REPORT_LENGTH, top_words
@@ -68,15 +68,10 @@ def stop_word_usage(lines: DataFrame, stop_words: DataFrame, rules: TokenRules)
 def pattern_usage(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per ``pos, pattern``: its ``matches`` in the text as earlier patterns left it, and the ``lines_hit``."""
     positions = pattern_positions(patterns)
-    rows = lowercase_text(lines.select("text"))
-    findings = []
-    for number, (pattern, position) in enumerate(positions.items()):
-        (blanked,) = blanking_steps([pattern], "text", "text")
-        rows = rows.withColumns({f"matches_{number}": match_count(pattern, "text"), "text": blanked})
-        findings.append(f"named_struct('pos', {position}L, 'matches', matches_{number})")
-    found = F.expr(f"array({', '.join(findings)})").cast("array<struct<pos: long, matches: int>>")
+    places = F.lit(list(positions.values())).cast("array<long>")
     usage = (
-        rows.select(F.inline(found))
+        _count_matches(lowercase_text(lines.select("text")), list(positions))
+        .select(F.inline(F.arrays_zip(places.alias("pos"), "matches")))
         .where(F.col("matches") > 0)
         .groupBy("pos")
         .agg(F.sum("matches").alias("matches"), F.count("*").alias("lines_hit"))
@@ -145,6 +140,19 @@ def profile_ranks(lines: DataFrame, rules: TokenRules, k: int = REPORT_LENGTH) -
     return top.groupBy("word").agg(*ranks)
 
 
+def _count_matches(lines: DataFrame, patterns: list[str]) -> DataFrame:
+    """Per line, ``matches``: how many replacements each pattern makes when they are applied in turn."""
+    nested, looped = patterns[:MAX_NESTED_PATTERNS], patterns[MAX_NESTED_PATTERNS:]
+    names = [f"matches_{number}" for number in range(len(nested))]
+    for name, pattern in zip(names, nested, strict=True):
+        (blanked,) = blanking_steps([pattern], "text", "text")
+        lines = lines.withColumns({name: match_count(pattern, "text"), "text": blanked})
+    matches = F.array(*names).cast("array<int>")
+    if looped:
+        matches = F.concat(matches, match_counts_in_turn(looped, "text"))
+    return lines.select(matches.alias("matches"))
+
+
 def _is_kept_by(profile: str, rules: TokenRules) -> Column:
     switched_off = PROFILES[profile]
     is_its_version = F.col("stripped") == ("patterns" not in switched_off)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.sequences import followers, phrases
+from lexitally.functions.sequences import followers, word_windows
+from lexitally.functions.text import computed_once
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ranking import REPORT_LENGTH, top_rows
 from lexitally.operators.tokens import LINE_BLOCK_BITS, LINE_KEY, word_sequences
@@ -34,7 +35,8 @@ def count_phrases(lines: DataFrame, rules: TokenRules, lengths: Sequence[int] =
     return (
         blocks.unionByName(sections)
         .unionByName(files)
-        .select(F.col("n").cast("long"), F.explode(phrases(F.col("words"), F.col("n"))).alias("phrase"))
+        .select("n", F.inline(word_windows(F.col("words"), max(lengths))))
+        .select(F.col("n").cast("long"), computed_once(F.coalesce(*map(_phrase_of_length, lengths))).alias("phrase"))
         .where(~F.col("phrase").contains(_GAP))
         .groupBy("n", "phrase")
         .agg(F.count("*").alias("cnt"))
@@ -96,6 +98,12 @@ def _join_pieces(pieces: DataFrame, parent: Column) -> DataFrame:
     )
 
 
+def _phrase_of_length(length: int) -> Column:
+    """The first words of a window, joined by spaces; null unless ``n`` is ``length`` and there are enough."""
+    words = [F.col(f"word_{place}") for place in range(length)]
+    return F.when((F.col("n") == length) & words[-1].isNotNull(), F.concat_ws(" ", *words))
+
+
 def _ends_only(pieces: DataFrame) -> DataFrame:
     """Cut out the middle of each piece, so that any whole phrase left must cross into another."""
     words, reach = F.col("words"), F.col("n") - 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.report_lines import report_line
-from lexitally.operators.counts import count_words, count_words_by_document, counts_side_by_side, merge_counts
+from lexitally.operators.counts import count_words, count_words_by_document, merge_counts
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ranking import REPORT_LENGTH, top_words, top_words_by_document
 from lexitally.operators.tokens import explode_lines
@@ -127,15 +127,15 @@ def top_words_by_catalog(label_counts: DataFrame, k: int = REPORT_LENGTH) -> Dat
     return top_words(counts, k, by=["scope", "author", "genre"])
 
 
-def compare_top_words(old_counts: DataFrame, new_counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The words in the top ``k`` of either count table, with both ranks and both counts.
+def compare_top_words(counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+    """Of ``word, old_cnt, new_cnt``, the words in the top ``k`` by either count, with both ranks.
 
-    A rank is null outside that table's top ``k``; a count is 0 where the word is absent.
+    ``old_rank`` and ``new_rank`` are null outside that top ``k``.
     """
-    old_ranks = top_words(old_counts, k).select("word", F.col("rank").alias("old_rank"))
-    new_ranks = top_words(new_counts, k).select("word", F.col("rank").alias("new_rank"))
-    ranks = materialize(old_ranks.join(new_ranks, "word", "full"))
-    counts = counts_side_by_side(
-        old_cnt=old_counts.join(ranks, "word", "left_semi"), new_cnt=new_counts.join(ranks, "word", "left_semi")
-    )
-    return ranks.join(counts, "word")
+
+    def top_by(side: str) -> DataFrame:
+        present = counts.withColumn("cnt", F.col(f"{side}_cnt")).where(F.col("cnt") > 0)
+        return top_words(present, k).withColumnRenamed("rank", f"{side}_rank").drop("cnt")
+
+    both = top_by("old").join(top_by("new"), ["word", "old_cnt", "new_cnt"], "full")
+    return both.select("word", "old_rank", "new_rank", "old_cnt", "new_cnt")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.jobs.daily_counts import DailyCounts
-from lexitally.jobs.file_counts import FileCounts, LiveCorpusReport
+from lexitally.jobs.file_counts import FileCounts
+from lexitally.jobs.live_report import LiveCorpusReport
 from lexitally.jobs.word_totals import WordTotals
 from lexitally.operators.counts import count_words
 from lexitally.operators.quarantine import accepted
 from lexitally.operators.saved_counts import check_word_counts
 from lexitally.plans.sql_parts import CORPUS, HAS_WORD_SHAPE, LATEST_UPDATES, WRITTEN_DAY, counted, ranked, words_of
+from lexitally.sources.buckets import buckets_for
 from lexitally.sources.scratch import output_or_scratch
 from lexitally.sources.stored_table import Batch
 from lexitally.sources.tables import Tables
@@ -42,8 +44,9 @@ FROM saved FULL JOIN fresh USING (word)
 def upsert_file_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored per-file counts after files were added, replaced and deleted."""
     tables = Tables(spark, data_dir)
-    counts = FileCounts(spark, output_or_scratch(spark, output), tables.rules())
-    counts.load(tables.lines())
+    lines = tables.lines()
+    counts = FileCounts(spark, output_or_scratch(spark, output), tables.rules(), buckets_for(lines))
+    counts.load(lines)
     counts.apply(tables.read("file_updates"))
     return counts.read()
 
@@ -54,8 +57,9 @@ UPSERT_FILE_COUNTS_SQL = f"WITH {_OLD_AND_NEW_WORDS} SELECT * FROM {counted('new
 def refresh_corpus_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the corpus report after file changes; return the words that entered, left or moved."""
     tables = Tables(spark, data_dir)
-    live = LiveCorpusReport(spark, output_or_scratch(spark, output), tables.rules())
-    live.load(tables.lines())
+    lines = tables.lines()
+    live = LiveCorpusReport(spark, output_or_scratch(spark, output), tables.rules(), buckets=buckets_for(lines))
+    live.load(lines)
     return live.refresh(tables.read("file_updates"), Batch("file updates"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.jobs.exports import export_term_document_matrix
 from lexitally.operators.indexes import line_postings, merge_postings
 from lexitally.plans.sql_parts import CORPUS, DISTINCT_LINES, ranked, words_of
+from lexitally.sources.buckets import buckets_for
 from lexitally.sources.index_files import read_index, write_index
 from lexitally.sources.scratch import output_or_scratch
 from lexitally.sources.tables import Tables
@@ -14,7 +15,8 @@ def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None
     """An index from every word to the files and lines that contain it, saved for lookups."""
     tables = Tables(spark, data_dir)
     output = output_or_scratch(spark, output)
-    write_index(line_postings(tables.read("corpus_lines"), tables.rules()), output)
+    lines = tables.read("corpus_lines")
+    write_index(line_postings(lines, tables.rules()), output, buckets_for(lines))
     return merge_postings(read_index(spark, output))
 
 

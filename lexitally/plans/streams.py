@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.plans.sql_parts import CORPUS, LATEST_UPDATES, WRITTEN_DAY, counted, ranked, words_of
+from lexitally.sources.buckets import buckets_for
 from lexitally.sources.scratch import output_or_scratch
 from lexitally.sources.tables import Tables
 from lexitally.streaming.counts import CorpusReportStream, NewWordStream, TokenTotalStream, WordCountStream
@@ -28,8 +29,9 @@ def stream_corpus_report(spark: SparkSession, data_dir: str, output: str | None
 def stream_document_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each file's top 100, kept current from replacements and deletions that arrive out of order."""
     tables = Tables(spark, data_dir)
-    job = DocumentReportStream(spark, output_or_scratch(spark, output), tables.rules())
-    return replay_table(job, tables.read("file_updates"))
+    updates = tables.read("file_updates")
+    job = DocumentReportStream(spark, output_or_scratch(spark, output), tables.rules(), buckets=buckets_for(updates))
+    return replay_table(job, updates)
 
 
 STREAM_DOCUMENT_REPORTS_SQL = f"""

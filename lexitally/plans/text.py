@@ -15,8 +15,8 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_with_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the input folder and of its direct subfolders, by the base names of their files."""
-    return text_files.scan_with_file_name(spark, f"{Tables(spark, data_dir).unpack_input_folder()}/[^_.]*")
+    """The lines of the input folder and of all its subfolders, by the base names of their files."""
+    return text_files.scan_with_file_name(spark, Tables(spark, data_dir).unpack_input_folder(), recursive=True)
 
 
 def input_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,36 @@ from pyspark.sql.types import StructType
 # Lets stages that do the same work share one compiled class, so the JVM optimizes it only once.
 SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
+# Settings that can be made only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
 # Results never depend on these settings; they only suit the workload.
 RECOMMENDED_SETTINGS = {
     **SHARED_GENERATED_CODE,
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("lexitally").config(map=chosen).getOrCreate()
+    """Return a session with ``settings``, and the recommended value for what nobody has set."""
+    builder = SparkSession.builder.appName("lexitally")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = dict(RECOMMENDED_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in unset_among(spark, defaults).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has not been given a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -1,6 +1,5 @@
 """Storing an inverted index so that one word can be looked up without reading the rest."""
 
-import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.keys import bucket_of
 from lexitally.sources import filesystem
+from lexitally.sources.buckets import MIN_BUCKETS, settle_buckets
 
 _SCHEMA = "word string, file_name string, folder string, block long, cnt long, offsets array<long>, bucket int"
-_LAYOUT_FILE = "_layout.json"
 
 
-def write_index(postings: DataFrame, folder: str, buckets: int = 16) -> None:
+def write_index(postings: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> None:
     """Write postings in folders by a hash of the word, each file sorted by word."""
     (
         postings.withColumn("bucket", bucket_of(F.col("word"), buckets))
@@ -23,12 +22,12 @@ def write_index(postings: DataFrame, folder: str, buckets: int = 16) -> None:
         .partitionBy("bucket")
         .parquet(folder)
     )
-    filesystem.write_text(postings.sparkSession, f"{folder}/{_LAYOUT_FILE}", json.dumps({"buckets": buckets}))
+    settle_buckets(postings.sparkSession, folder, buckets)
 
 
 def read_index(spark: SparkSession, folder: str, words: Collection[str] | None = None) -> DataFrame:
     """The postings of ``words``, read from their buckets alone, or of all words."""
-    buckets = json.loads(filesystem.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))["buckets"]
+    buckets = settle_buckets(spark, folder)
     postings = spark.read.schema(_SCHEMA).parquet(folder)
     if words is not None:
         their_buckets = [bucket_of(F.lit(word), buckets) for word in words]

@@ -11,7 +11,8 @@ Files that no commit lists are never read, so a job can stop at any point. A tab
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 from lexitally.session import empty_table
 from lexitally.sources import filesystem
 
+# A partition is rewritten in one piece once appends have spread it over more folders than this.
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 class Batch(NamedTuple):
     """Names a change, so that repeating it does nothing. Numbers must rise within one source."""
@@ -30,29 +34,38 @@ class Batch(NamedTuple):
 
 
 class StoredTable:
-    """A table with a fixed schema, optionally partitioned by one date or integer column."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+    """A table with a fixed schema.
+
+    Args:
+        partition_by: A date or integer column, so that parts of the table can be replaced on their own.
+        fold: Combines the rows of one key, for a table of aggregates. A batch can then be appended at
+            the cost of its own size, not the table's, and is folded in when the table is read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
+        self._fold = fold
         self._own_writes: set[str] = set()
         self._commit = {"number": 0, "folders": [], "batches": {}}
         if commits := filesystem.list_names(spark, f"{path}/commits"):
             self._commit = json.loads(filesystem.read_text(spark, f"{path}/commits/{commits[-1]}"))
 
-    @property
-    def writes(self) -> int:
-        """How many separate writes the current rows come from."""
-        return len(_write_names(self._commit["folders"]))
-
-    def has_absorbed(self, batch: Batch | None) -> bool:
-        """Whether a change named ``batch`` has been committed."""
-        return batch is not None and self._commit["batches"].get(batch.source, -1) >= batch.number
-
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
+        return self._fold(self.read_unfolded(partitions))
+
+    def read_unfolded(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The same rows as they are stored, before ``fold``."""
         folders = [f"{self._path}/data/{folder}" for folder in self._folders_of(partitions)]
         if not folders:
             return empty_table(self._spark, self._schema)
@@ -63,6 +76,9 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless ``batch`` has been absorbed already."""
         self._change(rows, batch, superseded=[])
+        spread = Counter(map(_partition_value, self._commit["folders"]))
+        if scattered := [value for value, folders in spread.items() if folders > MAX_FOLDERS_PER_PARTITION]:
+            self.replace(self.read(scattered), partitions=scattered)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[object] | None = None
@@ -82,11 +98,11 @@ class StoredTable:
     def _folders_of(self, partitions: Collection[object] | None) -> list[str]:
         if partitions is None:
             return self._commit["folders"]
-        wanted = {f"{self._partition_by}={value}" for value in partitions}
-        return [folder for folder in self._commit["folders"] if folder.partition("/")[2] in wanted]
+        wanted = set(map(str, partitions))
+        return [folder for folder in self._commit["folders"] if _partition_value(folder) in wanted]
 
     def _change(self, rows: DataFrame, batch: Batch | None, superseded: list[str]) -> None:
-        if self.has_absorbed(batch):
+        if batch is not None and self._commit["batches"].get(batch.source, -1) >= batch.number:
             return
         before = self._commit
         after = {
@@ -119,5 +135,10 @@ class StoredTable:
         self._own_writes &= keep
 
 
+def _partition_value(folder: str) -> str:
+    """The value in ``write=<id>/<column>=<value>``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _write_names(folders: list[str]) -> set[str]:
     return {folder.partition("/")[0] for folder in folders}

@@ -16,16 +16,24 @@ from lexitally.sources import filesystem
 # Listing recursively stops Spark from taking a subfolder such as 'year=1600' for a table partition.
 _READER_OPTIONS = {"recursiveFileLookup": "true", **filesystem.PLAIN_LOCAL_FILES}
 # By default a stream overlooks files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def scan_with_file_name(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
-    """One row of ``file_name, text`` per line. An input that is named twice is read twice."""
+def scan_with_file_name(spark: SparkSession, inputs: str | Sequence[str], *, recursive: bool = False) -> DataFrame:
+    """One row of ``file_name, text`` per line; with ``recursive``, from subfolders too.
+
+    An input that is named twice is read twice.
+    """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ValueError("at least one input is needed")
-    scans = [_named_lines(spark.read.options(**_READER_OPTIONS).text(path), path) for path in paths]
-    return reduce(DataFrame.unionByName, scans)
+
+    def scan(path: str) -> DataFrame:
+        files = spark.read.options(**_READER_OPTIONS).text(path)
+        return _named_lines(files if recursive else _top_level(files, path))
+
+    with filesystem.listing_in_bulk(spark):
+        return reduce(DataFrame.unionByName, map(scan, paths))
 
 
 def scan_text_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
@@ -35,24 +43,23 @@ def scan_text_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFra
 
 def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_name, text`` with the lines of each file that appears in ``folder``."""
-    reader = spark.readStream.options(**_READER_OPTIONS, **ANY_FILE_AGE)
+    reader = spark.readStream.options(**_READER_OPTIONS, **_ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder), folder)
+    return _named_lines(_top_level(reader.text(folder), folder))
 
 
-def _named_lines(scan: DataFrame, path: str) -> DataFrame:
-    """Keep the lines of the visible files at most one level below ``path``, with their file names.
-
-    The conditions use only file metadata, so the other files are never opened.
-    """
+def _top_level(scan: DataFrame, path: str) -> DataFrame:
+    """Keep the files at most one level below ``path``. The test is on metadata, so no other is opened."""
     depth = filesystem.qualify(scan.sparkSession, path).count("/")
     file_path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
+    return scan.where(F.substring_index(file_path, "/", depth + 2) == file_path)
+
+
+def _named_lines(scan: DataFrame) -> DataFrame:
     escaped_name = F.col("_metadata.file_name")
-    is_top_level = F.substring_index(file_path, "/", depth + 2) == file_path
     is_hidden = escaped_name.startswith("_") | escaped_name.startswith(".")
     # Spark reports names percent-encoded but leaves '+' alone, which url_decode takes for a space.
-    file_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
-    return scan.where(is_top_level & ~is_hidden).select(
-        file_name.alias("file_name"), F.make_valid_utf8("value").alias("text")
-    )
+    decoded_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(escaped_name.contains("%"), decoded_name).otherwise(escaped_name)
+    return scan.where(~is_hidden).select(file_name.alias("file_name"), F.make_valid_utf8("value").alias("text"))

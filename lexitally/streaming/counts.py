@@ -12,7 +12,6 @@ from lexitally.rules import TokenRules
 from lexitally.sources.report_files import replace_report_file
 from lexitally.sources.scratch import materialize
 from lexitally.sources.stored_table import Batch, StoredTable
-from lexitally.streaming.folded_table import FoldedTable
 from lexitally.streaming.job import StreamJob
 
 
@@ -21,14 +20,14 @@ class WordCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: TokenRules) -> None:
         super().__init__(spark, folder, rules)
-        self._counts = FoldedTable(spark, f"{folder}/counts", "word string, cnt long", _latest_totals)
+        self._counts = StoredTable(spark, f"{folder}/counts", "word string, cnt long", fold=_latest_totals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return count_words(stream, self.rules)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         # A repeated batch is written again, not skipped: Spark saves its state only as rows are read.
-        self._counts.update(rows)
+        self._counts.append(rows)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -72,18 +71,16 @@ class TokenTotalStream(StreamJob):
         seen_schema = "day date, file_name string, folder string, byte_offset long"
         totals_schema = "folder string, day date, n_lines long, input_words long"
         self._seen = StoredTable(spark, f"{folder}/seen", seen_schema, partition_by="day")
-        self._totals = FoldedTable(spark, f"{folder}/totals", totals_schema, _sum_totals)
+        self._totals = StoredTable(spark, f"{folder}/totals", totals_schema, fold=_sum_totals)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         lines = rows.select(utc_day(F.col("arrived_at")).alias("day"), *LINE_KEY, "text")
         days = [day for (day,) in lines.select("day").distinct().collect()]
         new_lines = materialize(lines.distinct().join(self._seen.read(days), list(LINE_KEY), "left_anti"))
-        words = extract_words(new_lines, self.rules)
-        increments = new_lines.select("folder", "day", F.lit(1).alias("n_lines"), F.lit(0).alias("input_words")).union(
-            words.select("folder", "day", F.lit(0), F.lit(1))
-        )
+        per_line = new_lines.select("folder", "day", F.lit(1).alias("n_lines"), F.lit(0).alias("input_words"))
+        per_word = extract_words(new_lines, self.rules).select("folder", "day", F.lit(0), F.lit(1))
         # The totals go first: once the lines are marked as seen they would no longer be counted.
-        self._totals.update(_sum_totals(increments), batch)
+        self._totals.append(_sum_totals(per_line.union(per_word)), batch)
         self._seen.append(new_lines, batch)
 
     def read(self) -> DataFrame:
@@ -96,14 +93,14 @@ class NewWordStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: TokenRules) -> None:
         super().__init__(spark, folder, rules)
         schema = "word string, first_written_at timestamp, file_name string"
-        self._register = FoldedTable(spark, f"{folder}/register", schema, _earliest_uses)
+        self._register = StoredTable(spark, f"{folder}/register", schema, fold=_earliest_uses)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.select(F.col("written_at").alias("first_written_at"), "file_name", "text")
         return extract_words(dated.where(F.col("first_written_at").isNotNull()), self.rules)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._register.update(_earliest_uses(rows), batch)
+        self._register.append(_earliest_uses(rows), batch)
 
     def read(self) -> DataFrame:
         return self._register.read()

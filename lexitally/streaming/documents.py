@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.jobs.file_counts import FileCounts
 from lexitally.operators.ranking import REPORT_LENGTH, top_words_by_document
 from lexitally.rules import TokenRules
+from lexitally.sources.buckets import MIN_BUCKETS
 from lexitally.sources.stored_table import Batch
 from lexitally.streaming.job import StreamJob
 
@@ -18,7 +19,7 @@ class DocumentReportStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: TokenRules, k: int = REPORT_LENGTH, buckets: int = 16
+        self, spark: SparkSession, folder: str, rules: TokenRules, k: int = REPORT_LENGTH, buckets: int = MIN_BUCKETS
     ) -> None:
         super().__init__(spark, folder, rules)
         self._top_words = partial(top_words_by_document, k=k)

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.rules import TokenRules
+from lexitally.session import temporary_settings, unset_among
 from lexitally.sources.scratch import scratch_scope
 from lexitally.sources.stored_table import Batch
 
+# State has a key for every word, so unless the session says otherwise it is kept off the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and stored results live together in one folder.
@@ -19,8 +28,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, rules: TokenRules) -> None:
         self.spark = spark
-        self.folder = folder
         self.rules = rules
+        self.checkpoint = f"{folder}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query, in update mode."""
@@ -39,10 +48,11 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._store_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with temporary_settings(self.spark, unset_among(self.spark, _STATE_ON_DISK)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -4,7 +4,10 @@ The table is cut into deliveries of about equal size. The job catches up and sto
 as it would when run on a schedule.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.sources import filesystem
@@ -21,30 +24,36 @@ def split_by_time(rows: DataFrame, time: str, parts: int = DELIVERIES) -> list[D
     micros = F.unix_micros(time)
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    ends: list[Column] = [F.col(time) <= F.timestamp_micros(F.lit(value)) for value in quantiles[:-1]]
+    ends = [F.col(time) <= F.timestamp_micros(F.lit(value)) for value in quantiles[:-1]]
     bounds = zip([F.lit(False), *ends], [*ends, F.lit(True)], strict=True)
     return [rows.where(~before_start & before_end) for before_start, before_end in bounds]
 
 
 def replay_table(job: StreamJob, rows: DataFrame, time: str = "arrived_at", deliveries: int = DELIVERIES) -> DataFrame:
     """Feed ``rows`` to a new job as a stream of Parquet files, and return its final result."""
-    with scratch_scope(job.spark):
-        inbox = new_scratch_path(job.spark, "inbox")
-        filesystem.make_folder(job.spark, inbox)
+    with _inbox_for(job) as inbox:
         stream = job.spark.readStream.schema(rows.schema).parquet(inbox)
         for delivery in split_by_time(rows, time, deliveries):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.options(**filesystem.PLAIN_LOCAL_FILES).mode("append").parquet(inbox)
             job.catch_up(stream)
     return job.read()
 
 
 def replay_archive(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Let an archive's files appear in a folder that a new job watches, and return its final result."""
-    with scratch_scope(job.spark):
-        inbox = new_scratch_path(job.spark, "inbox")
-        filesystem.make_folder(job.spark, inbox)
+    with _inbox_for(job) as inbox:
         stream = watch_text_folder(job.spark, inbox)
         for delivery in split_by_time(archive, "modified_at", deliveries):
             unpack_archive(delivery, inbox)
             job.catch_up(stream)
     return job.read()
+
+
+@contextmanager
+def _inbox_for(job: StreamJob) -> Iterator[str]:
+    # A job that has run before would take the replayed rows for new ones.
+    filesystem.require_new(job.spark, job.checkpoint)
+    with scratch_scope(job.spark):
+        inbox = new_scratch_path(job.spark, "inbox")
+        filesystem.make_folder(job.spark, inbox)
+        yield inbox

@@ -6,10 +6,7 @@ from pathlib import Path
 import pytest
 
 from lexitally import build_session
-from lexitally.operators import graphs, joins, phrases, statistics, tokens, word_sets
-from lexitally.session import temporary_settings
-from lexitally.sources import lists
-from tests import made_up_tables
+from tests import large_data, made_up_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,19 +49,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size threshold, so that small data takes the paths meant for large data."""
-    monkeypatch.setattr(lists, "MAX_INLINE_STOP_WORDS", 2)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
-    monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 7)
-    monkeypatch.setattr(statistics, "RANKS_PER_RUN", 4)
-    monkeypatch.setattr(word_sets, "LONG_BASKET", 6)
-    monkeypatch.setattr(tokens, "LINE_BLOCK_BITS", 6)
-    monkeypatch.setattr(phrases, "LINE_BLOCK_BITS", 6)
-    monkeypatch.setattr(phrases, "SECTION_BITS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+def as_if_large(spark):
+    with large_data.lowered_thresholds(spark):
         yield

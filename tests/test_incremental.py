@@ -6,8 +6,10 @@ import pytest
 
 from lexitally import TokenRules
 from lexitally.jobs.daily_counts import DailyCounts
-from lexitally.jobs.file_counts import FileCounts, LiveCorpusReport
+from lexitally.jobs.file_counts import FileCounts
+from lexitally.jobs.live_report import LiveCorpusReport
 from lexitally.jobs.word_totals import WordTotals
+from lexitally.sources import stored_table
 from lexitally.sources.stored_table import Batch
 from tests.faults import crash_before_commit
 from tests.helpers import frame, line, rows_of, update
@@ -50,7 +52,7 @@ def test_a_late_line_corrects_its_day_and_no_other(spark, tmp_path):
 def test_updates_apply_by_version_not_by_arrival(spark, tmp_path):
     counts = FileCounts(spark, str(tmp_path), RULES)
     counts.load(frame(spark, [line("sea", name) for name in ("kept", "replaced", "deleted")], "corpus_lines"))
-    untouched = counts.read().where("file_name = 'kept'").selectExpr("input_file_name()").first()[0]
+    untouched = set(counts.read().inputFiles())
     newer = [
         update(5, "replaced", "wind\r\nwind", day=2),
         update(4, "replaced", "loses the tie", day=2),
@@ -65,11 +67,24 @@ def test_updates_apply_by_version_not_by_arrival(spark, tmp_path):
         counts.apply(frame(spark, updates, "file_updates"))
 
     assert rows_of(counts.read()) == [("added", "rain", 1), ("kept", "sea", 1), ("replaced", "wind", 2)]
-    assert untouched in counts.read().inputFiles()
+    assert untouched < set(counts.read().inputFiles())
     reasons = rows_of(counts.quarantine.read().select("update_id", "reason"))
     assert reasons == [(8, "no change time"), (9, "unknown change kind")]
 
 
+def test_compaction_keeps_deletions_and_the_bucket_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 1)
+    lines = frame(spark, [line("sea", "a"), line("fog", "b")], "corpus_lines")
+    FileCounts(spark, str(tmp_path), RULES, buckets=1).load(lines)
+
+    reopened = FileCounts(spark, str(tmp_path), RULES, buckets=50)
+    for change in (update(1, "a", None, day=2, kind="delete"), update(2, "a", "stale", day=1)):
+        reopened.apply(frame(spark, [change], "file_updates"))
+
+    assert rows_of(reopened.read()) == [("b", "fog", 1)]
+    assert len(reopened.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("commit", [2, 3])
 def test_a_refresh_survives_a_crash_between_its_tables(spark, tmp_path, commit):
     lines = frame(spark, [line("sea sea wind", "a"), line("sea rain rain", "b")], "corpus_lines")
@@ -79,6 +94,12 @@ def test_a_refresh_survives_a_crash_between_its_tables(spark, tmp_path, commit):
 
     with crash_before_commit(commit):
         LiveCorpusReport(spark, str(tmp_path), RULES).refresh(updates, Batch("feed"))
-    LiveCorpusReport(spark, str(tmp_path), RULES).refresh(updates, Batch("feed"))
+    moves = LiveCorpusReport(spark, str(tmp_path), RULES).refresh(updates, Batch("feed"))
 
+    assert rows_of(moves) == [
+        ("fog", None, 1, 0, 3),
+        ("rain", 2, 2, 2, 2),
+        ("sea", 1, 3, 3, 1),
+        ("wind", 3, None, 1, 0),
+    ]
     assert (tmp_path / "report.txt").read_text() == "1: fog, 3\n2: rain, 2\n3: sea, 1\n"

@@ -50,12 +50,12 @@ def test_patterns_apply_in_order(spark, text, patterns, expected):
 
 
 def test_long_lists_work(spark):
-    patterns = [f"<{number}+>" for number in range(400)]
-    lines = texts(spark, "a<0>b<399>c<399><401>")
+    patterns = [f"<{number}>+" for number in range(400)]
+    lines = texts(spark, "a<0>b<399>c<399><400>")
 
-    assert rows_of(strip_patterns(lines, patterns)) == [("a b c <401>",)]
+    assert rows_of(strip_patterns(lines, patterns)) == [("a b c <400>",)]
     usage = pattern_usage(lines, frame(spark, list(enumerate(patterns)), "skip_patterns"))
-    assert rows_of(usage.where("matches > 0")) == [(0, "<0+>", 1, 1), (399, "<399+>", 2, 1)]
+    assert rows_of(usage.where("matches > 0")) == [(0, "<0>+", 1, 1), (399, "<399>+", 2, 1)]
 
 
 def test_an_invalid_pattern_is_named_before_any_row_is_read(spark):

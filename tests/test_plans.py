@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, on sample, odd and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from lexitally.cli import ready_made_queries
 from lexitally.plans import counts, reports
 from lexitally.sources.tables import SCHEMAS
 from tests.helpers import sorted_rows
+from tests.large_data import lowered_thresholds
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -22,14 +24,38 @@ STATEMENTS = {
 }
 
 
-def assert_matches_sql(spark, name, data_dir):
+def run_query_and_sql(spark, name, data_dir):
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    actual = QUERIES[name](spark, data_dir).toArrow()
+        return QUERIES[name](spark, data_dir).toArrow(), database.sql(STATEMENTS[name]).to_arrow_table()
 
+
+def run_selected(request, run):
+    """A future per query that the selected tests ask this fixture for. Small queries mostly wait, so they overlap."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, lambda name: run_query_and_sql(spark, name, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with lowered_thresholds(spark):
+        return run_selected(request, lambda name: run_query_and_sql(spark, name, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
+def assert_same_rows(actual, expected):
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows > 0
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
@@ -38,16 +64,16 @@ def assert_matches_sql(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+def test_matches_sql_on_the_sample(on_sample, name):
+    assert_same_rows(*on_sample[name].result())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_odd_rows_by_the_large_data_paths(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(spark, name, odd_dir)
+def test_matches_sql_on_odd_rows_by_the_large_data_paths(on_odd_rows, name):
+    assert_same_rows(*on_odd_rows[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
+def test_runs_on_empty_tables(on_empty_tables, name):
     fixed_rows = {"total_words": 4, "approx_vocabulary_size": 1}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert len(on_empty_tables[name].result()) == fixed_rows.get(name, 0)

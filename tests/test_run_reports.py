@@ -8,7 +8,6 @@ import pytest
 from lexitally import run_reports
 from lexitally.cli import main
 from lexitally.plans import reports
-from lexitally.session import RECOMMENDED_SETTINGS, temporary_settings
 from tests import brute_force
 from tests.helpers import only_file, rows_of
 
@@ -29,10 +28,7 @@ def workspace(spark, tmp_path):
     (tmp_path / "in" / "abc").write_text("rain\n")
     (tmp_path / "stop.txt").write_text("the\n")
     (tmp_path / "patterns.txt").write_text("\\.\n,\n")
-    # The command line applies its own settings to the shared session; this puts the zone back.
-    zone = "spark.sql.session.timeZone"
-    with temporary_settings(spark, {zone: RECOMMENDED_SETTINGS[zone]}):
-        yield tmp_path
+    return tmp_path
 
 
 def list_options(workspace):

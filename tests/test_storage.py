@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lexitally.sources import stored_table
 from lexitally.sources.scratch import materialize, new_scratch_path, scratch_scope
 from lexitally.sources.stored_table import Batch, StoredTable
 from tests.helpers import frame, rows_of
@@ -31,6 +32,16 @@ def test_a_batch_is_absorbed_once(spark, open_table):
     assert rows_of(open_table().read()) == [(0, "feed"), (0, "other"), (1, "feed")]
 
 
+def test_a_scattered_partition_is_rewritten_in_one_piece(spark, monkeypatch, open_table):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c")]
+    for row in reversed(rows):
+        open_table().append(frame(spark, [row], SCHEMA))
+
+    assert rows_of(open_table().read()) == rows
+    assert len(open_table().read([1]).inputFiles()) == 1
+
+
 def test_a_second_writer_fails_and_its_files_are_never_read(spark, open_table):
     first, second = open_table(), open_table()
     first.append(frame(spark, [(1, "first")], SCHEMA))

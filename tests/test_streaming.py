@@ -7,8 +7,8 @@ import pytest
 
 from lexitally import TokenRules
 from lexitally.plans import streams
+from lexitally.sources import stored_table
 from lexitally.sources.tables import SCHEMAS
-from lexitally.streaming import folded_table
 from lexitally.streaming.counts import CorpusReportStream, NewWordStream, TokenTotalStream, WordCountStream
 from lexitally.streaming.daily import DailyTopWordStream, WordBurstStream
 from lexitally.streaming.documents import DocumentReportStream
@@ -42,7 +42,7 @@ def run_with_crash(spark, tmp_path):
 
 
 def test_word_counts(run_with_crash, monkeypatch):
-    monkeypatch.setattr(folded_table, "COMPACT_AT", 1)
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 1)
     interim, job = run_with_crash(WordCountStream, [line("sea sea wind")], [line("sea rain")], commit=1)
 
     assert interim == [("sea", 2), ("wind", 1)]

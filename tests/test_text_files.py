@@ -18,7 +18,7 @@ def test_an_archive_is_read_like_its_bytes(spark, request, data):
     assert rows_of(text.scan_text_lines(spark, data_dir)) == sorted(brute_force.folder_lines(data_dir))
 
 
-def test_a_glob_reaches_into_subfolders(spark, odd_dir):
+def test_a_recursive_scan_reaches_into_subfolders(spark, odd_dir):
     expected = brute_force.folder_lines(odd_dir) + [("nested.txt", "unseen")] * 2
     assert rows_of(text.scan_with_file_name(spark, odd_dir)) == sorted(expected)
 
