@@ -37,9 +37,11 @@ def check_patterns(patterns: Iterable[str]) -> None:
         _check_pattern(pattern)
 
 
-def needs_capital(pattern: str) -> bool:
-    """Whether the pattern evidently cannot match text in lower case."""
-    return any(re.fullmatch(r"[A-Z]|\[A-Z\]", atom) for atom in _required_atoms(pattern))
+def lower_case_patterns(patterns: Sequence[str]) -> list[str]:
+    """The checked patterns, less those that evidently need a capital and so never match a lower-cased line."""
+    check_patterns(patterns)
+    capital = re.compile(r"[A-Z]|\[A-Z\]")
+    return [pattern for pattern in patterns if not any(map(capital.fullmatch, _required_atoms(pattern)))]
 
 
 def blanking_steps(patterns: Sequence[str], text: str, original: str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Neighbouring items of an array of words. The work is linear in the array's length."""
+"""Functions of an array of words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,26 @@ def followers(words: Column, distance: int = 1) -> Column:
 def word_windows(words: Column, length: int) -> Column:
     """Each word as ``word_0``, with the next ones as ``word_1`` and so on; null beyond the end."""
     return F.arrays_zip(*[F.slice(words, place + 1, F.size(words)).alias(f"word_{place}") for place in range(length)])
+
+
+def run_ends(sorted_words: Column) -> Column:
+    """The place, from 1, of the last item of each run of equal words in a non-empty array."""
+    places = F.sequence(F.lit(1), F.size(sorted_words))
+    return F.filter(places, lambda place: ~F.get(sorted_words, place).eqNullSafe(sorted_words[place - 1]))
+
+
+def longest_runs(sorted_words: Column, ends: Column, k: int) -> Column:
+    """The ``k`` longest runs as ``rank, word, cnt``; of equally long ones, the earlier comes first."""
+
+    def sort_key(end: Column, index: Column) -> Column:
+        start = F.coalesce(F.get(ends, index - 1), F.lit(0))
+        return F.struct((start - end).alias("minus_length"), end.alias("end"))
+
+    def entry(run: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).cast("long").alias("rank"),
+            sorted_words[run["end"] - 1].alias("word"),
+            (-run["minus_length"]).cast("long").alias("cnt"),
+        )
+
+    return F.transform(F.slice(F.sort_array(F.transform(ends, sort_key)), 1, k), entry)

@@ -30,7 +30,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 def list_set_aside(lines: DataFrame, output: str) -> int:
     """Write the distinct file names of ``lines`` to ``<output>/set_aside`` and return their number."""
     path = f"{output}/{SET_ASIDE}"
-    lines.select("file_name").distinct().write.text(path)
+    lines.select("file_name").distinct().write.options(**filesystem.PLAIN_LOCAL_FILES).text(path)
     return lines.sparkSession.read.text(path).count()
 
 

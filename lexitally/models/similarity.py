@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.joins import join_lookup
+from lexitally.operators.joins import hashed_if_it_fits, join_lookup
 from lexitally.operators.keywords import tfidf_scores
 from lexitally.operators.ranking import top_rows
 from lexitally.sources.scratch import materialize
@@ -73,7 +73,8 @@ def _search(vectors: DataFrame, k: int, width: SearchWidth) -> DataFrame:
     probes = top_rows(vectors, [heaviest, F.asc("word")], width.words_per_file, by=["file_name"])
     index = top_rows(vectors, [heaviest, F.asc("file_name")], width.files_per_word, by=["word"])
     candidates = _closest(_dot_products(probes, index), k + width.spare_candidates).drop("cosine")
-    terms = join_lookup(vectors, candidates, ["file_name"]).join(_as_other(vectors), ["word", "other_file"])
+    others = hashed_if_it_fits(_as_other(vectors))
+    terms = join_lookup(vectors, candidates, ["file_name"]).join(others, ["word", "other_file"])
     return _closest(_sum_products(terms), k)
 
 

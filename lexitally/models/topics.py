@@ -19,7 +19,7 @@ MAX_FILE_SHARE = 0.5
 # A word must be in this share of the files that an average topic has, or it cannot describe one.
 MIN_SHARE_OF_TOPIC = 0.3
 # The updates together read as many files as there are, and each reads at least about this many.
-MIN_FILES_PER_UPDATE = 4096
+MIN_FILES_PER_UPDATE = 1024
 
 
 class TopicModel(NamedTuple):

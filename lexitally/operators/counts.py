@@ -58,6 +58,6 @@ def total_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0))
 
 
-def most_frequent_word() -> Column:
+def most_frequent_word(word: str = "word") -> Column:
     """Aggregate: the word with the greatest ``cnt``, ties going to the first by code point."""
-    return F.min(F.struct((-F.col("cnt")).alias("order"), "word"))["word"]
+    return F.min(F.struct((-F.col("cnt")).alias("order"), word))[word]

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.keys import bucket_of
-from lexitally.session import fits_broadcast, shuffle_partitions
+from lexitally.session import estimated_bytes, fits_broadcast, shuffle_partitions
 from lexitally.sources.scratch import materialize
 
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
 # Only the heaviest keys are split, which bounds the broadcast. Any other has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
+# A task can hold this much of a table, as measured on disk, in a hash table.
+MAX_HASHED_BYTES = 16 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,6 +32,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Hint a hash join on the table's unique key if each task's part is small; that spares both sorts."""
+    fits_tasks = estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits_tasks and not fits_broadcast(table) else table
+
+
 def join_in_blocks(rows: DataFrame, classes: DataFrame, key: str, block_size: int = 256) -> DataFrame:
     """Show each row every class, such as every author, in arrays named ``block``.
 

@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import MAX_NESTED_PATTERNS, blanking_steps, match_count, match_counts_in_turn
+from lexitally.functions.patterns import (
+    MAX_NESTED_PATTERNS,
+    blanking_steps,
+    lower_case_patterns,
+    match_count,
+    match_counts_in_turn,
+)
 from lexitally.functions.text import is_integer, split_tokens
 from lexitally.operators.counts import count_words_by_document, most_frequent_word, total_where
 from lexitally.operators.ranking import REPORT_LENGTH, top_words
 from lexitally.operators.tokens import (
+    filter_words,
     has_word_shape,
     lowercase_text,
     mark_stop_words,
@@ -91,6 +98,26 @@ def stop_word_candidates(file_counts: DataFrame, min_percent: int = 80) -> DataF
     )
 
 
+def likely_names(lines: DataFrame, rules: TokenRules, min_count: int = 10, min_percent: int = 90) -> DataFrame:
+    """Words that are capitalized at least ``min_percent`` of the time, with ``cnt`` and ``capitalized``.
+
+    Names and speaker headings fill the per-file reports without saying much about the language.
+    ``usual_form`` is how the word is most often written. Patterns see the text in its own case here.
+    """
+    forms = tokenize(strip_patterns(lines.select("text"), lower_case_patterns(rules.patterns)))
+    counts = forms.groupBy(F.col("word").alias("form")).agg(F.count("*").alias("cnt"))
+    return (
+        filter_words(counts.withColumn("word", F.lower("form")), rules)
+        .groupBy("word")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            total_where(F.col("form") != F.col("word")).alias("capitalized"),
+            most_frequent_word("form").alias("usual_form"),
+        )
+        .where((F.col("cnt") >= min_count) & (F.col("capitalized") * 100 >= F.col("cnt") * min_percent))
+    )
+
+
 def leftover_punctuation(counts: DataFrame) -> DataFrame:
     """Per code point left in words that is no letter, mark or number: how much text it affects."""
     marks = F.array_distinct(F.regexp_extract_all("word", F.lit(NOT_WORD_CHARACTER), 0))

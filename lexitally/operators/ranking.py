@@ -56,11 +56,12 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str]
         raise ValueError(f"k must be at least 1, got {k}")
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return rank_rows(rows, order, by).where(F.col("rank") <= k)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         first = rows.withColumn("rank", place).where(F.col("rank") <= k)
     else:
-        first = rows.orderBy(*order).limit(k).withColumn("rank", place)
+        in_order = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        first = in_order.withColumn("rank", F.monotonically_increasing_id() + 1)
     return first.select(*by, F.col("rank").cast("long"), *_other_columns(rows, by))
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.report_lines import report_line
+from lexitally.functions.sequences import longest_runs, run_ends
 from lexitally.operators.counts import count_words, count_words_by_document, merge_counts
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ranking import REPORT_LENGTH, top_words, top_words_by_document
-from lexitally.operators.tokens import explode_lines
+from lexitally.operators.tokens import explode_lines, word_sequences
 from lexitally.rules import TokenRules
-from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import materialize
 
 
@@ -55,12 +55,18 @@ def text_table_reports(
 def top_words_per_row(table: DataFrame, rules: TokenRules, key: str, k: int = REPORT_LENGTH) -> DataFrame:
     """The top ``k`` words of each row's ``text``, where ``key`` is unique.
 
-    No document is larger than a row, so the rows are shuffled once, as text, and are then counted
-    and ranked where they land.
+    Each row is counted and ranked in place, with no shuffle. Patterns apply to single lines, so with
+    patterns the rows are taken apart and ranked like any other documents.
     """
-    rows = table.select(key, "text").repartition(shuffle_partitions(table.sparkSession), key)
-    lines = explode_lines(rows) if rules.patterns else rows
-    return top_words_by_document(count_words_by_document(lines, rules, key), k, key)
+    rows = table.select(key, "text")
+    if rules.patterns:
+        return top_words_by_document(count_words_by_document(explode_lines(rows), rules, key), k, key)
+    return (
+        word_sequences(rows, rules)
+        .withColumn("words", F.sort_array("words"))
+        .withColumn("ends", run_ends(F.col("words")))
+        .select(key, F.inline(longest_runs(F.col("words"), F.col("ends"), k)))
+    )
 
 
 def top_words_with_ties(file_counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:

@@ -23,7 +23,7 @@ THETA_BITS = 13
 COUNT_MIN_WIDTH = 2**15
 COUNT_MIN_DEPTH = 5
 # An approximate percentile is off by at most one over this, as a share of the rows.
-PERCENTILE_ACCURACY = 20_000
+PERCENTILE_ACCURACY = 10_000
 
 
 def approx_top_words(words: DataFrame, k: int = REPORT_LENGTH, error: float = 1e-4) -> DataFrame:

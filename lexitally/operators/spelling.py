@@ -23,12 +23,26 @@ def spelling_families(counts: DataFrame, min_length: int = 8) -> DataFrame:
         counts.where(F.length("word") >= min_length).withColumn("node", F.monotonically_increasing_id())
     )
     members = materialize(words.join(connected_components(_single_edit_links(_screen(words))), "node"))
+    return _describe_families(members.drop("node"))
+
+
+def accent_variants(counts: DataFrame) -> DataFrame:
+    """Group the words that Unicode collation holds equal when accents are ignored.
+
+    That joins a word typed with composed accents, with decomposed ones, and with none. The columns
+    are those of ``spelling_families``.
+    """
+    return _describe_families(materialize(counts).withColumn("component", F.collate("word", "UNICODE_CI_AI")))
+
+
+def _describe_families(members: DataFrame) -> DataFrame:
+    """Give each word that shares its ``component`` with another the figures of that family."""
     families = members.groupBy("component").agg(
         most_frequent_word().alias("head_word"),
         F.count("*").alias("family_size"),
         F.sum("cnt").alias("family_cnt"),
     )
-    return join_lookup(members, families, ["component"]).drop("node", "component")
+    return join_lookup(members, families.where(F.col("family_size") > 1), ["component"]).drop("component")
 
 
 def _single_edit_links(words: DataFrame) -> DataFrame:

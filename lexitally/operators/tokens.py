@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import blanking_steps, check_patterns, needs_capital
+from lexitally.functions.patterns import blanking_steps, check_patterns, lower_case_patterns
 from lexitally.functions.text import (
     computed_once,
     is_integer,
@@ -66,9 +66,7 @@ def strip_patterns(lines: DataFrame, patterns: Sequence[str], text: str = "text"
 
 def normalize_lines(lines: DataFrame, patterns: Sequence[str], text: str = "text") -> DataFrame:
     """Lower-case the text, then strip the patterns."""
-    check_patterns(patterns)
-    live_patterns = [pattern for pattern in patterns if not needs_capital(pattern)]
-    return strip_patterns(lowercase_text(lines, text), live_patterns, text)
+    return strip_patterns(lowercase_text(lines, text), lower_case_patterns(patterns), text)
 
 
 def tokenize(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -97,7 +95,7 @@ def drop_stop_words(words: DataFrame, stop_words: StopWords) -> DataFrame:
     """Drop words that equal an entry of the stop list."""
     if isinstance(stop_words, DataFrame):
         return words.join(stop_words.select("word"), "word", "left_anti").select(*words.columns)
-    return words.where(~is_listed("word", stop_words))
+    return words.where(~is_listed("word", stop_words)) if stop_words else words
 
 
 def mark_stop_words(words: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -124,7 +122,7 @@ def word_sequences(lines: DataFrame, rules: TokenRules) -> DataFrame:
     sequences = normalize_lines(lines, rules.patterns).withColumn("words", shaped).drop("text")
     if isinstance(rules.stop_words, DataFrame):
         return _drop_stop_table(_non_empty(sequences, F.col("words")), rules.stop_words)
-    return _non_empty(sequences, without_listed("words", rules.stop_words))
+    return _non_empty(sequences, without_listed("words", rules.stop_words) if rules.stop_words else F.col("words"))
 
 
 def has_word_shape(token: Column, rules: TokenRules) -> Column:

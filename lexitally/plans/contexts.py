@@ -113,3 +113,8 @@ def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of variant spellings that the reports count separately, with their total counts."""
     return spelling.spelling_families(count_words(spark, data_dir))
+
+
+def accent_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose count is split only by how, or whether, their accents were typed."""
+    return spelling.accent_variants(count_words(spark, data_dir))

@@ -120,6 +120,12 @@ FROM file_counts GROUP BY word HAVING 5 * files >= 4 * (SELECT count(DISTINCT fi
 """
 
 
+def likely_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that are nearly always capitalized: names and speaker headings, candidates for the stop list."""
+    tables = Tables(spark, data_dir)
+    return list_tuning.likely_names(tables.lines(), tables.rules())
+
+
 def leftover_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The punctuation and invisible characters that the patterns miss and that split a word's count."""
     return list_tuning.leftover_punctuation(count_words(spark, data_dir))

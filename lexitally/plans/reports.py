@@ -132,7 +132,7 @@ WRITE_DOCUMENT_REPORTS_SQL = f"WITH {_PROSE_WORDS} SELECT * FROM {report(counted
 
 def top_words_per_row(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The top 100 words of each row of ``documents``, without lists, saved as one table."""
-    lists = reports.top_words_per_row(Tables(spark, data_dir).read("documents"), TokenRules(), key="doc_id")
+    lists = reports.top_words_per_row(Tables(spark, data_dir).documents(), TokenRules(), key="doc_id")
     return save_table(lists, output_or_scratch(spark, output))
 
 

@@ -3,7 +3,7 @@
 import uuid
 from contextlib import AbstractContextManager
 
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from lexitally.session import temporary_settings
@@ -76,12 +76,12 @@ def rename(spark: SparkSession, source: str, target: str, *, replace: bool = Fal
     """Move a file or folder. An existing ``target`` is an error unless ``replace`` is set."""
     if not replace:
         require_new(spark, target)
-    hadoop = spark._jvm.org.apache.hadoop.fs
     system, location = _resolve(spark, source)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(location, hadoop.Path(target), options)
+    modes = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.OVERWRITE if replace else modes.NONE
+    context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(location, _hadoop_class(spark, "Path")(target), options)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -97,7 +97,11 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    keeps_checksum_twins = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem")
+    keeps_checksum_twins = _hadoop_class(spark, "LocalFileSystem")._java_lang_class.isInstance(system)
     return system.getRawFileSystem() if keeps_checksum_twins else system, location
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

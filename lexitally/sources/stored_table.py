@@ -16,7 +16,6 @@ from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexitally.session import empty_table
@@ -34,7 +33,7 @@ class Batch(NamedTuple):
 
 
 class StoredTable:
-    """A table with a fixed schema.
+    """A table with a fixed schema. An instance sees the table as it was opened, plus its own changes.
 
     Args:
         partition_by: A date or integer column, so that parts of the table can be replaced on their own.
@@ -120,7 +119,7 @@ class StoredTable:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self._path}/data/{name}"
         self._own_writes.add(name)
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        rows = rows.select(self._schema.names).to(self._schema)
         if self._partition_by is None:
             rows.write.options(**filesystem.PLAIN_LOCAL_FILES).parquet(target)
             return [name]

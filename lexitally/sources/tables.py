@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.rules import TokenRules
 from lexitally.session import estimated_bytes
@@ -45,7 +44,7 @@ class Tables:
 
     def lines(self) -> DataFrame:
         """``corpus_lines``, in enough partitions to be tokenized on every core."""
-        return self._spread(self.read("corpus_lines"), split_bytes=4 * MEGABYTE, run_length=256)
+        return self._spread(self.read("corpus_lines"), split_bytes=4 * MEGABYTE, run_length=2048)
 
     def documents(self) -> DataFrame:
         """``documents``, in enough partitions to be tokenized on every core."""
@@ -81,5 +80,5 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         if estimated_bytes(scan) >= cores * split_bytes:
             return scan
-        runs = scan.withColumn("run", F.floor(F.col("_metadata.row_index") / run_length))
-        return runs.repartition(cores, "run").drop("run")
+        dealt = scan.selectExpr("*", f"int(_metadata.row_index div {run_length} % {cores}) AS partition")
+        return dealt.repartitionById(cores, "partition").drop("partition")

@@ -55,8 +55,8 @@ def test_both_table_reports_share_one_scan(documents, final_plan):
     assert final_plan(reports.text_table_reports(documents, RULES, "source")).count("FileScan") == 1
 
 
-def test_per_row_lists_need_one_shuffle(documents, final_plan):
-    assert shuffles(final_plan(reports.top_words_per_row(documents, RULES, "doc_id"))) == 1
+def test_per_row_lists_need_no_shuffle(documents, final_plan):
+    assert shuffles(final_plan(reports.top_words_per_row(documents, TokenRules(), "doc_id"))) == 0
 
 
 def test_all_levels_of_phrases_share_one_scan(lines, final_plan):

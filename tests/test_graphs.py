@@ -8,7 +8,7 @@ import pytest
 from lexitally import TokenRules
 from lexitally.operators.graphs import connected_components, word_centrality
 from lexitally.operators.phrases import count_followers
-from lexitally.operators.spelling import spelling_families
+from lexitally.operators.spelling import accent_variants, spelling_families
 from lexitally.plans import contexts
 from tests import brute_force
 from tests.helpers import frame, rows_of, texts
@@ -85,3 +85,13 @@ def test_spelling_families_of_odd_words(spark, as_if_large):
     ]
     counts = {word: 1 + number % 3 for number, word in enumerate(words)}
     assert rows_of(spelling_families(frame(spark, list(counts.items()), "word string, cnt long"))) == families(counts)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_accent_variants(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    summers = [("\xe9t\xe9", 9), ("e\u0301te\u0301", 2), ("ete", 9), ("\xeate", 1), ("et\xe8", 1), ("\xebte", 1)]
+    counts = frame(spark, [*summers, ("etes", 5), ("e-te", 1), ("море", 1)], "word string, cnt long")
+
+    assert rows_of(accent_variants(counts)) == sorted((*entry, "ete", 6, 23) for entry in summers)

@@ -5,6 +5,8 @@ import pytest
 from lexitally import TokenRules, corpus_report, count_words, count_words_by_document, document_report, merge_counts
 from lexitally.operators import tokens
 from lexitally.operators.counts import total_words
+from lexitally.operators.list_tuning import likely_names
+from lexitally.operators.reports import top_words_per_row
 from tests.helpers import frame, rows_of, texts
 
 RULES = TokenRules(patterns=[r"\.", r"\,", r"\[", r"\]"], stop_words=["the", "and", "Sea"])
@@ -81,6 +83,18 @@ def test_document_counts_roll_up_to_corpus_counts(lines):
     assert rows_of(merge_counts(count_words_by_document(lines, RULES))) == rows_of(count_words(lines, RULES))
 
 
+@pytest.mark.parametrize(("patterns", "top"), [([], [("sea-", 2), ("fog", 1)]), (["-$"], [("sea", 2), ("fog", 1)])])
+def test_patterns_see_the_single_lines_of_a_row(spark, patterns, top):
+    table = frame(spark, [(7, "sea- wind sea-\r\nfog sea", None)], "documents")
+    lists = top_words_per_row(table, TokenRules(patterns), "doc_id", k=2)
+    assert rows_of(lists) == [(7, rank, *entry) for rank, entry in enumerate(top, 1)]
+
+
+def test_names_are_words_that_are_nearly_always_capitalized(spark):
+    lines = texts(spark, *["ÉMILE. The Wind, wind"] * 6, *["The [Émile]"] * 3, "émile Rare The", None)
+    assert rows_of(likely_names(lines, RULES)) == [("émile", 10, 9, "ÉMILE")]
+
+
 def test_rules_ignore_blank_and_repeated_patterns():
     assert TokenRules(patterns=["b", "", "a", None, "b"]).patterns == ("b", "a")
 
