@@ -27,6 +27,8 @@ SIGNATURES = 6
 SIGNATURE_BITS = 48
 BLOCK_WORDS = 1024
 
+Densifier = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray]]]
+
 
 def learn_word_vectors(
     lines: DataFrame,
@@ -92,7 +94,10 @@ def nearest_words(vectors: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
 
 
 def _context_rows(lines: DataFrame, rules: TokenRules, window: int, min_count: int, contexts: int) -> DataFrame:
-    """Per word: ``cells``, at most ``contexts`` of them, each a context's number and its positive PMI."""
+    """Per word: ``cells``, at most ``contexts`` of them, each a context's number and its positive PMI.
+
+    The window and the two broadcasts each have at most ``contexts`` rows.
+    """
     sequences = materialize(word_sequences(lines.select("text"), rules))
     counts = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
     # The pairs far outnumber the tokens, so they are counted by 64-bit hashes of their words.
@@ -128,9 +133,6 @@ def _context_rows(lines: DataFrame, rules: TokenRules, window: int, min_count: i
     )
 
 
-Densifier = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray]]]
-
-
 def _densifier(contexts: int, rows_at_once: int = 512) -> Densifier:
     """A function that turns batches of context rows into words and small dense matrices.
 

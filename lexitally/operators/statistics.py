@@ -2,7 +2,7 @@
 
 Most of these work on the *spectrum*, which has one row per distinct count. Different counts must
 add up to at most the N tokens counted, so a spectrum has fewer than sqrt(2N) rows: a few million
-for ten trillion tokens. That is what makes a window over a whole spectrum safe.
+for ten trillion tokens. That makes it safe to broadcast a spectrum or run a window over it.
 """
 
 from pyspark.sql import DataFrame, Window

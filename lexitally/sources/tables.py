@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.rules import TokenRules
 from lexitally.session import estimated_bytes
@@ -28,7 +29,9 @@ SCHEMAS = {
     "documents": "doc_id long, text string, source string",
 }
 
-MEGABYTE = 2**20
+# The least that Spark gives a task to scan, and the usual size of a row group, which it cannot split.
+MIN_SPLIT_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,11 @@ class Tables:
 
     def lines(self) -> DataFrame:
         """``corpus_lines``, in enough partitions to be tokenized on every core."""
-        return self._spread(self.read("corpus_lines"), split_bytes=4 * MEGABYTE, run_length=2048)
+        return _spread(self.read("corpus_lines"), run_length=2048)
 
     def documents(self) -> DataFrame:
         """``documents``, in enough partitions to be tokenized on every core."""
-        return self._spread(self.read("documents"), split_bytes=128 * MEGABYTE, run_length=1)
+        return _spread(self.read("documents"), run_length=1)
 
     def labels(self) -> DataFrame:
         """``file_labels`` with one row per file."""
@@ -72,13 +75,20 @@ class Tables:
         """Rules without the patterns, for filtering words that are already counted."""
         return TokenRules(stop_words=inline_if_short(self.read("stop_words")))
 
-    def _spread(self, scan: DataFrame, split_bytes: int, run_length: int) -> DataFrame:
-        """Deal out runs of adjacent rows if the table is too small to give each core a split.
 
-        A large table is left as it is, so its text is never shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if estimated_bytes(scan) >= cores * split_bytes:
-            return scan
-        dealt = scan.selectExpr("*", f"int(_metadata.row_index div {run_length} % {cores}) AS partition")
-        return dealt.repartitionById(cores, "partition").drop("partition")
+def _spread(scan: DataFrame, run_length: int) -> DataFrame:
+    """Deal out runs of adjacent rows if the scan would leave cores idle. Large tables are never shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _occupies(scan, cores):
+        return scan
+    run = f"hash(_metadata.file_name) + _metadata.row_index div {run_length}"
+    dealt = scan.selectExpr("*", f"int(pmod({run}, {cores})) AS partition")
+    return dealt.repartitionById(cores, "partition").drop("partition")
+
+
+def _occupies(scan: DataFrame, cores: int) -> bool:
+    """Whether a scan gives most cores rows. Where the size leaves that open, the file footers settle it."""
+    bytes_per_core = estimated_bytes(scan) / cores
+    if not MIN_SPLIT_BYTES <= bytes_per_core < ROW_GROUP_BYTES:
+        return bytes_per_core >= ROW_GROUP_BYTES
+    return scan.select(F.spark_partition_id()).distinct().count() >= 0.75 * cores

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally import TokenRules, corpus_report, document_report
 from lexitally.operators import phrases, reports, tokens
+from lexitally.sources import tables
 from lexitally.sources.tables import Tables
 
 RULES = TokenRules(patterns=[r"\.", "[!?]+", "-$"], stop_words=["the"])
@@ -63,6 +64,17 @@ def test_all_levels_of_phrases_share_one_scan(lines, final_plan):
     assert final_plan(phrases.top_phrases(phrases.count_phrases(lines, RULES))).count("FileScan") == 1
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, sample_dir, monkeypatch):
+    def busy_tasks():
+        return Tables(spark, sample_dir).documents().select(F.spark_partition_id()).distinct().count()
+
+    assert busy_tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "MIN_SPLIT_BYTES", 1)
+    assert busy_tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 2)
+    assert busy_tasks() == 1
+
+
 def test_later_filters_do_not_repeat_the_patterns(lines, final_plan):
     sequences = tokens.word_sequences(lines, RULES).where(F.col("folder") == "main")
     plan = final_plan(sequences.select(F.explode("words")))

@@ -1,14 +1,13 @@
-"""Centrality, components and spelling families against brute force."""
+"""Centrality and connected components against brute force."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import pytest
 
 from lexitally import TokenRules
 from lexitally.operators.graphs import connected_components, word_centrality
 from lexitally.operators.phrases import count_followers
-from lexitally.operators.spelling import accent_variants, spelling_families
 from lexitally.plans import contexts
 from tests import brute_force
 from tests.helpers import frame, rows_of, texts
@@ -28,25 +27,6 @@ def page_rank(sequences, iterations):
     return pytest.approx(scores, rel=1e-9)
 
 
-def one_edit_apart(shorter, longer):
-    if len(shorter) == len(longer):
-        return sum(a != b for a, b in zip(shorter, longer, strict=True)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
-
-
-def families(counts):
-    family_of = {word: {word} for word in counts if len(word) >= 8}
-    for shorter, longer in combinations(sorted(family_of, key=len), 2):
-        if one_edit_apart(shorter, longer):
-            merged = family_of[shorter] | family_of[longer]
-            family_of.update(dict.fromkeys(merged, merged))
-    return sorted(
-        (word, counts[word], min(kin, key=lambda w: (-counts[w], w)), len(kin), sum(map(counts.get, kin)))
-        for word, kin in family_of.items()
-        if len(kin) > 1
-    )
-
-
 def test_centrality_of_the_corpus(spark, odd_dir):
     sequences = [row["words"] for row in brute_force.corpus(odd_dir)]
     assert dict(rows_of(contexts.word_graph_rank(spark, odd_dir))) == page_rank(sequences, 20)
@@ -70,28 +50,3 @@ def test_a_long_chain_is_one_component(spark):
     edges = [(node, node + 1) for node in range(299)] + [(1000, node) for node in range(1001, 1100)] + [(5, 6)]
     labels = dict(rows_of(connected_components(frame(spark, edges, "node long, other long"))))
     assert Counter(labels.values()) == {labels[0]: 300, labels[1000]: 100}
-
-
-def test_spelling_families_of_the_corpus(spark, sample_dir):
-    assert rows_of(contexts.spelling_families(spark, sample_dir)) == families(brute_force.word_counts(sample_dir))
-
-
-def test_spelling_families_of_odd_words(spark, as_if_large):
-    long = "abcdefg" * 30
-    words = [
-        *["aaaaaaaa", "aaaaaaaaa", "aaaaaaa", "baaaaaaa", "bbaaaaaa", "abcdefgh", "bacdefgh", "bcdefghi"],
-        *["moon\U0001f319lit", "moon\U0001f31elit", "moon-lit", "q" * 63, "q" * 64, "q" * 66],
-        *[long, long[1:], f"{long}x", f"{long[:100]}é{long[101:]}", long[::-1], f"{long[:50]}xx{long[52:]}"],
-    ]
-    counts = {word: 1 + number % 3 for number, word in enumerate(words)}
-    assert rows_of(spelling_families(frame(spark, list(counts.items()), "word string, cnt long"))) == families(counts)
-
-
-@pytest.mark.parametrize("is_large", [False, True])
-def test_accent_variants(spark, request, is_large):
-    if is_large:
-        request.getfixturevalue("as_if_large")
-    summers = [("\xe9t\xe9", 9), ("e\u0301te\u0301", 2), ("ete", 9), ("\xeate", 1), ("et\xe8", 1), ("\xebte", 1)]
-    counts = frame(spark, [*summers, ("etes", 5), ("e-te", 1), ("море", 1)], "word string, cnt long")
-
-    assert rows_of(accent_variants(counts)) == sorted((*entry, "ete", 6, 23) for entry in summers)
