@@ -1,7 +1,7 @@
 """A generative model of weak votes, as in data programming (Ratner et al., 2016).
 
 A hidden class decides how likely each voter is to fire. Voters also copy one another, and counting
-them as independent would count one sign many times. So each voter depends on one other as well,
+them as independent would count one sign many times. So a voter may depend on one other as well,
 along the tree of strongest dependence given the class (Chow and Liu, 1968). Expectation
 maximisation fits the tree and the rates to the histogram of vote patterns.
 """
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 UNLABELLED = -1
+# Weaker dependence is not modelled, since it could as well be the agreement that reveals the class.
+MIN_CORRELATION = 0.2
 
 # Pseudo-counts of abstaining and firing in each class: before any data, a vote points to class 1.
 _PRIOR_COUNTS = np.array([[1.98, 0.02], [1.4, 0.6]])
@@ -46,11 +48,13 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(
-    patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int, max_rounds: int = 100
+    patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int, max_rounds: int = 300
 ) -> LabelModel:
     """Fit to ``counts`` documents of each pattern. A label other than ``UNLABELLED`` fixes their class."""
     votes = (patterns[:, None] >> np.arange(voters) & 1).astype(bool)
-    belief = np.where(labels == UNLABELLED, votes.any(axis=1), labels).astype(np.float64)
+    # The first guess is soft. A hard one, such as "any vote means class 1", would confirm itself.
+    fired = votes.sum(axis=1)
+    belief = np.where(labels == UNLABELLED, (fired + 0.1) / (fired + 3), labels)
     for _ in range(max_rounds):
         model = _maximise(votes, np.stack([counts * (1 - belief), counts * belief]))
         previous, belief = belief, np.where(labels == UNLABELLED, model.posterior(patterns), labels)
@@ -68,19 +72,21 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     # joint[class, one voter, another, the one's vote, the other's vote]
     joint = np.stack([neither, only_second, only_first, both], axis=-1).reshape(*both.shape, 2, 2).clip(1e-9)
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / joint.sum(axis=(3, 4), keepdims=True)
+    covariances = (joint - independent)[..., 1, 1].sum(axis=0)
+    spreads = np.sqrt(np.diag(covariances).clip(1e-6))
+    correlations = covariances / np.outer(spreads, spreads)
     parents = _strongest_tree((joint * np.log(joint / independent)).sum(axis=(0, 3, 4)))
+    parents[np.abs(correlations[parents, np.arange(len(parents))]) < MIN_CORRELATION] = -1
 
     outcomes = joint[:, parents, np.arange(len(parents))]
     outcomes[:, parents < 0] = outcomes[:, parents < 0].sum(axis=2, keepdims=True)
     outcomes += _PRIOR_COUNTS[:, None, None, :]
-    covariances = (joint - independent)[..., 1, 1].sum(axis=0)
-    spreads = np.sqrt(np.diag(covariances).clip(1e-6))
     return LabelModel(
         positive_share=(sizes[1] + 0.1) / (sizes.sum() + 1),
         parents=parents,
         rates=outcomes[..., 1] / outcomes.sum(axis=-1),
         accuracies=(fired[1] + 0.5) / (fired.sum(axis=0) + 1),
-        correlations=covariances / np.outer(spreads, spreads),
+        correlations=correlations,
     )
 
 

@@ -72,7 +72,7 @@ def train_toxicity_model(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if labels is not None:
         labels = write_table(agreed_labels(labels, id_col, label_col))
-        examples = _without_near_copies(write_table(sample_texts(texts, max_examples, labels)))
+        examples = _without_near_copies(sample_texts(texts, max_examples, labels))
         lexicons = {**lexicons, **deal_into_lexicons(mine_terms(examples, max_terms))}
     voters = Voters(lexicons, patterns)
     label_model = _fit_to_corpus(texts, labels, voters)
@@ -81,7 +81,8 @@ def train_toxicity_model(
         return pa.array(models[1].posterior(models[0].vote(batch).to_numpy()))
 
     soft_label = apply_model((voters, label_model), posterior, "double", "text")
-    taught = spread_if_small(write_table(sample_texts(texts, max_examples).withColumn("label", soft_label)))
+    unlabelled = _without_near_copies(sample_texts(texts, max_examples))
+    taught = spread_if_small(write_table(unlabelled.withColumn("label", soft_label)))
     return ToxicityModel(_fit_classifier(taught, term_array(mine_terms(taught, max_terms))), voters, label_model)
 
 
@@ -102,7 +103,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         least = [mix(shingles ^ salts[:, None]).min(axis=1, initial=2**64 - 1) for shingles in shingle_sets(batch, _SHINGLE_WIDTH)]
         return list_array(np.concatenate(least).view(np.int64), np.full(len(least), len(salts)))
 
-    examples = spread_if_small(examples)
+    examples = spread_if_small(write_table(examples))
     signature = apply_model(mix(np.arange(_MIN_HASHES)), min_hashes, "array<long>", "text")
     firsts = examples.select("id", F.explode(signature).alias("hash")).groupBy("hash").agg(F.min("id").alias("id"))
     originals = write_table(firsts.groupBy("id").count().where(F.col("count") == _MIN_HASHES))
