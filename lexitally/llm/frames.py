@@ -24,9 +24,14 @@ def write_table(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a written table are small enough to broadcast it."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its files are small. A larger one is joined by a shuffle."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    """Mark a small table for broadcast. A larger one is joined by a shuffle."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

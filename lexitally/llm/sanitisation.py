@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.expressions import let, or_empty
-from lexitally.llm.frames import broadcast_if_small, write_table
+from lexitally.llm.frames import is_small, write_table
 from lexitally.llm.identifiers import DETECTORS, Detector, find_matches, replace_spans
 from lexitally.operators.joins import join_lookup
 
@@ -45,13 +45,17 @@ class Policy:
     generalise: Callable[[Column], Column] = keep_first_three
 
 
-def term_disclosures(docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def term_disclosures(
+    docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``entity, term, disclosure`` for all terms and general forms with enough evidence. Entities are hashed."""
     rows = _keyed(docs, id_col, text_col)
     return _disclosures(rows, *_contexts(rows, policy), policy)
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitise(
+    docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Add ``sanitised``, the masked text, and ``spans``, an array of ``kind, start, end, replacement``.
 
     Spans are in the order of the detectors and then of their starts; those of kind ``term`` come
@@ -65,7 +69,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_i
     return marked.select(*kept, "spans", replace_spans(F.col("text"), F.col("spans")).alias("sanitised"))
 
 
-def mask_texts(docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_texts(
+    docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The rows and columns of ``docs``, with each text replaced by what ``sanitise`` makes of it."""
     masked = replace_spans(F.col("text"), F.col("spans"))
     columns = [(masked if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns]
@@ -84,14 +90,21 @@ def _with_spans(docs: DataFrame, policy: Policy, id_col: str, text_col: str) ->
     def identifier_span(detector: Detector, match: Column) -> Column:
         return _span(detector.kind, match, F.lit(f"[{detector.kind.upper()}]"))
 
-    text = F.col("text")
-    spans = _concat_present(_for_each_identifier(text, policy, identifier_span), _term_spans(text, F.col("unsafe"), policy))
-    return rows.join(broadcast_if_small(by_row), "key", "left").select("row", "text", spans.alias("spans"))
+    whole, text = rows.drop("text"), F.col("row")[text_col]
+    identifiers = _for_each_identifier(text, policy, identifier_span)
+    if is_small(by_row):
+        marked = whole.join(F.broadcast(by_row), "key", "left")
+    else:
+        # Only a text with an identifier can have unsafe terms, so all others bypass the shuffle.
+        joined = whole.where(F.size(identifiers) > 0).join(by_row, "key", "left")
+        marked = joined.unionByName(whole.where(F.size(identifiers) == 0), allowMissingColumns=True)
+    spans = _concat_present(identifiers, _term_spans(text, F.col("unsafe"), policy))
+    return marked.select("row", text.alias("text"), spans.alias("spans"))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The key includes the id, so that copies of a text spread over tasks, and the text, so that ids may repeat."""
-    return docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    return docs.select(F.xxhash64(id_col, text_col), text_col, F.struct("*")).toDF("key", "text", "row")
 
 
 def _contexts(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +116,7 @@ def _contexts(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
         entity = F.xxhash64(F.lit(detector.kind), detector.canonical(match["value"]))
         return F.struct(entity.alias("entity"), near.alias("terms"))
 
-    numbered = rows.select("key", "text", F.monotonically_increasing_id().alias("document"), F.xxhash64("text").alias("content"))
+    numbered = rows.withColumns({"document": F.monotonically_increasing_id(), "content": F.xxhash64("text")})
     found = F.inline(_for_each_identifier(F.col("text"), policy, mention))
     mentions = write_table(numbered.select("key", "document", "content", found))
     contexts = mentions.withColumn("term", F.explode(_with_general_forms(F.col("terms"), policy))).drop("terms")
@@ -131,7 +144,7 @@ def _terms(text: Column) -> Column:
 
 
 def _with_general_forms(terms: Column, policy: Policy) -> Column:
-    return let(F.array_distinct(terms), lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
+    return let(F.array_distinct(terms), lambda own: F.array_union(own, F.transform(own, policy.generalise)))
 
 
 def _term_spans(text: Column, unsafe: Column, policy: Policy) -> Column:
