@@ -10,8 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm import chats, jaccard_join, language_model, neighbours, packing, piece_sampling
-from lexitally.llm import quality_classifier, quality_rules, sanitisation, toxicity
+from lexitally.llm import (
+    chats,
+    jaccard_join,
+    language_model,
+    neighbours,
+    packing,
+    piece_sampling,
+    quality_classifier,
+    quality_rules,
+    sanitisation,
+    toxicity,
+)
 from lexitally.llm.frames import spread_if_small
 from lexitally.llm.identifiers import DETECTORS
 
@@ -53,7 +63,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
 
     The default model is ``PIECE_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    model = piece_sampling.load_piece_model(spark, model_path or f"file://{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
+    model_path = model_path or f"file://{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}"
+    model = piece_sampling.load_piece_model(spark, model_path)
     encoded = piece_sampling.sample_pieces(_documents(spark, data_dir).select("doc_id", "text"), model)
     return piece_sampling.decode_pieces(encoded, model).select(
         "doc_id",
@@ -73,7 +84,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the identifiers and the disclosing terms of every document, with counts and digests for audits."""
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -108,11 +120,56 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chats.format_chats(read_table(spark, data_dir, "conversations"))
 
 
+FORMATTED_CHATS_SQL = r"""
+WITH turns AS (
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+    FROM conversations WHERE conv_id IS NOT NULL
+), hashed AS (SELECT *, md5(length(role) || ':' || role || ':' || text) AS digest FROM turns),
+logs AS (SELECT conv_id, string_agg(digest, '' ORDER BY turn NULLS FIRST, digest) AS log FROM hashed GROUP BY conv_id),
+maximal AS (
+    SELECT min(conv_id) AS conv_id, count(*) AS n_copies FROM logs AS own
+    WHERE NOT EXISTS (SELECT 1 FROM logs WHERE logs.log <> own.log AND starts_with(logs.log, own.log)) GROUP BY log
+), defused AS (
+    SELECT *, greatest(turn, 0) // 4096 AS part,
+           regexp_replace(role, '<(\|im_(start|end)\|>)', '< \1', 'g') AS speaker,
+           regexp_replace(text, '<(\|im_(start|end)\|>)', '< \1', 'g') || '<|im_end|>' AS body
+    FROM hashed JOIN maximal USING (conv_id)
+), rendered AS (SELECT *, '<|im_start|>' || speaker || chr(10) || body || chr(10) AS piece FROM defused), placed AS (
+    SELECT *, (sum(length(piece)) OVER (PARTITION BY conv_id, part ORDER BY turn NULLS FIRST, digest))::INT - 1 AS stop
+    FROM rendered
+)
+SELECT conv_id, part, count(*) AS n_turns, n_copies, string_agg(piece, '' ORDER BY stop) AS text, coalesce(
+    list({'start': stop - length(body)::INT, 'end': stop} ORDER BY stop) FILTER (role = 'assistant'), []
+) AS trained_spans
+FROM placed GROUP BY conv_id, part, n_copies
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by links of at least 0.8 Jaccard similarity on five-word shingles."""
     return jaccard_join.jaccard_components(_documents(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(greatest(len(words) - 4, 1)), lambda skipped: words[skipped + 1 : skipped + 5])
+    ) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)), links AS MATERIALIZED (
+    SELECT a.doc_id AS reached, b.doc_id AS further FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM sizes UNION SELECT doc_id, further FROM reachable JOIN links USING (reached)
+)
+SELECT doc_id, size AS n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "documents"))
 
