@@ -5,7 +5,7 @@ aggregate their records first and send one Spark row per destination shard. Reco
 ``int64`` matrix with one line per field.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,7 +73,9 @@ class Sharding:
         order = np.argsort(destination << 32 | records[0] & 0xFFFFFFFF)
         widths = [(int(field.view(np.uint64).max()).bit_length() + 7) // 8 for field in records]
         planes = [
-            (field >> 8 * byte).astype(np.uint8)[order] for field, width in zip(records, widths) for byte in range(width)
+            (field >> 8 * byte).astype(np.uint8)[order]
+            for field, width in zip(records, widths, strict=True)
+            for byte in range(width)
         ]
         destination = destination[order]
         compressor = zstandard.ZstdCompressor(level=1)

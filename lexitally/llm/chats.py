@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.llm.expressions import let, or_empty, running
+from lexitally.llm.expressions import or_empty, running
 from lexitally.llm.frames import broadcast_if_small, write_table
 from lexitally.operators.ranking import rank_rows
 
@@ -44,7 +44,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, n_copies`` of the conversations that no longer one begins with. Of equal ones, the least id stays."""
     prefixes = _prefix_hashes(_cleaned(turns))
     key = ["rank", *_HALVES]
-    whole = prefixes.where("is_last").groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    equal = prefixes.where("is_last").groupBy(*key)
+    whole = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where(~F.col("is_last")).select(*key).distinct()
     return whole.join(continued, key, "left_anti").select("conv_id", "n_copies")
 
@@ -57,7 +58,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     bounds a row; the parts of a conversation concatenate to its whole text.
     """
     kept = write_table(maximal_conversations(turns))
-    turn = F.struct("turn", "digest", template.defuse(F.col("role")).alias("role"), template.defuse(F.col("text")).alias("text"))
+    turn = F.struct("turn", "digest", *(template.defuse(F.col(name)).alias(name) for name in ("role", "text")))
     part = F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part")
     parts = _cleaned(turns).join(broadcast_if_small(kept), "conv_id").groupBy("conv_id", part, "n_copies")
     gathered = parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
@@ -66,8 +67,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         return F.concat(F.lit(template.start), turn["role"], F.lit("\n"), turn["text"], F.lit(f"{template.end}\n"))
 
     def answer_span(turn: Column, turn_end: Column) -> Column:
-        start = turn_end - 1 - len(template.end) - F.length(turn["text"])
-        return F.when(turn["role"] == template.trained_role, F.struct(start.alias("start"), (turn_end - 1).alias("end")))
+        end = turn_end - 1
+        start = end - len(template.end) - F.length(turn["text"])
+        return F.when(turn["role"] == template.trained_role, F.struct(start.alias("start"), end.alias("end")))
 
     ends = running(F.transform("rendered", lambda text: F.length(text)))
     return gathered.withColumn("rendered", F.transform("turns", render)).select(
@@ -76,15 +78,15 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join("rendered", "").alias("text"),
-        let(F.zip_with("turns", ends, answer_span), F.array_compact).alias("trained_spans"),
+        F.array_compact(F.zip_with("turns", ends, answer_span)).alias("trained_spans"),
     )
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), or_empty(F.col("text"))
     digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
-    named = turns.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text"), digest.alias("digest"))
-    return named.where(F.col("conv_id").isNotNull())
+    content = role.alias("role"), text.alias("text"), digest.alias("digest")
+    return turns.select("conv_id", F.col("turn").cast("long"), *content).dropna(subset="conv_id")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
     It is the exclusive or of the hashes of each turn with its place, so stretches combine freely.
     """
-    digests = write_table(turns.select("conv_id", "turn", "digest").distinct())
+    digests = turns.select("conv_id", "turn", "digest").distinct()
     hashed = rank_rows(digests, [F.asc("turn"), F.asc("digest")], by=["conv_id"]).select(
         "conv_id",
         "rank",
@@ -103,12 +105,11 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         F.max("rank").alias("rank"), *(F.bit_xor(half).alias(half) for half in _HALVES)
     )
     conversation = Window.partitionBy("conv_id")
-    carried = stretches.select(
-        "conv_id",
-        "stretch",
-        F.max("rank").over(conversation).alias("last_rank"),
-        *(F.bit_xor(half).over(conversation.orderBy("stretch")).bitwiseXOR(F.col(half)).alias(f"earlier_{half}") for half in _HALVES),
-    )
+    earlier = [
+        F.bit_xor(half).over(conversation.orderBy("stretch")).bitwiseXOR(F.col(half)).alias(f"earlier_{half}")
+        for half in _HALVES
+    ]
+    carried = stretches.select("conv_id", "stretch", F.max("rank").over(conversation).alias("last_rank"), *earlier)
     so_far = Window.partitionBy("conv_id", "stretch").orderBy("rank")
     return write_table(
         hashed.join(carried, ["conv_id", "stretch"]).select(

@@ -66,10 +66,11 @@ def replace_spans(text: Column, spans: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, F.greatest(limit - start, F.lit(0))), "")
 
         def up_to(span: Column, index: Column) -> Column:
-            is_inside = span["end"] <= F.get(covered, index - 1)
-            return F.when(is_inside, "").otherwise(F.concat(uncovered_before(index, span["start"]), span["replacement"]))
+            replaced = F.concat(uncovered_before(index, span["start"]), span["replacement"])
+            return F.when(span["end"] <= F.get(covered, index - 1), "").otherwise(replaced)
 
-        return F.concat(F.array_join(F.transform(ordered, up_to), ""), uncovered_before(F.size(ordered), F.size(characters)))
+        rest = uncovered_before(F.size(ordered), F.size(characters))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def with_order(ordered: Column) -> Column:
         # An array of characters is cut in constant time, where a UTF-8 string is walked from its start.

@@ -138,7 +138,8 @@ def _distinct_sets(
         describe, "id long, size long, digest binary, shingles array<long>, prefixes array<array<int>>"
     )
     sets = write_table(described.where(F.col("size") > 0).withColumn("key", F.monotonically_increasing_id()))
-    classes = write_table(sets.groupBy("digest").agg(F.min("id").alias("representative"), F.min_by("key", "id").alias("key")))
+    first = F.min("id").alias("representative"), F.min_by("key", "id").alias("key")
+    classes = write_table(sets.groupBy("digest").agg(*first))
     membership = join_lookup(sets.select("digest", "id"), classes.drop("key"), ["digest"]).drop("digest")
     distinct = sets.drop("digest").join(broadcast_if_small(classes.select("key")), "key", "left_semi")
     return sizes, membership, write_table(distinct)

@@ -71,7 +71,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     neither = sizes[:, None, None] - both - only_first - only_second
     # joint[class, one voter, another, the one's vote, the other's vote]
     joint = np.stack([neither, only_second, only_first, both], axis=-1).reshape(*both.shape, 2, 2).clip(1e-9)
-    independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / joint.sum(axis=(3, 4), keepdims=True)
+    of_one, of_other, of_class = (joint.sum(axis=axes, keepdims=True) for axes in (4, 3, (3, 4)))
+    independent = of_one * of_other / of_class
     covariances = (joint - independent)[..., 1, 1].sum(axis=0)
     spreads = np.sqrt(np.diag(covariances).clip(1e-6))
     correlations = covariances / np.outer(spreads, spreads)

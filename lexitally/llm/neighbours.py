@@ -171,5 +171,6 @@ def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _directions(count: int, dimensions: int, seed: int) -> np.ndarray:
     """Random directions, orthogonal in groups. Collision counts then vary less than under independent ones."""
-    gaussians = np.random.default_rng(seed).standard_normal((math.ceil(count / dimensions), dimensions, min(count, dimensions)))
+    groups = math.ceil(count / dimensions)
+    gaussians = np.random.default_rng(seed).standard_normal((groups, dimensions, min(count, dimensions)))
     return math.sqrt(dimensions) * np.concatenate([np.linalg.qr(group)[0].T for group in gaussians])[:count]

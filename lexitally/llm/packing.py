@@ -18,13 +18,15 @@ from lexitally.llm.frames import write_table
 _RESULT_COLUMNS = ("bucket", "padded_length", "batch_id", "slot")
 
 
-def split_texts(docs: DataFrame, max_length: int = 2048, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def split_texts(
+    docs: DataFrame, max_length: int = 2048, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Cut texts into sequences of at most ``max_length`` words: the id, ``part``, ``n_tokens`` and ``text``.
 
     The parts of a text, in order, concatenate to it. A null or blank text is one part of no tokens.
     """
-    text = F.col(text_col)
-    counted = docs.select(F.col(id_col).alias("id"), text.alias("whole"), F.regexp_count(or_empty(text), F.lit(WORD)).alias("words"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("whole"))
+    counted = rows.withColumn("words", F.regexp_count(or_empty(F.col("whole")), F.lit(WORD)))
     cut = F.regexp_extract_all("whole", F.lit(rf"\s*+(?:\S++\s*+){{1,{max_length}}}+"), 0)
     parts = F.when(F.col("words") > max_length, cut).otherwise(F.array("whole"))
     exploded = counted.select("id", "words", F.posexplode_outer(parts).alias("part", "text"))

@@ -68,7 +68,13 @@ def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
 
 
 def sample_pieces(
-    docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0, *, key_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: PieceModel,
+    alpha: float = 0.5,
+    seed: int = 0,
+    *,
+    key_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation drawn with weight ``probability ** alpha``. No shuffle is needed.
 
@@ -111,7 +117,7 @@ class _PieceTrie:
 
     def __init__(self, model: PieceModel):
         fallback = set(model.byte_ids)
-        ordinary = {spelling: piece for piece, spelling in enumerate(model.pieces) if spelling and piece not in fallback}
+        ordinary = {text: piece for piece, text in enumerate(model.pieces) if text and piece not in fallback}
         piece_of = {bytes([byte]): piece for byte, piece in enumerate(model.byte_ids)} | ordinary
         suffixes = sorted({spelling[start:] for spelling in piece_of for start in range(len(spelling) + 1)}, key=len)
         state_of = {suffix: state for state, suffix in enumerate(suffixes, start=1)}
@@ -219,8 +225,9 @@ class _Sampler:
                 edges = lattice.draw(nodes, mix(streams + ends))
                 pieces, nodes = lattice.pieces[edges], lattice.sources[edges]
                 ending_at[ends] = pieces
+                ends = ends - self.trie.lengths[pieces]
                 unfinished = np.flatnonzero(nodes >= lattice.word_count)
-                nodes, ends, streams = nodes[unfinished], (ends - self.trie.lengths[pieces])[unfinished], streams[unfinished]
+                nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
         piece_ends = np.flatnonzero(ending_at >= 0)
         sizes = np.diff(np.searchsorted(piece_ends, offsets, side="right"))
         return list_array(ending_at[piece_ends], sizes, texts.is_null())

@@ -85,7 +85,9 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, *, text_col: str =
     return docs.withColumn("score", _score(docs, model, text_col))
 
 
-def drop_low_quality(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.7, *, text_col: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: SubwordClassifier, threshold: float = 0.7, *, text_col: str = "text"
+) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged. A model that has seen no example rejects nothing."""
     return docs.where(_score(docs, model, text_col) >= threshold) if model.output.any() else docs
 
@@ -94,13 +96,15 @@ def _score(docs: DataFrame, model: SubwordClassifier, text_col: str) -> Column:
     return apply_model(model, SubwordClassifier.score, "double", text_col, slice_bytes=_SLICE_BYTES)
 
 
-def _train_round(examples: DataFrame, model: SubwordClassifier, settings: TrainingSettings, number: int) -> SubwordClassifier:
+def _train_round(
+    examples: DataFrame, model: SubwordClassifier, settings: TrainingSettings, number: int
+) -> SubwordClassifier:
     rate = settings.learning_rate * (1 - number / settings.rounds)
 
     def train(share: pa.Table) -> pa.Table:
         trained = _descend(model, share.sort_by("lot"), rate, math.ceil(settings.min_steps / len(share)))
-        parameters = np.concatenate([trained.embeddings, trained.output]).ravel()
-        return pa.table({"shard": share["shard"][:1], "parameters": list_array(parameters, np.array([len(parameters)]))})
+        values = np.concatenate([trained.embeddings, trained.output]).ravel()
+        return pa.table({"shard": share["shard"][:1], "parameters": list_array(values, np.array([len(values)]))})
 
     lot = F.xxhash64(F.lit(settings.seed), F.lit(number), "id")
     dealt = examples.select("text", "label", lot.alias("lot"), F.pmod(lot, F.lit(settings.workers)).alias("shard"))

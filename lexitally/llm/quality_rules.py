@@ -49,14 +49,16 @@ class Guarantee:
             raise ValueError(f"need 0 < false_rejection < 1 and 0.5 < confidence < 1, got {self}")
 
 
-def measure_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
+def measure_texts(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang"
+) -> DataFrame:
     """``id``, ``stratum``, the counts that the rules read, and ``base_failed``, for each row. Null is empty.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words`` the words
     in three-word windows that occur more than once, and ``n_stutter_words`` those equal to the word before.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), or_empty(F.col(text_col)).alias("text"))
+    rows = docs.select(id_col, stratum_col, or_empty(F.col(text_col))).toDF("id", "stratum", "text")
     parsed = rows.withColumns(
         {
             "words": F.transform(words_of(text), lambda word: F.xxhash64(word)),
@@ -109,7 +111,9 @@ def calibrate_cutoffs(measured: DataFrame, labels: DataFrame, guarantee: Guarant
     certified = strata.withColumn("allowed_rejections", allowed).withColumn("level", F.array_min(passed)["level"])
     loosened = [cutoff + (1 - cutoff) * F.col("level") / STEPS for cutoff in proposed.values()]
     cutoffs = F.map_from_arrays(F.lit(list(proposed)).cast("array<string>"), F.array(*loosened).cast("array<double>"))
-    return certified.dropna(subset="level").select("stratum", cutoffs.alias("cutoffs"), "holdout_size", "allowed_rejections")
+    return certified.dropna(subset="level").select(
+        "stratum", cutoffs.alias("cutoffs"), "holdout_size", "allowed_rejections"
+    )
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -173,20 +177,20 @@ def _share(rule: str) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Sorting brings equal windows together, so a long text takes n log n time."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(
-        F.slice(words, 1, count),
-        lambda word, place: F.struct(F.xxhash64(word, words[place + 1], words[place + 2]).alias("hash"), place.alias("place")),
-    )
+
+    def window_at(word: Column, place: Column) -> Column:
+        return F.struct(F.xxhash64(word, words[place + 1], words[place + 2]).alias("hash"), place.alias("place"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return (F.get(ordered, rank - 1)["hash"] == window["hash"]) | (F.get(ordered, rank + 1)["hash"] == window["hash"])
+            before, after = (F.get(ordered, rank + step)["hash"] for step in (-1, 1))
+            return (before == window["hash"]) | (after == window["hash"])
 
-        places = F.transform(F.filter(ordered, has_twin), lambda window: F.sequence(window["place"], window["place"] + 2))
+        places = F.transform(F.filter(ordered, has_twin)["place"], lambda first: F.sequence(first, first + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(F.sort_array(windows), covered)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return let(F.sort_array(F.transform(first_words, window_at)), covered)
 
 
 def _propose_cutoffs(shares: DataFrame) -> dict[str, float]:

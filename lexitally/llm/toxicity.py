@@ -100,7 +100,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Thin a bounded sample. Otherwise every rare word of a much-copied toxic text would look like abuse."""
 
     def min_hashes(salts: np.ndarray, batch: pa.Array) -> pa.Array:
-        least = [mix(shingles ^ salts[:, None]).min(axis=1, initial=2**64 - 1) for shingles in shingle_sets(batch, _SHINGLE_WIDTH)]
+        sets = shingle_sets(batch, _SHINGLE_WIDTH)
+        least = [mix(shingles ^ salts[:, None]).min(axis=1, initial=2**64 - 1) for shingles in sets]
         return list_array(np.concatenate(least).view(np.int64), np.full(len(least), len(salts)))
 
     examples = spread_if_small(write_table(examples))
@@ -135,7 +136,8 @@ def _fit_classifier(examples: DataFrame, terms: pa.Array, steps: int = 400, pena
     parameters, squares = prior.copy(), np.full(len(prior), 1.0)
     for _ in range(steps):
         errors = sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(labels))) - labels
-        gradient = np.append(np.bincount(columns, errors[rows], len(terms)), errors.sum()) + penalty * (parameters - prior)
+        gradient = np.append(np.bincount(columns, errors[rows], len(terms)), errors.sum())
+        gradient += penalty * (parameters - prior)
         squares += gradient**2
         parameters -= gradient / np.sqrt(squares)
     return LinearClassifier(terms, parameters[:-1], float(parameters[-1]))
