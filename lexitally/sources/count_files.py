@@ -6,6 +6,9 @@ jobs; there a per-file count has the packed key ``word#file_name``.
 
 from typing import Literal
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import convert_exception
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +30,17 @@ def write_counts(counts: DataFrame, path: str, file_format: CountFormat = "parqu
     if file_format == "parquet":
         counts.write.parquet(path)
         return
-    _key_value_pairs(counts).rdd.map(tuple).saveAsNewAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.IntWritable",
-    )
+    spark = counts.sparkSession
+    pairs = getattr(_key_value_pairs(counts)._jdf, "as")(_pair_encoder(spark)).rdd()
+    records = _convert(spark, pairs, to_hadoop=True).toJavaRDD()
+    output_format = spark._jvm.org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat._java_lang_class
+    writer = spark._jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(records)
+    try:
+        writer.saveAsNewAPIHadoopFile(path, *_record_classes(spark), output_format)
+    except Py4JJavaError as error:
+        # Hadoop's writer reports only that the job was aborted; the reason is its root cause.
+        reason = spark._jvm.org.apache.commons.lang3.exception.ExceptionUtils.getRootCause(error.java_exception)
+        raise convert_exception(reason) from error
 
 
 def read_counts(
@@ -52,8 +60,34 @@ def read_counts(
 
 def read_sequence_file(spark: SparkSession, path: str, *, key: str) -> DataFrame:
     """The records of a SequenceFile as they stand, in a column named by ``key`` and ``cnt``."""
-    records = spark.sparkContext.sequenceFile(path, batchSize=4096)
-    return spark.createDataFrame(records, f"{key} string, cnt long", verifySchema=False)
+    records = spark.sparkContext._jsc.sequenceFile(path, *_record_classes(spark)).rdd()
+    pairs = spark._jsparkSession.createDataset(_convert(spark, records, to_hadoop=False), _pair_encoder(spark))
+    return DataFrame(pairs.toDF(), spark).select(F.col("_1").alias(key), F.col("_2").cast("long").alias("cnt"))
+
+
+def _convert(spark: SparkSession, pairs: JavaObject, *, to_hadoop: bool) -> JavaObject:
+    """Turn strings and integers into Hadoop records, or back, without leaving the JVM.
+
+    These converters are the ones behind PySpark's own ``sequenceFile``. They are not public API, so
+    only this function names them.
+    """
+    helpers, context = spark._jvm.org.apache.spark.api.python, spark.sparkContext._jsc
+    if to_hadoop:
+        converter = helpers.JavaToWritableConverter()
+    else:
+        settings = spark._jvm.org.apache.spark.util.SerializableConfiguration(context.hadoopConfiguration())
+        converter = helpers.WritableToJavaConverter(context.broadcast(settings))
+    return helpers.PythonHadoopUtil.convertRDD(pairs, converter, converter)
+
+
+def _pair_encoder(spark: SparkSession) -> JavaObject:
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(encoders.STRING(), encoders.INT())
+
+
+def _record_classes(spark: SparkSession) -> tuple[JavaObject, JavaObject]:
+    writables = spark._jvm.org.apache.hadoop.io
+    return writables.Text._java_lang_class, writables.IntWritable._java_lang_class
 
 
 def _key_value_pairs(counts: DataFrame) -> DataFrame:
@@ -63,9 +97,8 @@ def _key_value_pairs(counts: DataFrame) -> DataFrame:
         unpackable = F.raise_error(F.concat(F.lit("file name cannot be packed into a key: "), name))
         key = F.when(name.contains(KEY_SEPARATOR), unpackable).otherwise(pack_key(key, name))
     overflow = F.raise_error(F.concat(F.lit("count does not fit 32 bits: "), "word"))
-    return counts.select(
-        key.alias("key"), F.when(count > MAX_SEQUENCE_FILE_COUNT, overflow).otherwise(count).alias("value")
-    )
+    value = F.when(count > MAX_SEQUENCE_FILE_COUNT, overflow).otherwise(count).cast("int")
+    return counts.select(key.alias("key"), value.alias("value"))
 
 
 def _check_format(file_format: str) -> None:
