@@ -11,10 +11,9 @@ from lexitally.functions.patterns import (
     match_counts_in_turn,
 )
 from lexitally.functions.text import is_integer, split_tokens
-from lexitally.operators.counts import count_words_by_document, most_frequent_word, total_where
+from lexitally.operators.counts import count_words, count_words_by_document, most_frequent_word, total_where
 from lexitally.operators.ranking import REPORT_LENGTH, top_words
 from lexitally.operators.tokens import (
-    filter_words,
     has_word_shape,
     lowercase_text,
     mark_stop_words,
@@ -102,20 +101,24 @@ def likely_names(lines: DataFrame, rules: TokenRules, min_count: int = 10, min_p
     """Words that are capitalized at least ``min_percent`` of the time, with ``cnt`` and ``capitalized``.
 
     Names and speaker headings fill the per-file reports without saying much about the language.
-    ``usual_form`` is how the word is most often written. Patterns see the text in its own case here.
+    ``word`` and ``cnt`` are exactly those of the reports. How a word is written, most often as
+    ``usual_form``, is read from the text in its own case, where the patterns match regardless of case.
     """
-    forms = tokenize(strip_patterns(lines.select("text"), lower_case_patterns(rules.patterns)))
-    counts = forms.groupBy(F.col("word").alias("form")).agg(F.count("*").alias("cnt"))
-    return (
-        filter_words(counts.withColumn("word", F.lower("form")), rules)
-        .groupBy("word")
+    patterns = lower_case_patterns(rules.patterns)
+    any_case = [pattern if pattern.lower() == pattern.upper() else f"(?iu){pattern}" for pattern in patterns]
+    forms = tokenize(strip_patterns(lines.select("text"), any_case))
+    spellings = (
+        forms.groupBy(F.col("word").alias("form"))
+        .agg(F.count("*").alias("cnt"))
+        .groupBy(F.lower("form").alias("word"))
         .agg(
-            F.sum("cnt").alias("cnt"),
-            total_where(F.col("form") != F.col("word")).alias("capitalized"),
+            total_where(F.col("form") != F.lower("form")).alias("capitalized"),
             most_frequent_word("form").alias("usual_form"),
         )
-        .where((F.col("cnt") >= min_count) & (F.col("capitalized") * 100 >= F.col("cnt") * min_percent))
     )
+    frequent = count_words(lines, rules).where(F.col("cnt") >= min_count).join(spellings, "word")
+    names = frequent.where(F.col("capitalized") * 100 >= F.col("cnt") * min_percent)
+    return names.withColumn("capitalized", F.least("capitalized", "cnt"))
 
 
 def leftover_punctuation(counts: DataFrame) -> DataFrame:

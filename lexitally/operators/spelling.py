@@ -1,5 +1,7 @@
 """Families of variant spellings, which the reports count as separate words."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from lexitally.sources.scratch import materialize
 
 # Words this long are screened before they are shortened, and are matched by their SHA-256 digests.
 LONG_WORD = 64
+# Unicode's block of combining diacritical marks.
+ACCENTS = "[\u0300-\u036f]"
 
 
 def spelling_families(counts: DataFrame, min_length: int = 8) -> DataFrame:
@@ -27,12 +31,21 @@ def spelling_families(counts: DataFrame, min_length: int = 8) -> DataFrame:
 
 
 def accent_variants(counts: DataFrame) -> DataFrame:
-    """Group the words that Unicode collation holds equal when accents are ignored.
+    """Group the words that are equal once they are decomposed and their accents are removed.
 
-    That joins a word typed with composed accents, with decomposed ones, and with none. The columns
-    are those of ``spelling_families``.
+    That joins a word typed with composed accents, with decomposed ones, and with none, and nothing
+    else: ligatures, other scripts and other widths stay apart. The columns are those of ``spelling_families``.
     """
-    return _describe_families(materialize(counts).withColumn("component", F.collate("word", "UNICODE_CI_AI")))
+
+    @F.arrow_udf("string")
+    def without_accents(words: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(words, "NFD"), ACCENTS, "")
+
+    words, word = materialize(counts), F.col("word")
+    is_ascii = F.length(word) == F.octet_length(word)
+    plain = words.where(is_ascii).withColumn("component", word)
+    stripped = materialize(words.where(~is_ascii).withColumn("component", without_accents(word)))
+    return _describe_families(plain.union(stripped))
 
 
 def _describe_families(members: DataFrame) -> DataFrame:

@@ -52,3 +52,8 @@ def test_accent_variants(spark, request, is_large):
     counts = frame(spark, [*summers, ("etes", 5), ("e-te", 1), ("море", 1)], "word string, cnt long")
 
     assert rows_of(accent_variants(counts)) == sorted((*entry, "ete", 6, 23) for entry in summers)
+
+
+def test_only_accents_make_an_accent_variant(spark):
+    words = "strasse straße aeon æon 123x ١٢٣x x2y x²y さくら サクラ ざくら abc ａｂｃ a\u200bbc".split(" ")
+    assert rows_of(accent_variants(frame(spark, [(word, 1) for word in words], "word string, cnt long"))) == []

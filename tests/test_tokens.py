@@ -95,6 +95,16 @@ def test_names_are_words_that_are_nearly_always_capitalized(spark):
     assert rows_of(likely_names(lines, RULES)) == [("émile", 10, 9, "ÉMILE")]
 
 
+def test_names_are_words_of_the_reports_with_their_counts(spark):
+    rules = TokenRules(patterns=[r"'s\b", "chapter", r"\p{Lu}{9}"])
+    lines = texts(spark, *["HAMLET'S CHAPTER Guildenstern"] * 10)
+
+    names = rows_of(likely_names(lines, rules))
+
+    assert ("hamlet", 10, 10, "HAMLET") in names
+    assert {name[:2] for name in names} <= set(rows_of(count_words(lines, rules)))
+
+
 def test_rules_ignore_blank_and_repeated_patterns():
     assert TokenRules(patterns=["b", "", "a", None, "b"]).patterns == ("b", "a")
 
