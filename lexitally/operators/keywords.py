@@ -8,7 +8,7 @@ from lexitally.functions.text import split_tokens
 from lexitally.operators.counts import count_words_by_document, most_frequent_word
 from lexitally.operators.joins import join_lookup
 from lexitally.operators.ranking import REPORT_LENGTH, top_rows
-from lexitally.operators.tokens import LINE_KEY, distinct_lines, normalize_lines
+from lexitally.operators.tokens import LINE_KEY, block_key, line_blocks, normalize_lines
 from lexitally.rules import TokenRules
 from lexitally.sources.scratch import materialize
 
@@ -63,14 +63,15 @@ def distinctive_words(group_counts: DataFrame, key: str, k: int = REPORT_LENGTH)
 
 def file_keywords(lines: DataFrame, rules: TokenRules) -> DataFrame:
     """Each file's most frequent ``word``, with a redelivered line counted once."""
-    counts = count_words_by_document(distinct_lines(lines), rules)
+    counts = count_words_by_document(line_blocks(lines).select("block.file_name", F.inline("lines")), rules)
     return counts.groupBy("file_name").agg(most_frequent_word().alias("word"))
 
 
 def concordance(lines: DataFrame, keywords: DataFrame, rules: TokenRules, width: int = 3) -> DataFrame:
     """Each occurrence of a file's keyword, with up to ``width`` tokens of its line on either side.
 
-    ``keywords`` has ``file_name, word``. Places and context are those of the unfiltered tokens.
+    ``keywords`` has ``file_name, word``. Places and context are those of the unfiltered tokens. The
+    keywords travel to the blocks of lines, so with those of ``file_keywords`` one shuffle of the text serves both.
     """
     word, tokens = F.col("word"), F.col("tokens")
 
@@ -83,13 +84,15 @@ def concordance(lines: DataFrame, keywords: DataFrame, rules: TokenRules, width:
             F.array_join(F.slice(tokens, index + 2, width), " ").alias("right_text"),
         )
 
+    # A plain equality would push a null filter into one of the two scans, and they could no longer share a shuffle.
+    of_same_file = F.col("block.file_name").eqNullSafe(F.col("file_name"))
+    block_keywords = lines.select(block_key().alias("block")).distinct().join(keywords, of_same_file)
+    blocks = line_blocks(lines).join(block_keywords.drop("file_name"), "block")
     # Patterns only put in spaces, so a line whose text lacks the word cannot have it as a token.
-    candidates = join_lookup(lines.select(*LINE_KEY, "text"), keywords, ["file_name"]).where(
-        F.lower("text").contains(word)
-    )
+    candidates = blocks.select("block.*", word, F.inline("lines")).where(F.lower("text").contains(word))
     hits = F.array_compact(F.transform(tokens, lambda token, place: F.when(token == word, place)))
     return (
-        normalize_lines(candidates.distinct(), rules.patterns)
+        normalize_lines(candidates, rules.patterns)
         .withColumn("tokens", split_tokens("text"))
         .select(*LINE_KEY, F.inline(F.transform(hits, context)))
     )

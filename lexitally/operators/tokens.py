@@ -48,6 +48,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return blocks.select("file_name", "folder", "block", F.inline("lines"))
 
 
+def block_key() -> Column:
+    """The block that a line is in, as a struct of ``file_name, folder, number``."""
+    return F.struct("file_name", "folder", F.shiftright("byte_offset", LINE_BLOCK_BITS).alias("number"))
+
+
+def line_blocks(lines: DataFrame) -> DataFrame:
+    """``block, lines``: the distinct ``byte_offset, text`` of each block. A join on ``block`` moves no text."""
+    return lines.groupBy(block_key().alias("block")).agg(F.collect_set(F.struct("byte_offset", "text")).alias("lines"))
+
+
 def lowercase_text(lines: DataFrame, text: str = "text") -> DataFrame:
     """Lower-case the text by the Unicode rules, without a locale."""
     return lines.withColumn(text, F.lower(text))

@@ -64,8 +64,8 @@ WHERE word <> other GROUP BY ALL HAVING cnt >= 2
 def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of each file's most frequent word, with the tokens around it."""
     tables = Tables(spark, data_dir)
-    rules = tables.rules()
-    return keywords.concordance(tables.lines(), keywords.file_keywords(tables.read("corpus_lines"), rules), rules)
+    lines, rules = tables.read("corpus_lines"), tables.rules()
+    return keywords.concordance(lines, keywords.file_keywords(lines, rules), rules)
 
 
 KEYWORD_IN_CONTEXT_SQL = f"""
