@@ -53,12 +53,17 @@ def join_in_blocks(rows: DataFrame, classes: DataFrame, key: str, block_size: in
     return join_lookup(visits, blocks, ["_block"]).drop("_block")
 
 
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, and their ``count``. Always small enough to broadcast."""
+    heavy = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_PIECE)
+    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Split each heavy key of ``rows`` into pieces by a hash of the row, and copy its lookup rows to each."""
     most_pieces = F.lit(4 * shuffle_partitions(rows.sparkSession))
     pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), most_pieces)
-    heavy = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_PIECE)
-    hot = materialize(heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on, pieces.alias("_pieces")))
+    hot = heavy_keys(rows, on).select(*on, pieces.alias("_pieces"))
     if hot.isEmpty():
         return rows.join(lookup, on, how)
 

@@ -3,11 +3,12 @@
 Words rank by count descending and then by code point, so ranks never depend on partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.joins import heavy_keys
 from lexitally.sources.scratch import materialize
 
 # The number of words in a report.
@@ -70,11 +71,34 @@ def rank_rows(
 ) -> DataFrame:
     """Number all rows of each group from 1 under a total order, as ``*by, rank`` and the other columns.
 
+    A group of ordinary size is numbered by one task, and the large ones by ``rank_in_slices``. Either
+    way a row is shuffled once. With ``total_of``, the sum of that column over the group is added as ``total``.
+    """
+    if not by:
+        return rank_in_slices(rows, order, total_of=total_of)
+    rows = materialize(rows)
+    grouped = rows.withColumn("_group", F.struct(*by))
+    large = heavy_keys(grouped, ["_group"])
+    if large.isEmpty():
+        return _rank_whole_groups(rows, order, by, total_of)
+    in_small, in_large = (grouped.join(F.broadcast(large), "_group", how).drop("_group") for how in ("anti", "semi"))
+    return _rank_whole_groups(in_small, order, by, total_of).union(rank_in_slices(in_large, order, by, total_of))
+
+
+def rank_in_slices(
+    rows: DataFrame,
+    order: Sequence[Column],
+    by: Sequence[str] = (),
+    total_of: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """``rank_rows`` for a bounded number of groups of any size.
+
     The rows are sorted into evenly filled slices, so a large group spans many. A rank is the row's
-    place in its slice plus the size of the group's earlier slices. With ``total_of``, the sum of
-    that column over the group is added as ``total``.
+    place in its slice plus the size of the group's earlier slices. Those offsets, one per group and
+    one per slice border, are broadcast. If ``store`` keeps partitions, the result is in rank order.
     """
-    placed = materialize(
+    placed = store(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
@@ -89,7 +113,7 @@ def rank_rows(
     span = F.struct(*by, "_slice").alias("_span")
     totals = [F.sum("_sum").over(group).alias("total")] if total_of else []
     shifts = spans.select(span, (rows_before - F.col("_first") + 1).alias("_shift"), *totals)
-    ranked = placed.select("*", span).join(shifts, "_span")
+    ranked = placed.select("*", span).join(F.broadcast(shifts), "_span")
     return ranked.select(
         *by,
         (F.col("_place") + F.col("_shift")).alias("rank"),
@@ -98,5 +122,12 @@ def rank_rows(
     )
 
 
+def _rank_whole_groups(rows: DataFrame, order: Sequence[Column], by: Sequence[str], total_of: str | None) -> DataFrame:
+    group = Window.partitionBy(*by)
+    rank = F.row_number().over(group.orderBy(*order)).cast("long").alias("rank")
+    totals = [F.sum(total_of).over(group).alias("total")] if total_of else []
+    return rows.select(*by, rank, *_other_columns(rows, by), *totals)
+
+
 def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in names]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import join_lookup
-from lexitally.operators.ranking import REPORT_LENGTH, frequency_order, rank_rows
+from lexitally.operators.ranking import REPORT_LENGTH, frequency_order, rank_in_slices
 from lexitally.session import shuffle_partitions
-from lexitally.sources.scratch import materialize
+from lexitally.sources.scratch import checkpoint, materialize
 
 # The ranks of a tie are handed to tasks in runs of this length.
 RANKS_PER_RUN = 10_000
@@ -29,8 +29,8 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
 
 
 def frequency_list(counts: DataFrame) -> DataFrame:
-    """The whole vocabulary with ``rank`` and ``coverage``, the share of all tokens down to that rank."""
-    ranked = rank_rows(counts, frequency_order(), total_of="cnt")
+    """The whole vocabulary, in order, with ``rank`` and ``coverage``, the share of all tokens down to that rank."""
+    ranked = rank_in_slices(counts, frequency_order(), total_of="cnt", store=checkpoint)
     later_in_tie = F.col("words_kept") - F.col("rank")
     covered = F.col("tokens_kept") - later_in_tie * F.col("cnt")
     return ranked.join(F.broadcast(frequency_spectrum(ranked)), "cnt").select(

@@ -87,8 +87,7 @@ FROM {ranked("file_counts", "file_name", k=None)}
 
 def sort_by_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole ranked vocabulary with its coverage, saved in files whose name order is rank order."""
-    words = frequency_list(count_words(spark, data_dir))
-    return save_table(words.orderBy("rank"), output_or_scratch(spark, output))
+    return save_table(frequency_list(count_words(spark, data_dir)), output_or_scratch(spark, output))
 
 
 SORT_BY_FREQUENCY_SQL = f"""

@@ -11,6 +11,7 @@ SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 # Settings that can be made only when a session starts.
 STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

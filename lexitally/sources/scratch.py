@@ -50,6 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, new_scratch_path(rows.sparkSession, "table"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but partitions and their order are kept. Spark owns, and cleans up, the files."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it."""
     rows.write.options(**filesystem.PLAIN_LOCAL_FILES).parquet(path)
