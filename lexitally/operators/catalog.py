@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lexitally.operators.counts import count_words, count_words_by_document, merge_counts
 from lexitally.operators.joins import join_lookup
+from lexitally.operators.tokens import extract_words
 from lexitally.rules import TokenRules
 from lexitally.session import fits_broadcast
 from lexitally.sources.scratch import materialize
@@ -24,3 +25,12 @@ def count_words_by_label(
         return count_words(lines.select("file_name", "text").join(labels, "file_name", "left"), rules, by)
     file_counts = materialize(count_words_by_document(lines, rules))
     return merge_counts(join_lookup(file_counts, labels, ["file_name"], "left"), by=by)
+
+
+def words_by_label(lines: DataFrame, labels: DataFrame, rules: TokenRules, by: Sequence[str]) -> DataFrame:
+    """``*by, word`` for every word of a label, possibly many times. With a small catalogue nothing is shuffled."""
+    labels = labels.select("file_name", *by)
+    if fits_broadcast(labels):
+        labelled = lines.select("file_name", "text").join(labels, "file_name", "left")
+        return extract_words(labelled, rules).select(*by, "word")
+    return count_words_by_label(lines, labels, rules, by).drop("cnt")

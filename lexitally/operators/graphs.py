@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counts import total_where
 from lexitally.operators.joins import join_lookup
-from lexitally.session import SHARED_GENERATED_CODE, temporary_settings
+from lexitally.session import SHARED_GENERATED_CODE, shuffle_partitions, temporary_settings
 from lexitally.sources.scratch import materialize
 
 # Scores are written out after this many iterations, so a lost executor never costs more.
 ITERATIONS_PER_CHECKPOINT = 10
 # A node's links are kept in arrays of about this length, so a hub is shared among many tasks.
 LINKS_PER_PIECE = 100_000
+# A task can hold this many scores in a hash table. With more, the join sorts and may spill.
+MAX_HASHED_SCORES = 1_000_000
 # The node that carries the part of the score which all words get equally.
 _EVERYONE = -1
 
@@ -43,7 +45,7 @@ def word_centrality(follower_counts: DataFrame, iterations: int = 20, damping: f
     state = graph.where(is_everyone).select("node", *start).distinct()
     with temporary_settings(graph.sparkSession, SHARED_GENERATED_CODE):
         for iteration in range(1, iterations + 1):
-            state = _pass_scores(graph, state, (1 - damping) / word_total, word_total > LINKS_PER_PIECE)
+            state = _pass_scores(graph, state, (1 - damping) / word_total, word_total)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 state = materialize(state)
 
@@ -103,13 +105,16 @@ def _link_arrays(pairs: DataFrame, nodes: DataFrame, damping: float, word_total:
     )
 
 
-def _pass_scores(graph: DataFrame, state: DataFrame, restart: float, has_hubs: bool) -> DataFrame:
+def _pass_scores(graph: DataFrame, state: DataFrame, restart: float, word_total: int) -> DataFrame:
     """One iteration. Without hubs the sums are already partitioned for the next join."""
+    has_hubs = word_total > LINKS_PER_PIECE
     if has_hubs:
         state = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    if word_total <= MAX_HASHED_SCORES * shuffle_partitions(graph.sparkSession):
+        state = state.hint("shuffle_hash")
     fresh = F.when(F.col("node") == _EVERYONE, restart).otherwise(0.0)
     return (
-        graph.join(state.hint("shuffle_hash"), ["node", "piece"] if has_hubs else "node")
+        graph.join(state, ["node", "piece"] if has_hubs else "node")
         .select("held", F.inline_outer("links"))
         .groupBy("node", "pieces")
         .agg((F.sum(F.col("held") * F.col("weight")) + fresh).alias("held"))

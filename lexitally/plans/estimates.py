@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import sketches
-from lexitally.operators.catalog import count_words_by_label
+from lexitally.operators.catalog import words_by_label
 from lexitally.operators.counts import count_words
 from lexitally.operators.tokens import extract_words
 from lexitally.sources.scratch import output_or_scratch, save_table
@@ -47,5 +47,5 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much vocabulary each two authors share, estimated from one sketch per author."""
     tables = Tables(spark, data_dir)
-    vocabularies = count_words_by_label(tables.lines(), tables.labels(), tables.rules(), by=["author"])
+    vocabularies = words_by_label(tables.lines(), tables.labels(), tables.rules(), by=["author"])
     return sketches.approx_vocabulary_overlap(vocabularies, "author")

@@ -93,14 +93,14 @@ class NewWordStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: TokenRules) -> None:
         super().__init__(spark, folder, rules)
         schema = "word string, first_written_at timestamp, file_name string"
-        self._register = StoredTable(spark, f"{folder}/register", schema, fold=_earliest_uses)
+        self._register = StoredTable(spark, f"{folder}/register", schema, fold=earliest_uses)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.select(F.col("written_at").alias("first_written_at"), "file_name", "text")
         return extract_words(dated.where(F.col("first_written_at").isNotNull()), self.rules)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self._register.append(_earliest_uses(rows), batch)
+        self._register.append(earliest_uses(rows), batch)
 
     def read(self) -> DataFrame:
         return self._register.read()
@@ -114,6 +114,8 @@ def _sum_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("folder", "day").agg(*[F.sum(name).alias(name) for name in ("n_lines", "input_words")])
 
 
-def _earliest_uses(uses: DataFrame) -> DataFrame:
+def earliest_uses(uses: DataFrame) -> DataFrame:
+    """The first use of each word. The least of a struct needs a sort, so a hash aggregation shrinks the rows first."""
+    per_file = uses.groupBy("word", "file_name").agg(F.min("first_written_at").alias("first_written_at"))
     first = F.min(F.struct("first_written_at", "file_name"))
-    return uses.groupBy("word").agg(first.alias("first")).select("word", "first.*")
+    return per_file.groupBy("word").agg(first.alias("first")).select("word", "first.*")

@@ -27,7 +27,7 @@ class DailyTopWordStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self._k = k
-        self._lists = StoredTable(spark, f"{folder}/lists", "day date, rank long, word string, cnt long")
+        self._lists = StoredTable(spark, f"{folder}/lists", "day date, rank long, word string, cnt long", "day")
         self.counts = DailyCounts(spark, folder, rules, max_delay_hours)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -44,7 +44,7 @@ class WordBurstStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: TokenRules) -> None:
         super().__init__(spark, folder, rules)
         schema = "day date, word string, cnt long, day_total long, prior_cnt long, prior_total long"
-        self._flags = StoredTable(spark, f"{folder}/flags", schema)
+        self._flags = StoredTable(spark, f"{folder}/flags", schema, "day")
         self.counts = DailyCounts(spark, folder, rules)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -61,6 +61,5 @@ def _shifted(days: Iterable[date], offsets: range) -> list[date]:
 
 
 def _replace_days(table: StoredTable, rows: DataFrame, days: list[date], batch: Batch) -> None:
-    """Swap the rows of some days in a table that has too few rows per day to be worth partitioning."""
-    is_revised = F.col("day").isin(days)
-    table.replace(table.read().where(~is_revised).unionByName(rows.where(is_revised)), batch)
+    """Swap the rows of some days. The files of all other days stay as they are."""
+    table.replace(rows.where(F.col("day").isin(days)), batch, partitions=days)

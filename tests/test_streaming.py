@@ -111,3 +111,12 @@ def test_deliveries_cover_the_table_in_order(spark):
 
     assert len(deliveries) == 3 and all(deliveries)
     assert [offset for part in deliveries for (offset,) in part] == list(range(30))
+
+
+def test_a_batch_rewrites_only_the_lists_of_its_own_days(spark, tmp_path):
+    job = DailyTopWordStream(spark, str(tmp_path), TokenRules())
+    job.store(frame(spark, [line("sea"), line("wind", day=1)], "corpus_lines"), stored_table.Batch("feed", 0))
+    before = set(job.read().inputFiles())
+    job.store(frame(spark, [line("fog", day=1)], "corpus_lines"), stored_table.Batch("feed", 1))
+
+    assert [path.split("/")[-2] for path in before & set(job.read().inputFiles())] == [f"day={DAY}"]
