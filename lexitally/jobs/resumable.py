@@ -1,9 +1,12 @@
 """Both reports as a chain of stages that can be stopped anywhere and started again."""
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.jobs.output_folder import CORPUS_REPORT, COUNTS, FILE_REPORTS
 from lexitally.operators.counts import count_words_by_document, merge_counts
@@ -15,6 +18,7 @@ from lexitally.sources.count_files import read_counts, write_counts
 from lexitally.sources.report_files import write_corpus_report, write_document_reports
 
 _FINISHED = "_FINISHED"
+_FINGERPRINT = "_FINGERPRINT"
 
 
 class ResumableReports:
@@ -23,6 +27,7 @@ class ResumableReports:
     The output folder identifies the run, over all its attempts. A stage writes into the run's
     ``_work`` folder and its result is moved into place only when whole, so a later attempt skips
     exactly the stages that succeeded. The run removes its ``_work`` folder when it is complete.
+    An attempt with other rules, other input files or another ``k`` than the first is refused.
     """
 
     def __init__(self, spark: SparkSession, output: str, k: int = REPORT_LENGTH) -> None:
@@ -36,19 +41,28 @@ class ResumableReports:
         if not filesystem.exists(self._spark, f"{self._work}/attempts"):
             filesystem.require_new(self._spark, self._output)
             filesystem.make_folder(self._spark, f"{self._work}/attempts")
+        self._require_same_run(lines, rules)
         self._stage(f"{self._work}/{COUNTS}", lambda path: write_counts(count_words_by_document(lines, rules), path))
 
     def run(self, lines: DataFrame, rules: TokenRules) -> None:
         """Run every stage that has not succeeded yet. A complete run is left as it is."""
-        if self._is_finished(self._output):
-            return
         file_reports, corpus_report = f"{self._output}/{FILE_REPORTS}", f"{self._output}/{CORPUS_REPORT}"
-        if not self._is_finished(corpus_report):
+        if self._is_finished(corpus_report):
+            self._require_same_run(lines, rules)
+        else:
             self.count(lines, rules)
             self._stage(file_reports, self._rank_files)
             self._stage(corpus_report, self._rank_corpus)
-        filesystem.remove_own_folder(self._spark, self._work)
-        filesystem.write_text(self._spark, f"{self._output}/{_FINISHED}", "")
+        if not self._is_finished(self._output):
+            filesystem.remove_own_folder(self._spark, self._work)
+            filesystem.write_text(self._spark, f"{self._output}/{_FINISHED}", "")
+
+    def _require_same_run(self, lines: DataFrame, rules: TokenRules) -> None:
+        path, fingerprint = f"{self._output}/{_FINGERPRINT}", _fingerprint(lines, rules, self._k)
+        if not filesystem.exists(self._spark, path):
+            filesystem.write_text(self._spark, path, fingerprint)
+        elif filesystem.read_text(self._spark, path) != fingerprint:
+            raise ValueError(f"{self._output} belongs to a run with other rules, input files or report length")
 
     def _rank_files(self, path: str) -> None:
         counts = self._saved_counts().withColumnRenamed("file_name", "doc")
@@ -70,3 +84,13 @@ class ResumableReports:
 
     def _is_finished(self, folder: str) -> bool:
         return filesystem.exists(self._spark, f"{folder}/{_FINISHED}")
+
+
+def _fingerprint(lines: DataFrame, rules: TokenRules, k: int) -> str:
+    """A digest of all that decides the reports. The input enters by its file names, so it is not read."""
+    if isinstance(rules.stop_words, DataFrame):
+        stop_words = rules.stop_words.select("word").distinct().agg(F.bit_xor(F.xxhash64("word"))).first()
+    else:
+        stop_words = sorted(rules.stop_words)
+    facts = [sorted(lines.inputFiles()), rules.patterns, stop_words, rules.min_length, rules.drop_integers, k]
+    return hashlib.sha256(json.dumps(facts).encode()).hexdigest()

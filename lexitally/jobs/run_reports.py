@@ -17,7 +17,10 @@ from lexitally.sources import filesystem
 from lexitally.sources.lists import load_rules
 from lexitally.sources.report_files import write_corpus_report, write_document_reports
 from lexitally.sources.scratch import materialize, scratch_scope
-from lexitally.sources.text_files import scan_with_file_name
+from lexitally.sources.text_files import list_input_files, scan_with_file_name
+
+# Only a name of up to four characters, or one that starts with a hyphen, can have an empty label.
+_MAY_LACK_LABEL = "{?,??,???,????,-*}"
 
 
 class RunSummary(NamedTuple):
@@ -55,17 +58,18 @@ def run_reports(
         rules = load_rules(spark, stop_words=stop_words, patterns=patterns)
         corpus_rules, file_rules = rules.profile("coded_corpus"), rules.profile("coded_document")
 
-    lines = scan_with_file_name(spark, inputs).withColumn("doc", document_label(F.col("file_name")))
-    has_label = F.col("doc") != ""
+    label, has_label = document_label(F.col("file_name")), F.col("doc") != ""
+    lines = scan_with_file_name(spark, inputs).withColumn("doc", label)
     with scratch_scope(spark):
         # The two profiles differ only in their filters, so one unfiltered count serves both.
         counts = materialize(count_words_by_document(lines, corpus_rules.unfiltered(), "doc"))
-        corpus_counts = filter_words(counts, corpus_rules)
+        corpus_counts = materialize(merge_counts(filter_words(counts, corpus_rules)))
         file_reports = top_words_by_document(filter_words(counts.where(has_label), file_rules), k, "doc")
         write_document_reports(format_report(file_reports), f"{output}/{FILE_REPORTS}", "doc")
-        write_corpus_report(format_report(top_words(merge_counts(corpus_counts), k)), f"{output}/{CORPUS_REPORT}")
+        write_corpus_report(format_report(top_words(corpus_counts, k)), f"{output}/{CORPUS_REPORT}")
         input_words = total_words(corpus_counts).first().input_words
 
-    summary = RunSummary(input_words, list_set_aside(lines.where(~has_label), output))
+    unlabelled = list_input_files(spark, inputs, _MAY_LACK_LABEL).where(label == "")
+    summary = RunSummary(input_words, list_set_aside(unlabelled, output))
     write_summary(spark, output, summary._asdict())
     return summary

@@ -52,9 +52,12 @@ def rules_from_tables(stop_words: DataFrame, patterns: DataFrame) -> TokenRules:
 
 def pattern_positions(patterns: DataFrame) -> dict[str, int]:
     """The first position of each non-blank pattern, in list order. Fails on an invalid pattern."""
+    # A short table is read as it is, which spares it a shuffle.
     rows = patterns.select("pos", "pattern").take(MAX_PATTERNS + 1)
     if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"a pattern list may have at most {MAX_PATTERNS} entries")
+        rows = distinct_patterns(patterns).take(MAX_PATTERNS + 1)
+    if len(rows) > MAX_PATTERNS:
+        raise ValueError(f"a pattern list may have at most {MAX_PATTERNS} different patterns")
     positions: dict[str, int] = {}
     for position, pattern in sorted(row for row in rows if row.pattern):
         positions.setdefault(pattern, position)

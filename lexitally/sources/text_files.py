@@ -1,13 +1,16 @@
 """Reading text files as lines.
 
 An input is a file, a folder or a glob. Of a folder, only the files directly in it count, and not
-those whose names start with ``_`` or a dot. Files are UTF-8: LF, CR or CRLF ends a line, a leading
-byte-order mark is dropped, and each invalid byte sequence is read as U+FFFD.
+those whose names start with ``_`` or a dot, or end in ``._COPYING_``, the mark of an unfinished upload.
+Files are UTF-8: LF, CR or CRLF ends a line, a leading byte-order mark is dropped, and each invalid
+byte sequence is read as U+FFFD.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +27,13 @@ def scan_with_file_name(spark: SparkSession, inputs: str | Sequence[str], *, rec
 
     An input that is named twice is read twice.
     """
-    paths = [inputs] if isinstance(inputs, str) else list(inputs)
-    if not paths:
-        raise ValueError("at least one input is needed")
 
     def scan(path: str) -> DataFrame:
         files = spark.read.options(**_READER_OPTIONS).text(path)
         return _named_lines(files if recursive else _top_level(files, path))
 
     with filesystem.listing_in_bulk(spark):
-        return reduce(DataFrame.unionByName, map(scan, paths))
+        return reduce(DataFrame.unionByName, map(scan, _paths(inputs)))
 
 
 def scan_text_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
@@ -41,6 +41,19 @@ def scan_text_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFra
     return scan_with_file_name(spark, inputs).select("text")
 
 
+def list_input_files(spark: SparkSession, inputs: str | Sequence[str], name_glob: str) -> DataFrame:
+    """The ``file_name`` of each input file that matches ``name_glob``. Unlike a scan, this sees empty files."""
+    names = []
+    for path in _paths(inputs):
+        depth = filesystem.qualify(spark, path).count("/")
+        with filesystem.listing_in_bulk(spark):
+            files = spark.read.options(**_READER_OPTIONS, pathGlobFilter=name_glob).text(path).inputFiles()
+        top_level = [file for file in files if file.replace(":///", ":/").count("/") <= depth + 1]
+        names += [unquote(file.rpartition("/")[2]) for file in top_level]
+    visible = [name for name in names if not name.startswith(("_", "."))]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(visible, pa.string())}))
+
+
 def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_name, text`` with the lines of each file that appears in ``folder``."""
     reader = spark.readStream.options(**_READER_OPTIONS, **_ANY_FILE_AGE)
@@ -49,6 +62,13 @@ def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int | N
     return _named_lines(_top_level(reader.text(folder), folder))
 
 
+def _paths(inputs: str | Sequence[str]) -> list[str]:
+    paths = [inputs] if isinstance(inputs, str) else list(inputs)
+    if not paths:
+        raise ValueError("at least one input is needed")
+    return paths
+
+
 def _top_level(scan: DataFrame, path: str) -> DataFrame:
     """Keep the files at most one level below ``path``. The test is on metadata, so no other is opened."""
     depth = filesystem.qualify(scan.sparkSession, path).count("/")

@@ -55,3 +55,17 @@ def test_a_foreign_folder_is_refused_and_left_alone(spark, tmp_path, lines):
     with pytest.raises(FileExistsError):
         ResumableReports(spark, str(tmp_path)).run(lines, TokenRules())
     assert (tmp_path / "_work").exists()
+
+
+def test_a_restart_with_other_rules_or_input_is_refused(spark, tmp_path, lines):
+    lines.write.parquet(f"{tmp_path}/other_input")
+    job = ResumableReports(spark, f"{tmp_path}/out")
+    job.count(lines, TokenRules())
+
+    with pytest.raises(ValueError, match="other rules"):
+        job.run(lines, TokenRules(stop_words=["sea"]))
+    with pytest.raises(ValueError, match="input files"):
+        job.run(spark.read.parquet(f"{tmp_path}/other_input"), TokenRules())
+    job.run(lines, TokenRules())
+    with pytest.raises(ValueError, match="other rules"):
+        job.run(lines, TokenRules(min_length=4))

@@ -100,3 +100,12 @@ def test_the_query_command_keeps_files_and_rows(spark, workspace, sample_dir, ca
     assert rows_of(spark.read.parquet(f"{workspace}/rows")) == expected
     assert only_file(workspace / "report").splitlines() == [line for *_, line in expected]
     assert "corpus_report " in capsys.readouterr().out
+
+
+def test_an_empty_file_without_a_label_is_listed_too(spark, workspace):
+    (workspace / "in" / "old").mkdir()
+    for name in ("a.md", "-- é%+", "-ok.txt", "_x", "old/b.md"):
+        (workspace / "in" / name).touch()
+
+    assert run_reports(spark, f"{workspace}/in", f"{workspace}/out").files_set_aside == 3
+    assert sorted(only_file(workspace / "out" / "set_aside").splitlines()) == ["-- é%+", "a.md", "abc"]

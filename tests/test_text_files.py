@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from lexitally import load_rules, scan_text_lines, scan_with_file_name
 from lexitally.plans import text
+from lexitally.sources import lists
 from lexitally.sources.archive import unpack_archive
 from lexitally.sources.lists import load_patterns, load_stop_words, write_stop_words
 from tests import brute_force
@@ -69,3 +70,12 @@ def test_a_written_stop_list_loads_again(spark, tmp_path):
     entries = frame(spark, [("b",), (" a",), (None,), ("b",), ("two\nlines",)], "stop_words")
     write_stop_words(entries, str(tmp_path / "list"))
     assert rows_of(load_stop_words(spark, str(tmp_path / "list"))) == [(" a",), ("b",)]
+
+
+def test_blank_and_repeated_patterns_do_not_count_towards_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(lists, "MAX_PATTERNS", 2)
+    entries = list(enumerate(["", "b", None, "b", "a", "a"]))
+
+    assert lists.pattern_positions(frame(spark, entries, "skip_patterns")) == {"b": 1, "a": 4}
+    with pytest.raises(ValueError, match="at most 2"):
+        lists.pattern_positions(frame(spark, [*entries, (9, "c")], "skip_patterns"))
