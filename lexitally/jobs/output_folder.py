@@ -38,3 +38,8 @@ def write_summary(spark: SparkSession, output: str, figures: dict[str, object])
     """Log a job's figures and keep them in ``<output>/summary.json``."""
     _log.info("%s: %s", output, figures)
     filesystem.write_text(spark, f"{output}/{SUMMARY}", json.dumps(figures) + "\n")
+
+
+def read_summary(spark: SparkSession, output: str) -> dict[str, object]:
+    """The figures that ``write_summary`` kept."""
+    return json.loads(filesystem.read_text(spark, f"{output}/{SUMMARY}"))

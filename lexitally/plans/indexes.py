@@ -1,7 +1,10 @@
-"""The corpus saved as an inverted index and as a term-document matrix."""
+"""The corpus saved for searching, as an inverted index and as a term-document matrix."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.jobs import search
 from lexitally.jobs.exports import export_term_document_matrix
 from lexitally.operators.indexes import line_postings, merge_postings
 from lexitally.plans.sql_parts import CORPUS, DISTINCT_LINES, ranked, words_of
@@ -10,6 +13,8 @@ from lexitally.sources.index_files import read_index, write_index
 from lexitally.sources.scratch import output_or_scratch
 from lexitally.sources.tables import Tables
 
+EXAMPLE_REQUESTS = ("Yorbam", "quafei; jorbrus", "drajan emithd munselk drajan", "qqzy lowena")
+
 
 def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An index from every word to the files and lines that contain it, saved for lookups."""
@@ -41,3 +46,30 @@ WITH {CORPUS}, vocabulary AS (SELECT word, rank - 1 AS word_id FROM {ranked("cou
 SELECT file_name, coalesce(ids, []) AS word_ids, coalesce(occurrences, []) AS counts
 FROM (SELECT DISTINCT file_name FROM corpus_lines) LEFT JOIN vectors USING (file_name)
 """
+
+
+def search_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, requests: Sequence[str] = EXAMPLE_REQUESTS
+) -> DataFrame:
+    """The 100 best files for each keyword request, by BM25, answered from a saved index."""
+    tables = Tables(spark, data_dir)
+    output, rules = output_or_scratch(spark, output), tables.rules()
+    search.save_search_index(tables.lines(), rules, output)
+    return search.search_files(spark, output, requests, rules)
+
+
+_REQUESTS = f"(SELECT request, request AS text FROM unnest({list(EXAMPLE_REQUESTS)}) AS listed(request))"
+SEARCH_FILES_SQL = f"""
+WITH {CORPUS}, terms AS (WITH {words_of(_REQUESTS)} SELECT DISTINCT request, word FROM words),
+lengths AS (SELECT file_name, sum(cnt) AS size, count(*) OVER () AS files, avg(sum(cnt)) OVER () AS mean_size
+            FROM file_counts GROUP BY file_name),
+postings AS (SELECT *, count(*) OVER (PARTITION BY word) AS holders FROM file_counts), scores AS (
+    SELECT request, file_name, sum(
+        ln(1 + (files - holders + 0.5) / (holders + 0.5)) * 2.2 * cnt / (cnt + 1.2 * (0.25 + 0.75 * size / mean_size))
+    ) AS score
+    FROM postings JOIN terms USING (word) JOIN lengths USING (file_name) GROUP BY ALL
+)
+SELECT request, row_number() OVER (PARTITION BY request ORDER BY round(score, 6) DESC, file_name) AS rank,
+       file_name, score
+FROM scores QUALIFY rank <= 100
+"""

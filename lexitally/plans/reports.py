@@ -5,11 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.jobs import run_reports as folder_job
 from lexitally.jobs.output_folder import read_reports
 from lexitally.jobs.resumable import ResumableReports
-from lexitally.operators import reports
+from lexitally.operators import ranking, reports
 from lexitally.operators.catalog import count_words_by_label
+from lexitally.operators.counts import count_words
+from lexitally.operators.speeches import spoken_lines
 from lexitally.operators.tokens import explode_lines
 from lexitally.plans.counts import count_words_by_document, top_words, top_words_by_document
-from lexitally.plans.sql_parts import CORPUS, HAS_WORD_SHAPE, LABELS, TOKEN, counted, ranked, report
+from lexitally.plans.sql_parts import (
+    CORPUS,
+    DISTINCT_LINES,
+    HAS_WORD_SHAPE,
+    LABELS,
+    TOKEN,
+    counted,
+    ranked,
+    report,
+    words_of,
+)
 from lexitally.rules import TokenRules
 from lexitally.sources import filesystem, report_files
 from lexitally.sources.lists import write_patterns, write_stop_words
@@ -189,3 +201,24 @@ WITH {CORPUS}, labelled AS (
 SELECT scope, author, genre, rank, word, cnt
 FROM {ranked(counted("scoped", "scope, author, genre"), "scope, author, genre")}
 """
+
+
+def speaker_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent words of each speaker of each play, without headings and stage directions."""
+    tables = Tables(spark, data_dir)
+    by = ["file_name", "speaker"]
+    return ranking.top_words(count_words(spoken_lines(tables.read("corpus_lines")), tables.rules(), by), by=by)
+
+
+_HEADING = r"'^(\p{Lu}+(?: \p{Lu}+)*)\t'"
+SPEAKER_REPORTS_SQL = f"""
+WITH attributed AS (
+    SELECT file_name, text, last_value(nullif(regexp_extract(text, {_HEADING}, 1), '') IGNORE NULLS)
+           OVER (PARTITION BY file_name, folder ORDER BY byte_offset) AS speaker
+    FROM {DISTINCT_LINES}
+), spoken AS (
+    SELECT file_name, speaker, regexp_replace(text, {_HEADING}, '') AS text
+    FROM attributed WHERE speaker IS NOT NULL AND NOT starts_with(attributed.text, chr(9) || '[')
+), {words_of("spoken")}
+SELECT file_name, speaker, rank, word, cnt FROM {ranked(counted("words", "file_name, speaker"), "file_name, speaker")}
+"""

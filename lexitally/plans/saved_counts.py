@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.jobs import counting, ranking
-from lexitally.jobs.output_folder import COUNTS
+from lexitally.jobs.output_folder import COUNTS, read_reports
+from lexitally.jobs.sequence_file_reports import report_through_sequence_files
 from lexitally.operators.quarantine import accepted
 from lexitally.operators.saved_counts import (
     check_packed_counts,
@@ -62,6 +63,24 @@ WITH {CORPUS} SELECT word, count(*) AS cnt FROM tokens WHERE {HAS_WORD_SHAPE} GR
 """
 
 
+def sequence_file_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both reports, ranked from counts that were first saved as SequenceFiles."""
+    tables = Tables(spark, data_dir)
+    output = output_or_scratch(spark, output)
+    report_through_sequence_files(tables.lines(), tables.rules(), output)
+    return read_reports(spark, output)
+
+
+SEQUENCE_FILE_REPORTS_SQL = f"""
+WITH {CORPUS}, overall AS (SELECT word, count(*) AS cnt FROM tokens WHERE {HAS_WORD_SHAPE} GROUP BY ALL), by_label AS (
+    SELECT {LABEL} AS doc, word, count(*) AS cnt
+    FROM tokens WHERE NOT {IS_STOP_WORD} AND NOT contains(file_name, '#') AND doc <> '' GROUP BY ALL
+)
+SELECT 'corpus' AS scope, '' AS doc, * FROM {report("overall")}
+UNION ALL SELECT 'file', * FROM {report("by_label", "doc")}
+"""
+
+
 def read_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved packed counts, validated, unpacked and compacted into one table."""
     saved = Tables(spark, data_dir).read("saved_file_counts")

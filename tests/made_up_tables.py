@@ -63,6 +63,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         ("wordless.txt", "main", 0, "the 12 a", START, START),
         ("null.txt", "lost", 0, None, None, START),
         ("flat.txt", "main", 0, "storm " * 30, burst, burst),
+        ("big.txt", "main", 0, "FIRST SAILOR\tYorbam, the sea", START, START),
         ("old.txt", "main", 0, "ancient sea", datetime(1969, 12, 31, 23, 59, 59, 5, UTC), START),
     ]
     lines += chance.choices(lines, k=40) + [lines[3]] * 30

@@ -1,12 +1,14 @@
 """Saving counts, and the jobs that rank them later."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lexitally import TokenRules, read_counts, write_counts
 from lexitally.jobs import counting, ranking
+from lexitally.jobs.sequence_file_reports import report_through_sequence_files
 from tests.helpers import data_files, frame, only_file, rows_of
 
 SCHEMA = "file_name string, word string, cnt long"
@@ -72,3 +74,28 @@ def test_every_saved_row_is_ranked_or_quarantined(spark, tmp_path):
     assert set(rows_of(spark.read.parquet(f"{output}/quarantine").drop("run_id"))) == set(damaged)
     with pytest.raises(FileExistsError):
         ranking.rank_file_counts(saved, str(output))
+
+
+def test_sequence_files_need_no_python_worker(spark, tmp_path, monkeypatch):
+    counts = frame(spark, COUNTS, SCHEMA)
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+
+    write_counts(counts, str(tmp_path / "counts"), "sequencefile")
+
+    assert rows_of(read_counts(spark, str(tmp_path / "counts"), "sequencefile", per_file=True)) == COUNTS
+
+
+def test_sequence_files_are_ranked_into_both_reports(spark, tmp_path):
+    rows = [("a-b.txt", "the c#d a"), ("ab.txt", "c#d 12"), ("x#y.txt", "sea"), ("abc", "the")]
+    lines, rules = frame(spark, rows, "file_name string, text string"), TokenRules(stop_words=["the"])
+    output, shared = tmp_path / "out", Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    assert report_through_sequence_files(lines, rules, str(output)) == 2
+
+    assert only_file(output / "corpus") == "1: c#d, 2\n2: the, 2\n3: sea, 1\n"
+    assert only_file(output / "files" / "doc=ab") == "1: c#d, 2\n2: 12, 1\n3: a, 1\n"
+    assert sorted(only_file(output / "set_aside").split()) == ["abc", "x#y.txt"]
+    assert set(shared.iterdir()) == before
+    with pytest.raises(FileExistsError):
+        report_through_sequence_files(lines, rules, str(output))

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally import TokenRules, corpus_report, document_report
-from lexitally.operators import phrases, reports, tokens
+from lexitally import TokenRules, corpus_report, count_words, document_report, rank_words_by_document
+from lexitally.operators import catalog, phrases, reports, statistics, tokens
+from lexitally.plans.contexts import keyword_in_context
+from lexitally.plans.reports import speaker_reports
 from lexitally.sources import tables
 from lexitally.sources.tables import Tables
+from lexitally.streaming.counts import earliest_uses
 
 RULES = TokenRules(patterns=[r"\.", "[!?]+", "-$"], stop_words=["the"])
 
@@ -37,6 +40,11 @@ def shuffles(plan):
     return len(re.findall(r"[+:]- Exchange ", plan))
 
 
+def shuffles_of_lines(plan):
+    """The exchanges that carry blocks of text, reused ones aside."""
+    return len(re.findall(r"[+:]- Exchange .*\n.*partial_collect_set", plan))
+
+
 def test_the_corpus_report_is_one_shuffle_and_no_full_sort(lines, final_plan):
     plan = final_plan(corpus_report(lines, RULES))
 
@@ -81,3 +89,35 @@ def test_later_filters_do_not_repeat_the_patterns(lines, final_plan):
 
     assert plan.count("regexp_replace(") == 2
     assert "EqualTo(folder,main)" in plan
+
+
+@pytest.mark.parametrize("query", [keyword_in_context, speaker_reports])
+def test_the_text_is_shuffled_once_even_without_broadcasts(spark, sample_dir, as_if_large, final_plan, query):
+    plan = final_plan(query(spark, sample_dir))
+
+    assert shuffles_of_lines(plan) == 1
+    assert re.search(r"Join \[block.*\n(.*- (\*\(\d+\) )?(Sort|Filter|Project) .*\n)*.*- ObjectHashAggregate", plan)
+
+
+def test_full_rankings_shuffle_each_row_once(lines, as_if_large, final_plan):
+    plan = final_plan(rank_words_by_document(count_words(lines, RULES, ["file_name"])))
+
+    assert "BroadcastHashJoin [_span" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_the_frequency_list_is_in_order_without_a_second_sort(lines, as_if_large, final_plan):
+    words = statistics.frequency_list(count_words(lines, RULES))
+
+    assert "Exchange rangepartitioning" not in final_plan(words)
+    assert [row.rank for row in words.collect()] == list(range(1, words.count() + 1))
+
+
+def test_tokens_reach_a_sketch_without_a_shuffle(spark, sample_dir, lines, final_plan):
+    labels = Tables(spark, sample_dir).read("file_labels")
+    assert shuffles(final_plan(catalog.words_by_label(lines, labels, RULES, ["author"]))) == 0
+
+
+def test_first_uses_do_not_sort_the_tokens(lines, final_plan):
+    uses = tokens.extract_words(lines.withColumnRenamed("written_at", "first_written_at"), RULES)
+    assert "Sort" not in final_plan(earliest_uses(uses)).rpartition("Exchange")[2]
