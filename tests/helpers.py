@@ -1,5 +1,6 @@
 """Building small DataFrames and looking at results."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 from pathlib import Path
 
@@ -40,7 +41,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
