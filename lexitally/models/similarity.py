@@ -1,102 +1,135 @@
 """Each file's nearest files by the cosine of their TF-IDF vectors, without comparing all pairs.
 
-A file looks up its heaviest words in an index of the files where each word is heaviest. The most
-promising of those files are then compared with it in full, so every reported cosine is exact. How
-much the shortcut loses is measured against an exhaustive search for a sample of the files, and the
-search widens until the loss is small. At its widest it is exhaustive itself.
+Every word has a list of its files, heaviest first. A file reads the tops of its words' lists and
+adds up partial cosines (Fagin, Lotem and Naor, 2003). What it has not read yet is bounded by the
+Cauchy-Schwarz inequality. A file stops as soon as that bound proves its neighbours nearly the best
+possible, and only the other files read deeper. The reported cosines are then computed in full.
 """
 
-import logging
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import hashed_if_it_fits, join_lookup
 from lexitally.operators.keywords import tfidf_scores
-from lexitally.operators.ranking import top_rows
+from lexitally.operators.ranking import rank_rows, top_rows
+from lexitally.session import empty_table, shuffle_partitions
 from lexitally.sources.scratch import materialize
 
-_log = logging.getLogger(__name__)
+DEEPENING_FACTOR = 4
 
-AUDITED_FILES = 32
-WIDENING_FACTOR = 3
 
+class SimilarFiles(NamedTuple):
+    """``neighbours`` has ``file_name, other_file, cosine``. ``compared`` counts the ordered pairs looked at."""
 
-class SearchWidth(NamedTuple):
-    """How much of the index the first search looks at."""
+    neighbours: DataFrame
+    compared: int
 
-    words_per_file: int = 64
-    files_per_word: int = 16
-    spare_candidates: int = 3
 
+def similar_files(file_counts: DataFrame, k: int = 5, min_quality: float = 0.95, first_depth: int = 8) -> SimilarFiles:
+    """Up to ``k`` neighbours per file. For every file, their cosines sum to ``min_quality`` of the best sum, or more.
 
-def similar_files(
-    file_counts: DataFrame, k: int = 5, min_quality: float = 0.97, width: SearchWidth | None = None
-) -> DataFrame:
-    """Up to ``k`` rows of ``file_name, other_file, cosine`` per file.
-
-    For the audited files, the cosines sum to at least ``min_quality`` of the best possible sum.
+    Files with close neighbours, such as copies, stop early. A file that resembles no other has to
+    read far before that is proved.
     """
     if not 0 <= min_quality < 1:
         raise ValueError(f"min_quality must be at least 0 and below 1, got {min_quality}")
-    width = width or SearchWidth()
     vectors = _unit_vectors(file_counts)
-    names = vectors.select("file_name").distinct()
-    audited = [name for (name,) in names.orderBy(F.xxhash64("file_name")).take(AUDITED_FILES)]
-    is_audited = F.col("file_name").isin(audited)
-    exhaustive = _dot_products(vectors, vectors.where(is_audited)).toDF("other_file", "file_name", "cosine")
-    best_possible = _total_cosine(_closest(exhaustive, k))
-    while True:
-        neighbours = materialize(_search(vectors, k, width))
-        found = _total_cosine(neighbours.where(is_audited))
-        _log.info("%s found a cosine sum of %.4f out of %.4f", width, found, best_possible)
-        if found >= min_quality * best_possible:
-            return neighbours
-        width = SearchWidth(*(WIDENING_FACTOR * size for size in width))
+    postings = _scheduled(vectors.drop("file_name"))
+    unsettled = materialize(vectors.select("file", "file_name").distinct())
+    names, pairs = unsettled, empty_table(vectors.sparkSession, "file long, other long, cosine double")
+
+    chosen, compared, read, depth = [pairs.drop("cosine")], 0, 0, first_depth
+    while not unsettled.isEmpty():
+        carried, readers = _of_files(pairs, unsettled), _of_files(postings.where(F.col("done") > read), unsettled)
+        stretch = postings.where(F.col("due").between(read + 1, depth))
+        pairs = materialize(_add_up(carried.union(_terms(readers, stretch))))
+        compared += pairs.count() - carried.count()
+
+        closest = materialize(top_rows(pairs, [F.round("cosine", 12).desc(), F.asc("other")], k, by=["file"]))
+        found = closest.groupBy("file").agg(F.sum("cosine").alias("found"))
+        bounds = _best_possible(pairs, closest, postings, depth, k).join(unsettled, "file", "left_semi")
+        standing = bounds.join(found, "file", "left").fillna({"found": 0})
+        unsettled = materialize(standing.where(F.col("found") < min_quality * F.col("possible")).select("file"))
+        chosen.append(closest.join(unsettled, "file", "left_anti").select("file", "other"))
+        read, depth = depth, depth * DEEPENING_FACTOR
+
+    others = hashed_if_it_fits(_as_other(postings))
+    terms = join_lookup(postings, reduce(DataFrame.union, chosen), ["file"]).join(others, ["word", "other"])
+    cosines = materialize(_add_up(terms.select("file", "other", _product())))
+    named = join_lookup(cosines.join(names, "file"), names.toDF("other", "other_file"), ["other"])
+    return SimilarFiles(named.select("file_name", "other_file", "cosine"), compared)
 
 
 def _unit_vectors(file_counts: DataFrame) -> DataFrame:
-    """``file_name, word, weight``, with each word as a 64-bit hash, which is far cheaper to join on.
+    """``file_name, file, word, files, weight``; files and words are 64-bit hashes, which are cheap to join on.
 
     A word of only one file adds to that file's length but can match nothing, so it is left out.
     """
     scores = tfidf_scores(file_counts)
     lengths = scores.groupBy("file_name").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
     shared = join_lookup(scores.where(F.col("files") > 1), lengths, ["file_name"])
-    weight = F.col("score") / F.col("length")
-    return materialize(shared.select("file_name", F.xxhash64("word").alias("word"), weight.alias("weight")))
+    keys = F.xxhash64("file_name").alias("file"), F.xxhash64("word").alias("word")
+    return materialize(shared.select("file_name", *keys, "files", (F.col("score") / F.col("length")).alias("weight")))
+
+
+def _scheduled(vectors: DataFrame) -> DataFrame:
+    """Add the depth at which an entry is ``due`` to be read, and that at which its whole list is ``done``.
+
+    Only a finished list drops out of the bound, so one that the next pass would finish is finished at once.
+    """
+    ranked = rank_rows(vectors, [F.desc("weight"), F.asc("file")], by=["word"])
+    done = F.ceil(F.col("files") / DEEPENING_FACTOR)
+    return materialize(ranked.select("file", "word", "weight", F.least("rank", done).alias("due"), done.alias("done")))
+
+
+def _best_possible(pairs: DataFrame, closest: DataFrame, postings: DataFrame, depth: int, k: int) -> DataFrame:
+    """``file, possible``: an upper bound on the sum of the file's ``k`` greatest cosines.
+
+    A cosine can still grow by at most the length of the file's part whose lists are unfinished,
+    ``open``, times the length of the other file's part that lies deeper in the lists, ``unread``.
+    The ``closest`` count as they stand, since whatever they gain is gained by the result as well.
+    """
+
+    def length_beyond(place: str) -> Column:
+        return F.sqrt(F.sum(F.when(F.col(place) > depth, F.col("weight") ** 2).otherwise(0.0)))
 
+    lengths = length_beyond("done").alias("open"), length_beyond("due").alias("unread")
+    rests = materialize(postings.groupBy("file").agg(*lengths))
+    own, others = rests.drop("unread"), rests.select(F.col("file").alias("other"), "unread")
+    limit = F.least(F.col("cosine") + F.col("open") * F.col("unread"), F.lit(1.0)).alias("limit")
+    bounded = join_lookup(join_lookup(pairs, own, ["file"]), others, ["other"])
+    rivals = bounded.join(closest, ["file", "other"], "left_anti").select("file", limit)
+    limits = rivals.union(closest.select("file", "cosine"))
+    highest = top_rows(limits, [F.desc("limit")], k, by=["file"])
+    seen = highest.groupBy("file").agg(F.collect_list("limit").alias("seen"))
 
-def _search(vectors: DataFrame, k: int, width: SearchWidth) -> DataFrame:
-    heaviest = F.desc("weight")
-    probes = top_rows(vectors, [heaviest, F.asc("word")], width.words_per_file, by=["file_name"])
-    index = top_rows(vectors, [heaviest, F.asc("file_name")], width.files_per_word, by=["word"])
-    candidates = _closest(_dot_products(probes, index), k + width.spare_candidates).drop("cosine")
-    others = hashed_if_it_fits(_as_other(vectors))
-    terms = join_lookup(vectors, candidates, ["file_name"]).join(others, ["word", "other_file"])
-    return _closest(_sum_products(terms), k)
+    unseen = F.array_repeat(F.col("open") * rests.agg(F.max("unread")).first()[0], k)
+    greatest = F.slice(F.sort_array(F.concat(F.coalesce("seen", F.array()), unseen), asc=False), 1, k)
+    possible = F.aggregate(greatest, F.lit(0.0), lambda total, value: total + value)
+    return own.join(seen, "file", "left").select("file", possible.alias("possible"))
 
 
-def _dot_products(many: DataFrame, few: DataFrame) -> DataFrame:
-    """Dot products over shared words with each ``other_file`` of ``few``, which has few rows per word."""
-    terms = join_lookup(many, _as_other(few), ["word"])
-    return _sum_products(terms.where(F.col("file_name") != F.col("other_file")))
+def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return join_lookup(rows, files.select("file"), ["file"], "left_semi")
 
 
-def _as_other(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("file_name").alias("other_file"), "word", F.col("weight").alias("other_weight"))
+def _terms(readers: DataFrame, stretch: DataFrame) -> DataFrame:
+    """What each shared word adds to a cosine. The join multiplies rows, so the readers are spread out first."""
+    spread = readers.repartition(shuffle_partitions(readers.sparkSession))
+    terms = join_lookup(spread, _as_other(stretch), ["word"])
+    return terms.where(F.col("file") != F.col("other")).select("file", "other", _product())
 
 
-def _sum_products(terms: DataFrame) -> DataFrame:
-    product = F.col("weight") * F.col("other_weight")
-    return terms.groupBy("file_name", "other_file").agg(F.least(F.sum(product), F.lit(1.0)).alias("cosine"))
+def _as_other(postings: DataFrame) -> DataFrame:
+    return postings.select(F.col("file").alias("other"), "word", F.col("weight").alias("other_weight"))
 
 
-def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    order = [F.round("cosine", 12).desc(), F.asc("other_file")]
-    return top_rows(pairs, order, k, by=["file_name"]).drop("rank")
+def _product() -> Column:
+    return (F.col("weight") * F.col("other_weight")).alias("cosine")
 
 
-def _total_cosine(neighbours: DataFrame) -> float:
-    return neighbours.agg(F.sum("cosine")).first()[0] or 0.0
+def _add_up(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("file", "other").agg(F.least(F.sum("cosine"), F.lit(1.0)).alias("cosine"))

@@ -1,25 +1,26 @@
-"""Topics of the corpus by latent Dirichlet allocation, fitted with Spark's online optimizer."""
+"""Topics of the corpus by probabilistic latent semantic analysis (Hofmann, 1999), fitted by batch EM.
 
+Every word of every file takes part in every iteration. The model is a table with a row per word,
+and the only figures that leave the cluster are the topics' totals.
+"""
+
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lexitally.operators.indexes import document_vectors, number_vocabulary
-from lexitally.operators.ranking import frequency_order
-from lexitally.session import empty_table, shuffle_partitions
+from lexitally.models.sparse_blocks import Block, cut_into_blocks, random_vectors, sweep, vector_sum
+from lexitally.operators.joins import join_lookup
+from lexitally.operators.ranking import top_rows
+from lexitally.session import SHARED_GENERATED_CODE, empty_table, temporary_settings
 from lexitally.sources.scratch import materialize
 
-# A word in more than this share of the files belongs to every topic and so tells none apart.
-MAX_FILE_SHARE = 0.5
-# A word must be in this share of the files that an average topic has, or it cannot describe one.
-MIN_SHARE_OF_TOPIC = 0.3
-# The updates together read as many files as there are, and each reads at least about this many.
-MIN_FILES_PER_UPDATE = 1024
+# Each iteration refines the files' mixes this many times before it updates the topics.
+MIX_STEPS = 15
+# Added to every weight of a word in a topic, so that no word is ever impossible.
+SMOOTHING = 0.01
 
 
 class TopicModel(NamedTuple):
@@ -30,78 +31,68 @@ class TopicModel(NamedTuple):
 
 
 def fit_topics(
-    file_counts: DataFrame,
-    topics: int = 16,
-    words_per_topic: int = 20,
-    vocabulary_size: int = 20_000,
-    updates: int = 15,
-    seed: int = 0,
+    file_counts: DataFrame, topics: int = 16, words_per_topic: int = 20, iterations: int = 12, seed: int = 0
 ) -> TopicModel:
     """Learn topics, list the most probable words of each, and give every file its mix of topics.
 
     Counts enter by their logarithm; otherwise the names that a few files repeat hundreds of times
-    would take over whole topics. The model has ``topics * vocabulary_size`` numbers, whatever the size
-    of the corpus. A file's weights add up to 1; they are equal if it has none of the modelled words.
+    would take over whole topics. A word weighs less if most files have it, since it then tells no
+    topics apart, and also if very few do, since it then relates few files. A file's weights add up to 1.
     """
+    spark = file_counts.sparkSession
     counts = materialize(file_counts)
-    files = materialize(counts.select("file_name").distinct())
+    files = materialize(counts.select("file_name", F.xxhash64("file_name").alias("key")).distinct())
     file_total = files.count()
     if file_total == 0:
-        empty = empty_table(counts.sparkSession, "topic long, rank long, word string, weight double")
+        empty = empty_table(spark, "topic long, rank long, word string, weight double")
         return TopicModel(empty, empty.withColumnRenamed("word", "file_name"))
 
-    vocabulary = _topical_vocabulary(counts, file_total, topics, vocabulary_size)
-    damped = F.transform("counts", lambda count: 1 + F.log(count))
-    features = _sparse_vector(vocabulary.count(), F.col("word_ids"), damped)
-    vectors = materialize(
-        document_vectors(counts, vocabulary)
-        .repartition(shuffle_partitions(counts.sparkSession), F.xxhash64("file_name"))
-        .sortWithinPartitions("file_name")
-        .select("file_name", features.alias("features"))
-    )
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(MIN_FILES_PER_UPDATE / file_total, 1 / updates)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-
-    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
-    top = (
-        model.describeTopics(words_per_topic)
-        .select(F.col("topic").cast("long"), entries)
-        .withColumns({"word_id": F.col("entry.termIndices"), "weight": F.col("entry.termWeights")})
-    )
-    topic_words = top.join(vocabulary, "word_id").select("topic", _rank(), "word", "weight")
-    mixes = model.transform(vectors).select("file_name", vector_to_array("topicDistribution").alias("mix"))
-    return TopicModel(topic_words, _ranked_mixes(files.join(mixes, "file_name", "left"), topics))
-
-
-def _topical_vocabulary(counts: DataFrame, file_total: int, topics: int, size: int) -> DataFrame:
-    """The most widespread words that are neither too common nor too rare; any words if there are none."""
-    spread = counts.groupBy("word").agg(F.count("*").alias("cnt"))
-    min_files = max(2, MIN_SHARE_OF_TOPIC * file_total / topics)
-    topical = spread.where(F.col("cnt").between(min_files, MAX_FILE_SHARE * file_total))
-    chosen = spread if topical.isEmpty() else topical
-    return materialize(number_vocabulary(chosen.orderBy(*frequency_order()).limit(size)))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Parsing its JSON form is the one way to build it without leaving the JVM."""
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _ranked_mixes(files: DataFrame, topics: int) -> DataFrame:
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
-    parts = F.transform(mix, lambda weight, topic: F.struct(-weight, topic.alias("topic"), weight.alias("weight")))
-    return files.select("file_name", F.posexplode(F.sort_array(parts)).alias("place", "part")).select(
-        F.col("part.topic").cast("long").alias("topic"), _rank(), "file_name", "part.weight"
+    words = materialize(counts.groupBy("word").agg(F.count("*").alias("files")).withColumn("key", F.xxhash64("word")))
+    spread = F.col("files")
+    weight = (1 + F.log("cnt")) * F.log((file_total + 1) / spread) * spread / (spread + 3)
+    cells = join_lookup(counts, words, ["word"]).select(F.xxhash64("file_name"), "key", weight)
+    blocks = cut_into_blocks(materialize(cells.toDF("row", "column", "weight")))
+
+    def totals_of(table: DataFrame) -> np.ndarray:
+        return np.array(table.agg(vector_sum(topics)).first()[0]) + SMOOTHING
+
+    with temporary_settings(spark, SHARED_GENERATED_CODE):
+        model = random_vectors(words, topics, seed, 0.5, 1.5)
+        for _ in range(iterations):
+            model = sweep(blocks, model, partial(_word_weights, totals_of(model)), "columns", topics)
+        totals = totals_of(model)
+        mixes = sweep(blocks, model, partial(_file_weights, totals), "rows", topics)
+    return TopicModel(_top_words(model.join(words, "key"), totals, words_per_topic), _ranked(mixes.join(files, "key")))
+
+
+def _word_weights(totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
+    """The weight of each word that the block's files attribute to each topic."""
+    chances, mixes = (model + SMOOTHING) / totals[:, None], _file_weights(totals, block, model)
+    return chances * block.column_sums(mixes, block.weights / block.products(mixes, chances))
+
+
+def _file_weights(totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
+    """The weight of each file that belongs to each topic."""
+    chances = (model + SMOOTHING) / totals[:, None]
+    mixes = np.ones((len(totals), block.rows.max() + 1))
+    for _ in range(MIX_STEPS):
+        mixes *= block.row_sums(chances, block.weights / block.products(mixes, chances))
+    return mixes
+
+
+def _top_words(model: DataFrame, totals: np.ndarray, k: int) -> DataFrame:
+    chances = F.zip_with("vector", F.lit(totals.tolist()), lambda weight, total: weight / total)
+    entries = model.select("word", F.posexplode(chances).alias("topic", "weight"))
+    entries = entries.withColumn("topic", F.col("topic").cast("long"))
+    return top_rows(entries, [F.desc("weight"), F.asc("word")], k, by=["topic"])
+
+
+def _ranked(mixes: DataFrame) -> DataFrame:
+    total = F.aggregate("vector", F.lit(0.0), lambda so_far, weight: so_far + weight).alias("total")
+    parts = F.transform("vector", lambda weight, topic: F.struct(-weight, topic.alias("topic"), weight.alias("weight")))
+    return mixes.select("file_name", total, F.posexplode(F.sort_array(parts)).alias("place", "part")).select(
+        F.col("part.topic").cast("long").alias("topic"),
+        (F.col("place") + 1).cast("long").alias("rank"),
+        "file_name",
+        (F.col("part.weight") / F.col("total")).alias("weight"),
     )
-
-
-def _rank() -> Column:
-    return (F.col("place") + 1).cast("long").alias("rank")

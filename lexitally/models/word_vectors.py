@@ -1,20 +1,22 @@
-"""Word vectors learned from contexts, and each word's nearest words.
+"""Word vectors learned from contexts.
 
-The vectors are a truncated SVD of the positive pointwise mutual information between words and the
-frequent words near them (Levy, Goldberg and Dagan, 2015). They stay in a table. Only the basis, of
-``contexts * dimensions`` numbers, is held in one place.
+The vectors are a truncated SVD of the positive pointwise mutual information between all words and
+all words near them (Levy, Goldberg and Dagan, 2015), found by subspace iteration. The matrix, the
+basis and the vectors are all tables; only a square of ``dimensions`` numbers a side is collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import computed_once
+from lexitally.models.sparse_blocks import Block, as_matrix, cut_into_blocks, random_vectors, sweep
+from lexitally.operators.joins import join_lookup
 from lexitally.operators.phrases import nearby_pairs
-from lexitally.operators.ranking import frequency_order, rank_rows, top_rows
 from lexitally.operators.tokens import word_sequences
 from lexitally.rules import TokenRules
 from lexitally.sources.scratch import materialize
@@ -22,154 +24,68 @@ from lexitally.sources.scratch import materialize
 # Raising context counts to this power stops rare contexts from dominating.
 CONTEXT_SMOOTHING = 0.75
 POWER_ITERATIONS = 3
-# The neighbour search sorts the words by this many signatures and searches blocks of this many words.
-SIGNATURES = 6
-SIGNATURE_BITS = 48
-BLOCK_WORDS = 1024
-
-Densifier = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray]]]
+# The share of a plain random projection in the basis. Words that occur only among themselves lie
+# outside the leading directions, and this part still tells them apart.
+RANDOM_SHARE = 0.01
 
 
 def learn_word_vectors(
-    lines: DataFrame,
-    rules: TokenRules,
-    dimensions: int = 32,
-    window: int = 5,
-    min_count: int = 5,
-    contexts: int = 4096,
-    seed: int = 0,
+    lines: DataFrame, rules: TokenRules, dimensions: int = 32, window: int = 5, seed: int = 0
 ) -> DataFrame:
-    """``word, vector`` of unit length, for words seen ``min_count`` times in some telling context."""
-    rows = materialize(_context_rows(lines, rules, window, min_count, contexts))
-    densify = _densifier(contexts)
-    basis = _principal_directions(rows, densify, np.random.default_rng(seed).normal(size=(contexts, dimensions)))
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, matrix in densify(batches):
-            vectors = matrix @ basis
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
-            yield pa.record_batch({"word": words, "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
-
-    return materialize(rows.mapInArrow(project, "word string, vector array<double>"))
+    """``word, vector`` of unit length, for every word that ever has another within ``window`` places."""
+    sequences = materialize(word_sequences(lines.select("text"), rules))
+    vocabulary = sequences.select(F.explode("words").alias("word")).distinct()
+    words = materialize(vocabulary.withColumn("key", F.xxhash64("word")))
+    blocks = cut_into_blocks(_associations(sequences, window))
 
+    reach = (3 / max(words.count(), 1)) ** 0.5
+    start = random_vectors(words, dimensions, seed, -reach, reach)
+    basis, straighten = start, np.eye(dimensions)
+    for _ in range(POWER_ITERATIONS):
+        basis = sweep(blocks, basis, partial(_turn, straighten), "columns", dimensions)
+        straighten = _orthonormalizer(basis, dimensions)
 
-def nearest_words(vectors: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
-    """Each word's ``k`` closest words, as ``word, rank, neighbour, cosine``.
+    both = basis.join(start.toDF("key", "start"), "key").select("key", F.concat("vector", "start").alias("vector"))
+    blend = np.hstack([straighten, RANDOM_SHARE * np.eye(dimensions)])
+    projected = sweep(blocks, both, partial(_project, blend), "rows", dimensions)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    measured = projected.join(words, "key").withColumn("length", computed_once(length))
+    return materialize(measured.select("word", F.transform("vector", lambda x: x / F.col("length")).alias("vector")))
 
-    The cosines are exact but the search is approximate. Sorting by a random-hyperplane signature
-    (Charikar, 2002) brings similar vectors together, and a word is compared only with its block in
-    each of a few such orders. Blocks are cut by rank, so none is larger than the others.
-    """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            planes = np.random.default_rng(seed).normal(size=(SIGNATURES, matrix.shape[1], SIGNATURE_BITS))
-            for number, signature in enumerate((matrix @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))):
-                ordering = pa.array(np.full(batch.num_rows, number))
-                yield batch.append_column("ordering", ordering).append_column("signature", pa.array(signature))
-
-    def search(block: pa.Table) -> pa.Table:
-        matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(k, block.num_rows - 1)
-        others = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        own = np.repeat(np.arange(block.num_rows), kept)
-        words = block["word"]
-        return pa.table({"word": words.take(own), "neighbour": words.take(others), "cosine": cosines[own, others]})
-
-    signed = vectors.select("word", "vector").mapInArrow(
-        sign, "word string, vector array<double>, ordering long, signature long"
-    )
-    found = (
-        rank_rows(signed, [F.asc("signature"), F.asc("word")], by=["ordering"])
-        .withColumn("block", F.floor((F.col("rank") - 1) / BLOCK_WORDS))
-        .groupBy("ordering", "block")
-        .applyInArrow(search, "word string, neighbour string, cosine double")
-        .groupBy("word", "neighbour")
-        .agg(F.round(F.max("cosine"), 9).alias("cosine"))
-    )
-    return top_rows(found, [F.desc("cosine"), F.asc("neighbour")], k, by=["word"])
-
-
-def _context_rows(lines: DataFrame, rules: TokenRules, window: int, min_count: int, contexts: int) -> DataFrame:
-    """Per word: ``cells``, at most ``contexts`` of them, each a context's number and its positive PMI.
-
-    The window and the two broadcasts each have at most ``contexts`` rows.
-    """
-    sequences = materialize(word_sequences(lines.select("text"), rules))
-    counts = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
-    # The pairs far outnumber the tokens, so they are counted by 64-bit hashes of their words.
-    vocabulary = materialize(counts.where(F.col("cnt") >= min_count).withColumn("key", F.xxhash64("word")))
-    number = F.row_number().over(Window.orderBy(*frequency_order())) - 1
-    numbers = vocabulary.orderBy(*frequency_order()).limit(contexts).select("key", number).toDF("near", "context")
-
-    a, b = F.col("word_a"), F.col("word_b")
+def _associations(sequences: DataFrame, window: int) -> DataFrame:
+    """``row, column, weight``: the positive PMI of each word and context, both as 64-bit hashes."""
     hashed = sequences.select(computed_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
-    cells = materialize(
-        nearby_pairs(hashed, window)
-        .select(F.stack(F.lit(2), a, b, b, a).alias("key", "near"))
-        .join(F.broadcast(numbers), "near")
-        .groupBy("key", "context")
-        .agg(F.count("*").alias("cnt"))
-        .join(vocabulary, "key", "left_semi")
-    )
-    weights = cells.groupBy("context").agg(F.pow(F.sum("cnt"), CONTEXT_SMOOTHING).alias("weight"))
-    shares = weights.select("context", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("share"))
-
-    def with_pmi(cell: Column) -> Column:
-        pmi = F.log(cell["cnt"] / F.col("total") / cell["share"])
-        return F.struct(cell["context"].alias("context"), pmi.alias("pmi"))
-
-    positive = F.filter(F.transform("cells", with_pmi), lambda cell: cell["pmi"] > 0)
-    return (
-        cells.join(F.broadcast(shares), "context")
-        .groupBy("key")
-        .agg(F.sum("cnt").alias("total"), F.collect_list(F.struct("context", "cnt", "share")).alias("cells"))
-        .join(vocabulary, "key")
-        .select("word", computed_once(positive).alias("cells"))
-        .where(F.size("cells") > 0)
-    )
-
-
-def _densifier(contexts: int, rows_at_once: int = 512) -> Densifier:
-    """A function that turns batches of context rows into words and small dense matrices.
-
-    It is a closure so that it travels to the executors by value and they need not import this package.
-    """
-
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows_at_once):
-                part = batch.slice(start, rows_at_once)
-                rows = np.repeat(np.arange(part.num_rows), part["cells"].value_lengths())
-                columns, values = part["cells"].flatten().flatten()
-                matrix = np.zeros((part.num_rows, contexts))
-                matrix[rows, columns.to_numpy()] = values.to_numpy()
-                yield part["word"], matrix
+    pairs = materialize(nearby_pairs(hashed, window).groupBy("word_a", "word_b").agg(F.count("*").alias("cnt")))
+    a, b = F.col("word_a"), F.col("word_b")
+    cells = pairs.select(F.stack(F.lit(2), a, b, b, a).alias("row", "column"), "cnt")
+    totals = materialize(cells.groupBy("row").agg(F.sum("cnt").alias("total")))
+    damped = F.pow("total", CONTEXT_SMOOTHING)
+    shares = totals.select(F.col("row").alias("column"), (damped / totals.agg(F.sum(damped)).scalar()).alias("share"))
+    pmi = F.log(F.col("cnt") / F.col("total") / F.col("share")).alias("weight")
+    weighted = join_lookup(join_lookup(cells, totals, ["row"]), shares, ["column"]).select("row", "column", pmi)
+    return materialize(weighted.where(F.col("weight") > 0))
 
-    return densify
 
+def _project(transform: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
+    return block.row_sums(transform @ basis, block.weights)
 
-def _principal_directions(rows: DataFrame, densify: Densifier, basis: np.ndarray) -> np.ndarray:
-    """Turn a random basis towards the leading right singular vectors, by subspace iteration."""
-    for _ in range(POWER_ITERATIONS):
-        basis, _ = np.linalg.qr(_gram_product(rows, densify, basis))
-    return basis
 
+def _turn(transform: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
+    """The block's part of the transposed matrix times the matrix times the basis."""
+    return block.column_sums(_project(transform, block, basis), block.weights)
 
-def _gram_product(rows: DataFrame, densify: Densifier, basis: np.ndarray) -> np.ndarray:
-    """The transposed matrix times the matrix times ``basis``, summed over the tasks by Spark."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = np.zeros(basis.shape)
-        for _, matrix in densify(batches):
-            part += matrix.T @ (matrix @ basis)
-        yield pa.record_batch({"index": np.arange(part.size), "value": part.ravel()})
+def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
+    """The inverse square root of the basis's Gram matrix; directions that the data lack get 0."""
 
-    parts = rows.mapInArrow(multiply, "index long, value double")
-    sums = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    product = np.zeros(basis.size)
-    product[sums["index"].to_numpy()] = sums["value"].to_numpy()
-    return product.reshape(basis.shape)
+    def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["vector"])
+            yield pa.record_batch({"index": np.arange(dimensions**2), "value": (matrix.T @ matrix).ravel()})
+
+    sums = basis.select("vector").mapInArrow(gram_parts, "index long, value double").groupBy("index").sum("value")
+    indices, values = (column.to_numpy() for column in sums.toArrow().columns)
+    sizes, directions = np.linalg.eigh(np.bincount(indices, values, dimensions**2).reshape(dimensions, dimensions))
+    present = sizes > 1e-12 * sizes.max()
+    return directions[:, present] / np.sqrt(sizes[present]) @ directions[:, present].T

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.jobs.output_folder import write_summary
-from lexitally.models import authorship, clustering, genres, similarity, topics, word_vectors
+from lexitally.models import authorship, clustering, genres, similarity, topics, word_search, word_vectors
 from lexitally.operators import counts
 from lexitally.plans.counts import count_words_by_document
 from lexitally.sources.scratch import output_or_scratch, save_table
@@ -13,7 +13,7 @@ from lexitally.sources.tables import Tables
 
 def similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, the five files closest to it in word use."""
-    return similarity.similar_files(count_words_by_document(spark, data_dir))
+    return similarity.similar_files(count_words_by_document(spark, data_dir)).neighbours
 
 
 def cluster_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words whose contexts most resemble each word's, for words seen at least five times."""
+    """The ten words whose contexts most resemble each word's."""
     tables = Tables(spark, data_dir)
-    return word_vectors.nearest_words(word_vectors.learn_word_vectors(tables.lines(), tables.rules()))
+    return word_search.nearest_words(word_vectors.learn_word_vectors(tables.lines(), tables.rules()))

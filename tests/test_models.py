@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from lexitally import TokenRules
-from lexitally.models import word_vectors
+from lexitally.models import sparse_blocks, word_search, word_vectors
 from lexitally.models.clustering import cluster_files
-from lexitally.models.similarity import SearchWidth, similar_files
+from lexitally.models.similarity import similar_files
 from lexitally.models.topics import fit_topics
 from lexitally.plans import models
 from tests import brute_force
@@ -62,7 +62,23 @@ def test_too_narrow_a_search_widens(spark):
     chance = random.Random(5)
     files = {f"f{n}": Counter(f"w{chance.randrange(150)}" for _ in range(60)) for n in range(25)}
     files |= dict.fromkeys([f"copy{n}" for n in range(7)], files["f0"])
-    assert_close_to_best(rows_of(similar_files(count_frame(spark, files), width=SearchWidth(2, 1, 1))), files)
+    assert_close_to_best(rows_of(similar_files(count_frame(spark, files), first_depth=1).neighbours), files)
+
+
+def test_thousands_of_files_are_searched_without_comparing_all_pairs(spark):
+    chance = random.Random(6)
+
+    def made_up_file(theme):
+        common = chance.choices(range(200), [1 / (1 + rank) for rank in range(200)], k=12)
+        return Counter([f"w{rank}" for rank in common] + [f"{theme}-{chance.randrange(10)}" for _ in range(20)])
+
+    files = {f"f{n}": made_up_file(n % 150) for n in range(2000)}
+    files |= dict.fromkeys([f"copy{n}" for n in range(1000)], made_up_file("copied"))
+
+    neighbours, compared = similar_files(count_frame(spark, files))
+
+    assert_close_to_best(rows_of(neighbours), files)
+    assert compared < 0.05 * len(files) ** 2
 
 
 def assert_settled(clusters, files, expected_clusters):
@@ -152,6 +168,27 @@ def test_topics_recover_planted_themes(spark):
     assert totals == pytest.approx(dict.fromkeys(files, 1))
 
 
+def test_rare_themes_of_a_large_corpus_get_learned_mixes(spark, monkeypatch):
+    monkeypatch.setattr(sparse_blocks, "CELLS_PER_PIECE", 2000)
+    chance = random.Random(12)
+    files = {
+        f"{theme}-{n}": Counter(f"{theme}-{chance.randrange(200)}" for _ in range(150))
+        for theme in range(110)
+        for n in range(10)
+    }
+    files["anthology-0"] = Counter(word for n in range(110) for word in files[f"{n}-0"])
+    assert len(set().union(*files.values())) > 20_000
+
+    model = fit_topics(count_frame(spark, files))
+
+    leading = {name: (topic, weight) for topic, rank, name, weight in rows_of(model.file_topics) if rank == 1}
+    assert leading.keys() == files.keys() and leading.pop("anthology-0")[1] < 0.2
+    assert min(weight for _, weight in leading.values()) > 0.2
+    assert len({word for _, _, word, _ in rows_of(model.topic_words)}) > 0.9 * 16 * 20
+    agreement = [max(Counter(leading[f"{theme}-{n}"][0] for n in range(10)).values()) for theme in range(110)]
+    assert np.mean(agreement) > 8
+
+
 def test_topics_cover_every_file_of_odd_tables(spark, odd_dir):
     items = rows_of(models.topic_model(spark, odd_dir).select("kind", "item").distinct())
 
@@ -163,29 +200,52 @@ def test_words_of_one_theme_are_neighbours(spark):
     chance = random.Random(13)
     themes = chance.choices("abcdef", k=3000)
     lines = [" ".join(f"{theme}-{chance.randrange(20)}" for _ in range(6)) for theme in themes]
-    vectors = word_vectors.learn_word_vectors(texts(spark, None, "rare", *lines), TokenRules(), 8, contexts=128)
+    vectors = word_vectors.learn_word_vectors(texts(spark, None, "rare", *lines), TokenRules(), 8)
 
-    neighbours = rows_of(word_vectors.nearest_words(vectors, k=5))
+    neighbours = rows_of(word_search.nearest_words(vectors, k=5))
 
     assert len(neighbours) == 6 * 20 * 5
     assert all(word != other and word[0] == other[0] for word, _, other, _ in neighbours)
 
 
+def test_rare_words_among_rare_words_find_each_other(spark):
+    chance = random.Random(14)
+    lines = [" ".join(f"common{chance.randrange(300)}" for _ in range(8)) for _ in range(2000)]
+    lines += [f"{word}{n} alpha{n} beta{n} gamma{n} delta{n}" for n in range(10) for word in ("left", "right")]
+    vectors = word_vectors.learn_word_vectors(texts(spark, *lines), TokenRules())
+
+    nearest = {word: other for word, _, other, _ in rows_of(word_search.nearest_words(vectors, k=1))}
+
+    assert [nearest[f"left{n}"] for n in range(10)] == [f"right{n}" for n in range(10)]
+
+
+def test_recall_holds_with_a_hundred_times_the_words_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(word_search, "BLOCK_WORDS", 50)
+    points = np.random.default_rng(3).normal(size=(5000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    true_neighbours = np.argsort(-points @ points.T, axis=1)[:, 1:11]
+    vectors = frame(spark, [(str(n), point) for n, point in enumerate(points)], "word string, vector array<double>")
+
+    found = rows_of(word_search.nearest_words(vectors))
+
+    assert sum(int(other) in true_neighbours[int(word)] for word, _, other, _ in found) >= 0.9 * true_neighbours.size
+
+
 def test_the_blocked_search_finds_nearly_the_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(word_vectors, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(word_search, "BLOCK_WORDS", 100)
     points = np.random.default_rng(2).normal(size=(801, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     cosines = points @ points.T - 2 * np.eye(len(points))
     vectors = frame(spark, [(str(n), point) for n, point in enumerate(points)], "word string, vector array<double>")
 
-    found = rows_of(word_vectors.nearest_words(vectors, k=3))
+    found = rows_of(word_search.nearest_words(vectors, k=3))
 
     assert all(cosine == pytest.approx(cosines[int(word), int(other)]) for word, _, other, cosine in found)
     assert sum(cosine for *_, cosine in found) >= 0.98 * np.sort(cosines)[:, -3:].sum()
 
 
-def test_neighbours_of_odd_tables_are_frequent_words(spark, odd_dir):
-    frequent = {word for word, count in brute_force.word_counts(odd_dir).items() if count >= 5}
+def test_every_word_with_a_context_has_neighbours(spark, odd_dir, as_if_large):
+    in_company = {word for row in brute_force.corpus(odd_dir) if len(set(row["words"])) > 1 for word in row["words"]}
     listed = Counter(word for word, *_ in rows_of(models.word_neighbours(spark, odd_dir)))
 
-    assert listed == dict.fromkeys(frequent - {"storm"}, 10)
+    assert listed == dict.fromkeys(in_company, 10)
