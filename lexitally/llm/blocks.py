@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import runs_of
+from lexitally.llm.frames import write_table
+from lexitally.session import shuffle_partitions
 
 BLOCK_SCHEMA = "shard long, block binary"
 
@@ -31,43 +33,18 @@ class Sharding:
     route: Callable[[np.ndarray], np.ndarray]
     fan_out: int = 1024
 
-    def deal(self, records: np.ndarray) -> list[dict]:
-        """The rows of ``BLOCK_SCHEMA`` that carry ``records``."""
-        return self._deal(records, self._first_range())
-
-    def reduce(
-        self, blocks: DataFrame, function: Callable[[int, np.ndarray], pa.Table], schema: str
-    ) -> DataFrame:
-        """Apply ``function(shard, records)`` to each shard that was dealt any record."""
-        shards_per_range = self._first_range()
-        while shards_per_range > 1:
-            blocks = self._narrow(blocks, shards_per_range)
-            shards_per_range //= self.fan_out
-
-        def reduce_shard(group: pa.Table) -> pa.Table:
-            return function(group["shard"][0].as_py(), _unpack_all(group["block"]))
-
-        return apply_per_shard(blocks.select("shard", "block"), self.shards, reduce_shard, schema)
-
-    def _first_range(self) -> int:
+    def first_range(self) -> int:
+        """The number of shards behind each destination of the first deal."""
         shards_per_range = 1
         while shards_per_range * self.fan_out < self.shards:
             shards_per_range *= self.fan_out
         return shards_per_range
 
-    def _narrow(self, blocks: DataFrame, shards_per_range: int) -> DataFrame:
-        """Deal blocks into narrower ranges. A range is salted into as many groups as it has shards."""
-
-        def deal_again(group: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(self._deal(_unpack_all(group["block"]), shards_per_range // self.fan_out))
-
-        groups = F.least(F.lit(shards_per_range), self.shards - F.col("shard"))
-        salted = blocks.select((F.col("shard") + F.pmod(F.xxhash64("block"), groups)).alias("shard"), "block")
-        return apply_per_shard(salted, self.shards, deal_again, BLOCK_SCHEMA)
-
-    def _deal(self, records: np.ndarray, shards_per_range: int) -> list[dict]:
+    def deal(self, records: np.ndarray, shards_per_range: int | None = None) -> list[dict]:
+        """The rows of ``BLOCK_SCHEMA`` that carry ``records``."""
         if not records.size:
             return []
+        shards_per_range = shards_per_range or self.first_range()
         destination = self.route(records).astype(np.int64) // shards_per_range
         # Sorted by its first field, a block compresses better.
         order = np.argsort(destination << 32 | records[0] & 0xFFFFFFFF)
@@ -88,16 +65,46 @@ class Sharding:
         ]
 
 
+def reduce_shards(
+    blocks: DataFrame, sharding: Sharding, function: Callable[[int, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``function(shard, records)`` to each shard that was dealt any record."""
+    shards_per_range = sharding.first_range()
+    while shards_per_range > 1:
+        blocks = _narrow(blocks, sharding, shards_per_range)
+        shards_per_range //= sharding.fan_out
+
+    def reduce_shard(group: pa.Table) -> pa.Table:
+        return function(group["shard"][0].as_py(), _unpack_all(group["block"]))
+
+    return apply_per_shard(blocks.select("shard", "block"), sharding.shards, reduce_shard, schema)
+
+
 def apply_per_shard(
     rows: DataFrame, shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``function`` to the rows of each ``shard``. Shards go to tasks in turn, so tasks get equal shares."""
     spark = rows.sparkSession
-    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+    tasks = min(shards, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     placed = rows.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
     return placed.groupBy("task", "shard").applyInArrow(function, schema)
 
 
+def _narrow(blocks: DataFrame, sharding: Sharding, shards_per_range: int) -> DataFrame:
+    """Deal blocks into narrower ranges. A range is salted into as many groups as it has shards.
+
+    The salts are written down first. A block that is recomputed after a failure may hold its records
+    in another order, and would otherwise go to another group than before.
+    """
+
+    def deal_again(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(sharding.deal(_unpack_all(group["block"]), shards_per_range // sharding.fan_out))
+
+    groups = F.least(F.lit(shards_per_range), sharding.shards - F.col("shard"))
+    salted = blocks.select((F.col("shard") + F.pmod(F.xxhash64("block"), groups)).alias("shard"), "block")
+    return apply_per_shard(write_table(salted), sharding.shards, deal_again, BLOCK_SCHEMA)
+
+
 def _pack(compressor: zstandard.ZstdCompressor, size: int, widths: list[int], planes: Iterable[np.ndarray]) -> bytes:
     """The record count, the fields' widths in bytes, and then each byte of each field, compressed by itself."""
     stream = compressor.compressobj()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import hash_words, mix, offsets_of, owners_of, runs_of, slices_of
-from lexitally.llm.blocks import BLOCK_SCHEMA, Sharding, apply_per_shard
+from lexitally.llm.blocks import BLOCK_SCHEMA, Sharding, apply_per_shard, reduce_shards
 from lexitally.llm.frames import apply_model, write_table
 from lexitally.llm.hash_arrays import HashArrays, shard_of, write_shard
 from lexitally.sources import filesystem
@@ -229,7 +229,7 @@ def _write_order(blocks: DataFrame, length: int, is_top: bool, shards: int, fold
                 rows += shorter.deal(contribution)
         return pa.Table.from_pylist(rows, _ORDER_ARROW_SCHEMA)
 
-    written = write_table(_sharding(length, shards).reduce(blocks, write, _ORDER_SCHEMA))
+    written = write_table(reduce_shards(blocks, _sharding(length, shards), write, _ORDER_SCHEMA))
     summaries = written.where(F.col("path").isNotNull()).drop("block").collect()
     table = NgramTable(
         HashArrays(shards, 1 if is_top else 1 + _CONTEXT_FIELDS, {row.shard: row.path for row in summaries}),

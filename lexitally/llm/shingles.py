@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import hash_words, mix, offsets_of, owners_of, runs_of, slices_of
-from lexitally.llm.blocks import BLOCK_SCHEMA, Sharding
+from lexitally.llm.blocks import BLOCK_SCHEMA, Sharding, reduce_shards
 from lexitally.llm.frames import write_table
 
 # One task compares the shingles of this much text; at most half as many shingles as bytes.
@@ -52,7 +52,7 @@ def count_shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, Data
 
     scanned = write_table(texts.mapInArrow(scan, _SCAN_SCHEMA))
     rows = scanned.where(F.col("shard").isNull()).select("id", "size", "shared")
-    across_tasks = sharding.reduce(scanned.where(F.col("shard").isNotNull()), _count_shard, "id long, shared long")
+    across_tasks = reduce_shards(scanned.dropna(subset="shard"), sharding, _count_shard, "id long, shared long")
     per_id = rows.where(F.col("size") > 0).unionByName(across_tasks, allowMissingColumns=True).groupBy("id")
     return rows.drop("shared"), per_id.agg(F.min("size").alias("size"), F.sum("shared").alias("shared"))
 
