@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import binary_array, bytes_of, list_array, mix, offsets_of, owners_of, places_in, surround
 from lexitally.llm.frames import apply_model
+from lexitally.sources import filesystem
 
 # The character that stands for a space in SentencePiece vocabularies.
 _SPACE_MARK = "\u2581"
@@ -41,13 +42,12 @@ class PieceModel:
 
 
 def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
-    """Read a SentencePiece model with byte fallback from any path that Spark can reach.
+    """Read a SentencePiece model with byte fallback from any path that the session can reach.
 
     A unigram model's scores are log probabilities. A BPE model has only merge ranks, as whole
     numbers, and its pieces get probabilities by Zipf's law in that order.
     """
-    content = spark.read.format("binaryFile").load(path).first()["content"]
-    processor = sentencepiece.SentencePieceProcessor(model_proto=bytes(content))
+    processor = sentencepiece.SentencePieceProcessor(model_proto=filesystem.read_bytes(spark, path))
     ids = range(processor.get_piece_size())
     byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     if not all(map(processor.is_byte, byte_ids)):
