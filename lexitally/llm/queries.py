@@ -6,6 +6,7 @@ Queries that learn hold out one fold, by the CRC-32 of the id, so that their res
 """
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,22 @@ from lexitally.llm import (
 from lexitally.llm.frames import spread_if_small
 from lexitally.llm.identifiers import DETECTORS
 
+
+class Fold(NamedTuple):
+    """The documents whose id, as text, has a CRC-32 with this remainder."""
+
+    remainder: int
+    divisor: int
+
+    def held_out(self) -> Column:
+        """Whether a row is in the fold. A null id is in none."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.divisor).eqNullSafe(self.remainder).alias("held_out")
+
+
+LANGUAGE_MODEL_FOLD = Fold(2, 7)
+TOXICITY_FOLD = Fold(0, 5)
+QUALITY_FOLD = Fold(2, 4)
+
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -35,9 +52,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, fold: Fold) -> DataFrame:
+    """The labels of the documents outside ``fold``."""
+    return read_table(spark, data_dir, "labels").where(~fold.held_out())
+
+
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Kneser-Ney trigram model of six sevenths of them."""
-    docs = _documents(spark, data_dir).select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
+    docs = _documents(spark, data_dir).select("doc_id", LANGUAGE_MODEL_FOLD.held_out(), "text")
     model = language_model.train_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return language_model.score_perplexity(docs, model).select(
@@ -103,16 +125,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the labels of one fifth held out."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
-    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(toxicity.score_toxicity(docs, model), held_out, TOXIC_FROM)
+    docs = _documents(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, data_dir, TOXICITY_FOLD))
+    return _predictions(toxicity.score_toxicity(docs, model), TOXICITY_FOLD, TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with the labels of one quarter held out."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
-    model = quality_classifier.train_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(quality_classifier.score_quality(docs, model), held_out, GOOD_FROM)
+    docs = _documents(spark, data_dir)
+    model = quality_classifier.train_quality_classifier(docs, training_labels(spark, data_dir, QUALITY_FOLD))
+    return _predictions(quality_classifier.score_quality(docs, model), QUALITY_FOLD, GOOD_FROM)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +196,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "documents"))
 
 
-def _in_fold(remainder: int, of: int) -> Column:
-    """Whether the row's id is in that fold. A null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
-
-
-def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, fold: Fold, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", fold.held_out(), "score", predicted.alias("predicted"))
