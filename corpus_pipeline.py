@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from lexitally.llm import jaccard_join, packing, quality_classifier, sanitisation, toxicity
 from lexitally.llm.frames import spread_if_small, write_table
-from lexitally.llm.queries import GOOD_FROM, TOXIC_FROM, read_table
+from lexitally.llm.queries import GOOD_FROM, QUALITY_FOLD, TOXIC_FROM, TOXICITY_FOLD, read_table, training_labels
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weakly supervised classifier finds toxic. Null and empty texts show no sign."""
     docs = spread_if_small(docs)
-    model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, sf_dir, TOXICITY_FOLD))
     return toxicity.drop_toxic(docs, model, TOXIC_FROM)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the subword classifier rejects. If none is labelled, all stay."""
     docs = spread_if_small(docs)
-    model = quality_classifier.train_quality_classifier(docs, read_table(spark, sf_dir, "labels"))
+    model = quality_classifier.train_quality_classifier(docs, training_labels(spark, sf_dir, QUALITY_FOLD))
     return quality_classifier.drop_low_quality(docs, model, GOOD_FROM)
 
 
