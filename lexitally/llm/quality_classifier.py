@@ -25,7 +25,7 @@ _SLICE_BYTES = 2 * 2**20
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``max_examples`` bounds the labelled documents used. Each round collects ``workers`` models of fixed size."""
+    """``max_examples`` bounds the labelled documents used. Each round averages ``workers`` models of fixed size."""
 
     buckets: int = 2**18
     dimensions: int = 8
@@ -103,18 +103,24 @@ def _train_round(
 
     def train(share: pa.Table) -> pa.Table:
         trained = _descend(model, share.sort_by("lot"), rate, math.ceil(settings.min_steps / len(share)))
-        values = np.concatenate([trained.embeddings, trained.output]).ravel()
-        return pa.table({"shard": share["shard"][:1], "parameters": list_array(values, np.array([len(values)]))})
+        return _as_row(np.concatenate([trained.embeddings, trained.output])).append_column("shard", share["shard"][:1])
+
+    def average(results: pa.Table) -> pa.Table:
+        in_order = results.sort_by("shard")["parameters"]
+        return _as_row(sum(parameters.values.to_numpy() for parameters in in_order) / len(in_order))
 
     lot = F.xxhash64(F.lit(settings.seed), F.lit(number), "id")
     dealt = examples.select("text", "label", lot.alias("lot"), F.pmod(lot, F.lit(settings.workers)).alias("shard"))
-    results = apply_per_shard(dealt, settings.workers, train, "shard long, parameters array<float>").toArrow()
-    if not len(results):
+    trained = apply_per_shard(dealt, settings.workers, train, "parameters array<float>, shard long")
+    averaged = trained.groupBy().applyInArrow(average, "parameters array<float>").toArrow()["parameters"]
+    if not len(averaged):
         return model
-    in_order = np.argsort(results["shard"].to_numpy())
-    total = sum(results["parameters"][int(worker)].values.to_numpy() for worker in in_order)
-    averaged = (total / len(results)).reshape(-1, settings.dimensions)
-    return SubwordClassifier(averaged[:-2], averaged[-2:])
+    vectors = averaged[0].values.to_numpy().reshape(-1, settings.dimensions)
+    return SubwordClassifier(vectors[:-2], vectors[-2:])
+
+
+def _as_row(parameters: np.ndarray) -> pa.Table:
+    return pa.table({"parameters": list_array(parameters.ravel(), np.array([parameters.size]))})
 
 
 def _descend(model: SubwordClassifier, examples: pa.Table, rate: float, passes: int) -> SubwordClassifier:
