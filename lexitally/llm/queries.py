@@ -176,11 +176,13 @@ NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
-), worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        list_transform(range(greatest(len(words) - 4, 1)), lambda skipped: words[skipped + 1 : skipped + 5])
-    ) AS shingle
-    FROM worded WHERE len(words) > 0
+), worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered), placed AS (
+    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+           AS shingle
+    FROM placed QUALIFY place <= greatest(total - 4, 1)
 ), sizes AS (SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)), links AS MATERIALIZED (
     SELECT a.doc_id AS reached, b.doc_id AS further FROM sized AS a JOIN sized AS b USING (shingle)
