@@ -130,9 +130,8 @@ def _disclosures(rows: DataFrame, mentions: DataFrame, contexts: DataFrame, poli
 
     entities = mentions.select("entity", "document").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     occurrences = rows.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
-    terms = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
-    needed_terms = write_table(terms.join(pairs.select("term").distinct(), "term", "left_semi"))
-    counted = join_lookup(write_table(join_lookup(pairs, needed_terms, ["term"])), entities, ["entity"])
+    terms = write_table(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
+    counted = join_lookup(write_table(join_lookup(pairs, terms, ["term"])), entities, ["entity"])
 
     information = F.log(rows.count() / F.col("with_entity"))
     undisclosed = F.log(F.greatest("with_term", "together") / F.col("together"))
