@@ -1,6 +1,7 @@
 """Sets of word shingles, and how much of each set occurs anywhere else in the corpus."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,10 @@ def count_shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, Data
 
     scanned = write_table(texts.mapInArrow(scan, _SCAN_SCHEMA))
     rows = scanned.where(F.col("shard").isNull()).select("id", "size", "shared")
-    across_tasks = reduce_shards(scanned.dropna(subset="shard"), sharding, _count_shard, "id long, shared long")
+    # With many shards there is a partial count for nearly every shared shingle, so those travel as blocks too.
+    by_id = Sharding(sharding.shards, lambda records: mix(records[0]) % sharding.shards)
+    partial_counts = reduce_shards(scanned.dropna(subset="shard"), sharding, partial(_count_shard, by_id), BLOCK_SCHEMA)
+    across_tasks = reduce_shards(partial_counts, by_id, _sum_by_id, "id long, shared long")
     per_id = rows.where(F.col("size") > 0).unionByName(across_tasks, allowMissingColumns=True).groupBy("id")
     return rows.drop("shared"), per_id.agg(F.min("size").alias("size"), F.sum("shared").alias("shared"))
 
@@ -73,13 +77,18 @@ def _scan_slice(batch: pa.RecordBatch, width: int, sharding: Sharding) -> pa.Rec
     return pa.RecordBatch.from_pylist(blocks + summaries, _SCAN_ARROW_SCHEMA)
 
 
-def _count_shard(_shard: int, records: np.ndarray) -> pa.Table:
+def _count_shard(by_id: Sharding, _shard: int, records: np.ndarray) -> pa.Table:
     shingles, ids, is_counted = records
     order = np.argsort(shingles)
     _, senders = runs_of(shingles[order])
     repeated = order[np.repeat(senders > 1, senders)]
-    sharers, shared = np.unique(ids[repeated][is_counted[repeated] == 0], return_counts=True)
-    return pa.table({"id": sharers, "shared": shared})
+    counts = np.unique(ids[repeated][is_counted[repeated] == 0], return_counts=True)
+    return pa.Table.from_pylist(by_id.deal(np.stack(counts)))
+
+
+def _sum_by_id(_shard: int, records: np.ndarray) -> pa.Table:
+    sums = pa.table(list(records), names=["id", "shared"]).group_by("id", use_threads=False)
+    return sums.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
