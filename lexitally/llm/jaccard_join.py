@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import mix, slices_of
 from lexitally.llm.components import connected_components
-from lexitally.llm.frames import broadcast_if_small, write_table
+from lexitally.llm.frames import broadcast_if_small, is_small, write_table
 from lexitally.llm.shingles import count_shared_shingles, shingle_sets
 from lexitally.operators.joins import join_lookup
 
@@ -228,11 +228,15 @@ def _ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``id_a, id_b, jaccard`` of the candidates that pass the filters of the other orders and the exact test."""
 
+    def sets_on(side: str) -> DataFrame:
+        """With many pairs, all sets are shuffled as they are, so that the join of a hub can be split."""
+        needed = F.broadcast(pairs.select(F.col(f"key_{side}").alias("key")))
+        return sets.join(needed, "key", "left_semi") if is_small(pairs) else sets
+
     def attach(rows: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            needed = broadcast_if_small(pairs.select(F.col(f"key_{side}").alias("key")))
             renamed = [F.col(name).alias(f"{name}_{side}") for name in ("key", *columns)]
-            rows = rows.join(sets.join(needed, "key", "left_semi").select(*renamed), f"key_{side}")
+            rows = rows.join(sets_on(side).select(*renamed), f"key_{side}")
         return rows
 
     overlaps = F.zip_with("prefixes_a", "prefixes_b", lambda a, b: F.arrays_overlap(a, b))
