@@ -7,6 +7,7 @@ earlier hash is such a snapshot. Only hashes are shuffled to find them.
 Input rows are ``conv_id, turn, role, text``. Turn numbers give the order and may have gaps; null
 comes first, and rows with the same number are ordered by a hash of their content. Repeated rows
 count once. A null text is empty, a null role is ``unknown``, and a row with a null id is left out.
+Long turns are never cut, an empty log gives no rows, and other columns are ignored.
 """
 
 from dataclasses import dataclass

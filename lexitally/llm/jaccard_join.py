@@ -8,7 +8,8 @@ each of several unrelated hash orders. Only pairs that pass all filters have the
 Words are split at ASCII white space, with A to Z lower-cased. Shingles are compared as 64-bit hashes.
 A text with fewer words than a shingle is one shingle. A null or blank text has none and links with
 nothing, and neither does a row with a null id. Rows with the same id are one document, which links
-through any of its texts. Ids must be integers.
+through any of its texts. Ids must be integers. A pair exactly on the threshold links, long texts are
+compared whole, an empty table gives no rows, and other columns play no part, whatever their names.
 """
 
 import hashlib

@@ -24,6 +24,7 @@ def split_texts(
     """Cut texts into sequences of at most ``max_length`` words: the id, ``part``, ``n_tokens`` and ``text``.
 
     The parts of a text, in order, concatenate to it. A null or blank text is one part of no tokens.
+    Rows with a null or repeated id are split like any other. Other columns are dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("whole"))
     counted = rows.withColumn("words", F.regexp_count(or_empty(F.col("whole")), F.lit(WORD)))
@@ -84,7 +85,9 @@ def pack_batches(
     any share of the rows; use at least as many lanes as shuffle partitions. The input is read twice.
 
     A sequence of null or no length keeps its row, with nulls in the four columns. Repeated rows get
-    a slot each. A sequence longer than the budget is an error: split it first.
+    a slot each, and a null key is a key like any other. Of equally good boundaries the lower win. An
+    empty table gives no rows. A sequence longer than the budget is an error: split it first. Other
+    columns pass through, unless they have the name of one of the four.
     """
     if buckets < 1:
         raise ValueError(f"buckets must be at least 1, got {buckets}")

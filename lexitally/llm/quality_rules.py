@@ -56,6 +56,7 @@ def measure_texts(
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words`` the words
     in three-word windows that occur more than once, and ``n_stutter_words`` those equal to the word before.
+    Words and windows are compared as 64-bit hashes.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     rows = docs.select(id_col, stratum_col, or_empty(F.col(text_col))).toDF("id", "stratum", "text")
@@ -144,7 +145,9 @@ def judge_quality(
 
     A null or empty text has no words and fails. Null is a stratum like any other. A stratum with
     too few labels to certify anything is not ``calibrated``, and only the fixed limits apply to it.
-    Null and contradictory labels are ignored. A share exactly on its cutoff passes.
+    Null and contradictory labels are ignored. A share exactly on its cutoff passes. Long texts are
+    measured whole. Rows with a null or repeated id are judged like any other, but add no evidence. An
+    empty table gives no rows, and other columns are dropped.
     """
     measured = write_table(measure_texts(docs, id_col=id_col, text_col=text_col, stratum_col=stratum_col))
     cutoffs = calibrate_cutoffs(measured, agreed_labels(labels, id_col, label_col), guarantee)

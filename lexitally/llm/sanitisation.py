@@ -62,7 +62,9 @@ def sanitise(
     last. Spans of different kinds may overlap. A text without identifiers is never changed, and a
     null text stays null and has no spans. Each input row gives one row, whatever its id. Copies of a
     text count in the probabilities but are one piece of evidence. An entity that every document
-    mentions carries no information, so no term discloses it.
+    mentions carries no information, so no term discloses it. A term exactly on the threshold is
+    unsafe. Long texts are searched whole, and an empty table gives no rows. Other columns pass
+    through, unless they are named ``spans`` or ``sanitised``.
     """
     marked = _with_spans(docs, policy, id_col, text_col)
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("spans", "sanitised")]

@@ -87,7 +87,12 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the chance that the whole text is toxic. A null or empty text scores as one without any sign."""
+    """Add ``score``, the chance that the whole text is toxic.
+
+    A null or empty text scores as one without any sign. A term counts once, anywhere in a text of any
+    length. Every row is scored, whatever its id, and equal texts get equal scores. Other columns pass
+    through, except one named ``score``.
+    """
     return docs.withColumn("score", apply_model(model.classifier, LinearClassifier.score, "double", text_col))
 
 
