@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, learns what it needs from the documents it is given, and
 returns those that it keeps. ``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
-Odd rows get the results that the operators' docstrings state, extra columns pass through all stages
-but the last, and an empty table gives an empty result.
+
+Texts of any length are read whole. A null text is judged as an empty one and is never changed. A row
+with a null id is filtered, masked and packed like any other, but is nobody's copy. Repeated rows pass
+the filters together and become one among the near duplicates. Nulls in other columns, and extra columns
+of any name, pass through all stages but the last. An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
