@@ -20,7 +20,8 @@ def lines(spark):
 
 @pytest.fixture
 def unreadable(lines):
-    return lines.withColumn("text", F.raise_error("the text was read").cast("string"))
+    """Fails when a job reads it. Without ``coalesce``, the optimizer would evaluate the literal rows while planning."""
+    return lines.coalesce(1).withColumn("text", F.raise_error("the text was read").cast("string"))
 
 
 @pytest.mark.parametrize("writer", ["write_counts", "write_document_reports", "write_corpus_report"])
