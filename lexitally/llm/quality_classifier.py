@@ -7,20 +7,21 @@ gradient descent on their own shares of the examples, and their models are avera
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import list_array, slices_of
+from lexitally.llm.arrays import slices_of
 from lexitally.llm.blocks import apply_per_shard
 from lexitally.llm.examples import agreed_labels, sample_texts
 from lexitally.llm.frames import apply_model, write_table
 from lexitally.llm.subwords import SubwordFeatures
 
 _SLICE_BYTES = 2 * 2**20
+# Models travel in half precision; descent and averaging use single precision.
+_STORED = np.float16
 
 
 @dataclass(frozen=True)
@@ -45,15 +46,10 @@ class SubwordClassifier:
     embeddings: np.ndarray
     output: np.ndarray
 
-    @cached_property
-    def _log_odds(self) -> np.ndarray:
-        """Both layers are linear, so scoring needs only each bucket's pull towards "good"."""
-        return (self.embeddings * (self.output[1] - self.output[0])).sum(axis=1, dtype=np.float64)
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The softmax chance of "good" for each text."""
-        log_odds = SubwordFeatures(texts, len(self.embeddings)).mean(self._log_odds)
-        return pa.array(np.exp(log_odds - np.logaddexp(0, log_odds)))
+    def log_odds(self) -> np.ndarray:
+        """Each bucket's pull towards "good". Both layers are linear, so scoring needs nothing else."""
+        bad, good = self.output.astype(np.float64)
+        return (self.embeddings * (good - bad)).sum(axis=1)
 
 
 def train_quality_classifier(
@@ -74,7 +70,7 @@ def train_quality_classifier(
     examples = write_table(sample_texts(texts, settings.max_examples, agreed_labels(labels, id_col, label_col)))
     shape = settings.buckets, settings.dimensions
     start = np.random.default_rng(settings.seed).uniform(-1, 1, shape) / settings.dimensions
-    model = SubwordClassifier(start.astype(np.float32), np.zeros((2, settings.dimensions), dtype=np.float32))
+    model = SubwordClassifier(start.astype(_STORED), np.zeros((2, settings.dimensions), dtype=_STORED))
     for round_number in range(settings.rounds):
         model = _train_round(examples, model, settings, round_number)
     return model
@@ -93,7 +89,11 @@ def drop_low_quality(
 
 
 def _score(docs: DataFrame, model: SubwordClassifier, text_col: str) -> Column:
-    return apply_model(model, SubwordClassifier.score, "double", text_col, slice_bytes=_SLICE_BYTES)
+    def softmax(pulls: np.ndarray, texts: pa.Array) -> pa.Array:
+        log_odds = SubwordFeatures(texts, len(pulls)).mean(pulls)
+        return pa.array(np.exp(log_odds - np.logaddexp(0, log_odds)))
+
+    return apply_model(model.log_odds(), softmax, "double", text_col, slice_bytes=_SLICE_BYTES)
 
 
 def _train_round(
@@ -106,26 +106,26 @@ def _train_round(
         return _as_row(np.concatenate([trained.embeddings, trained.output])).append_column("shard", share["shard"][:1])
 
     def average(results: pa.Table) -> pa.Table:
-        in_order = results.sort_by("shard")["parameters"]
-        return _as_row(sum(parameters.values.to_numpy() for parameters in in_order) / len(in_order))
+        models = [np.frombuffer(row, _STORED) for row in results.sort_by("shard")["parameters"].to_pylist()]
+        return _as_row(np.mean(models, axis=0, dtype=np.float32))
 
     lot = F.xxhash64(F.lit(settings.seed), F.lit(number), "id")
     dealt = examples.select("text", "label", lot.alias("lot"), F.pmod(lot, F.lit(settings.workers)).alias("shard"))
-    trained = apply_per_shard(dealt, settings.workers, train, "parameters array<float>, shard long")
-    averaged = trained.groupBy().applyInArrow(average, "parameters array<float>").toArrow()["parameters"]
-    if not len(averaged):
+    trained = apply_per_shard(dealt, settings.workers, train, "parameters binary, shard long")
+    averaged = write_table(trained.groupBy().applyInArrow(average, "parameters binary")).collect()
+    if not averaged:
         return model
-    vectors = averaged[0].values.to_numpy().reshape(-1, settings.dimensions)
+    vectors = np.frombuffer(averaged[0].parameters, _STORED).reshape(-1, settings.dimensions)
     return SubwordClassifier(vectors[:-2], vectors[-2:])
 
 
 def _as_row(parameters: np.ndarray) -> pa.Table:
-    return pa.table({"parameters": list_array(parameters.ravel(), np.array([parameters.size]))})
+    return pa.table({"parameters": [parameters.astype(_STORED).tobytes()]})
 
 
 def _descend(model: SubwordClassifier, examples: pa.Table, rate: float, passes: int) -> SubwordClassifier:
     """One update per example and pass, on the cross-entropy, with step sizes by AdaGrad."""
-    embeddings, output = model.embeddings.copy(), model.output.copy()
+    embeddings, output = model.embeddings.astype(np.float32), model.output.astype(np.float32)
     embedding_squares, output_squares = np.full(len(embeddings), 1e-2, dtype=np.float32), 1e-2
     texts, is_good = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
     for rows in slices_of(texts, _SLICE_BYTES):
