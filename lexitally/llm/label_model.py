@@ -34,12 +34,17 @@ class LabelModel:
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The chance of class 1 for each pattern of votes."""
-        log_odds = np.full(len(patterns), np.log(self.positive_share / (1 - self.positive_share)))
+        negative, positive = self.log_joint(patterns)
+        return sigmoid(positive - negative)
+
+    def log_joint(self, patterns: np.ndarray) -> np.ndarray:
+        """The log probability of each class together with each pattern."""
+        shares = np.log([[1 - self.positive_share], [self.positive_share]])
         outcomes = np.log(np.stack([1 - self.rates, self.rates], axis=-1))
-        for voter, parent in enumerate(self.parents):
-            parent_vote = patterns >> parent & 1 if parent >= 0 else 0
-            log_odds += (outcomes[1, voter] - outcomes[0, voter])[parent_vote, patterns >> voter & 1]
-        return sigmoid(log_odds)
+        return shares + sum(
+            outcomes[:, voter, patterns >> parent & 1 if parent >= 0 else 0, patterns >> voter & 1]
+            for voter, parent in enumerate(self.parents)
+        )
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -50,17 +55,30 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_label_model(
     patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int, max_rounds: int = 300
 ) -> LabelModel:
-    """Fit to ``counts`` documents of each pattern. A label other than ``UNLABELLED`` fixes their class."""
+    """Fit to ``counts`` documents of each pattern. A label other than ``UNLABELLED`` fixes their class.
+
+    A first guess tends to confirm itself: "any vote means class 1" misleads when voters are noisy, and
+    a cautious guess when they are precise. So both are refined, and the likelier model wins.
+    """
     votes = (patterns[:, None] >> np.arange(voters) & 1).astype(bool)
-    # The first guess is soft. A hard one, such as "any vote means class 1", would confirm itself.
+
+    def refine(guess: np.ndarray) -> LabelModel:
+        belief = np.where(labels == UNLABELLED, guess, labels)
+        for _ in range(max_rounds):
+            model = _maximise(votes, np.stack([counts * (1 - belief), counts * belief]))
+            previous, belief = belief, np.where(labels == UNLABELLED, model.posterior(patterns), labels)
+            if np.abs(belief - previous).max(initial=0) < 1e-4:
+                break
+        return model
+
+    def merit(model: LabelModel) -> float:
+        """The log likelihood, less Schwarz's penalty for the two parameters of each dependence."""
+        negative, positive = model.log_joint(patterns)
+        each = np.select([labels == 0, labels == 1], [negative, positive], np.logaddexp(negative, positive))
+        return counts @ each - (model.parents >= 0).sum() * np.log1p(counts.sum())
+
     fired = votes.sum(axis=1)
-    belief = np.where(labels == UNLABELLED, (fired + 0.1) / (fired + 3), labels)
-    for _ in range(max_rounds):
-        model = _maximise(votes, np.stack([counts * (1 - belief), counts * belief]))
-        previous, belief = belief, np.where(labels == UNLABELLED, model.posterior(patterns), labels)
-        if np.abs(belief - previous).max(initial=0) < 1e-4:
-            break
-    return model
+    return max(map(refine, [np.minimum(fired, 1.0), (fired + 0.1) / (fired + 3)]), key=merit)
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
