@@ -22,6 +22,9 @@ from lexitally.llm.arrays import runs_of
 from lexitally.llm.blocks import apply_per_shard
 from lexitally.operators.ranking import top_rows
 
+# A sorted array is divided into this many pages, and a window holds those whose middle entry it covers.
+_PAGES = 255
+
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -63,11 +66,13 @@ class CollisionIndex:
 
         projected = self.directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        self.ranks = np.empty(order.shape, dtype=np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.ranks, order, np.arange(len(ids))[None], axis=1)
+        page_count = min(len(ids), _PAGES)
+        self.pages = np.empty(order.shape, dtype=np.uint8)
+        np.put_along_axis(self.pages, order, np.arange(len(ids))[None] * page_count // len(ids), axis=1)
+        middles = order[:, (2 * np.arange(page_count) + 1) * len(ids) // (2 * page_count)]
         # Each sorted array is shifted to a range of its own, so that one binary search serves all.
         self.shifts = np.arange(settings.projections) * 4 * (math.sqrt(lifted.shape[1]) + settings.window)
-        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
+        self.sorted = np.take_along_axis(projected, middles, axis=1) + self.shifts[:, None]
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the ``k`` best vectors found, and how many vectors were verified."""
@@ -96,12 +101,11 @@ class CollisionIndex:
         return best, scores, verified
 
     def _count_collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
-        first = np.searchsorted(self.sorted, centres - half_width)
-        sizes = np.searchsorted(self.sorted, centres + half_width, side="right") - first
-        first -= np.arange(len(centres)) * len(self.ids)
-        # Unsigned ranks before a window wrap around to large numbers, so one comparison tests both ends.
-        rank_type = self.ranks.dtype
-        inside = self.ranks - first.astype(rank_type)[:, None] < sizes.astype(rank_type)[:, None]
+        first = np.searchsorted(self.sorted.ravel(), centres - half_width)
+        sizes = np.searchsorted(self.sorted.ravel(), centres + half_width, side="right") - first
+        # Unsigned pages before a window wrap around to large numbers, so one comparison tests both ends.
+        past_first = self.pages - (first % self.sorted.shape[1]).astype(np.uint8)[:, None]
+        inside = past_first < sizes.astype(np.uint8)[:, None]
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres))).astype(np.int32)
 
 
