@@ -124,6 +124,7 @@ def nearest_neighbours(
     id, finds only vectors of its own length, and gets all of them if there are at most ``k``. Rows
     whose id is null, or whose vector is null, zero or has a null or non-finite component, take no
     part. Of rows with the same id, the one with the least vector counts. Ids must be integers.
+    If either table is empty there are no rows, and other columns are ignored.
     """
     shards = vectors.count() // settings.shard_size + 1
     blocks = queries.count() // settings.block_size + 1
