@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time, which bounds its memory. A text is never cut.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
@@ -56,6 +56,8 @@ def slices_of(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise([*runs_of(starts // max_bytes)[0], len(texts)]):
         yield slice(int(first), int(end))
+    # Workers outlive their tasks, and Arrow's allocator would keep all that the batch has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def surround(texts: pa.Array, before: str, after: str) -> pa.Array:

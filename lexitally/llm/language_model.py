@@ -24,6 +24,9 @@ from lexitally.llm.hash_arrays import HashArrays, shard_of, write_shard
 from lexitally.sources import filesystem
 from lexitally.sources.scratch import new_scratch_path
 
+# Every slice of text visits every shard, so slices that are looked up are larger than usual.
+_LOOKUP_SLICE_BYTES = 4 * 2**20
+
 _END_HASH = 0
 # Id 0 is any unknown word, and 1 the padding before a text.
 _START_ID, _FIRST_WORD_ID = 1, 2
@@ -155,7 +158,7 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, *, text_col: str =
     probability under an add-one unigram model, for comparison. A null or empty text is one end token.
     """
     result_type = ", ".join(map(" ".join, _SCORE_FIELDS.items()))
-    scores = apply_model(model, KneserNeyModel.score, result_type, text_col)
+    scores = apply_model(model, KneserNeyModel.score, result_type, text_col, slice_bytes=_LOOKUP_SLICE_BYTES)
     return docs.withColumns({name: scores[name] for name in _SCORE_FIELDS})
 
 
@@ -201,7 +204,7 @@ def _count_longest(texts: DataFrame, vocabulary: HashArrays, order: int, shards:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_of(batch["text"]):
+            for rows in slices_of(batch["text"], _LOOKUP_SLICE_BYTES):
                 hashes, sizes = _token_hashes(batch["text"][rows])
                 padded, places = _pad(vocabulary.look_up(hashes)[0], sizes, order)
                 grams = np.stack([*(padded[places - back] for back in reversed(range(order))), np.ones_like(places)])

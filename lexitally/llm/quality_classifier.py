@@ -19,7 +19,8 @@ from lexitally.llm.examples import agreed_labels, sample_texts
 from lexitally.llm.frames import apply_model, write_table
 from lexitally.llm.subwords import SubwordFeatures
 
-_SLICE_BYTES = 2 * 2**20
+# Features take about 35 bytes per byte of text.
+_TRAINING_SLICE_BYTES, _SCORING_SLICE_BYTES = 2**20, 2**19
 # Models travel in half precision; descent and averaging use single precision.
 _STORED = np.float16
 
@@ -93,7 +94,7 @@ def _score(docs: DataFrame, model: SubwordClassifier, text_col: str) -> Column:
         log_odds = SubwordFeatures(texts, len(pulls)).mean(pulls)
         return pa.array(np.exp(log_odds - np.logaddexp(0, log_odds)))
 
-    return apply_model(model.log_odds(), softmax, "double", text_col, slice_bytes=_SLICE_BYTES)
+    return apply_model(model.log_odds(), softmax, "double", text_col, slice_bytes=_SCORING_SLICE_BYTES)
 
 
 def _train_round(
@@ -128,7 +129,7 @@ def _descend(model: SubwordClassifier, examples: pa.Table, rate: float, passes:
     embeddings, output = model.embeddings.astype(np.float32), model.output.astype(np.float32)
     embedding_squares, output_squares = np.full(len(embeddings), 1e-2, dtype=np.float32), 1e-2
     texts, is_good = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
-    for rows in slices_of(texts, _SLICE_BYTES):
+    for rows in slices_of(texts, _TRAINING_SLICE_BYTES):
         features = SubwordFeatures(texts[rows], len(embeddings))
         bags = [(*features.bag(text), int(label)) for text, label in enumerate(is_good[rows])]
         for buckets, weights, label in bags * passes:
