@@ -37,8 +37,9 @@ class Policy:
     detectors: Sequence[Detector] = DETECTORS
     # A term is unsafe if it discloses this share of an entity's information, or more.
     max_disclosure: float = 0.9
-    # It must stand near the entity in this many different texts; a single meeting is no evidence.
-    min_texts: int = 3
+    # It must stand near the entity in this many different texts. One protects most, since a name that
+    # occurs only once, beside an address, singles that address out. More spare rare but harmless words.
+    min_texts: int = 1
     # Near means among this many terms before or after.
     context_terms: int = 10
     # Maps a lower-cased term to its general form.

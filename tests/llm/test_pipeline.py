@@ -22,7 +22,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     chance = random.Random(1)
     kinds = ["clean"] * 4 + chance.choices(["clean", "toxic", "junk"], [7, 1.5, 1.5], k=596)
     texts = [(junk if kind == "junk" else prose)(chance, 80) + " idiot scum" * (kind == "toxic") for kind in kinds]
-    texts[:4] = texts[0], f"{texts[0]} ba", f"{texts[2]} jo@mail.example", prose(chance, 5000)
+    texts[:4] = texts[0], f"{texts[0]} ba", f"{texts[2]}{' ba de' * 5} Zyx jo@mail.example", prose(chance, 5000)
     rows = [(number, text, None, "web", len(text)) for number, text in enumerate(texts)]
     rows += [rows[0], (None, prose(chance, 80), None, None, None), (600, None, None, None, None), (601, "", "", "", 0)]
     labels = [(number, int(kind != "junk"), int(kind == "toxic")) for number, kind in enumerate(kinds[:300])]
@@ -41,7 +41,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     assert ids("toxicity") == [0, *(number for number, kind in enumerate(kinds) if kind != "toxic")]
     assert ids("quality_classifier") == [0, *clean]
     assert ids("near_duplicates") == [0, *clean[2:]]
-    masked = texts[2].replace("jo@mail.example", "[EMAIL]")
+    masked = texts[2].replace("Zyx jo@mail.example", "[REDACTED] [EMAIL]")
     changed = [new for old, new in zip(kept["near_duplicates"], kept["personal_data"], strict=True) if old != new]
     assert [row[:5] for row in changed] == [(2, masked, None, "web", len(masked))]
     assert ids("packing") == [0, 2, 3, 3, *clean[3:]]

@@ -82,13 +82,22 @@ def test_disclosing_terms_are_generalised_or_removed(spark, request, monkeypatch
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     texts = planted()
 
-    masked = [text for _, text in rows_of(mask_texts(documents(spark, texts)))]
+    masked = [text for _, text in rows_of(mask_texts(documents(spark, texts), Policy(min_texts=3)))]
 
     assert masked[0] == "ba [REDACTED], 902* writes [EMAIL]" + " ba" * 30 + " [REDACTED]"
     assert masked[3:7] == ["Loner [EMAIL]"] + ["Copied [EMAIL]"] * 3
     assert masked[7:] == texts[7:]
 
 
+def test_by_default_a_name_seen_only_once_is_masked_too(spark):
+    texts = planted()
+
+    masked = [text for _, text in rows_of(mask_texts(documents(spark, texts)))]
+
+    assert masked[3:7] == ["lon* [EMAIL]"] + ["[REDACTED] [EMAIL]"] * 3
+    assert masked[1] == "de [REDACTED], 902* writes [EMAIL]" and masked[7:] == texts[7:]
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark):
     disclosure = {term: share for _, term, share in rows_of(term_disclosures(documents(spark, planted())))}
 
