@@ -11,6 +11,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # continuations, and how many of those have count 1, count 2, and a higher count.
 _CONTEXT_FIELDS = 4
 
+# Each wave frees its shuffle files before the next begins, which lowers the peak use of disk.
+_WAVES = 3
+
 _ORDER_SCHEMA = f"{BLOCK_SCHEMA}, path string, count_sum long, count_of_counts array<long>"
 _ORDER_ARROW_SCHEMA = pa.schema(
     {
@@ -232,7 +236,11 @@ def _write_order(blocks: DataFrame, length: int, is_top: bool, shards: int, fold
                 rows += shorter.deal(contribution)
         return pa.Table.from_pylist(rows, _ORDER_ARROW_SCHEMA)
 
-    written = write_table(reduce_shards(blocks, _sharding(length, shards), write, _ORDER_SCHEMA))
+    # Below the top the blocks are a table already, so they can be shuffled a part at a time.
+    waves = 1 if is_top else min(_WAVES, shards)
+    parts = [blocks.where(F.floor(F.col("shard") * waves / shards) == wave) for wave in range(waves)]
+    results = [write_table(reduce_shards(part, _sharding(length, shards), write, _ORDER_SCHEMA)) for part in parts]
+    written = reduce(DataFrame.union, results)
     summaries = written.where(F.col("path").isNotNull()).drop("block").collect()
     table = NgramTable(
         HashArrays(shards, 1 if is_top else 1 + _CONTEXT_FIELDS, {row.shard: row.path for row in summaries}),
