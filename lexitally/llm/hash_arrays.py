@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from lexitally.llm.arrays import list_array, mix, runs_of
+from lexitally.llm.arrays import list_array, mix, offsets_of, runs_of
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -27,24 +27,26 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def write_shard(folder: str, hashes: np.ndarray, records: np.ndarray, stored_bits: int = 32) -> str:
     """Write one shard under a new name and return its path. ``records`` has one line per field.
 
-    With 32 stored bits, about one lookup in 200 million finds another hash's record; with 64, none
+    With 32 stored bits, about one lookup in a billion finds another hash's record; with 64, none
     does. Each attempt of a task writes its own file, so a retry never disturbs a file in use.
     """
     order = np.argsort(hashes)
     hashes = hashes[order]
     directory_bits = max(1, (len(hashes) // 6).bit_length())
-    directory = np.searchsorted(hashes >> (64 - directory_bits), np.arange(2**directory_bits, dtype=np.uint64))
-    longest_stretch = np.diff(directory, append=len(hashes)).max()
+    stretches = np.bincount((hashes >> (64 - directory_bits)).view(np.int64), minlength=2**directory_bits)
 
     signatures = np.zeros(len(hashes), dtype=np.uint64)
     for values in records:
         signatures = mix(signatures + values.view(np.uint64))
-    _, examples, codes = np.unique(signatures, return_index=True, return_inverse=True)
+    codes = pa.array(signatures).dictionary_encode().indices.to_numpy()
+    examples = np.empty(codes.max() + 1, dtype=np.int64)
+    examples[codes] = np.arange(len(codes))
+    # Record 0 is all zeros and answers for absent hashes. A spare entry lets a search step past the end.
     arrays = {
-        "directory": _narrowed(directory),
-        "tails": np.pad(hashes.astype(f"uint{stored_bits}"), (0, longest_stretch), mode="edge"),
-        "codes": _narrowed(codes[order]),
-        "records": _narrowed(records[:, examples].T.ravel()),
+        "directory": _narrowed(offsets_of(stretches)),
+        "tails": np.pad(hashes.astype(f"uint{stored_bits}"), (0, 1)),
+        "codes": _narrowed(np.pad(codes[order] + 1, (0, 1))),
+        "records": _narrowed(np.pad(records[:, examples], ((0, 0), (1, 0))).ravel()),
     }
     table = pa.table({name: list_array(values, np.array([len(values)])) for name, values in arrays.items()})
 
@@ -70,18 +72,19 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The record of each hash, or zeros, as a matrix with one line per field."""
-        found = np.zeros((len(hashes), self.fields), dtype=np.int64)
         shards = shard_of(hashes, self.shards)
         order = np.argsort(shards, kind="stable")
-        for start, size in zip(*runs_of(shards[order])):
-            asked = order[start : start + size]
-            shard = int(shards[asked[0]])
+        shards, hashes = shards[order], hashes[order]
+        found = np.zeros((self.fields, len(hashes)), dtype=np.int64)
+        for start, size in zip(*runs_of(shards)):
+            shard, asked = int(shards[start]), slice(start, start + size)
             if shard in self.paths:
                 if shard not in self._mapped:
                     self._mapped[shard] = _MappedShard(self.paths[shard], self.fields)
-                present, records = self._mapped[shard].look_up(hashes[asked])
-                found[asked[present]] = records
-        return found.T
+                found[:, asked] = self._mapped[shard].look_up(hashes[asked])
+        for values in found:
+            values[order] = values.copy()
+        return found
 
 
 class _MappedShard:
@@ -89,18 +92,19 @@ class _MappedShard:
 
     def __init__(self, path: str, fields: int):
         batch = pa.ipc.open_file(_memory_map(path)).get_batch(0)
-        self.directory, tails, self.codes, records = (column.values.to_numpy() for column in batch.columns)
-        self.stretches = np.lib.stride_tricks.sliding_window_view(tails, len(tails) - len(self.codes))
-        self.records = records.reshape(-1, fields)
+        self.directory, self.tails, self.codes, records = (column.values.to_numpy() for column in batch.columns)
+        self.records = records.reshape(fields, -1)
         self.shift = 65 - len(self.directory).bit_length()
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are present, and the records of those."""
-        starts = self.directory[(hashes >> self.shift).view(np.int64)].astype(np.int64)
-        matches = self.stretches[starts] == hashes.astype(self.stretches.dtype)[:, None]
-        places = matches.argmax(axis=1)
-        present = matches[:, 0] | (places > 0)
-        return present, self.records.take(self.codes[(starts + places)[present]], axis=0)
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Step through each hash's stretch, about four entries long, until it is found or the stretch ends."""
+        stretches, wanted = (hashes >> self.shift).view(np.int64), hashes.astype(self.tails.dtype)
+        places, ends = self.directory.take(stretches).astype(np.int64), self.directory.take(stretches + 1)
+        searching = np.flatnonzero((places < ends) & (self.tails.take(places) != wanted))
+        while len(searching):
+            places[searching] = at = places[searching] + 1
+            searching = searching.compress((at < ends[searching]) & (self.tails.take(at) != wanted[searching]))
+        return self.records.take(self.codes.take(places) * (places < ends), axis=1)
 
 
 def _memory_map(path: str) -> pa.Buffer:
