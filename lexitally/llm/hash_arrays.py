@@ -108,12 +108,13 @@ class _MappedShard:
 
 
 def _memory_map(path: str) -> pa.Buffer:
-    """Map a mounted file in place. A remote one is mapped through a nameless private copy, which any worker can redo."""
+    """Map a mounted file in place, and a remote one through a nameless private copy that any worker can redo."""
     system, location = _resolve(path)
     if isinstance(system, fs.LocalFileSystem):
         with pa.memory_map(location) as mapped:
             return mapped.read_buffer()
-    with system.open_input_stream(location) as source, tempfile.TemporaryFile(dir=SparkFiles.getRootDirectory()) as copy:
+    own_folder = SparkFiles.getRootDirectory()
+    with system.open_input_stream(location) as source, tempfile.TemporaryFile(dir=own_folder) as copy:
         shutil.copyfileobj(source, copy)
         copy.flush()
         return pa.py_buffer(np.memmap(copy, mode="r"))

@@ -50,7 +50,13 @@ _ORDER_ARROW_SCHEMA = pa.schema(
         "count_of_counts": pa.list_(pa.int64()),
     }
 )
-_SCORE_FIELDS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
+_SCORE_FIELDS = {
+    "n_tokens": "long",
+    "n_known": "long",
+    "base_score": "double",
+    "score": "double",
+    "perplexity": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -128,7 +134,8 @@ def train_language_model(
     filesystem.require_new(spark, folder)
     texts = docs.select(F.col(text_col).alias("text"))
 
-    words = write_table(texts.mapInArrow(_count_tokens, "hash long, cnt long").groupBy("hash").agg(F.sum("cnt").alias("cnt")))
+    partial_counts = texts.mapInArrow(_count_tokens, "hash long, cnt long")
+    words = write_table(partial_counts.groupBy("hash").agg(F.sum("cnt").alias("cnt")))
     size, tokens = words.agg(F.count("*"), F.coalesce(F.sum("cnt"), F.lit(0))).first()
     vocabulary = _write_vocabulary(words, size // shard_tokens + 1, f"{folder}/words")
 
@@ -148,7 +155,8 @@ def load_language_model(spark: SparkSession, folder: str) -> KneserNeyModel:
     """The model that ``train_language_model`` wrote into ``folder``."""
 
     def arrays(saved: dict) -> HashArrays:
-        return HashArrays(saved["shards"], saved["fields"], {int(shard): path for shard, path in saved["paths"].items()})
+        paths = {int(shard): path for shard, path in saved["paths"].items()}
+        return HashArrays(saved["shards"], saved["fields"], paths)
 
     saved = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
     tables = [NgramTable(**table | {"arrays": arrays(table["arrays"])}) for table in saved["tables"]]
@@ -160,6 +168,7 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, *, text_col: str =
 
     Also added are ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``, the log10
     probability under an add-one unigram model, for comparison. A null or empty text is one end token.
+    Every row is scored, however long its text. Other columns pass through, unless they have one of these names.
     """
     result_type = ", ".join(map(" ".join, _SCORE_FIELDS.items()))
     scores = apply_model(model, KneserNeyModel.score, result_type, text_col, slice_bytes=_LOOKUP_SLICE_BYTES)
@@ -217,7 +226,9 @@ def _count_longest(texts: DataFrame, vocabulary: HashArrays, order: int, shards:
     return texts.mapInArrow(count, BLOCK_SCHEMA)
 
 
-def _write_order(blocks: DataFrame, length: int, is_top: bool, shards: int, folder: str) -> tuple[NgramTable, DataFrame]:
+def _write_order(
+    blocks: DataFrame, length: int, is_top: bool, shards: int, folder: str
+) -> tuple[NgramTable, DataFrame]:
     """Sum and store the n-grams of one length. Returns their table and the blocks for the next shorter length."""
     shorter = _sharding(length - 1, shards)
 

@@ -80,7 +80,8 @@ def sample_pieces(
 
     A greater ``alpha`` stays closer to the likeliest segmentation. Change ``seed`` for each epoch.
     As in SentencePiece, a space is put before the text. A null text gives null and an empty one no
-    pieces. A null key is a key like any other, and repeated rows get equal pieces.
+    pieces. A null key is a key like any other, and repeated rows get equal pieces. Long texts are
+    encoded whole. Other columns pass through, except one named ``piece_ids``.
     """
     sampler = _Sampler(model, alpha)
     row_seed = F.xxhash64(F.lit(seed), key_col)

@@ -78,7 +78,11 @@ def train_quality_classifier(
 
 
 def score_quality(docs: DataFrame, model: SubwordClassifier, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the chance that the whole text is good. A null or blank text is scored by its end mark alone."""
+    """Add ``score``, the chance that the whole text is good.
+
+    A null or blank text is scored by its end mark alone. Every row is scored, whatever its id or length,
+    and equal texts get equal scores. Other columns pass through, except one named ``score``.
+    """
     return docs.withColumn("score", _score(docs, model, text_col))
 
 
