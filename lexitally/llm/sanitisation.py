@@ -19,10 +19,13 @@ from lexitally.llm.expressions import let, or_empty
 from lexitally.llm.frames import is_small, write_table
 from lexitally.llm.identifiers import DETECTORS, Detector, find_matches, replace_spans
 from lexitally.operators.joins import join_lookup
+from lexitally.session import shuffle_partitions
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
+# A document with more entities than this is paired with its terms in several pieces, spread over tasks.
+ENTITIES_PER_PIECE = 64
 
 
 def keep_first_three(term: Column) -> Column:
@@ -37,11 +40,9 @@ class Policy:
     detectors: Sequence[Detector] = DETECTORS
     # A term is unsafe if it discloses this share of an entity's information, or more.
     max_disclosure: float = 0.9
-    # It must stand near the entity in this many different texts. One protects most, since a name that
+    # It must occur with the entity in this many different texts. One protects most, since a name that
     # occurs only once, beside an address, singles that address out. More spare rare but harmless words.
     min_texts: int = 1
-    # Near means among this many terms before or after.
-    context_terms: int = 10
     # Maps a lower-cased term to its general form.
     generalise: Callable[[Column], Column] = keep_first_three
 
@@ -51,7 +52,10 @@ def term_disclosures(
 ) -> DataFrame:
     """``entity, term, disclosure`` for all terms and general forms with enough evidence. Entities are hashed."""
     rows = _keyed(docs, id_col, text_col)
-    return _disclosures(rows, *_contexts(rows, policy), policy)
+    total = rows.count()
+    mentions = _mentions(rows, policy)
+    entities = _entities(mentions, policy).withColumn("max_with_term", F.lit(total))
+    return _disclosures(_pairs(rows, mentions, entities, policy), total, policy)
 
 
 def sanitise(
@@ -84,11 +88,7 @@ def mask_texts(
 def _with_spans(docs: DataFrame, policy: Policy, id_col: str, text_col: str) -> DataFrame:
     """``row, text, spans``, where ``row`` holds all columns of the input."""
     rows = _keyed(docs, id_col, text_col)
-    mentions, contexts = _contexts(rows, policy)
-    disclosures = _disclosures(rows, mentions, contexts, policy)
-    unsafe = write_table(disclosures.where(F.col("disclosure") >= policy.max_disclosure).drop("disclosure"))
-    exposed = join_lookup(contexts, unsafe, ["entity", "term"], "left_semi")
-    by_row = write_table(exposed.groupBy("key").agg(F.collect_set("term").alias("unsafe")))
+    by_row = _unsafe_terms(rows, policy)
 
     def identifier_span(detector: Detector, match: Column) -> Column:
         return _span(detector.kind, match, F.lit(f"[{detector.kind.upper()}]"))
@@ -110,35 +110,85 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(id_col, text_col), text_col, F.struct("*")).toDF("key", "text", "row")
 
 
-def _contexts(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """A row per mention of an entity, and a row per document, entity and term that stands near it."""
+def _unsafe_terms(rows: DataFrame, policy: Policy) -> DataFrame:
+    """``key, unsafe``: the terms that disclose any entity of a document.
+
+    Two shortcuts spare pairs and change no result. A term shares at most ``with_entity`` documents with
+    an entity, which limits how common it can be and still reach the threshold. And entities that occur
+    in the very same documents, such as those of one address book, are disclosed alike and count as one.
+    """
+    total = rows.count()
+    mentions = _mentions(rows, policy)
+    merged = _entities(mentions, policy).select("document", F.col("document_set").alias("entity"), "with_entity")
+    limit = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - policy.max_disclosure)
+    # The margin keeps a term exactly on the threshold from being lost to rounding.
+    entities = merged.distinct().withColumn("max_with_term", limit * (1 + 1e-9))
+    pairs = write_table(_pairs(rows, mentions, entities, policy))
+    disclosures = _disclosures(pairs, total, policy)
+    unsafe = write_table(disclosures.where(F.col("disclosure") >= policy.max_disclosure).drop("disclosure"))
+    exposed = join_lookup(pairs, unsafe, ["entity", "term"], "left_semi")
+    return write_table(exposed.groupBy("key").agg(F.collect_set("term").alias("unsafe")))
+
+
+def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
+    """A row per document with an identifier, holding its distinct ``entities`` and all its distinct ``terms``."""
 
-    def mention(detector: Detector, match: Column) -> Column:
-        before, after = F.reverse(_terms(match["before"])), _terms(match["after"])
-        near = F.concat(F.slice(before, 1, policy.context_terms), F.slice(after, 1, policy.context_terms))
-        entity = F.xxhash64(F.lit(detector.kind), detector.canonical(match["value"]))
-        return F.struct(entity.alias("entity"), near.alias("terms"))
+    def entity(detector: Detector, match: Column) -> Column:
+        return F.xxhash64(F.lit(detector.kind), detector.canonical(match["value"]))
+
+    def mention(entities: Column) -> Column:
+        terms = _with_general_forms(_terms(_without_identifiers(F.col("text"), policy)), policy)
+        return F.when(F.size(entities) > 0, F.array(F.struct(entities.alias("entities"), terms.alias("terms"))))
 
     numbered = rows.withColumns({"document": F.monotonically_increasing_id(), "content": F.xxhash64("text")})
-    found = F.inline(_for_each_identifier(F.col("text"), policy, mention))
-    mentions = write_table(numbered.select("key", "document", "content", found))
-    contexts = mentions.withColumn("term", F.explode(_with_general_forms(F.col("terms"), policy))).drop("terms")
-    return mentions, write_table(contexts.distinct())
+    found = let(F.array_distinct(_for_each_identifier(F.col("text"), policy, entity)), mention)
+    return write_table(numbered.select("key", "document", "content", F.inline(found)))
 
 
-def _disclosures(rows: DataFrame, mentions: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    per_text = contexts.groupBy("entity", "term", "content").count()
-    pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
-    pairs = write_table(pairs.where(F.col("texts") >= policy.min_texts))
+def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """``entity, document``, with the number of the entity's documents and a hash of their set."""
+    held = mentions.select("document", F.explode("entities").alias("entity"))
+    document_set = F.bit_xor(F.xxhash64("document")).alias("document_set")
+    counts = held.groupBy("entity").agg(F.count("*").alias("with_entity"), document_set)
+    return join_lookup(held, write_table(counts.where(F.col("with_entity") >= policy.min_texts)), ["entity"])
 
-    entities = mentions.select("entity", "document").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    occurrences = rows.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
-    terms = write_table(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
-    counted = join_lookup(write_table(join_lookup(pairs, terms, ["term"])), entities, ["entity"])
 
-    information = F.log(rows.count() / F.col("with_entity"))
+def _pairs(rows: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """A row per document, entity and term anywhere in it that is in at most ``max_with_term`` documents."""
+    occurrences = rows.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
+    counts = write_table(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
+
+    entities = write_table(entities)
+    pieces = F.ceil(F.count("*") / ENTITIES_PER_PIECE).alias("pieces")
+    extents = write_table(entities.groupBy("document").agg(pieces, F.max("max_with_term").alias("commonest")))
+    terms = join_lookup(mentions, extents, ["document"]).withColumn("term", F.explode("terms"))
+    terms = join_lookup(terms.drop("entities", "terms"), counts, ["term"])
+    terms = terms.where(F.col("with_term").between(policy.min_texts, F.col("commonest")))
+
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    copied = terms.select("key", "document", "content", "term", "with_term", every_piece)
+    split = join_lookup(entities, extents, ["document"]).withColumn("piece", F.pmod("entity", "pieces"))
+    # The inputs are small beside their product, so a broadcast or merged partitions would undo the split.
+    tasks, on = shuffle_partitions(rows.sparkSession), ["document", "piece"]
+    paired = copied.repartition(tasks, *on).join(split.repartition(tasks, *on).hint("merge"), on)
+    possible = paired.where(F.col("with_term") <= F.col("max_with_term"))
+    return possible.select("key", "document", "content", "entity", "term", "with_entity", "with_term")
+
+
+def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    pair = "entity", "term", "with_entity", "with_term"
+    per_text = pairs.groupBy(*pair, "content").count()
+    counted = per_text.groupBy(*pair).agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
+    evident = counted.where(F.col("texts") >= policy.min_texts)
+
+    information = F.log(total / F.col("with_entity"))
     undisclosed = F.log(F.greatest("with_term", "together") / F.col("together"))
-    return counted.select("entity", "term", (1 - F.try_divide(undisclosed, information)).alias("disclosure"))
+    return evident.select("entity", "term", (1 - F.try_divide(undisclosed, information)).alias("disclosure"))
+
+
+def _without_identifiers(text: Column, policy: Policy) -> Column:
+    blanks = _for_each_identifier(text, policy, lambda detector, match: _span(detector.kind, match, F.lit(" ")))
+    return let(blanks, lambda spans: replace_spans(text, spans))
 
 
 def _terms(text: Column) -> Column:

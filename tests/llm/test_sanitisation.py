@@ -105,6 +105,16 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert disclosure["writes"] == pytest.approx(math.log((3 / 96) / (3 / 100)) / -math.log(3 / 100))
 
 
+@pytest.mark.parametrize("near", [0, 4])
+def test_a_name_is_masked_however_far_it_stands_from_its_address(spark, near):
+    gaps = [" "] * near + [" ba" * 40 + " "] * (10 - near)
+    texts = [f"Zyxwood{gap}ann@mail.example" for gap in gaps] + ["ba de"] * 90
+
+    masked = [text for _, text in rows_of(mask_texts(documents(spark, texts)))]
+
+    assert masked == [f"[REDACTED]{gap}[EMAIL]" for gap in gaps] + texts[10:]
+
+
 @pytest.mark.parametrize("ids", [[], [None, 1, 1, 1]])
 def test_every_row_stays_whatever_its_id(spark, ids):
     docs = frame(spark, [(key, f"all of {n} see a@b.example") for n, key in enumerate(ids)] * 2, SCHEMA)
