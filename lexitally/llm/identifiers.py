@@ -33,7 +33,7 @@ class Detector:
 
 
 def find_matches(text: Column, pattern: str) -> Column:
-    """All matches, as ``start, end, value`` and the text ``before`` and ``after``, as far as the next match."""
+    """All matches, as ``start, end, value``."""
 
     def locate(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
@@ -44,8 +44,6 @@ def find_matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
                 values[index].alias("value"),
-                gaps[index].alias("before"),
-                gaps[index + 1].alias("after"),
             ),
         )
 

@@ -137,7 +137,7 @@ def _mentions(rows: DataFrame, policy: Policy) -> DataFrame:
         return F.xxhash64(F.lit(detector.kind), detector.canonical(match["value"]))
 
     def mention(entities: Column) -> Column:
-        terms = _with_general_forms(_terms(_without_identifiers(F.col("text"), policy)), policy)
+        terms = _open_terms(F.col("text"), policy)
         return F.when(F.size(entities) > 0, F.array(F.struct(entities.alias("entities"), terms.alias("terms"))))
 
     numbered = rows.withColumns({"document": F.monotonically_increasing_id(), "content": F.xxhash64("text")})
@@ -155,7 +155,7 @@ def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
 
 def _pairs(rows: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
     """A row per document, entity and term anywhere in it that is in at most ``max_with_term`` documents."""
-    occurrences = rows.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
+    occurrences = rows.select(F.explode(_open_terms(F.col("text"), policy)).alias("term"))
     counts = write_table(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
 
     entities = write_table(entities)
@@ -182,13 +182,14 @@ def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
     evident = counted.where(F.col("texts") >= policy.min_texts)
 
     information = F.log(total / F.col("with_entity"))
-    undisclosed = F.log(F.greatest("with_term", "together") / F.col("together"))
+    undisclosed = F.log(F.col("with_term") / F.col("together"))
     return evident.select("entity", "term", (1 - F.try_divide(undisclosed, information)).alias("disclosure"))
 
 
-def _without_identifiers(text: Column, policy: Policy) -> Column:
+def _open_terms(text: Column, policy: Policy) -> Column:
+    """The distinct terms that can still be read once the valid identifiers are masked, and their general forms."""
     blanks = _for_each_identifier(text, policy, lambda detector, match: _span(detector.kind, match, F.lit(" ")))
-    return let(blanks, lambda spans: replace_spans(text, spans))
+    return _with_general_forms(_terms(let(blanks, lambda spans: replace_spans(text, spans))), policy)
 
 
 def _terms(text: Column) -> Column:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.llm import frames
+from lexitally.llm import frames, sanitisation
 from lexitally.llm.identifiers import replace_spans
 from lexitally.llm.sanitisation import Policy, mask_texts, sanitise, term_disclosures
 from tests.helpers import frame, rows_of
@@ -115,6 +115,37 @@ def test_a_name_is_masked_however_far_it_stands_from_its_address(spark, near):
     assert masked == [f"[REDACTED]{gap}[EMAIL]" for gap in gaps] + texts[10:]
 
 
+def test_only_valid_identifiers_are_left_out_of_the_terms(spark):
+    # The card, the names and the address are made up for the test.
+    texts = ["4111 1111 1111 1111, exp 12/27, holder Zyxwood, 90210", "Quillby quillby@mail.example"]
+    texts += ["quillby@mail.example"] * 8 + ["exp 12/27, holder 90299"] * 90
+
+    masked = [text for _, text in rows_of(mask_texts(documents(spark, texts)))]
+
+    assert masked[:2] == ["[CARD], exp 12/27, holder [REDACTED], 902*", "[REDACTED] [EMAIL]"]
+    assert masked[2:] == ["[EMAIL]"] * 8 + texts[10:]
+
+
+def test_masked_terms_are_those_of_counting_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(sanitisation, "ENTITIES_PER_PIECE", 2)
+    chance = random.Random(3)
+    words = [[*prose(chance, 30).split(), str(chance.randrange(100, 200))] for _ in range(150)]
+    held = [{f"u{chance.randrange(90)}@mail.example" for _ in range(chance.choice([0, 0, 0, 1, 7]))} for _ in words]
+    held[0] |= {f"only{number}@mail.example" for number in range(5)}
+    texts = [" ".join([*own, *sorted(addresses)]) for own, addresses in zip(words, held)]
+
+    def disclosure(word, address):
+        with_word = [address in addresses for own, addresses in zip(words, held) if word in own]
+        information = math.log(len(texts) / sum(address in addresses for addresses in held))
+        return 1 - math.log(len(with_word) / sum(with_word)) / information
+
+    result = rows_of(sanitise(documents(spark, texts), Policy(max_disclosure=0.7)).select("doc_id", "spans"))
+
+    for text, own, addresses, (_, spans) in zip(texts, words, held, result, strict=True):
+        expected = [word for word in own if any(disclosure(word, address) >= 0.7 for address in addresses)]
+        assert [text[span["start"] : span["end"]] for span in spans if span["kind"] == "term"] == expected
+
+
 @pytest.mark.parametrize("ids", [[], [None, 1, 1, 1]])
 def test_every_row_stays_whatever_its_id(spark, ids):
     docs = frame(spark, [(key, f"all of {n} see a@b.example") for n, key in enumerate(ids)] * 2, SCHEMA)
