@@ -26,6 +26,17 @@ def sample_texts(texts: DataFrame, max_rows: int, labels: DataFrame | None = Non
     lot = F.pmod(F.xxhash64("id"), F.lit(_LOTS))
     # A generous cut by lot comes first, so that the exact one never gathers much more than it keeps.
     share = min(1.0, (2 * max_rows + 100) / max(1, eligible.count()))
-    drawn = eligible.where(lot < share * _LOTS).orderBy(lot, "id").limit(max_rows)
+    return _with_texts(eligible.where(lot < share * _LOTS).orderBy(lot, "id").limit(max_rows), texts)
+
+
+def sample_by_chance(texts: DataFrame, max_rows: int, chances: DataFrame) -> DataFrame:
+    """Like ``sample_texts``, for one row ``id, chance`` per id. The chances add up to at most ``max_rows``."""
+    lot = F.pmod(F.xxhash64("id"), F.lit(_LOTS)) / _LOTS
+    turn = F.when(F.col("chance") >= 1, 0.0).otherwise(lot / F.col("chance"))
+    drawn = chances.where(turn * max_rows < 2 * max_rows + 100).orderBy(turn, "id").limit(max_rows)
+    return _with_texts(write_table(drawn.select("id")), texts)
+
+
+def _with_texts(drawn: DataFrame, texts: DataFrame) -> DataFrame:
     text = F.coalesce(F.max("text"), F.lit("")).alias("text")
     return texts.join(F.broadcast(drawn), "id").groupBy(*drawn.columns).agg(text)

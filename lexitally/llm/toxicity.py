@@ -2,7 +2,7 @@
 
 Lexicon and pattern voters look at every document. A generative label model learns from the votes on
 the whole corpus how accurate and how correlated the voters are, and turns votes into probabilities.
-A logistic regression over terms is then trained on those, and scores the texts by itself.
+A logistic regression over terms and votes is then trained on those, and scores the texts.
 
 Hand labels are optional. They add lexicons mined for the corpus's own languages, and they anchor the
 label model. The regression never sees them.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import list_array, mix
-from lexitally.llm.examples import agreed_labels, sample_texts
+from lexitally.llm.examples import agreed_labels, sample_by_chance, sample_texts
 from lexitally.llm.frames import apply_model, spread_if_small, write_table
 from lexitally.llm.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
 from lexitally.llm.lexicons import TermIndex, mine_terms, term_array
@@ -30,16 +30,17 @@ _MIN_HASHES, _SHINGLE_WIDTH = 4, 5
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A weight for each term that a text may contain, and a bias."""
+    """A weight for each term that a text may contain, then one for each voter, and a bias."""
 
     terms: pa.Array
+    voters: Voters
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
-        rows, terms = TermIndex(texts).find(self.terms)
-        return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[terms], len(texts))))
+        rows, features = _features(self.terms, self.voters, texts)
+        return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[features], len(texts))))
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def train_toxicity_model(
 
     ``max_examples`` bounds both the hand-labelled documents that lexicons are mined from and the
     model-labelled ones that the regression is fitted on; ``max_terms`` bounds the terms of each.
+    The latter are stratified by posterior and voter, so that rare kinds of abuse are among them.
     Null and contradictory labels are ignored. Without rows or votes, every text gets a low score.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -75,15 +77,18 @@ def train_toxicity_model(
         examples = _without_near_copies(sample_texts(texts, max_examples, labels))
         lexicons = {**lexicons, **deal_into_lexicons(mine_terms(examples, max_terms))}
     voters = Voters(lexicons, patterns)
-    label_model = _fit_to_corpus(texts, labels, voters)
+    votes = write_table(texts.select("id", apply_model(voters, Voters.vote, "long", "text").alias("votes")))
+    label_model = _fit_to_corpus(votes, labels, voters)
 
     def posterior(models: tuple[Voters, LabelModel], batch: pa.Array) -> pa.Array:
         return pa.array(models[1].posterior(models[0].vote(batch).to_numpy()))
 
     soft_label = apply_model((voters, label_model), posterior, "double", "text")
-    unlabelled = _without_near_copies(sample_texts(texts, max_examples))
+    chances = _stratified_chances(votes, label_model, max_examples)
+    unlabelled = _without_near_copies(sample_by_chance(texts, max_examples, chances))
     taught = spread_if_small(write_table(unlabelled.withColumn("label", soft_label)))
-    return ToxicityModel(_fit_classifier(taught, term_array(mine_terms(taught, max_terms))), voters, label_model)
+    classifier = _fit_classifier(taught, term_array(mine_terms(taught, max_terms)), voters)
+    return ToxicityModel(classifier, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -116,33 +121,77 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(originals), "id", "left_semi")
 
 
-def _fit_to_corpus(texts: DataFrame, labels: DataFrame | None, voters: Voters) -> LabelModel:
-    votes = texts.select("id", apply_model(voters, Voters.vote, "long", "text").alias("votes"))
+def _fit_to_corpus(votes: DataFrame, labels: DataFrame | None, voters: Voters) -> LabelModel:
     labelled = votes.withColumn("label", F.lit(UNLABELLED)) if labels is None else votes.join(labels, "id", "left")
     histogram = labelled.fillna({"label": UNLABELLED}).groupBy("votes", "label").count().toArrow()
     ordered = histogram.sort_by([("votes", "ascending"), ("label", "ascending")])
     return fit_label_model(*(column.to_numpy() for column in ordered.columns), len(voters.names))
 
 
-def _fit_classifier(examples: DataFrame, terms: pa.Array, steps: int = 400, penalty: float = 0.03) -> LinearClassifier:
-    """Ridge logistic regression on soft labels, by AdaGrad. Only the indices of each example's terms are collected."""
+def _stratified_chances(votes: DataFrame, label_model: LabelModel, max_rows: int) -> DataFrame:
+    """``id, chance``. Likely toxic and likely clean texts share the sample, and within each the voters do.
 
-    def term_lists(known: pa.Array, batch: pa.Array) -> pa.Array:
-        rows, found = TermIndex(batch).find(known)
+    A text belongs to the rarest voter that fires on it. Texts without votes are a stratum of their own.
+    """
+    votes = write_table(votes.dropna(subset="id").groupBy("id").agg(F.max("votes").alias("votes")))
+    histogram = votes.groupBy("votes").count().toArrow()
+    patterns, counts = (column.to_numpy() for column in histogram.columns)
+    fired = _fired(patterns, len(label_model.parents))
+    rarest = np.where(patterns > 0, np.where(fired, counts @ fired, np.inf).argmin(axis=1) + 1, 0)
+    sides = (label_model.posterior(patterns) >= 0.5).astype(int)
+
+    chances = np.zeros(len(patterns))
+    for side, places in enumerate(_fair_shares(np.bincount(sides, counts), max_rows)):
+        strata = rarest[sides == side]
+        sizes = np.bincount(strata, counts[sides == side])
+        chances[sides == side] = _fair_shares(sizes, places)[strata] / sizes[strata]
+    table = votes.sparkSession.createDataFrame(pa.table({"votes": patterns, "chance": chances}))
+    return votes.join(F.broadcast(table), "votes").select("id", "chance")
+
+
+def _fair_shares(sizes: np.ndarray, places: float) -> np.ndarray:
+    """Equal shares of ``places``. What a small stratum cannot fill goes to the larger ones."""
+    shares = np.zeros(len(sizes))
+    for served, stratum in enumerate(np.argsort(sizes)):
+        shares[stratum] = min(sizes[stratum], (places - shares.sum()) / (len(sizes) - served))
+    return shares
+
+
+def _fired(patterns: np.ndarray, voters: int) -> np.ndarray:
+    return patterns[:, None] >> np.arange(voters) & 1
+
+
+def _features(terms: pa.Array, voters: Voters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a term in it or a voter that fires on it, by text. Voters are numbered after terms."""
+    index = TermIndex(texts)
+    holders, found = index.find(terms)
+    marked, fired = np.nonzero(_fired(voters.vote(texts, index).to_numpy(), len(voters.names)))
+    rows, features = np.concatenate([holders, marked]), np.concatenate([found, len(terms) + fired])
+    order = np.argsort(rows, kind="stable")
+    return rows[order], features[order]
+
+
+def _fit_classifier(
+    examples: DataFrame, terms: pa.Array, voters: Voters, steps: int = 400, penalty: float = 0.03
+) -> LinearClassifier:
+    """Ridge logistic regression on soft labels, by AdaGrad. Only each example's feature indices are collected."""
+
+    def feature_lists(known: tuple[pa.Array, Voters], batch: pa.Array) -> pa.Array:
+        rows, found = _features(*known, batch)
         return list_array(found.astype(np.int32), np.bincount(rows, minlength=len(batch)))
 
-    found = apply_model(terms, term_lists, "array<int>", "text")
-    table = examples.select("id", "label", found.alias("terms")).toArrow().sort_by("id")
-    lists, labels = table["terms"].combine_chunks(), table["label"].to_numpy()
+    found = apply_model((terms, voters), feature_lists, "array<int>", "text")
+    table = examples.select("id", "label", found.alias("features")).toArrow().sort_by("id")
+    lists, labels = table["features"].combine_chunks(), table["label"].to_numpy()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
 
     # The last parameter is the bias. It starts at, and is drawn towards, "probably clean".
-    prior = np.append(np.zeros(len(terms)), -3.0)
+    prior = np.append(np.zeros(len(terms) + len(voters.names)), -3.0)
     parameters, squares = prior.copy(), np.full(len(prior), 1.0)
     for _ in range(steps):
         errors = sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(labels))) - labels
-        gradient = np.append(np.bincount(columns, errors[rows], len(terms)), errors.sum())
+        gradient = np.append(np.bincount(columns, errors[rows], len(prior) - 1), errors.sum())
         gradient += penalty * (parameters - prior)
         squares += gradient**2
         parameters -= gradient / np.sqrt(squares)
-    return LinearClassifier(terms, parameters[:-1], float(parameters[-1]))
+    return LinearClassifier(terms, voters, parameters[:-1], float(parameters[-1]))

@@ -43,9 +43,9 @@ class Voters:
         self._terms, self._bits = term_array(list(bits)), np.array(list(bits.values()), dtype=np.int64)
         self._lexicon_count, self._patterns = len(lexicons), list(patterns.values())
 
-    def vote(self, texts: pa.Array) -> pa.Array:
-        """The votes on each text. Null counts as empty."""
-        rows, terms = TermIndex(texts).find(self._terms)
+    def vote(self, texts: pa.Array, index: TermIndex | None = None) -> pa.Array:
+        """The votes on each text. Null counts as empty. Pass the texts' ``index`` if there is one already."""
+        rows, terms = (index or TermIndex(texts)).find(self._terms)
         votes = np.zeros(len(texts), dtype=np.int64)
         np.bitwise_or.at(votes, rows, self._bits[terms])
         hits = np.bincount(rows, minlength=len(texts))

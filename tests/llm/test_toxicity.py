@@ -76,6 +76,17 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_abuse(spark):
     assert innocent < 0.5 < abusive
 
 
+def test_abuse_too_rare_for_a_uniform_sample_is_found(spark):
+    texts, _ = abusive_corpus(ENGLISH, 3000)
+    rare = "bastard, shut up and drop dead, f**k"
+    texts += [f"{prose(random.Random(seed), 50)} {rare}" for seed in (5, 6, 7)]
+
+    model = train_toxicity_model(documents(spark, texts), max_examples=200)
+
+    empty, abusive = model.classifier.score(pa.array(["", rare])).to_pylist()
+    assert empty < 0.5 < abusive
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, "")]])
 def test_without_evidence_every_score_is_low(spark, rows):
     docs, labels = frame(spark, rows, SCHEMA), frame(spark, [(1, None, None), (None, 1, 1)], LABEL_SCHEMA)
