@@ -24,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
 }
 
+# Compressed text swells some fiftyfold into the words, pairs or phrases that a task counts or sorts.
+SMALL_TASK_BYTES = 8 * 2**20
+INPUT_BYTES_PER_PARTITION = 8 * 2**20
+MAX_PARTITIONS = 100_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, and the recommended value for what nobody has set."""
@@ -63,6 +68,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if ``rows`` comes from tables too large for them."""
+    wanted = min(_input_bytes(rows) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    return max(shuffle_partitions(rows.sparkSession), wanted)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, give a larger input of ``rows`` more tasks instead of larger ones.
+
+    Only jobs that run inside the block are affected. A session whose tasks are smaller still keeps them.
+    """
+    spark = rows.sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(min(conf.filesMaxPartitionBytes(), SMALL_TASK_BYTES)),
+        "spark.sql.shuffle.partitions": str(partitions_for(rows)),
+    }
+    with temporary_settings(spark, settings | unset_among(spark, {merged_size: str(2 * SMALL_TASK_BYTES)})):
+        yield
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the optimizer knows to have no rows, so that it drops out of unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
@@ -77,3 +105,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` reads, as far as it is known. Runs no job."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
