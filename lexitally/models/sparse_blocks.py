@@ -1,13 +1,14 @@
 """A sparse matrix of any size as a table of bounded blocks, and passes over it with a vector per column.
 
-Rows and columns are known by 64-bit keys. Vectors live in tables of ``key, vector`` and are joined
-to the blocks that use them, once per block, so nothing of the size of a vocabulary is ever
-broadcast or collected.
+Rows and columns are known by 64-bit keys. Vectors live in tables and are sent to the blocks that use
+them, once per block, so the vectors of a vocabulary are never broadcast or collected. The blocks
+keep their partitions, so a pass shuffles vectors alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Literal
+from functools import cached_property
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,68 +17,143 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import join_lookup
-from lexitally.sources.scratch import materialize
+from lexitally.session import temporary_settings
+from lexitally.sources.scratch import checkpoint, materialize
 
-CELLS_PER_BLOCK = 1_000_000
+CELLS_PER_BLOCK = 6_000_000
 # A longer row is dealt, by column, into pieces of about this length, which may lie in different blocks.
 CELLS_PER_PIECE = 100_000
+# More vectors than this are stored and shuffled in single precision. Sums are always taken in double.
+MAX_DOUBLE_VECTORS = 100_000
 
 _BLOCK_SCHEMA = (
-    "block long, rows array<long>, columns array<long>, "
-    "cell_rows array<int>, cell_columns array<int>, weights array<float>"
+    "block int, rows array<long>, columns array<long>, totals array<long>, "
+    "lengths array<int>, cell_columns array<int>, counts array<float>"
 )
 
 
+class BlockMatrix(NamedTuple):
+    """``blocks`` has a row and a partition per block. ``columns`` has ``key, total`` and ``users``, its blocks."""
+
+    blocks: DataFrame
+    columns: DataFrame
+    partitions: int
+    vector_type: str
+
+
 @dataclass(frozen=True)
 class Block:
-    """The cells of one block, with rows and columns numbered from 0. Matrices of vectors have a line per dimension."""
+    """The cells of one block, row by row, with rows and columns numbered from 0.
+
+    ``lengths`` has an entry per row, ``columns`` and ``counts`` per cell, and ``totals`` per column.
+    Matrices of vectors have a line per dimension.
+    """
 
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The row of each cell."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
     def row_sums(self, column_vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each row, the weighted sum of the vectors of its columns."""
-        return np.stack([np.bincount(self.rows, line[self.columns] * weights) for line in column_vectors])
+        size = len(self.lengths)
+        return np.stack([np.bincount(self.rows, line[self.columns] * weights, size) for line in column_vectors])
 
     def column_sums(self, row_vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each column, the weighted sum of the vectors of its rows."""
-        return np.stack([np.bincount(self.columns, line[self.rows] * weights) for line in row_vectors])
+        size = len(self.totals)
+        return np.stack([np.bincount(self.columns, line.repeat(self.lengths) * weights, size) for line in row_vectors])
 
-    def products(self, row_vectors: np.ndarray, column_vectors: np.ndarray) -> np.ndarray:
-        """For each cell, the inner product of its row's and its column's vector."""
-        return sum(a[self.rows] * b[self.columns] for a, b in zip(row_vectors, column_vectors, strict=True))
+    def padded_rows(self, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of like length, about ``cells`` at a time: the rows, their cells, and which of those are no padding."""
+        starts, waiting = np.cumsum(self.lengths) - self.lengths, np.argsort(-self.lengths)
+        while len(waiting):
+            places = np.arange(self.lengths[waiting[0]])
+            rows, waiting = np.split(waiting, [max(1, cells // len(places))])
+            real = places < self.lengths[rows, None]
+            yield rows, starts[rows, None] + places * real, real
 
 
-def cut_into_blocks(cells: DataFrame) -> DataFrame:
-    """Pack ``row, column, weight`` into one table row per block. ``cells`` is read several times."""
+def cut_into_blocks(cells: DataFrame) -> BlockMatrix:
+    """Pack ``row, column, cnt`` into blocks. A column's ``total`` counts its cells. ``cells`` is read several times."""
     lengths = cells.groupBy("row").count().where(F.col("count") > CELLS_PER_PIECE)
     pieces = F.coalesce(F.ceil(F.col("count") / CELLS_PER_PIECE), F.lit(1))
     blocks = max(cells.count() // CELLS_PER_BLOCK + 1, cells.sparkSession.sparkContext.defaultParallelism)
     block = (F.pmod(F.xxhash64("row"), F.lit(blocks)) + F.pmod(F.xxhash64("column"), pieces)) % blocks
-    dealt = join_lookup(cells, materialize(lengths), ["row"], "left").select(block.alias("block"), *cells.columns)
-    return materialize(dealt.groupBy("block").applyInArrow(_pack, _BLOCK_SCHEMA))
+    return pack_blocks(join_lookup(cells, materialize(lengths), ["row"], "left"), block, blocks, _pack_cells)
+
+
+def pack_blocks(
+    entries: DataFrame, block: Column, blocks: int, pack: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, Block]]
+) -> BlockMatrix:
+    """Deal ``entries`` into ``blocks`` blocks, and sum each column's totals over them.
+
+    ``pack`` turns the entries of a block into its row keys, its ascending column keys and its cells.
+    """
+
+    def as_row(dealt: pa.Table) -> pa.Table:
+        rows, columns, cells = pack(dealt)
+        arrays = {
+            "rows": rows,
+            "columns": columns,
+            "totals": cells.totals.astype(np.int64),
+            "lengths": cells.lengths.astype(np.int32),
+            "cell_columns": cells.columns.astype(np.int32),
+            "counts": cells.counts.astype(np.float32),
+        }
+        return pa.table({"block": dealt["block"][:1]} | {name: as_lists(line[None]) for name, line in arrays.items()})
+
+    dealt = entries.withColumn("block", block.cast("int")).repartitionById(blocks, "block")
+    packed = dealt.groupBy("block").applyInArrow(as_row, _BLOCK_SCHEMA)
+    # The checkpoint of an adaptive plan forgets how it is partitioned.
+    with temporary_settings(entries.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        placed = checkpoint(packed.repartitionById(blocks, "block").sortWithinPartitions("block"))
+    uses = placed.select("block", F.inline(F.arrays_zip("columns", "totals")).alias("key", "total"))
+    sums = F.sum("total").alias("total"), F.collect_list("block").alias("users")
+    columns = materialize(uses.repartition(blocks, "key").groupBy("key").agg(*sums))
+    return BlockMatrix(placed, columns, blocks, vector_type(columns.count()))
 
 
 def sweep(
-    blocks: DataFrame,
+    matrix: BlockMatrix,
     vectors: DataFrame,
     function: Callable[[Block, np.ndarray], np.ndarray],
     per: Literal["rows", "columns"],
     dimensions: int,
 ) -> DataFrame:
-    """Apply ``function`` to each block and its columns' ``vectors``, and sum what it returns per row or column."""
+    """Apply ``function`` to each block and its columns' ``vectors``, and sum what it returns per row or column.
 
-    def apply(packed: pa.Table, attached: pa.Table) -> pa.Table:
-        cells = packed.select(["cell_rows", "cell_columns", "weights"])
-        rows, columns, weights = (column[0].values.to_numpy() for column in cells.columns)
-        block = Block(rows.astype(np.int64), columns.astype(np.int64), weights.astype(np.float64))
-        result = function(block, np.ascontiguousarray(as_matrix(attached.sort_by("key")["vector"]).T))
-        return pa.table({"key": packed[per][0].values, "vector": as_lists(result.T)})
+    ``vectors`` is ``matrix.columns`` with a ``vector``, and so are sums per column. Sums per row are ``key, vector``.
+    """
 
-    used = blocks.select(F.col("block").alias("user"), F.explode("columns").alias("key")).join(vectors, "key")
-    parts = blocks.groupBy("block").cogroup(used.groupBy("user")).applyInArrow(apply, "key long, vector array<double>")
-    return materialize(parts.groupBy("key").agg(vector_sum(dimensions).alias("vector")))
+    def apply(packed: pa.Table, attached: pa.Table) -> pa.Table:
+        lengths, columns, counts = (packed[name][0].values.to_numpy() for name in ("lengths", "cell_columns", "counts"))
+        attached = attached.sort_by("key")
+        block = Block(lengths.astype(np.int64), columns.astype(np.int64), counts, attached["total"].to_numpy())
+        given = as_matrix(attached["vector"])
+        result = function(block, np.ascontiguousarray(given.T, np.float64))
+        return pa.table({"key": packed[per][0].values, "vector": as_lists(result.T.astype(given.dtype, "C"))})
+
+    used = vectors.withColumn("vector", F.col("vector").cast(matrix.vector_type))
+    used = used.select(F.explode("users").alias("user"), "key", "total", "vector")
+    groups = matrix.blocks.groupBy("block").cogroup(used.repartitionById(matrix.partitions, "user").groupBy("user"))
+    parts = groups.applyInArrow(apply, f"key long, vector {matrix.vector_type}")
+    # A block names each key once, so there is nothing to add up before the shuffle.
+    sums = parts.repartition(matrix.partitions, "key").groupBy("key").agg(vector_sum(dimensions).alias("vector"))
+    if per == "rows":
+        return materialize(sums)
+    described = sums.join(matrix.columns.repartition(matrix.partitions, "key").hint("shuffle_hash"), "key")
+    return materialize(described.withColumn("vector", F.col("vector").cast(matrix.vector_type)))
+
+
+def vector_type(vectors: int) -> str:
+    """The type in which a table of so many vectors is stored and shuffled."""
+    return "array<double>" if vectors <= MAX_DOUBLE_VECTORS else "array<float>"
 
 
 def vector_sum(dimensions: int) -> Column:
@@ -85,13 +161,13 @@ def vector_sum(dimensions: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(vector[{index}])' for index in range(dimensions))})")
 
 
-def random_vectors(keys: DataFrame, dimensions: int, seed: int, low: float, high: float) -> DataFrame:
-    """``key, vector``, with components between ``low`` and ``high`` that depend only on the key and the seed."""
+def random_vector(dimensions: int, seed: int, low: float, high: float) -> Column:
+    """A vector with components between ``low`` and ``high`` that depend only on ``key`` and the seed."""
 
     def component(index: Column) -> Column:
         return low + (high - low) * F.pmod(F.xxhash64("key", index, F.lit(seed)), F.lit(2**30)) / 2**30
 
-    return keys.select("key", F.transform(F.sequence(F.lit(1), F.lit(dimensions)), component).alias("vector"))
+    return F.transform(F.sequence(F.lit(1), F.lit(dimensions)), component)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -104,14 +180,10 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _pack(cells: pa.Table) -> pa.Table:
-    rows, cell_rows = np.unique(cells["row"].to_numpy(), return_inverse=True)
-    columns, cell_columns = np.unique(cells["column"].to_numpy(), return_inverse=True)
-    arrays = {
-        "rows": rows,
-        "columns": columns,
-        "cell_rows": cell_rows.astype(np.int32),
-        "cell_columns": cell_columns.astype(np.int32),
-        "weights": cells["weight"].to_numpy().astype(np.float32),
-    }
-    return pa.table({"block": cells["block"][:1]} | {name: as_lists(values[None]) for name, values in arrays.items()})
+def _pack_cells(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, Block]:
+    rows, columns = (pc.unique(cells[name]).sort() for name in ("row", "column"))
+    cell_rows = pc.index_in(cells["row"], rows).to_numpy()
+    order = np.argsort(cell_rows, kind="stable")
+    cell_columns = pc.index_in(cells["column"], columns).to_numpy()[order]
+    block = Block(np.bincount(cell_rows), cell_columns, cells["cnt"].to_numpy()[order], np.bincount(cell_columns))
+    return rows.to_numpy(), columns.to_numpy(), block

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.models.sparse_blocks import Block, cut_into_blocks, random_vectors, sweep, vector_sum
-from lexitally.operators.joins import join_lookup
+from lexitally.functions.text import computed_once
+from lexitally.models.sparse_blocks import Block, cut_into_blocks, random_vector, sweep, vector_sum
 from lexitally.operators.ranking import top_rows
-from lexitally.session import SHARED_GENERATED_CODE, empty_table, temporary_settings
+from lexitally.session import SHARED_GENERATED_CODE, empty_table, small_tasks, temporary_settings
 from lexitally.sources.scratch import materialize
 
 # Each iteration refines the files' mixes this many times before it updates the topics.
@@ -40,44 +40,59 @@ def fit_topics(
     topics apart, and also if very few do, since it then relates few files. A file's weights add up to 1.
     """
     spark = file_counts.sparkSession
-    counts = materialize(file_counts)
-    files = materialize(counts.select("file_name", F.xxhash64("file_name").alias("key")).distinct())
+    with small_tasks(file_counts):
+        counts = materialize(file_counts)
+        files, words = (
+            materialize(counts.select(name).distinct().withColumn("key", F.xxhash64(name)))
+            for name in ("file_name", "word")
+        )
     file_total = files.count()
     if file_total == 0:
         empty = empty_table(spark, "topic long, rank long, word string, weight double")
         return TopicModel(empty, empty.withColumnRenamed("word", "file_name"))
 
-    words = materialize(counts.groupBy("word").agg(F.count("*").alias("files")).withColumn("key", F.xxhash64("word")))
-    spread = F.col("files")
-    weight = (1 + F.log("cnt")) * F.log((file_total + 1) / spread) * spread / (spread + 3)
-    cells = join_lookup(counts, words, ["word"]).select(F.xxhash64("file_name"), "key", weight)
-    blocks = cut_into_blocks(materialize(cells.toDF("row", "column", "weight")))
+    cells = counts.dropna(subset="word").select(F.xxhash64("file_name"), F.xxhash64("word"), "cnt")
+    matrix = cut_into_blocks(cells.toDF("row", "column", "cnt"))
 
     def totals_of(table: DataFrame) -> np.ndarray:
         return np.array(table.agg(vector_sum(topics)).first()[0]) + SMOOTHING
 
     with temporary_settings(spark, SHARED_GENERATED_CODE):
-        model = random_vectors(words, topics, seed, 0.5, 1.5)
+        model = matrix.columns.withColumn("vector", computed_once(random_vector(topics, seed, 0.5, 1.5)))
         for _ in range(iterations):
-            model = sweep(blocks, model, partial(_word_weights, totals_of(model)), "columns", topics)
+            model = sweep(matrix, model, partial(_word_weights, file_total, totals_of(model)), "columns", topics)
         totals = totals_of(model)
-        mixes = sweep(blocks, model, partial(_file_weights, totals), "rows", topics)
+        mixes = sweep(matrix, model, partial(_file_weights, file_total, totals), "rows", topics)
     return TopicModel(_top_words(model.join(words, "key"), totals, words_per_topic), _ranked(mixes.join(files, "key")))
 
 
-def _word_weights(totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
+def _word_weights(file_total: int, totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
     """The weight of each word that the block's files attribute to each topic."""
-    chances, mixes = (model + SMOOTHING) / totals[:, None], _file_weights(totals, block, model)
-    return chances * block.column_sums(mixes, block.weights / block.products(mixes, chances))
+    chances = (model + SMOOTHING) / totals[:, None]
+    return chances * block.column_sums(*_fit_mixes(block, _cell_weights(file_total, block), chances))
 
 
-def _file_weights(totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
+def _file_weights(file_total: int, totals: np.ndarray, block: Block, model: np.ndarray) -> np.ndarray:
     """The weight of each file that belongs to each topic."""
-    chances = (model + SMOOTHING) / totals[:, None]
-    mixes = np.ones((len(totals), block.rows.max() + 1))
+    return _fit_mixes(block, _cell_weights(file_total, block), (model + SMOOTHING) / totals[:, None])[0]
+
+
+def _cell_weights(file_total: int, block: Block) -> np.ndarray:
+    spread = block.totals
+    worth = np.log((file_total + 1) / spread) * spread / (spread + 3)
+    return ((1 + np.log(block.counts, dtype=np.float64)) * worth[block.columns]).astype(np.float32)
+
+
+def _fit_mixes(block: Block, weights: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each file's mix, and for each cell the ratio of its weight to what the mix predicts."""
+
+    def ratios(mixes: np.ndarray) -> np.ndarray:
+        return weights / sum(a[block.rows] * b[block.columns] for a, b in zip(mixes, chances, strict=True))
+
+    mixes = np.ones((len(chances), len(block.lengths)))
     for _ in range(MIX_STEPS):
-        mixes *= block.row_sums(chances, block.weights / block.products(mixes, chances))
-    return mixes
+        mixes *= block.row_sums(chances, ratios(mixes))
+    return mixes, ratios(mixes)
 
 
 def _top_words(model: DataFrame, totals: np.ndarray, k: int) -> DataFrame:

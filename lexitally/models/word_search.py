@@ -1,109 +1,155 @@
 """Each word's nearest words, by a search that widens for every word until its list settles.
 
-Words are filed under the nearest of some centres. A word first looks through the lists of its own
-nearest centres, and then keeps doubling the number of lists for as long as that finds it a closer
-word. The cosines are exact, and the effort follows the difficulty, not a fixed budget.
+The words are dealt onto shelves of bounded size, and on each are filed under the nearest of some
+centres. A word first looks through the lists of its own nearest centres, and then keeps doubling the
+number of lists for as long as that finds it a closer word. The cosines are exact, and the effort
+follows the difficulty, not a fixed budget. Every word searches every shelf, and is sent to it only
+once however far it has to look.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lexitally.models.sparse_blocks import as_lists, as_matrix
+from lexitally.models.sparse_blocks import as_matrix, vector_type
 from lexitally.operators.ranking import top_rows
 from lexitally.session import empty_table
 from lexitally.sources.scratch import materialize
 
-# The size of an average list. Longer lists, and larger crowds of visitors, are split into blocks.
+# The size of an average list.
 BLOCK_WORDS = 1024
-# This bounds what is sent to every task. Beyond it lists grow longer, and are still searched whole.
-MAX_CENTRES = 65_536
+# A task holds one shelf, and one crowd of the words that search it.
+SHELF_WORDS = 750_000
+CROWD_WORDS = 500_000
 FIRST_LISTS = 4
 
 _FOUND_SCHEMA = "word string, neighbour string, cosine double"
+_SEEKERS_AT_ONCE = 16_384
 _ROWS_AT_ONCE = 256
 _NO_FLOOR = -2.0
+# More than the rounding error of a cosine that is computed in single precision.
+_SLACK = 1e-5
+
+# Seekers, members and their cosines.
+_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def nearest_words(vectors: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
     """Each word's ``k`` closest words, as ``word, rank, neighbour, cosine``, from unit vectors."""
-    lists = min(math.ceil(vectors.count() / BLOCK_WORDS), MAX_CENTRES)
-    best = empty_table(vectors.sparkSession, "word string, rank long, neighbour string, cosine double")
-    if lists == 0:
+    spark, total = vectors.sparkSession, vectors.count()
+    if total == 0:
+        return empty_table(spark, "word string, rank long, neighbour string, cosine double")
+    shelves = math.ceil(total / SHELF_WORDS)
+    crowds = max(math.ceil(total / CROWD_WORDS), spark.sparkContext.defaultParallelism // shelves)
+    words = vectors.select("word", F.col("vector").cast(vector_type(total)))
+    draw = F.xxhash64("word", F.lit(seed))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def tiles(rows: DataFrame, crowd: Column, shelf: Column) -> GroupedData:
+        placed = rows.select("*", crowd.alias("crowd"), shelf.alias("shelf"))
+        tile = (F.col("crowd") * shelves + F.col("shelf")).cast("int").alias("tile")
+        return placed.select(tile, *rows.columns).repartitionById(crowds * shelves, "tile").groupBy("tile")
+
+    asking = tiles(words, F.pmod(draw, F.lit(crowds)), every(shelves))
+    offered = tiles(words.withColumn("draw", draw), every(crowds), F.pmod(draw, F.lit(shelves)))
+    found = asking.cogroup(offered).applyInArrow(partial(_search_shelf, k, BLOCK_WORDS), _FOUND_SCHEMA)
+    merged = found.repartition(crowds * shelves, "word")
+    return materialize(top_rows(merged, [F.desc("cosine"), F.asc("neighbour")], k, by=["word"]))
+
+
+class _Shelf:
+    """Vectors, in the order of their words, filed in a list for each centre."""
+
+    def __init__(self, vectors: np.ndarray, centres: np.ndarray, k: int) -> None:
+        self.vectors, self.centres, self.k = vectors, vectors[centres].astype(np.float64), k
+        # Ties go to the first word, so of words with the very same vector only k + 1 can be listed.
+        whole = vectors.view(f"V{vectors[0].nbytes}").ravel()
+        order = np.argsort(whole, kind="stable")
+        members = order[_places(whole[order]) <= k]
+        homes = np.concatenate([self._lists_by_nearness(vectors[part])[:, 0].copy() for part in _parts(members)])
+        self.lists = _grouped(members, homes, len(centres))
+
+    def search(self, seekers: np.ndarray, selves: np.ndarray) -> _Matches:
+        """The ``k`` closest members of each seeker, other than the one in ``selves``."""
+        routes = np.concatenate([self._lists_by_nearness(part) for part in _parts(seekers)])
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        floors, unsettled, searched = np.full(len(seekers), _NO_FLOOR), np.arange(len(seekers)), 0
+        while searched < len(self.lists) and len(unsettled):
+            first, searched = searched, max(2 * searched, FIRST_LISTS)
+            visits = routes[unsettled, first:searched]
+            crowds = _grouped(unsettled.repeat(visits.shape[1]), visits.ravel(), len(self.lists))
+            found = [best]
+            for crowd, members in zip(crowds, self.lists, strict=True):
+                if len(crowd) and len(members):
+                    found += self._compare(seekers, crowd, members, floors)
+            asker, other, cosine = map(np.concatenate, zip(*found, strict=True))
+            rivals = np.flatnonzero((other != selves[asker]) & (cosine >= floors[asker] - _SLACK))
+            order = rivals[np.lexsort((other[rivals], -cosine[rivals], asker[rivals]))]
+            places = _places(asker[order])
+            kept, last = order[places < self.k], order[places == self.k - 1]
+            floors[asker[last]] = cosine[last]
+            changed, full = asker[kept[kept >= len(best[0])]], asker[last]
+            unsettled = unsettled[np.isin(unsettled, changed) | ~np.isin(unsettled, full)]
+            best = asker[kept], other[kept], cosine[kept]
         return best
-    centres = as_matrix(vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(lists).toArrow()["vector"])
-    seekers = vectors.select("word", "vector", F.lit(_NO_FLOOR).alias("floor"))
-    # Ties go to the first word, so of words with the very same vector only k + 1 can be listed.
-    members = _visits(top_rows(seekers, [F.asc("word")], k + 1, by=["vector"]), centres, 0, 1)
-
-    searched = 0
-    while searched < lists and not seekers.isEmpty():
-        first, searched = searched, max(2 * searched, FIRST_LISTS)
-        found = _search(_visits(seekers, centres, first, searched), members, k).withColumn("is_new", F.lit(True))
-        known = best.select("word", "neighbour", "cosine", F.lit(False).alias("is_new"))
-        best = materialize(top_rows(known.union(found), [F.desc("cosine"), F.asc("neighbour")], k, by=["word"]))
-        seekers = _unsettled(seekers, best, k)
-    return best.drop("is_new")
-
-
-def _unsettled(seekers: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """The seekers whose list has just changed or is not full. ``floor`` is the cosine that a newcomer must reach."""
-    floor = F.max(F.when(F.col("rank") == k, F.col("cosine"))).alias("floor")
-    lists = best.groupBy("word").agg(floor, F.max("is_new").alias("changed"))
-    open_lists = seekers.drop("floor").join(lists, "word", "left").where(F.col("floor").isNull() | F.col("changed"))
-    return materialize(open_lists.drop("changed").fillna({"floor": _NO_FLOOR}))
-
-
-def _visits(words: DataFrame, centres: np.ndarray, first: int, end: int) -> DataFrame:
-    """Each row once for every ``list`` whose centre is its ``first`` to ``end - 1`` nearest, from 0."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
-                nearness = (as_matrix(part["vector"]) @ centres.T).round(9)
-                yield part.append_column("lists", as_lists(np.argsort(-nearness, axis=1, kind="stable")[:, first:end]))
-
-    schema = "word string, vector array<double>, floor double, lists array<long>"
-    chosen = materialize(words.select("word", "vector", "floor").mapInArrow(choose, schema))
-    return chosen.withColumn("list", F.explode("lists")).drop("lists")
-
-
-def _search(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Compare each block of a list's visitors with each block of its members."""
-
-    def block_counts(rows: DataFrame, name: str, size: int) -> DataFrame:
-        return rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias(name))
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("word"), blocks).alias(blocks)
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)).alias(blocks)
-
-    crowds, shelves = block_counts(visitors, "crowd", 16 * BLOCK_WORDS), block_counts(members, "shelf", 4 * BLOCK_WORDS)
-    # One row per centre.
-    sizes, tile = F.broadcast(materialize(crowds.join(shelves, "list"))), ["list", "crowd", "shelf"]
-    asking = visitors.join(sizes, "list").select("list", own("crowd"), every("shelf"), "word", "vector", "floor")
-    offered = members.join(sizes, "list").select("list", every("crowd"), own("shelf"), "word", "vector")
-    return asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(partial(_compare, k), _FOUND_SCHEMA)
-
-
-def _compare(k: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
-    """Each visitor's ``k`` closest other members, with ties, as far as they reach its ``floor``."""
-    offered, found = as_matrix(members["vector"]), []
-    last_place = max(0, len(members) - k - 1)
-    for part in visitors.to_batches(_ROWS_AT_ONCE):
-        cosines = (as_matrix(part["vector"]) @ offered.T).round(9)
-        floors = np.maximum(part["floor"].to_numpy(), np.partition(cosines, last_place, axis=1)[:, last_place])
-        asker, other = np.nonzero(cosines >= floors[:, None])
+
+    def _lists_by_nearness(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all lists, nearest centre first. Centres that agree to nine decimals keep their order."""
+        count = len(self.centres)
+        ranks = np.rint(vectors @ self.centres.T * -1e9).astype(np.int64) * count + np.arange(count)
+        return np.argsort(ranks, axis=1).astype(np.min_scalar_type(count))
+
+    def _compare(self, seekers: np.ndarray, crowd: np.ndarray, members: np.ndarray, floors: np.ndarray) -> list:
+        """Each visitor's ``k + 1`` closest members, with ties, as far as they reach its floor, which they raise."""
+        offered, found = self.vectors.take(members, axis=0), []
+        for visitors in _parts(crowd):
+            rough = seekers.take(visitors, axis=0) @ offered.T
+            hopeful = rough.max(axis=1) >= floors[visitors] - _SLACK
+            visitors, rough = visitors[hopeful], rough[hopeful]
+            if len(members) > self.k:
+                floors[visitors] = np.maximum(floors[visitors], np.partition(rough, -self.k - 1)[:, -self.k - 1])
+            reached = rough >= (floors[visitors, None] - _SLACK).astype(rough.dtype)
+            asker, other = np.divmod(np.flatnonzero(reached), len(members))
+            cosines = np.einsum("ij,ij->i", seekers[visitors[asker]], offered[other], dtype=np.float64)
+            found.append((visitors[asker], members[other], cosines.round(9).clip(-1, 1)))
+        return found
+
+
+def _search_shelf(k: int, list_size: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
+    """Each visitor's ``k`` closest other members. The members with the lowest ``draw`` are the centres."""
+    found = [pa.table({"word": visitors["word"][:0], "neighbour": members["word"][:0], "cosine": np.empty(0)})]
+    if len(members) == 0:
+        return found[0]
+    members = members.sort_by("word")
+    centres = np.argsort(members["draw"].to_numpy())[: math.ceil(len(members) / list_size)]
+    shelf = _Shelf(as_matrix(members["vector"]), centres, k)
+    visitors = visitors.append_column("self", pc.index_in(visitors["word"], members["word"]).fill_null(-1))
+    for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
+        part = visitors.slice(start, _SEEKERS_AT_ONCE)
+        asker, other, cosine = shelf.search(as_matrix(part["vector"]), part["self"].to_numpy())
         words = {"word": part["word"].take(asker), "neighbour": members["word"].take(other)}
-        found.append(pa.table(words | {"cosine": cosines[asker, other]}))
-    pairs = pa.concat_tables(found)
-    return pairs.filter(pc.not_equal(pairs["word"], pairs["neighbour"]))
+        found.append(pa.table(words | {"cosine": cosine}))
+    return pa.concat_tables(found)
+
+
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
+def _grouped(items: np.ndarray, groups: np.ndarray, count: int) -> list[np.ndarray]:
+    """The items of each group from 0 to ``count - 1``."""
+    return np.split(items[np.argsort(groups, kind="stable")], np.cumsum(np.bincount(groups, minlength=count))[:-1])
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """The place, from 0, of each value in its run of equal values."""
+    index = np.arange(len(values))
+    starts = np.append(True, values[1:] != values[:-1])
+    return index - np.maximum.accumulate(index * starts)

@@ -5,20 +5,21 @@ all words near them (Levy, Goldberg and Dagan, 2015), found by subspace iteratio
 basis and the vectors are all tables; only a square of ``dimensions`` numbers a side is collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import computed_once
-from lexitally.models.sparse_blocks import Block, as_matrix, cut_into_blocks, random_vectors, sweep
-from lexitally.operators.joins import join_lookup
-from lexitally.operators.phrases import nearby_pairs
+from lexitally.models.sparse_blocks import Block, BlockMatrix, as_matrix, pack_blocks, random_vector, sweep
+from lexitally.operators.nearby import nearby_pairs, word_chunks
 from lexitally.operators.tokens import word_sequences
 from lexitally.rules import TokenRules
+from lexitally.session import SHARED_GENERATED_CODE, small_tasks, temporary_settings
 from lexitally.sources.scratch import materialize
 
 # Raising context counts to this power stops rare contexts from dominating.
@@ -27,53 +28,112 @@ POWER_ITERATIONS = 3
 # The share of a plain random projection in the basis. Words that occur only among themselves lie
 # outside the leading directions, and this part still tells them apart.
 RANDOM_SHARE = 0.01
+# There is a block of pairs for every so many running words.
+WORDS_PER_BLOCK = 6_000_000
+# Tasks know the order of this many frequent words. It decides only which block keeps a pair.
+RANKED_WORDS = 500_000
+
+_WORDS_AT_ONCE = 2_000_000
 
 
 def learn_word_vectors(
     lines: DataFrame, rules: TokenRules, dimensions: int = 32, window: int = 5, seed: int = 0
 ) -> DataFrame:
     """``word, vector`` of unit length, for every word that ever has another within ``window`` places."""
-    sequences = materialize(word_sequences(lines.select("text"), rules))
-    vocabulary = sequences.select(F.explode("words").alias("word")).distinct()
-    words = materialize(vocabulary.withColumn("key", F.xxhash64("word")))
-    blocks = cut_into_blocks(_associations(sequences, window))
+    with small_tasks(lines):
+        sequences = materialize(word_sequences(lines.select("text"), rules))
+        vocabulary = sequences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+        words = materialize(vocabulary.withColumn("key", F.xxhash64("word")))
+    pairs = _count_pairs(sequences, words, window)
+    all_contexts = pairs.columns.agg(F.sum(F.pow("total", CONTEXT_SMOOTHING))).first()[0]
+
+    def multiply(vectors: DataFrame, product: Callable[..., np.ndarray], *arguments: np.ndarray) -> DataFrame:
+        return sweep(pairs, vectors, partial(product, all_contexts, *arguments), "columns", dimensions)
 
     reach = (3 / max(words.count(), 1)) ** 0.5
-    start = random_vectors(words, dimensions, seed, -reach, reach)
-    basis, straighten = start, np.eye(dimensions)
-    for _ in range(POWER_ITERATIONS):
-        basis = sweep(blocks, basis, partial(_turn, straighten), "columns", dimensions)
-        straighten = _orthonormalizer(basis, dimensions)
-
-    both = basis.join(start.toDF("key", "start"), "key").select("key", F.concat("vector", "start").alias("vector"))
-    blend = np.hstack([straighten, RANDOM_SHARE * np.eye(dimensions)])
-    projected = sweep(blocks, both, partial(_project, blend), "rows", dimensions)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    measured = projected.join(words, "key").withColumn("length", computed_once(length))
+    start = random_vector(dimensions, seed, -reach, reach)
+    basis, straighten = pairs.columns.withColumn("vector", start), np.eye(dimensions)
+    with temporary_settings(lines.sparkSession, SHARED_GENERATED_CODE):
+        for _ in range(POWER_ITERATIONS):
+            basis = multiply(multiply(basis, _project, straighten), _project_back)
+            straighten = _orthonormalizer(basis, dimensions)
+        blend = np.hstack([straighten, RANDOM_SHARE * np.eye(dimensions)])
+        projected = multiply(basis.withColumn("vector", F.concat("vector", start)), _project, blend)
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    measured = projected.join(words, "key").withColumn("length", computed_once(length)).where(F.col("length") > 0)
     return materialize(measured.select("word", F.transform("vector", lambda x: x / F.col("length")).alias("vector")))
 
 
-def _associations(sequences: DataFrame, window: int) -> DataFrame:
-    """``row, column, weight``: the positive PMI of each word and context, both as 64-bit hashes."""
-    hashed = sequences.select(computed_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
-    pairs = materialize(nearby_pairs(hashed, window).groupBy("word_a", "word_b").agg(F.count("*").alias("cnt")))
-    a, b = F.col("word_a"), F.col("word_b")
-    cells = pairs.select(F.stack(F.lit(2), a, b, b, a).alias("row", "column"), "cnt")
-    totals = materialize(cells.groupBy("row").agg(F.sum("cnt").alias("total")))
-    damped = F.pow("total", CONTEXT_SMOOTHING)
-    shares = totals.select(F.col("row").alias("column"), (damped / totals.agg(F.sum(damped)).scalar()).alias("share"))
-    pmi = F.log(F.col("cnt") / F.col("total") / F.col("share")).alias("weight")
-    weighted = join_lookup(join_lookup(cells, totals, ["row"]), shares, ["column"]).select("row", "column", pmi)
-    return materialize(weighted.where(F.col("weight") > 0))
+def _count_pairs(sequences: DataFrame, words: DataFrame, window: int) -> BlockMatrix:
+    """How often two words stand near each other. A column's ``total`` counts all pairs of its word.
+
+    A pair is kept once, in the row of its rarer word. Most words then occur in one block alone, and
+    only the vectors of the few frequent words have to be sent to many.
+    """
+    context = sequences.sparkSession.sparkContext
+    blocks = max((words.agg(F.sum("cnt")).first()[0] or 0) // WORDS_PER_BLOCK + 1, context.defaultParallelism)
+    ranked = words.where(F.col("cnt") > 1).orderBy(F.desc("cnt"), "key").limit(RANKED_WORDS).select("key")
+    frequent = context.broadcast(ranked.toArrow()["key"].combine_chunks())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in word_chunks(batches, _WORDS_AT_ONCE):
+            yield _partner_lists(lines["words"], frequent.value, window)
+
+    hashed = sequences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    lists = hashed.mapInArrow(count, "row long, columns array<long>, counts array<int>")
+    return pack_blocks(lists, F.pmod("row", F.lit(blocks)), blocks, _merge_lists)
+
+
+def _partner_lists(lines: pa.ListArray, frequent: pa.Array, window: int) -> pa.RecordBatch:
+    """For each word of the lines, as ``row``: the more frequent words near it, and how often they are."""
+    encoded = lines.flatten().dictionary_encode()
+    keys = encoded.dictionary.to_numpy()
+    order = np.lexsort((keys, pc.index_in(keys, frequent).fill_null(len(frequent)).to_numpy()))
+    keys, codes = keys[order], np.argsort(order)[encoded.indices.to_numpy()]
+    _, commoner, rarer = nearby_pairs(lines, codes, window)
+    pairs, counts = np.unique(rarer * len(keys) + commoner, return_counts=True)
+    rows, starts = np.unique(pairs // len(keys), return_index=True)
+    per_row = partial(pa.ListArray.from_arrays, np.append(starts, len(pairs)))
+    lists = {"columns": per_row(keys[pairs % len(keys)]), "counts": per_row(counts.astype(np.int32))}
+    return pa.record_batch({"row": keys[rows]} | lists)
+
+
+def _merge_lists(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, Block]:
+    """Add up partner lists into a block whose rows and columns are the same words."""
+    partners = pc.list_flatten(lists["columns"])
+    keys = np.union1d(pc.unique(lists["row"]), pc.unique(partners))
+    rows = np.searchsorted(keys, lists["row"].to_numpy())
+    cells = np.repeat(rows * len(keys), pc.list_value_length(lists["columns"]).to_numpy())
+    cells += pc.index_in(partners, pa.array(keys)).to_numpy()
+    counts = pc.list_flatten(lists["counts"]).to_numpy()[np.argsort(cells)]
+    cells.sort()
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    (rows, columns), counts = np.divmod(cells[starts], len(keys)), np.add.reduceat(counts, starts, dtype=np.int64)
+    totals = np.bincount(rows, counts, len(keys)) + np.bincount(columns, counts, len(keys))
+    return keys, keys, Block(np.bincount(rows, minlength=len(keys)), columns, counts, totals)
+
+
+def _associations(all_contexts: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The positive PMI of each pair, first with its column as the context and then with its row."""
+    shares = block.totals**CONTEXT_SMOOTHING / all_contexts
+
+    def positive_pmi(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        return np.maximum(np.log(block.counts / block.totals[words] / shares[contexts]), 0).astype(np.float32)
+
+    return positive_pmi(block.rows, block.columns), positive_pmi(block.columns, block.rows)
 
 
-def _project(transform: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
-    return block.row_sums(transform @ basis, block.weights)
+def _project(all_contexts: float, transform: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
+    """The block's part of the matrix times the transformed basis."""
+    (forward, backward), basis = _associations(all_contexts, block), transform @ basis
+    return block.row_sums(basis, forward) + block.column_sums(basis, backward)
 
 
-def _turn(transform: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
-    """The block's part of the transposed matrix times the matrix times the basis."""
-    return block.column_sums(_project(transform, block, basis), block.weights)
+def _project_back(all_contexts: float, block: Block, vectors: np.ndarray) -> np.ndarray:
+    """The block's part of the transposed matrix times the vectors."""
+    forward, backward = _associations(all_contexts, block)
+    return block.column_sums(vectors, forward) + block.row_sums(vectors, backward)
 
 
 def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
@@ -81,7 +141,7 @@ def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
 
     def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = as_matrix(batch["vector"])
+            matrix = as_matrix(batch["vector"]).astype(np.float64)
             yield pa.record_batch({"index": np.arange(dimensions**2), "value": (matrix.T @ matrix).ravel()})
 
     sums = basis.select("vector").mapInArrow(gram_parts, "index long, value double").groupBy("index").sum("value")
