@@ -22,6 +22,9 @@ MIX_STEPS = 15
 # Added to every weight of a word in a topic, so that no word is ever impossible.
 SMOOTHING = 0.01
 
+# Few enough for their words' chances to stay in the processor's cache through all steps of a mix.
+_CELLS_AT_ONCE = 4096
+
 
 class TopicModel(NamedTuple):
     """``topic_words`` has ``topic, rank, word, weight``; ``file_topics`` has ``file_name`` for ``word``."""
@@ -85,14 +88,16 @@ def _cell_weights(file_total: int, block: Block) -> np.ndarray:
 
 def _fit_mixes(block: Block, weights: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each file's mix, and for each cell the ratio of its weight to what the mix predicts."""
-
-    def ratios(mixes: np.ndarray) -> np.ndarray:
-        return weights / sum(a[block.rows] * b[block.columns] for a, b in zip(mixes, chances, strict=True))
-
-    mixes = np.ones((len(chances), len(block.lengths)))
-    for _ in range(MIX_STEPS):
-        mixes *= block.row_sums(chances, ratios(mixes))
-    return mixes, ratios(mixes)
+    by_word = np.ascontiguousarray(chances.T)
+    mixes, ratios = np.empty((len(chances), len(block.lengths))), np.empty(len(weights))
+    for rows, cells, real in block.padded_rows(_CELLS_AT_ONCE):
+        looked_up = np.ascontiguousarray(by_word.take(block.columns[cells], axis=0).mT)
+        observed, mix = np.where(real, weights[cells], np.float64(0))[:, None], np.ones((len(rows), 1, len(chances)))
+        for _ in range(MIX_STEPS):
+            mix *= observed / (mix @ looked_up) @ looked_up.mT
+        mixes[:, rows] = mix[:, 0].T
+        ratios[cells[real]] = (observed / (mix @ looked_up))[:, 0][real]
+    return mixes, ratios
 
 
 def _top_words(model: DataFrame, totals: np.ndarray, k: int) -> DataFrame:
