@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lexitally.functions.sequences import followers, word_windows
 from lexitally.functions.text import computed_once
 from lexitally.operators.joins import join_lookup
+from lexitally.operators.pair_counts import count_pairs
 from lexitally.operators.ranking import REPORT_LENGTH, top_rows
 from lexitally.operators.tokens import LINE_BLOCK_BITS, LINE_KEY, word_sequences
 from lexitally.rules import TokenRules
+from lexitally.session import partitions_for
 from lexitally.sources.scratch import materialize
 
 # A section of a file is 2**16 consecutive blocks of lines.
@@ -67,26 +69,10 @@ def collocations(follower_counts: DataFrame, min_count: int = 5) -> DataFrame:
     )
 
 
-def nearby_pairs(sequences: DataFrame, window: int = 5) -> DataFrame:
-    """One row for every two different ``words`` at most ``window`` apart, as ``word_a < word_b``."""
-    pairs = F.concat(*[followers(F.col("words"), distance) for distance in range(1, window + 1)])
-    first, second = F.col("first_word"), F.col("second_word")
-    return (
-        sequences.select("*", F.inline(pairs))
-        .where(first != second)
-        .withColumns({"word_a": F.least(first, second), "word_b": F.greatest(first, second)})
-        .drop("words", "first_word", "second_word")
-    )
-
-
 def word_cooccurrence(lines: DataFrame, rules: TokenRules, window: int = 5, min_count: int = 2) -> DataFrame:
     """How often, and in how many ``files``, two words stand at most ``window`` apart in a line."""
-    pairs = nearby_pairs(word_sequences(lines.select("file_name", "text"), rules), window)
-    return (
-        pairs.groupBy("word_a", "word_b")
-        .agg(F.count("*").alias("cnt"), F.count_distinct("file_name").alias("files"))
-        .where(F.col("cnt") >= min_count)
-    )
+    sequences = word_sequences(lines.select(F.col("file_name").cast("string"), "text"), rules)
+    return count_pairs(sequences, window, min_count, partitions_for(lines))
 
 
 def _join_pieces(pieces: DataFrame, parent: Column) -> DataFrame:
