@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.operators import graphs, keywords, phrases, spelling, word_sets
 from lexitally.plans.counts import count_words
 from lexitally.plans.sql_parts import CORPUS, DISTINCT_LINES, counted, ranked, words_of
+from lexitally.session import small_tasks
+from lexitally.sources.scratch import materialize
 from lexitally.sources.tables import Tables
 
 
 def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent two-word and three-word phrases, including those across line ends."""
     tables = Tables(spark, data_dir)
-    return phrases.top_phrases(phrases.count_phrases(tables.lines(), tables.rules()))
+    lines = tables.lines()
+    with small_tasks(lines):
+        return materialize(phrases.top_phrases(phrases.count_phrases(lines, tables.rules())))
 
 
 PHRASE_REPORT_SQL = f"""

@@ -1,12 +1,15 @@
 """Making small data take the paths that are meant for large data."""
 
+import uuid
 from contextlib import contextmanager
 
 import pytest
 
+from lexitally import session
 from lexitally.operators import graphs, joins, phrases, statistics, tokens, word_sets
 from lexitally.session import temporary_settings
 from lexitally.sources import lists
+from lexitally.sources.tables import Tables
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -23,3 +26,20 @@ def lowered_thresholds(spark):
         patch.setattr(phrases, "LINE_BLOCK_BITS", 6)
         patch.setattr(phrases, "SECTION_BITS", 2)
         yield
+
+
+def widest_stage(spark, query, data_dir, parts):
+    """The most tasks in a stage of ``query``, if the corpus is ``parts`` times what a partition should get."""
+    share = session.estimated_bytes(Tables(spark, data_dir).read("corpus_lines")) // parts
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, unmerged):
+        patch.setattr(session, "INPUT_BYTES_PER_PARTITION", share)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            query(spark, data_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
