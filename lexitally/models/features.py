@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counts import merge_counts
 from lexitally.operators.ranking import top_words
+from lexitally.session import small_tasks
 from lexitally.sources.scratch import materialize
 
 
 def frequent_word_shares(file_counts: DataFrame, features: int) -> DataFrame:
     """Per file: its total of ``words``, and as ``vector`` the share of each of the top ``features``."""
-    counts = materialize(file_counts)
-    chosen = materialize(top_words(merge_counts(counts), features).select("word", "rank"))
-    ranks = F.sequence(F.lit(1).cast("long"), F.lit(max(chosen.count(), 1)))
-    feature_count = F.when(F.col("rank").isNotNull(), F.struct("rank", "cnt"))
-    shares = F.transform(ranks, lambda rank: F.coalesce(F.col("found")[rank], F.lit(0)) / F.col("words"))
-    return materialize(
-        counts.join(F.broadcast(chosen), "word", "left")
-        .groupBy("file_name")
-        .agg(F.sum("cnt").alias("words"), F.map_from_entries(F.collect_list(feature_count)).alias("found"))
-        .select("file_name", "words", shares.alias("vector"))
-    )
+    with small_tasks(file_counts):
+        counts = materialize(file_counts)
+        chosen = materialize(top_words(merge_counts(counts), features).select("word", "rank"))
+        ranks = F.sequence(F.lit(1).cast("long"), F.lit(max(chosen.count(), 1)))
+        feature_count = F.when(F.col("rank").isNotNull(), F.struct("rank", "cnt"))
+        shares = F.transform(ranks, lambda rank: F.coalesce(F.col("found")[rank], F.lit(0)) / F.col("words"))
+        # Collecting sorts its rows, so a file's other words are first summed into one, of null rank.
+        return materialize(
+            counts.join(F.broadcast(chosen), "word", "left")
+            .groupBy("file_name", "rank")
+            .agg(F.sum("cnt").alias("cnt"))
+            .groupBy("file_name")
+            .agg(F.sum("cnt").alias("words"), F.map_from_entries(F.collect_list(feature_count)).alias("found"))
+            .select("file_name", "words", shares.alias("vector"))
+        )
 
 
 def mean_vectors(rows: DataFrame, key: str) -> DataFrame:
