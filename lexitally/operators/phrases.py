phrase_report: shuffle only phrases that can reach the top

Symptom: phrase_report shuffled seven times its input to return 200 rows.
Evidence: on 86 MB of lines, 487 of the 598 MB shuffled were 22.9 million partial phrase counts, and the 110 MB of joined lines were fetched twice.
Fix: store the joined lines once, total the phrases in a fixed number of hash buckets, and count exactly only the buckets full enough to hold a top phrase; the lists are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1401 -> 1013 s, shuffle 6.30 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 2.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 7862 -> 4891 s, shuffle 38.39 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 16.65 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 107 MB; with hot keys, at 1 GB of input CPU 1474 -> 984 s, shuffle 6.30 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 2.29 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.keys import bucket_of
 from lexitally.functions.sequences import followers, word_windows
 from lexitally.functions.text import computed_once
 from lexitally.operators.joins import join_lookup
@@ -17,32 +18,34 @@ from lexitally.sources.scratch import materialize
 
 # A section of a file is 2**16 consecutive blocks of lines.
 SECTION_BITS = 16
+# Phrases are totalled in this many hash buckets, a few times fewer than the words of a small task.
+# It bounds what a task holds and what is broadcast, whatever the size of the corpus.
+PHRASE_BUCKETS = 2**18
+# The buckets that are counted first, for each place of a top list. Too few only cost one more pass.
+BUCKETS_PER_RANK = 10
 # Stands for the omitted middle of a piece. It is a separator, so no word contains it.
 _GAP = "\t"
 
 
-def count_phrases(lines: DataFrame, rules: TokenRules, lengths: Sequence[int] = (2, 3)) -> DataFrame:
+def count_phrases(
+    lines: DataFrame, rules: TokenRules, lengths: Sequence[int] = (2, 3), top: int | None = None
+) -> DataFrame:
     """The runs of ``n`` consecutive words of a file, across line ends too, as ``n, phrase, cnt``.
 
     A file is never brought together whole. Its lines are joined into blocks, which yield the phrases
     inside them. Only the first and last ``n - 1`` words of each block go on to be joined into
     sections, and the ends of sections into the file; that yields the phrases across their borders.
     A redelivered line counts once.
+
+    With ``top``, phrases that are proved to be rarer than the ``top`` most frequent of their length
+    are left out before the shuffle. All others, ties included, have their exact counts.
     """
+    lengths = sorted(set(lengths))
     sequences = word_sequences(lines.select(*LINE_KEY, "text"), rules).withColumnRenamed("byte_offset", "place")
     blocks = _join_pieces(sequences, F.shiftright("place", LINE_BLOCK_BITS))
-    blocks = blocks.withColumn("n", F.explode(F.lit(sorted(set(lengths)))))
-    sections = _join_pieces(_ends_only(blocks), F.shiftright("place", SECTION_BITS))
-    files = _join_pieces(_ends_only(sections), F.lit(0).cast("long"))
-    return (
-        blocks.unionByName(sections)
-        .unionByName(files)
-        .select("n", F.inline(word_windows(F.col("words"), max(lengths))))
-        .select(F.col("n").cast("long"), computed_once(F.coalesce(*map(_phrase_of_length, lengths))).alias("phrase"))
-        .where(~F.col("phrase").contains(_GAP))
-        .groupBy("n", "phrase")
-        .agg(F.count("*").alias("cnt"))
-    )
+    if top is None:
+        return _count(_phrases_of(blocks, lengths))
+    return _count_contenders(_phrases_of(materialize(blocks), lengths), lengths, top)
 
 
 def top_phrases(phrase_counts: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
@@ -75,6 +78,54 @@ def word_cooccurrence(lines: DataFrame, rules: TokenRules, window: int = 5, min_
     return count_pairs(sequences, window, min_count, partitions_for(lines))
 
 
+def _phrases_of(blocks: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """One row of ``n, phrase`` for each occurrence, inside the blocks and across their borders."""
+    by_length = blocks.withColumn("n", F.explode(F.lit(lengths)))
+    sections = _join_pieces(_ends_only(by_length), F.shiftright("place", SECTION_BITS))
+    files = _join_pieces(_ends_only(sections), F.lit(0).cast("long"))
+    borders = sections.unionByName(files).select("words", F.array("n").alias("lengths"))
+    return (
+        blocks.select("words", F.lit(lengths).alias("lengths"))
+        .unionByName(borders)
+        .select("lengths", F.inline(word_windows(F.col("words"), max(lengths))))
+        .withColumn("n", F.explode("lengths"))
+        .select("n", computed_once(F.coalesce(*map(_phrase_of_length, lengths))).alias("phrase"))
+        .where(~F.col("phrase").contains(_GAP))
+    )
+
+
+def _count(phrases: DataFrame) -> DataFrame:
+    return phrases.groupBy(F.col("n").cast("long").alias("n"), "phrase").agg(F.count("*").alias("cnt"))
+
+
+def _count_contenders(phrases: DataFrame, lengths: Sequence[int], k: int) -> DataFrame:
+    """Count every phrase that may be among the ``k`` most frequent of its length.
+
+    No phrase occurs more often than all phrases of its hash bucket together. The fullest buckets are
+    counted first, and of the others only those that reach the ``k``-th highest count found so far.
+    """
+    phrases = phrases.withColumn("bucket", bucket_of(F.col("phrase"), PHRASE_BUCKETS))
+    key = ["n", "bucket"]
+
+    def count_in(buckets: DataFrame) -> DataFrame:
+        return _count(phrases.join(F.broadcast(buckets), key, "semi"))
+
+    totals = materialize(_bucket_totals(phrases, lengths))
+    fullest = materialize(top_rows(totals, [F.desc("total"), F.asc("bucket")], BUCKETS_PER_RANK * k, by=["n"]))
+    counted = materialize(count_in(fullest))
+    cutoffs = top_phrases(counted, k).where(F.col("rank") == k).select("n", F.col("cnt").alias("cutoff"))
+    others = totals.join(F.broadcast(fullest), key, "anti").join(F.broadcast(cutoffs), "n", "left")
+    in_doubt = materialize(others.where(F.col("cutoff").isNull() | (F.col("total") >= F.col("cutoff"))))
+    return counted if in_doubt.isEmpty() else counted.unionByName(count_in(in_doubt))
+
+
+def _bucket_totals(phrases: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The occurrences in each bucket, as ``bucket, n, total``. All lengths share one shuffled row."""
+    totals = [F.count_if(F.col("n") == length).alias(str(length)) for length in lengths]
+    by_length = phrases.groupBy("bucket").agg(*totals).unpivot("bucket", None, "n", "total")
+    return by_length.withColumn("n", F.col("n").cast("int")).where(F.col("total") > 0)
+
+
 def _join_pieces(pieces: DataFrame, parent: Column) -> DataFrame:
     """Concatenate, in order of ``place``, the distinct pieces of a file that have the same parent."""
     keys = [name for name in pieces.columns if name not in ("place", "words")]

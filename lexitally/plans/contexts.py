@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators import graphs, keywords, phrases, spelling, word_sets
+from lexitally.operators.ranking import REPORT_LENGTH
 from lexitally.plans.counts import count_words
 from lexitally.plans.sql_parts import CORPUS, DISTINCT_LINES, counted, ranked, words_of
 from lexitally.session import small_tasks
@@ -15,7 +16,8 @@ def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = tables.lines()
     with small_tasks(lines):
-        return materialize(phrases.top_phrases(phrases.count_phrases(lines, tables.rules())))
+        counts = phrases.count_phrases(lines, tables.rules(), top=REPORT_LENGTH)
+        return materialize(phrases.top_phrases(counts, REPORT_LENGTH))
 
 
 PHRASE_REPORT_SQL = f"""
