@@ -23,6 +23,7 @@ from lexitally.plans.sql_parts import (
     words_of,
 )
 from lexitally.rules import TokenRules
+from lexitally.session import SINGLE_HASH_TABLE, temporary_settings, unset_among
 from lexitally.sources import filesystem, report_files
 from lexitally.sources.lists import write_patterns, write_stop_words
 from lexitally.sources.scratch import materialize, new_scratch_path, output_or_scratch, save_table, scratch_scope
@@ -75,7 +76,8 @@ def document_report(spark: SparkSession, data_dir: str, output: str | None = Non
     """The 100 most frequent words of every file, written as one text file each."""
     output = output_or_scratch(spark, output)
     filesystem.require_new(spark, output)
-    entries = reports.format_report(materialize(top_words_by_document(spark, data_dir)))
+    with temporary_settings(spark, unset_among(spark, SINGLE_HASH_TABLE)):
+        entries = reports.format_report(materialize(top_words_by_document(spark, data_dir)))
     report_files.write_document_reports(entries, output)
     return entries
 

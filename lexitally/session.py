@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 # Lets stages that do the same work share one compiled class, so the JVM optimizes it only once.
 SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
+# Spark looks every row up in a small table of a task's first keys before its main hash table. Counts
+# per file fill that table with the first files' words, so later words search it in vain.
+SINGLE_HASH_TABLE = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
 # Settings that can be made only when a session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
