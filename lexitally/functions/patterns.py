@@ -7,6 +7,7 @@ cannot match without. Only simple shapes are recognized; any other pattern just
 """
 
 import re
+import string
 from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import groupby
@@ -29,6 +30,7 @@ _CHARACTER = rf"(?:{_ESCAPED_PUNCTUATION}|[^\\^$.|?*+()\[\]{{}}])"
 _LISTED_CLASS = rf"\[(?:{_ESCAPED_PUNCTUATION}|&(?!&)|[^\\^&\[\]-])+\]"
 _OTHER_ATOM = r"(?:\[(?:\w-\w)+\]|\\[dDsSwWb]|[.^$])"
 _REPEATED_ATOM = rf"({_CHARACTER}|{_LISTED_CLASS}|{_OTHER_ATOM})(?:([?*+]|\{{[0-9]+(?:,[0-9]*)?\}})[?+]?)?"
+_NEVER_PUNCTUATION_OR_SPACE = r"\[(?:0-9|a-z|A-Z)+\]|\\d|[$^]"
 
 
 def check_patterns(patterns: Iterable[str]) -> None:
@@ -44,6 +46,23 @@ def lower_case_patterns(patterns: Sequence[str]) -> list[str]:
     return [pattern for pattern in patterns if not any(map(capital.fullmatch, _required_atoms(pattern)))]
 
 
+def defer_punctuation(patterns: Sequence[str]) -> tuple[Sequence[str], str]:
+    """The patterns that must run before a line is split, and punctuation that can just separate tokens.
+
+    The tokens stay the same, and the line is searched once for all that punctuation. A pattern can
+    wait if it only blanks ASCII punctuation and no later one could tell that from a space.
+    """
+    check_patterns(patterns)
+    before_split, deferred = [], set()
+    for pattern in reversed(_unshadowed(patterns)):
+        marks = _blanked_characters(pattern)
+        if marks and marks <= set(string.punctuation) and all(_ignores(later, marks) for later in before_split):
+            deferred |= marks
+        else:
+            before_split.insert(0, pattern)
+    return (before_split, "".join(sorted(deferred))) if len(deferred) >= CLASS_FROM else (patterns, "")
+
+
 def blanking_steps(patterns: Sequence[str], text: str, original: str) -> list[Column]:
     """Expressions that, assigned to the column ``text`` in turn, make every match one space.
 
@@ -113,6 +132,31 @@ def _may_match_sql(pattern: str, original: str) -> str:
     return " OR ".join(f"contains({original}, {string_literal(trigger)})" for trigger in triggers)
 
 
+def _unshadowed(patterns: Sequence[str]) -> list[str]:
+    """The patterns, less those that evidently need a character which earlier ones have blanked out."""
+    kept, gone = [], set()
+    for pattern in patterns:
+        if not any(choice and set(choice) <= gone for choice in map(_single_characters, _required_atoms(pattern))):
+            kept.append(pattern)
+            gone |= _blanked_characters(pattern) - {" "}
+    return kept
+
+
+def _blanked_characters(pattern: str) -> set[str]:
+    """The characters of a pattern shaped like ``a``, ``a|b``, ``[ab]`` or ``[ab]+``, which leaves none of them."""
+    return set(_single_characters(pattern) or _single_characters(pattern.removesuffix("+")))
+
+
+def _ignores(pattern: str, marks: set[str]) -> bool:
+    """Whether a pattern evidently matches neither a space nor one of the punctuation ``marks``."""
+    return bool(_required_atoms(pattern)) and all(
+        (marks | {" "}).isdisjoint(listed)
+        if (listed := _single_characters(atom))
+        else re.fullmatch(_NEVER_PUNCTUATION_OR_SPACE, atom)
+        for atom, _ in re.findall(_REPEATED_ATOM, pattern)
+    )
+
+
 def _required_atoms(pattern: str) -> list[str]:
     """The parts that occur in every match of a pattern without groups or alternatives; else none."""
     if re.sub(_REPEATED_ATOM, "", pattern):

@@ -19,10 +19,10 @@ def split_lines(text: Column) -> Column:
     return F.when(text.contains("\r"), F.split(text, "\r\n|\r|\n")).otherwise(F.split(text, "\n"))
 
 
-def split_at_separators(text: str) -> Column:
-    """The pieces of the text between separators, empty ones included."""
+def split_at_separators(text: str, punctuation: str = "") -> Column:
+    """The pieces of the text between separators or characters of ``punctuation``, empty ones included."""
     text = identifier(text)
-    return F.expr(f"split({blank_characters_sql(text, OTHER_SEPARATORS, text)}, ' ')")
+    return F.expr(f"split({blank_characters_sql(text, OTHER_SEPARATORS + punctuation, text)}, ' ')")
 
 
 def split_tokens(text: str) -> Column:

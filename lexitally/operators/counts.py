@@ -10,13 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.patterns import defer_punctuation
 from lexitally.operators.tokens import filter_words, normalize_lines, tokenize, union_corpora
 from lexitally.rules import TokenRules
 
 
 def count_words(lines: DataFrame, rules: TokenRules, by: Sequence[str] = ()) -> DataFrame:
     """The occurrences of each word in ``text``, as ``*by, word, cnt``."""
-    tokens = tokenize(normalize_lines(lines.select(*by, "text"), rules.patterns))
+    patterns, punctuation = defer_punctuation(rules.patterns)
+    tokens = tokenize(normalize_lines(lines.select(*by, "text"), patterns), punctuation=punctuation)
     # The optimizer moves plain filters ahead of the count. A long stop list is joined after it,
     # when the most frequent words have shrunk to one row per group.
     return filter_words(tokens.groupBy(*by, "word").agg(F.count("*").alias("cnt")), rules)

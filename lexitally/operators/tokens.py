@@ -79,9 +79,12 @@ def normalize_lines(lines: DataFrame, patterns: Sequence[str], text: str = "text
     return strip_patterns(lowercase_text(lines, text), lower_case_patterns(patterns), text)
 
 
-def tokenize(lines: DataFrame, text: str = "text") -> DataFrame:
-    """One row per token, with ``word`` in place of the text. Null or blank text gives no rows."""
-    pieces = lines.withColumn("word", F.explode(split_at_separators(text)))
+def tokenize(lines: DataFrame, text: str = "text", punctuation: str = "") -> DataFrame:
+    """One row per token, with ``word`` in place of the text. Null or blank text gives no rows.
+
+    The characters of ``punctuation`` separate tokens too.
+    """
+    pieces = lines.withColumn("word", F.explode(split_at_separators(text, punctuation)))
     return pieces.drop(text).where(F.col("word") != "")
 
 
