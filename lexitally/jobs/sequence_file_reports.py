@@ -1,14 +1,14 @@
 """Both reports by way of SequenceFiles: two counting jobs, and two ranking jobs that never see the text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.keys import KEY_SEPARATOR, document_label
 from lexitally.jobs.output_folder import CORPUS_REPORT, FILE_REPORTS, list_set_aside, write_summary
-from lexitally.operators.counts import count_words_by_document, merge_counts
+from lexitally.operators.counts import LINE_MARK, count_words_by_document, merge_counts
 from lexitally.operators.ranking import REPORT_LENGTH, top_words, top_words_by_document
 from lexitally.operators.reports import format_report
-from lexitally.operators.tokens import filter_words
+from lexitally.operators.tokens import filter_words, has_word_shape
 from lexitally.rules import TokenRules
 from lexitally.sources import filesystem
 from lexitally.sources.count_files import read_counts, write_counts
@@ -20,25 +20,42 @@ def report_through_sequence_files(lines: DataFrame, rules: TokenRules, output: s
     """Write the reports of ``run_reports`` to a new folder, and return the number of files set aside.
 
     A file whose name has a ``#`` or whose label is empty counts for the corpus only, and is listed
-    in ``set_aside/``. A count beyond 32 bits fails the job. The text is tokenized once, and the
+    in ``set_aside/``. A count beyond 32 bits fails the job. The lines are read once, and the
     SequenceFiles are removed at the end.
     """
     spark = lines.sparkSession
     filesystem.require_new(spark, output)
     label = document_label(F.col("file_name"))
     is_reported = ~F.col("file_name").contains(KEY_SEPARATOR) & (label != "")
+    is_word = F.col("word") != LINE_MARK
     with scratch_scope(spark):
         by_file, overall = new_scratch_path(spark, "file-counts"), new_scratch_path(spark, "corpus-counts")
-        counts = materialize(count_words_by_document(lines, rules.unfiltered()))
-        write_counts(filter_words(counts.where(is_reported), rules.profile("coded_document")), by_file, "sequencefile")
-        write_counts(merge_counts(filter_words(counts, rules.profile("coded_corpus"))), overall, "sequencefile")
+        counts = materialize(count_words_by_document(lines, rules.unfiltered(), with_lines=True))
+        file_counts = filter_words(counts.where(is_word & is_reported), rules.profile("coded_document"))
+        write_counts(file_counts, by_file, "sequencefile")
+        corpus_counts, unreported = _roll_up(counts, rules.profile("coded_corpus"), listed=~is_reported)
+        write_counts(corpus_counts, overall, "sequencefile")
 
         labelled = read_counts(spark, by_file, "sequencefile", per_file=True).withColumn("doc", label)
         file_lists = top_words_by_document(merge_counts(labelled, by=["doc"]), k, "doc")
         write_document_reports(format_report(file_lists), f"{output}/{FILE_REPORTS}", "doc")
         corpus_list = top_words(read_counts(spark, overall, "sequencefile"), k)
         write_corpus_report(format_report(corpus_list), f"{output}/{CORPUS_REPORT}")
+        set_aside = list_set_aside(unreported, output)
 
-    set_aside = list_set_aside(lines.where(~is_reported), output)
     write_summary(spark, output, {"files_set_aside": set_aside})
     return set_aside
+
+
+def _roll_up(counts: DataFrame, rules: TokenRules, listed: Column) -> tuple[DataFrame, DataFrame]:
+    """The corpus counts under ``rules``, and the ``file_name`` of each ``listed`` file, from one pass.
+
+    A name is carried through the sum behind its file's ``LINE_MARK``, which even a wordless file has.
+    """
+    word = F.col("word")
+    is_word = ~word.startswith(LINE_MARK)
+    wanted = counts.where(F.when(is_word, has_word_shape(word, rules)).otherwise(listed))
+    named = wanted.withColumn("word", F.when(is_word, word).otherwise(F.concat(word, "file_name")))
+    totals = materialize(merge_counts(named))
+    names = totals.where(~is_word).select(F.substr(word, F.lit(len(LINE_MARK) + 1)).alias("file_name"))
+    return filter_words(totals.where(is_word), rules), names

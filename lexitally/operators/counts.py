@@ -14,19 +14,30 @@ from lexitally.functions.patterns import defer_punctuation
 from lexitally.operators.tokens import filter_words, normalize_lines, tokenize, union_corpora
 from lexitally.rules import TokenRules
 
+# Stands in the ``word`` column for a count of lines. Words are lower-cased, so none can equal it.
+LINE_MARK = "LINE"
 
-def count_words(lines: DataFrame, rules: TokenRules, by: Sequence[str] = ()) -> DataFrame:
-    """The occurrences of each word in ``text``, as ``*by, word, cnt``."""
+
+def count_words(lines: DataFrame, rules: TokenRules, by: Sequence[str] = (), *, with_lines: bool = False) -> DataFrame:
+    """The occurrences of each word in ``text``, as ``*by, word, cnt``.
+
+    ``with_lines`` gives every line the token ``LINE_MARK``, so that a group without words has a row too.
+    """
     patterns, punctuation = defer_punctuation(rules.patterns)
-    tokens = tokenize(normalize_lines(lines.select(*by, "text"), patterns), punctuation=punctuation)
+    normalized = normalize_lines(lines.select(*by, "text"), patterns)
+    if with_lines:
+        normalized = normalized.withColumn("text", F.concat_ws(" ", "text", F.lit(LINE_MARK)))
+    tokens = tokenize(normalized, punctuation=punctuation)
     # The optimizer moves plain filters ahead of the count. A long stop list is joined after it,
     # when the most frequent words have shrunk to one row per group.
     return filter_words(tokens.groupBy(*by, "word").agg(F.count("*").alias("cnt")), rules)
 
 
-def count_words_by_document(lines: DataFrame, rules: TokenRules, key: str = "file_name") -> DataFrame:
-    """The occurrences of each word in each document, as ``<key>, word, cnt``."""
-    return count_words(lines, rules, by=[key])
+def count_words_by_document(
+    lines: DataFrame, rules: TokenRules, key: str = "file_name", *, with_lines: bool = False
+) -> DataFrame:
+    """The occurrences of each word in each document, as ``<key>, word, cnt``. See ``count_words``."""
+    return count_words(lines, rules, by=[key], with_lines=with_lines)
 
 
 def count_words_across(corpora: Sequence[DataFrame], rules: TokenRules) -> DataFrame:

@@ -99,3 +99,23 @@ def test_sequence_files_are_ranked_into_both_reports(spark, tmp_path):
     assert set(shared.iterdir()) == before
     with pytest.raises(FileExistsError):
         report_through_sequence_files(lines, rules, str(output))
+
+
+def test_one_pass_over_the_lines_also_finds_wordless_files_to_set_aside(spark, tmp_path):
+    rows = [("a.txt", "LINE sea-"), ("a.txt", "LINE sea-"), ("blank.txt", ""), (None, "sea"), ("", "fog")]
+    rows += [("null#.txt", None), ("abc", ""), ("-.txt", " -")]
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines, output = frame(spark, rows, "file_name string, text string"), tmp_path / "out"
+
+    assert report_through_sequence_files(lines.mapInArrow(watched, lines.schema), TokenRules(["-$"]), str(output)) == 4
+
+    assert sorted(only_file(output / "set_aside").splitlines()) == ["", "-.txt", "abc", "null#.txt"]
+    assert only_file(output / "corpus") == "1: sea, 3\n2: line, 2\n3: fog, 1\n"
+    assert only_file(output / "files") == "1: line, 2\n2: sea, 2\n"
+    assert seen.value == len(rows)
