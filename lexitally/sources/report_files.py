@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.report_lines import parse_report_line
 from lexitally.functions.sql_text import identifier
-from lexitally.session import empty_table, estimated_bytes, shuffle_partitions
+from lexitally.session import empty_table, estimated_bytes, partitions_for, shuffle_partitions
 from lexitally.sources import filesystem
 
 
@@ -58,4 +58,6 @@ def read_document_reports(spark: SparkSession, folder: str, key: str = "file_nam
         lines = spark.read.schema(schema).text(folder, lineSep="\n")
     if estimated_bytes(lines) == 0:
         lines = empty_table(spark, schema)
+    # Spark takes every file for several megabytes of work, and would start a task for each few reports.
+    lines = lines.coalesce(partitions_for(lines))
     return lines.select(F.coalesce(key, F.lit("")).alias(key), *parse_report_line(line), line.alias("line"))

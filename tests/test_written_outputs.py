@@ -8,6 +8,7 @@ import pytest
 from lexitally import TokenRules, format_report, write_corpus_report, write_document_reports
 from lexitally.operators.indexes import line_postings, merge_postings
 from lexitally.plans import counts, indexes, list_tuning
+from lexitally.session import shuffle_partitions
 from lexitally.sources.index_files import read_index, write_index
 from lexitally.sources.lists import load_stop_words
 from lexitally.sources.report_files import read_corpus_report, read_document_reports, replace_report_file
@@ -42,6 +43,17 @@ def test_each_document_report_can_be_traced_to_its_name(spark, tmp_path):
     assert rows_of(read_document_reports(spark, str(tmp_path / "out"))) == rows_of(reports)
 
 
+def test_many_small_reports_are_read_in_few_tasks(spark, tmp_path):
+    rows = [(f"{number}.txt", 1, "sea", 2) for number in range(200)]
+    reports = format_report(frame(spark, rows, "file_name string, rank long, word string, cnt long"))
+    write_document_reports(reports, str(tmp_path / "out"))
+
+    read = read_document_reports(spark, str(tmp_path / "out"))
+
+    assert read.rdd.getNumPartitions() == shuffle_partitions(spark)
+    assert rows_of(read) == rows_of(reports)
+
+
 @pytest.mark.parametrize("write", [write_corpus_report, write_document_reports])
 def test_an_existing_folder_is_refused(tmp_path, report, write):
     with pytest.raises(FileExistsError):
